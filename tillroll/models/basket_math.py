@@ -1,0 +1,92 @@
+"""Matrix products over a task's share of the baskets. A basket is a list of product numbers."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Ship this module with each task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most basket entries or matrix cells that a task works on at once.
+MAX_CELLS = 1 << 24
+_SCORE_CHUNK_CELLS = 1 << 20
+
+
+def count_shared_buyers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The customer-by-product matrix times its transpose, one sparse row per product.
+
+    The diagonal holds each product's buyers.
+    """
+    held, entries = [], 0
+    for batch in batches:
+        held.append(batch["Products"])
+        entries += len(held[-1].flatten())
+        if entries >= MAX_CELLS:
+            yield from _gram_rows(pa.concat_arrays(held))
+            held, entries = [], 0
+    if entries:
+        yield from _gram_rows(pa.concat_arrays(held))
+
+
+def _gram_rows(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    items = baskets.flatten().to_numpy()
+    by_product = np.argsort(items, kind="stable")
+    products, starts = np.unique(items[by_product], return_index=True)
+    buyers = np.split(baskets.value_parent_indices().to_numpy()[by_product], starts[1:])
+    step = max(1, MAX_CELLS // len(products))
+    for first in range(0, len(products), step):
+        rows = [pc.value_counts(baskets.take(own).flatten()) for own in buyers[first : first + step]]
+        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        partners = pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows))
+        yield pa.record_batch([products[first : first + step], partners], ["ProductNo", "Partners"])
+
+
+def best_unbought(
+    baskets: pa.Table, weights: pa.Table, strip: range, product_count: int, wanted: int
+) -> pa.Table:
+    """Each customer's best-scoring products within one ``strip`` of product numbers.
+
+    A product's score is the sum of the integer weights to it from everything in the basket. Ties
+    go to the lower number, and products in the basket are never chosen.
+    """
+    matrix = np.zeros((product_count, len(strip)), np.int32)
+    links = weights["Links"].combine_chunks()
+    sources = weights["ProductNo"].to_numpy()[links.value_parent_indices().to_numpy()]
+    targets, values = (field.to_numpy() for field in links.flatten().flatten())
+    matrix[sources, targets - strip.start] = values
+
+    chosen = []
+    for customers, items in _equal_sized(baskets["Products"].combine_chunks(), len(strip)):
+        scores = matrix[items].sum(axis=1, dtype=np.int64)
+        rows, places = np.nonzero((items >= strip.start) & (items < strip.stop))
+        scores[rows, items[rows, places] - strip.start] = -1
+        everyone = np.arange(len(customers))
+        for _ in range(wanted):
+            best = scores.argmax(axis=1)
+            chosen.append(np.stack([customers, best + strip.start, scores[everyone, best]]))
+            scores[everyone, best] = -1
+
+    picks = np.hstack([np.empty((3, 0), np.int64), *chosen])
+    customer, product, score = picks[:, picks[2] >= 0]
+    return pa.table(
+        {
+            "CustomerID": baskets["CustomerID"].take(customer),
+            "ProductNo": product.astype(np.int32),
+            "Score": score,
+        }
+    )
+
+
+def _equal_sized(baskets: pa.ListArray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and contents of baskets of one size, few enough to score in a single step."""
+    sizes = baskets.value_lengths().to_numpy()
+    for size in map(int, np.unique(sizes)):
+        members = np.flatnonzero(sizes == size)
+        step = max(1, _SCORE_CHUNK_CELLS // (size * width))
+        for first in range(0, len(members), step):
+            rows = members[first : first + step]
+            yield rows, baskets.take(rows).flatten().to_numpy().reshape(len(rows), size)
