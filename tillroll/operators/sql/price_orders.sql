@@ -1,6 +1,6 @@
 WITH exact AS (
-    SELECT *, nullif(UnitPrice, 'NaN')::DECIMAL(18, 2) * Quantity AS Gross,
-           coalesce(nullif(DiscountPct, 'NaN'), 0)::VARCHAR::DECIMAL(38, 20) AS Rate
+    SELECT *, if(isnan(UnitPrice), NULL, UnitPrice)::DECIMAL(18, 2) * Quantity AS Gross,
+           if(NOT isnan(DiscountPct), DiscountPct, 0)::VARCHAR::DECIMAL(38, 20) AS Rate
     FROM unpriced_orders),
 rounded AS (
     SELECT *, (Gross * 100)::BIGINT AS Listed, round(Gross * Rate * 100)::BIGINT AS Off,
