@@ -1,11 +1,11 @@
 """Building small inputs and comparing results."""
 
-import math
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -78,38 +78,46 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _arrow(result).columns)))
 
 
-def _sort_key(row: tuple) -> list:
-    return [(2, 0) if value is None else (1, 0) if value != value else (0, value) for value in row]
+def _sorted(table: pa.Table) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in table.column_names])
 
 
 def sorted_tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in ascending order, NaN and then null last."""
-    return sorted(tuples(result), key=_sort_key)
+    return tuples(_sorted(_arrow(result)))
 
 
-def _same(left, right, tolerance: float) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return abs(left - right) <= tolerance or (math.isnan(left) and math.isnan(right))
-    return left == right
+def _differs(left: pa.ChunkedArray, right: pa.ChunkedArray, tolerance: float) -> pa.ChunkedArray:
+    same = pc.equal(left, right)
+    if pa.types.is_floating(left.type):
+        close = pc.less_equal(pc.abs(pc.subtract(left, right)), tolerance)
+        same = pc.or_(pc.or_(same, close), pc.and_(pc.is_nan(left), pc.is_nan(right)))
+    return pc.invert(pc.coalesce(same, pc.and_(pc.is_null(left), pc.is_null(right))))
 
 
 def assert_same_table(
-    actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool = False, tolerance: float = 0
+    actual: DataFrame | pa.Table,
+    expected: DataFrame | pa.Table,
+    ordered: bool = False,
+    tolerance: float = 0,
 ) -> None:
     """Equal names, types and rows. Numbers must match exactly unless a tolerance is given."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = _arrow(actual), _arrow(expected)
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows
-    rows = tuples if ordered else sorted_tuples
-    for left, right in zip(rows(got), rows(wanted)):
-        same = left == right or all(_same(a, b, tolerance) for a, b in zip(left, right))
-        assert same, f"{left} != {right}"
+    if not ordered:
+        got, wanted = _sorted(got), _sorted(wanted)
+    for name in got.column_names:
+        row = pc.index(_differs(got[name], wanted[name], tolerance), True).as_py()
+        assert row < 0, f"{name}: {tuples(got.slice(row, 1))} != {tuples(wanted.slice(row, 1))}"
 
 
 def plan_of(result: DataFrame) -> str:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 
 
-def parse_iso(text: str) -> Column:
-    """``yyyy-MM-dd`` with an optional ``HH:mm:ss`` as a zoneless timestamp; otherwise null."""
-    return F.expr(f"if({text} rlike r'{_ISO_DATE}', try_cast({text} as timestamp_ntz), null)")
+def iso_timestamp_sql(text: str) -> str:
+    """SQL for ``yyyy-MM-dd`` with an optional ``HH:mm:ss`` as a zoneless timestamp; else null."""
+    return f"if({text} rlike r'{_ISO_DATE}', try_cast({text} as timestamp_ntz), null)"
 
 
 def parse_formatted(text: str, pattern: str) -> Column:

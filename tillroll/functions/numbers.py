@@ -1,37 +1,35 @@
-"""Strict reading of numbers from text. Every argument is a column name or an SQL expression."""
+"""Strict reading of numbers from text, as SQL over a column name or another SQL expression."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
 # The groups are the digits before the point, the digits after it and the exponent.
 _DECIMAL = r"\A *+[+-]?+(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+ *+\z"
 _PLAIN_INTEGER = r"\A[+-]?+\d++\z"
 
+# Too short and plain to overflow. Nearly all values look like this and need no further check.
+_PLAIN_DECIMAL = r"\A-?+\d{1,99}+\.?+\d*+\z"
 
-def parse_decimal(text: str) -> Column:
+
+def decimal_sql(text: str) -> str:
     """A finite decimal, with optional sign, exponent and outer spaces; otherwise null."""
     value = f"try_cast({text} as double)"
-    overflow_possible = f"octet_length({text}) > 300 or {text} like '%e%' or {text} like '%E%'"
-    finite = f"not ({overflow_possible}) or abs({value}) < double('inf')"
-    return F.expr(f"if({text} rlike r'{_DECIMAL}' and ({finite}), {value}, null)")
+    finite = f"{text} rlike r'{_DECIMAL}' and abs({value}) < double('inf')"
+    return f"if({text} rlike r'{_PLAIN_DECIMAL}' or {finite}, {value}, null)"
 
 
-def parse_integer(text: str, kind: str = "bigint") -> Column:
+def integer_sql(text: str, kind: str = "bigint") -> str:
     """A decimal whose value is whole and fits ``kind``, such as ``2.0`` or ``1e3``; else null."""
     before, after, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {n})" for n in (1, 2, 3))
     significant = f"length(trim(trailing '0' from {before} || {after}))"
-    return F.expr(
-        f"""case when {text} rlike r'{_PLAIN_INTEGER}' then try_cast({text} as {kind})
-                 when not {text} rlike r'{_DECIMAL}' then null
-                 when {significant} = 0 then 0
-                 when {significant} - length({before}) <= nvl(try_cast({exponent} as double), 0)
-                 then try_cast(try_cast({text} as decimal(20, 0)) as {kind}) end"""
-    )
+    return f"""case when {text} rlike r'{_PLAIN_INTEGER}' then try_cast({text} as {kind})
+                    when not {text} rlike r'{_DECIMAL}' then null
+                    when {significant} = 0 then 0
+                    when {significant} - length({before}) <= nvl(try_cast({exponent} as double), 0)
+                    then try_cast(try_cast({text} as decimal(20, 0)) as {kind}) end"""
 
 
-def parse_number(text: str, kind: DataType) -> Column:
+def number_sql(text: str, kind: DataType) -> str:
     """Text as a number of type ``kind``, or null if it is not one."""
     if isinstance(kind, IntegralType):
-        return parse_integer(text, kind.simpleString())
-    return parse_decimal(text)
+        return integer_sql(text, kind.simpleString())
+    return decimal_sql(text)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, money
-from tillroll.functions.numbers import parse_number
+from tillroll.functions.numbers import number_sql
 from tillroll.functions.text import quote_name
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordered import first_per_group
@@ -58,7 +58,7 @@ def missing_as_null(orders: DataFrame) -> DataFrame:
 def coerce_numbers(orders: DataFrame, strict: bool = False) -> DataFrame:
     """Give the number columns their types. Other text becomes null, or fails if ``strict``."""
     parsed = {
-        field.name: parse_number(f"string({field.name})", ORDER[field.name].dataType)
+        field.name: F.expr(number_sql(f"string({field.name})", ORDER[field.name].dataType))
         for field in orders.schema
         if field.name in NUMBER_COLUMNS and field.dataType != ORDER[field.name].dataType
     }
@@ -85,7 +85,7 @@ def parse_order_date(
     elif date_format:
         parsed = dates.parse_formatted("OrderDate", date_format)
     else:
-        parsed = dates.parse_iso("OrderDate")
+        parsed = F.expr(dates.iso_timestamp_sql("OrderDate"))
     if strict:
         orders = _fail_if_unreadable(orders, "OrderDate", parsed)
     return orders.withColumn("OrderDate", parsed)

@@ -62,16 +62,18 @@ class Lookup:
     """A table with one row per key, stored and measured once so that it can be joined safely.
 
     It is broadcast if its measured size is within ``spark.tillroll.broadcastBytes`` and goes
-    through :func:`salted_join` otherwise. Null keys match each other.
+    through :func:`salted_join` otherwise. Null keys match each other. Further aggregates given
+    as ``measures`` are taken in the same pass and kept in ``measured``.
     """
 
-    def __init__(self, facts: DataFrame, *keys: str):
+    def __init__(self, facts: DataFrame, *keys: str, **measures: Column):
         self.keys = keys
-        self.table, size = materialize_measured(
-            facts, rows=F.count("*"), bytes=F.expr("sum(octet_length(to_json(struct(*))))")
+        size = F.expr("nvl(sum(octet_length(to_json(struct(*)))), 0)")
+        self.table, self.measured = materialize_measured(
+            facts, rows=F.count("*"), bytes=size, **measures
         )
-        self.row_count: int = size["rows"]
-        self.is_small: bool = (size["bytes"] or 0) <= _setting(facts, BROADCAST_BYTES_SETTING)
+        self.row_count: int = self.measured["rows"]
+        self.is_small: bool = self.measured["bytes"] <= _setting(facts, BROADCAST_BYTES_SETTING)
 
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same table, looked up by other columns that are unique as well."""

@@ -1,7 +1,7 @@
 """The full load: CSV deliveries in, the clean table out in both Parquet layouts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,13 +27,11 @@ class UnreadableInputError(ValueError):
 
 @dataclass(frozen=True)
 class Load:
-    """Typed raw rows, with ``_File`` and their source ``_Order``, and what reading them found."""
+    """Typed raw rows with their source ``_Order``, and the problems that reading them found."""
 
     rows: DataFrame
     problems: DataFrame
     row_count: int
-    unreadable_values: int
-    overlong_lines: int
 
 
 @dataclass(frozen=True)
@@ -58,6 +56,36 @@ class EtlRun:
         return one_row.selectExpr(*(f"{count}L as {name}" for name, count in counts.items()))
 
 
+def load_deliveries(
+    deliveries: Deliveries,
+    problems_path: str,
+    strict: bool = False,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    extras: Mapping[str, str] | None = None,
+) -> Load:
+    """Parse the files once into a scratch table and list their problems at ``problems_path``.
+
+    If ``strict``, a problem raises :class:`UnreadableInputError` after the list has been written.
+    """
+    parsed, lines = materialize_measured(
+        deliveries.parse(extras, missing_tokens), fitting=F.expr("count_if(_Overlong is null)")
+    )
+    found = Observation()
+    counted = (
+        line_problems(parsed)
+        .hint("rebalance")
+        .observe(found, F.count("*").alias("problems"), F.count("ColumnName").alias("values"))
+    )
+    problems = parquet.write_flat(counted, problems_path)
+    if found.get["problems"]:
+        values, long_lines = found.get["values"], found.get["problems"] - found.get["values"]
+        summary = f"{values} unreadable values and {long_lines} overlong lines; see {problems_path}"
+        if strict:
+            raise UnreadableInputError(summary)
+        log.warning(summary)
+    return Load(loaded_rows(parsed), problems, lines["fitting"] - deliveries.header_count)
+
+
 def load_csv(
     spark: SparkSession,
     csv_path: str,
@@ -65,29 +93,13 @@ def load_csv(
     strict: bool = False,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> Load:
-    """Parse the files once into a scratch table and list their problems under ``output_dir``.
+    """Load the files with all their columns and list their problems under ``output_dir``.
 
-    Raises ``FileNotFoundError`` if there is nothing at ``csv_path``, and, if ``strict``,
-    :class:`UnreadableInputError` after the list has been written.
+    Raises ``FileNotFoundError`` if there is nothing at ``csv_path``.
     """
     deliveries = Deliveries.from_path(spark, csv_path)
-    parsed, found = materialize_measured(
-        deliveries.parse(deliveries.extra_columns(), missing_tokens),
-        rows=F.expr("count_if(_Overlong is null)"),
-        unreadable=F.expr("nvl(sum(if(_Overlong is null, size(_Unreadable), 0)), 0)"),
-        overlong=F.count("_Overlong"),
-    )
-    problems_path = files.child(output_dir, PROBLEMS)
-    problems = parquet.write_flat(line_problems(parsed).hint("rebalance"), problems_path)
-    if found["unreadable"] or found["overlong"]:
-        summary = (
-            f"{found['unreadable']} unreadable values and {found['overlong']} overlong lines"
-            f" are listed in {problems_path}"
-        )
-        if strict:
-            raise UnreadableInputError(summary)
-        log.warning(summary)
-    return Load(loaded_rows(parsed), problems, found["rows"], found["unreadable"], found["overlong"])
+    problems_path, extras = files.child(output_dir, PROBLEMS), deliveries.extra_columns()
+    return load_deliveries(deliveries, problems_path, strict, missing_tokens, extras)
 
 
 def run_etl(
@@ -105,7 +117,7 @@ def run_etl(
     load = load_csv(spark, csv_path, output_dir, strict, missing_tokens)
 
     observation = Observation()
-    first_copies = cleaning.dedupe_orders(load.rows.drop("_File"), "_Order").drop("_Order")
+    first_copies = cleaning.dedupe_orders(load.rows, "_Order").drop("_Order")
     counted = first_copies.observe(
         observation, F.count("*").alias("orders"), F.count_if(cleaning.is_valid()).alias("kept")
     )

@@ -13,16 +13,16 @@ def header_check(deliveries: Deliveries) -> DataFrame:
     A file passes if it has every required column and at least one data line.
     """
     counts = (
-        deliveries.data_lines()
+        deliveries.split_lines()
         .groupBy("FileName")
         .agg(
-            F.expr("count(*) as DataLines"),
+            F.expr("count(*) as Lines"),
             F.expr("count_if(size(Fields) < HeaderFields) as ShortLines"),
-            F.expr("count_if(size(Fields) > HeaderFields) as LongLines"),
+            F.expr("count_if(size(Fields) > HeaderFields and not LikeHeader) as LongLines"),
         )
     )
     headers = deliveries.headers.groupBy("FileName").agg(
-        F.expr("nvl(max(Header), array()) as Header")
+        F.expr("nvl(max(Header), array()) as Header"), F.expr("count(Header) as HeaderLines")
     )
     missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "Header")
     extra = F.filter("Header", lambda name: ~name.isin(*ORDER_COLUMNS))
@@ -34,7 +34,7 @@ def header_check(deliveries: Deliveries) -> DataFrame:
             F.size("Header").alias("HeaderFields"),
             F.array_join(missing, ",").alias("MissingColumns"),
             F.array_join(extra, ",").alias("ExtraColumns"),
-            "DataLines",
+            F.expr("Lines - HeaderLines as DataLines"),
             "ShortLines",
             "LongLines",
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.csv_reader import BYTE_ORDER_MARK
+from tillroll.sources.csv_reader import HAS_TEXT
 
 LINES_PER_PART = 500_000
 
@@ -15,18 +15,11 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     start with its header, so no task has to write all of it. The CSV reader takes such parts as
     one delivery.
     """
-    lines = archive.withColumn("Part", F.expr(f"LineNo div {int(lines_per_part)}"))
-    repeated_headers = (
-        lines.where(f"LineText not in ('', '{BYTE_ORDER_MARK}')")
-        .groupBy("FileName", "Part")
-        .agg(F.expr("min(struct(LineNo, LineText)) as First"))
-        .withColumn("Header", F.min("First").over(Window.partitionBy("FileName")))
-        .where("Header.LineNo < First.LineNo")
-        .select("FileName", "Part", "Header.*")
-    )
+    lines = archive.withColumn("Part", F.expr(f"greatest(LineNo, 0) div {int(lines_per_part)}"))
+    if not archive.where(F.col("LineNo") >= lines_per_part).isEmpty():
+        lines = lines.unionByName(_headers_of_later_parts(lines))
     (
-        lines.unionByName(repeated_headers)
-        .repartition("FileName", "Part")
+        lines.repartition("FileName", "Part")
         .sortWithinPartitions("FileName", "Part", "LineNo")
         .drop("LineNo")
         .write.mode("append")
@@ -35,3 +28,14 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .text(folder)
     )
     return folder
+
+
+def _headers_of_later_parts(lines: DataFrame) -> DataFrame:
+    return (
+        lines.where(HAS_TEXT)
+        .groupBy("FileName", "Part")
+        .agg(F.expr("min(struct(LineNo, LineText)) as First"))
+        .withColumn("Header", F.min("First").over(Window.partitionBy("FileName")))
+        .where("Header.LineNo < First.LineNo")
+        .select("FileName", "Part", "Header.*")
+    )
