@@ -40,7 +40,7 @@ class CsvIngest(StreamJob):
         problems = line_problems(changes).hint("rebalance")
         write_flat(problems, files.child(self._problems_path, f"Batch={batch}"))
         first_copies = dedupe_orders(loaded_rows(changes), "_Order")
-        self.orders.load(batch, first_copies, file="_File", position="_Order.Part")
+        self.orders.load(batch, first_copies, file="_Order.FileName", position="_Order.Part")
 
     def result(self) -> DataFrame:
         return self.orders.orders()
