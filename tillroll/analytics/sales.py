@@ -4,7 +4,7 @@ Each takes clean orders, or totals of them grouped at least as finely as the rep
 compared exactly and a null label is a group of its own, sorted last.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent
@@ -18,18 +18,22 @@ DASHBOARD_SLICES = {
 }
 
 
+def regional_measures() -> list[Column]:
+    """The figures of the regional report, as expressions over a region's totals."""
+    return [
+        measure.order_count().alias("TotalOrders"),
+        measure.units().alias("TotalUnitsSold"),
+        measure.revenue().alias("TotalRevenue_USD"),
+        measure.profit().alias("TotalProfit_USD"),
+        measure.average_margin().alias("AvgProfitMargin_Pct"),
+    ]
+
+
 def regional_sales(orders: DataFrame) -> DataFrame:
     """Orders, units, revenue, profit and mean margin per region, highest revenue first."""
     return (
         totals(orders, "CustomerRegion")
-        .select(
-            "CustomerRegion",
-            measure.order_count().alias("TotalOrders"),
-            measure.units().alias("TotalUnitsSold"),
-            measure.revenue().alias("TotalRevenue_USD"),
-            measure.profit().alias("TotalProfit_USD"),
-            measure.average_margin().alias("AvgProfitMargin_Pct"),
-        )
+        .select("CustomerRegion", *regional_measures())
         .orderBy(F.desc("TotalRevenue_USD"), F.asc_nulls_last("CustomerRegion"))
     )
 
@@ -117,7 +121,7 @@ def sales_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def _headline_measures() -> list:
+def _headline_measures() -> list[Column]:
     return [
         measure.order_count().alias("TotalOrders"),
         measure.units().alias("TotalUnitsSold"),

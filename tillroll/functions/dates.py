@@ -3,26 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
-
+from tillroll.functions.text import quote_text
 
-def iso_timestamp_sql(text: str) -> str:
-    """SQL for ``yyyy-MM-dd`` with an optional ``HH:mm:ss`` as a zoneless timestamp; else null."""
-    return f"if({text} rlike r'{_ISO_DATE}', try_cast({text} as timestamp_ntz), null)"
+_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 
 
-def parse_formatted(text: str, pattern: str) -> Column:
-    """Text in a Spark datetime ``pattern`` as a zoneless timestamp; otherwise null.
+def timestamp_sql(text: str, pattern: str | None = None) -> str:
+    """SQL for ``text`` as a zoneless timestamp, or null if it is not one.
 
-    The text is read as UTC so that no clock change of the session's zone can shift it.
+    Without a Spark datetime ``pattern`` only ``yyyy-MM-dd`` passes, with an optional ``HH:mm:ss``.
+    Text in a pattern is read as UTC, so that no clock change of the session's zone can shift it.
     """
-    instant = F.try_to_timestamp(F.expr(f"{text} || ' Z'"), F.lit(f"{pattern} X"))
-    return from_epoch_micros(F.unix_micros(instant))
+    if pattern is None:
+        return f"if({text} rlike r'{_ISO_DATE}', try_cast({text} as timestamp_ntz), null)"
+    instant = f"try_to_timestamp({text} || ' Z', {quote_text(pattern + ' X')})"
+    return from_epoch_micros_sql(f"unix_micros({instant})")
 
 
-def from_epoch_micros(micros: Column) -> Column:
-    """Microseconds since 1970 as a zoneless timestamp."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr("timestamp_ntz '1970-01-01 00:00:00'"))
+def from_epoch_micros_sql(micros: str) -> str:
+    """SQL for microseconds since 1970 as a zoneless timestamp."""
+    return f"timestampadd(microsecond, {micros}, timestamp_ntz '1970-01-01 00:00:00')"
 
 
 def day_of(moment: str) -> Column:

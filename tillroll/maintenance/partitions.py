@@ -43,11 +43,10 @@ def compact_regions(
     table = JournaledTable(spark, path, stored_schema(spark, path), [REGION])
 
     before = materialize(_region_sizes(table.read()))
-    fragmented = (
-        before.withColumn("Wanted", F.ceil(F.col("Bytes") / target_bytes))
-        .where("Wanted < Files")
-        .collect()
-    )
+    regions = before.withColumn("Wanted", F.ceil(F.col("Bytes") / target_bytes)).collect()
+    if not all(region.IsPlain for region in regions):
+        raise ValueError(f"{path} is not a table with just one folder per region.")
+    fragmented = [region for region in regions if region.Wanted < region.Files]
     if fragmented:
         table.rewrite(
             f"compaction-{uuid.uuid4().hex}",
@@ -73,6 +72,7 @@ def _region_sizes(stored: DataFrame) -> DataFrame:
         F.count("*").alias("Files"),
         F.sum("file_size").alias("Bytes"),
         F.sum("count").alias("StoredRows"),
+        F.every(F.col("file_path").rlike(f"/[^/=]+/{REGION}=[^/]+/[^/]+$")).alias("IsPlain"),
     )
 
 

@@ -44,10 +44,10 @@ def shipping_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the summary by region and month and carry it through two batches of corrections."""
     rollup = MonthlyRollup(spark, new_folder(spark, "rollup"))
-    rollup.build(raw_feed(spark, data_dir))
+    rollup.build(clean_feed(spark, data_dir))
     corrections = read_table(spark, data_dir, "order_corrections")
     for number, batch in enumerate(split_batches(corrections, "ReceivedAt", count=2)):
-        rollup.correct(f"corrections-{number}", batch)
+        rollup.correct(str(number), batch)
     return rollup.summary()
 
 

@@ -2,79 +2,134 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampNTZType
 
 from tillroll import files
-from tillroll.maintenance.id_blocks import IDS_PER_BLOCK
+from tillroll.maintenance.id_blocks import IdBlockTable
 from tillroll.maintenance.journal import JournaledTable
-from tillroll.maintenance.order_store import OrderStore
 from tillroll.operators import totals as measure
-from tillroll.operators.totals import TOTAL_COLUMNS, negated, totals
-from tillroll.schema import table_schema
+from tillroll.operators.corrections import latest_versions, newest_first
+from tillroll.operators.ordered import top_per_group
+from tillroll.operators.totals import TOTAL_COLUMNS, TOTALLED_COLUMNS, totals
+from tillroll.schema import CLEAN_ORDER, table_schema
+from tillroll.sources.parquet import one_of, overwrite_partitions
 from tillroll.workspace import materialize, scratch_scope
 
+_GROUP = table_schema(CustomerRegion=StringType(), YearMonth=StringType())
+_LEDGER_ENTRY = table_schema(
+    _GROUP,
+    StructType([CLEAN_ORDER[name] for name in TOTALLED_COLUMNS]),
+    ChangedAt=TimestampNTZType(),
+    LastChangeID=LongType(),
+    Live=BooleanType(),
+    Batch=StringType(),
+)
+
+
+class StoredSummary:
+    """A report table that batches add to, partitioned by a ``period`` of its ``keys``.
+
+    Beside the report's ``measures`` it keeps the exact totals that they are derived from.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: StructType,
+        measures: Sequence[Column],
+        period: Column,
+    ):
+        self.keys = keys.names
+        self._derived = [*measures, period.alias("Period")]
+        blank = spark.range(0).to(table_schema(keys, **dict.fromkeys(TOTAL_COLUMNS, LongType())))
+        schema = blank.select("*", *self._derived).schema.toNullable()
+        self.table = JournaledTable(spark, path, schema, ["Period"])
 
-class StoredTotals:
-    """Additive totals per group, partitioned by the last of the ``keys``."""
+    def add(self, batch: str, change: DataFrame) -> None:
+        """Add a batch's totals, once. Only periods with a changed group are read and rewritten."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: StructType):
-        self.keys: Sequence[str] = keys.names
-        schema = table_schema(keys, **dict.fromkeys(TOTAL_COLUMNS, LongType()))
-        self.table = JournaledTable(spark, path, schema, self.keys[-1:])
+        def added_up(stored, arrived):
+            return totals(stored.unionByName(arrived), *self.keys).select("*", *self._derived)
 
-    def add(self, batch: str, change: DataFrame) -> None:
-        """Add a batch's totals, once. Only partitions with a changed group are rewritten."""
-        self.table.merge(
-            batch, change, lambda stored, new: totals(stored.unionByName(new), *self.keys)
-        )
+        self.table.merge(batch, change.select(*self.keys, *TOTAL_COLUMNS, *self._derived), added_up)
 
-    def read(self) -> DataFrame:
+    def totals(self) -> DataFrame:
         """The totals of the groups that have orders."""
-        return self.table.read().where("RowCount > 0")
+        return self.table.read().where("RowCount > 0").select(*self.keys, *TOTAL_COLUMNS)
 
+    def report(self) -> DataFrame:
+        """The measures of the groups that have orders."""
+        return self.table.read().where("RowCount > 0").drop(*TOTAL_COLUMNS, "Period")
 
-class MonthlyRollup:
-    """An order store and its summary by region and month, changed in step."""
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_block: int = IDS_PER_BLOCK):
-        self.spark = spark
-        self.store = OrderStore(spark, files.child(folder, "orders"), ids_per_block)
-        groups = table_schema(CustomerRegion=StringType(), YearMonth=StringType())
-        self.totals = StoredTotals(spark, files.child(folder, "summary"), groups)
-
-    def build(self, raw_orders: DataFrame) -> None:
-        """Fill both tables for the first time."""
-        self.store.load("initial", raw_orders)
-        self.totals.add("initial", totals(self.store.orders(), *self.totals.keys))
+class MonthlyRollup:
+    """Orders, units, revenue, profit and mean margin by region and month, under corrections.
 
-    def correct(self, batch: str, corrections: DataFrame) -> None:
-        """Take the corrected orders out of their old groups and put them into their new ones.
-
-        The summary goes first, because its change is worked out from the store as it was. After a
-        stop between the two, the same batch has to be applied again before any other.
-        """
-        self.store.table.recover()
-        self.totals.table.recover()
-        unfinished = set(self.totals.table.applied_batches())
-        unfinished -= {batch, *self.store.table.applied_batches()}
-        if unfinished:
-            raise RuntimeError(f"Batch {min(unfinished)} was interrupted; apply it again first.")
-
-        keys = self.totals.keys
-        with scratch_scope(self.spark):
-            before, after = self.store.preview_corrections(corrections)
-            change = totals(after, *keys).unionByName(negated(totals(before, *keys)))
-            self.totals.add(batch, materialize(change))
-        self.store.correct(batch, corrections)
+    A narrow ledger holds what each version of an order contributes, so that a correction can take
+    the order out of its old group. Each batch adds a ledger partition and rewrites none. That
+    partition counts once the summary has recorded the batch, so a stop leaves nothing half done.
+    """
 
-    def summary(self) -> DataFrame:
-        """Orders, units, revenue, profit and mean margin of each region and month."""
-        return self.totals.read().select(
-            *self.totals.keys,
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        measures = [
             measure.order_count().alias("Orders"),
             measure.units().alias("Units"),
             measure.revenue().alias("Revenue_USD"),
             measure.profit().alias("Profit_USD"),
             measure.average_margin().alias("AvgMargin_Pct"),
+        ]
+        self._summary = StoredSummary(
+            spark, files.child(folder, "summary"), _GROUP, measures, period=F.col("YearMonth")
         )
+        self._ledger = IdBlockTable(spark, files.child(folder, "ledger"), _LEDGER_ENTRY, ["Batch"])
+
+    def summary(self) -> DataFrame:
+        """One row for each region and month that has orders."""
+        return self._summary.report()
+
+    def build(self, orders: DataFrame) -> None:
+        """Fill the summary from the clean table. Building again changes nothing."""
+        if self._summary.table.begin("build"):
+            entries = self._book("build", orders.withColumn("Live", F.lit(True)))
+            self._add("build", totals(entries, *_GROUP.names))
+
+    def correct(self, batch: str, corrections: DataFrame) -> None:
+        """Move the corrected orders out of their old groups and into their new ones."""
+        name = f"corrections-{batch}"
+        if not self._summary.table.begin(name):
+            return
+        applied = self._summary.table.applied_batches()
+        if "build" not in applied:
+            raise RuntimeError("Build the summary before correcting it.")
+
+        entries = self._book(name, latest_versions(corrections))
+        arrived = entries.where(F.col("Batch") == name)
+        known = entries.where(one_of("Batch", applied)).join(arrived, "OrderID", "left_semi")
+        self._add(name, _net_change(known, arrived))
+
+    def _book(self, batch: str, versions: DataFrame) -> DataFrame:
+        """Write a batch's ledger partition; return the ledger within the id blocks it touches."""
+        ledger = self._ledger
+        entries = ledger.with_block(versions.withColumn("Batch", F.lit(batch))).to(ledger.schema)
+        written = overwrite_partitions(ledger.balanced(entries), ledger.path, ledger.partition_by)
+        return ledger.read().where(one_of("IdBlock", [block for _, block in written]))
+
+    def _add(self, batch: str, change: DataFrame) -> None:
+        with scratch_scope(self.spark):
+            self._summary.add(batch, materialize(change))
+
+
+def _net_change(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Totals that add each arrived version that now decides its order and take back the old one."""
+    versions = known.selectExpr("*", "false as IsNew").unionByName(
+        arrived.selectExpr("*", "true as IsNew")
+    )
+    leaders = top_per_group(versions, ["OrderID"], [*newest_first(), "IsNew"], 2)
+    replaced = F.first("IsNew").over(Window.partitionBy("OrderID").orderBy("Position"))
+    moves = leaders.withColumn("IsReplaced", replaced).where("IsReplaced and Live")
+    signed = totals(moves, *_GROUP.names, F.expr("if(Position = 1, 1, -1)").alias("Sign"))
+    return signed.withColumns({name: F.expr(f"Sign * {name}") for name in TOTAL_COLUMNS})

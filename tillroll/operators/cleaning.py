@@ -38,8 +38,9 @@ def _fault() -> Column:
 
 def _fail_if_unreadable(orders: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Raise from a filter, which Spark evaluates even if no later step uses the column."""
-    message = F.concat(F.lit(f"Unreadable {name}: "), F.col(name).cast("string"))
-    return orders.where(F.assert_true(F.isnull(name) | parsed.isNotNull(), message).isNull())
+    given = F.expr(f"nullif(string({name}), '')")
+    message = F.concat(F.lit(f"Unreadable {name}: "), given)
+    return orders.where(F.assert_true(given.isNull() | parsed.isNotNull(), message).isNull())
 
 
 def missing_as_null(orders: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def coerce_numbers(orders: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         for name, value in parsed.items():
             orders = _fail_if_unreadable(orders, name, value)
-    return orders.withColumns(parsed)
+    return orders.withColumns(parsed) if parsed else orders
 
 
 def dedupe_orders(orders: DataFrame, source_order: str = "RowSeq") -> DataFrame:
@@ -80,12 +81,10 @@ def parse_order_date(
 
     An unreadable date becomes null, or fails the job if ``strict``.
     """
-    if dict(orders.dtypes)["OrderDate"] != "string":
-        parsed = F.col("OrderDate").cast("timestamp_ntz")
-    elif date_format:
-        parsed = dates.parse_formatted("OrderDate", date_format)
+    if dict(orders.dtypes)["OrderDate"] == "string":
+        parsed = F.expr(dates.timestamp_sql("OrderDate", date_format))
     else:
-        parsed = F.expr(dates.iso_timestamp_sql("OrderDate"))
+        parsed = F.col("OrderDate").cast("timestamp_ntz")
     if strict:
         orders = _fail_if_unreadable(orders, "OrderDate", parsed)
     return orders.withColumn("OrderDate", parsed)
@@ -138,8 +137,12 @@ def clean_orders(
     strict: bool = False,
     date_format: str | None = None,
 ) -> DataFrame:
-    """The clean table: the first copy of each order, standardised, if it is valid."""
-    return valid_orders(standardise(dedupe_orders(orders, source_order), strict, date_format))
+    """The clean table: the first copy of each order, standardised, if it is valid.
+
+    Numbers may come as text. If ``strict``, an unreadable number or date fails the job.
+    """
+    first_copies = dedupe_orders(coerce_numbers(orders, strict), source_order)
+    return valid_orders(standardise(first_copies, strict, date_format))
 
 
 def repeated_ids(orders: DataFrame) -> Lookup:

@@ -6,21 +6,14 @@ from copy import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from tillroll.workspace import materialize, materialize_measured
 
-BROADCAST_BYTES_SETTING = "spark.tillroll.broadcastBytes"
-ROWS_PER_SALT_SETTING = "spark.tillroll.rowsPerSalt"
-_DEFAULTS = {BROADCAST_BYTES_SETTING: 32 << 20, ROWS_PER_SALT_SETTING: 500_000}
-
 # Only the heaviest keys are salted. Any other key holds under 1/10,000 of the rows and takes
 # the ordinary shuffle.
 _SALTED_KEYS = 10_000
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -41,7 +34,7 @@ def salted_join(
     key_hash = F.xxhash64(*keys)
     heavy = materialize(
         rows.groupBy(key_hash.alias("_KeyHash"))
-        .agg(F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT_SETTING)).alias("_Salts"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT.value(rows.sparkSession)).alias("_Salts"))
         .where("_Salts > 1")
         .orderBy(F.desc("_Salts"), "_KeyHash")
         .limit(_SALTED_KEYS)
@@ -58,6 +51,17 @@ def salted_join(
     return join_on(spread, copied, [*keys, "_Salt"], how).drop("_Salt")
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of ``rows`` in memory: a word per field, plus its content."""
+    sizes = [f"{8 * (len(rows.columns) + 2)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"nvl(octet_length({name}), 0)")
+        elif kind.startswith(("array", "map", "struct")):
+            sizes.append(f"4L * nvl(octet_length(to_json({name})), 0)")
+    return F.expr(f"nvl(sum({' + '.join(sizes)}), 0)")
+
+
 class Lookup:
     """A table with one row per key, stored and measured once so that it can be joined safely.
 
@@ -68,12 +72,11 @@ class Lookup:
 
     def __init__(self, facts: DataFrame, *keys: str, **measures: Column):
         self.keys = keys
-        size = F.expr("nvl(sum(octet_length(to_json(struct(*)))), 0)")
         self.table, self.measured = materialize_measured(
-            facts, rows=F.count("*"), bytes=size, **measures
+            facts, rows=F.count("*"), bytes=_total_bytes(facts), **measures
         )
         self.row_count: int = self.measured["rows"]
-        self.is_small: bool = self.measured["bytes"] <= _setting(facts, BROADCAST_BYTES_SETTING)
+        self.is_small: bool = self.measured["bytes"] <= BROADCAST_BYTES.value(facts.sparkSession)
 
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same table, looked up by other columns that are unique as well."""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 
+# The order columns that totals are made from, and the totals themselves.
+TOTALLED_COLUMNS = ("OrderID", "Quantity", "NetSales", "Profit", "ProfitMarginPct")
 TOTAL_COLUMNS = (
     "RowCount",
     "IdCount",
@@ -52,11 +54,6 @@ def order_totals(distinct_ids: bool = False) -> list[Column]:
     ]
 
 
-def negated(group_totals: DataFrame) -> DataFrame:
-    """Totals that take the given ones back when added."""
-    return group_totals.withColumns({name: F.negative(name) for name in TOTAL_COLUMNS})
-
-
 def order_count() -> Column:
     """Orders that have an id."""
     return F.expr("nvl(IdCount, 0)")

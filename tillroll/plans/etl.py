@@ -1,7 +1,7 @@
 """The full load: CSV deliveries in, the clean table out in both Parquet layouts."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +11,7 @@ from tillroll import files
 from tillroll.operators import cleaning
 from tillroll.sources import parquet
 from tillroll.sources.csv_reader import MISSING_TOKENS, Deliveries, line_problems, loaded_rows
-from tillroll.workspace import materialize_measured
+from tillroll.workspace import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +25,27 @@ class UnreadableInputError(ValueError):
     """A strict load met values or lines that it cannot read."""
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How deliveries are read.
+
+    ``strict`` stops the load at unreadable values or overlong lines. ``missing_tokens`` are the
+    spellings of a missing value. ``date_format`` is a Spark pattern for dates that are not ISO.
+    ``multi_line`` is for files whose quoted fields hold line breaks.
+    """
+
+    strict: bool = False
+    missing_tokens: Sequence[str] = MISSING_TOKENS
+    date_format: str | None = None
+    multi_line: bool = False
+
+
+DEFAULT_OPTIONS = LoadOptions()
+
+
 @dataclass(frozen=True)
 class Load:
-    """Typed raw rows with their source ``_Order``, and the problems that reading them found."""
+    """Typed raw rows with their ``SourceLine``, and the problems that reading them found."""
 
     rows: DataFrame
     problems: DataFrame
@@ -39,7 +57,8 @@ class EtlRun:
     """The published clean table and the account of every row that was loaded."""
 
     orders: DataFrame
-    load: Load
+    problems: DataFrame
+    rows_loaded: int
     duplicates_removed: int
     invalid_removed: int
     rows_kept: int
@@ -47,7 +66,7 @@ class EtlRun:
     def audit(self) -> DataFrame:
         """The counts as one row; the first is the sum of the other three."""
         counts = {
-            "RowsLoaded": self.load.row_count,
+            "RowsLoaded": self.rows_loaded,
             "DuplicatesRemoved": self.duplicates_removed,
             "InvalidRemoved": self.invalid_removed,
             "RowsKept": self.rows_kept,
@@ -56,90 +75,73 @@ class EtlRun:
         return one_row.selectExpr(*(f"{count}L as {name}" for name, count in counts.items()))
 
 
-def load_deliveries(
-    deliveries: Deliveries,
-    problems_path: str,
-    strict: bool = False,
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
-    extras: Mapping[str, str] | None = None,
-) -> Load:
-    """Parse the files once into a scratch table and list their problems at ``problems_path``.
+def report_problems(parsed: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """List the unreadable values and overlong lines of parsed deliveries at ``path``.
 
-    If ``strict``, a problem raises :class:`UnreadableInputError` after the list has been written.
+    Any problem is logged, or raises :class:`UnreadableInputError` if ``strict``.
     """
-    parsed, lines = materialize_measured(
-        deliveries.parse(extras, missing_tokens), fitting=F.expr("count_if(_Overlong is null)")
-    )
     found = Observation()
     counted = (
         line_problems(parsed)
         .hint("rebalance")
         .observe(found, F.count("*").alias("problems"), F.count("ColumnName").alias("values"))
     )
-    problems = parquet.write_flat(counted, problems_path)
+    problems = parquet.write_flat(counted, path)
     if found.get["problems"]:
         values, long_lines = found.get["values"], found.get["problems"] - found.get["values"]
-        summary = f"{values} unreadable values and {long_lines} overlong lines; see {problems_path}"
+        summary = f"{values} unreadable values and {long_lines} overlong lines; see {path}"
         if strict:
             raise UnreadableInputError(summary)
         log.warning(summary)
-    return Load(loaded_rows(parsed), problems, lines["fitting"] - deliveries.header_count)
+    return problems
 
 
 def load_csv(
-    spark: SparkSession,
-    csv_path: str,
-    output_dir: str,
-    strict: bool = False,
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    spark: SparkSession, csv_path: str, output_dir: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Load:
-    """Load the files with all their columns and list their problems under ``output_dir``.
+    """Parse the files once, with all their columns, and list their problems under ``output_dir``.
 
     Raises ``FileNotFoundError`` if there is nothing at ``csv_path``.
     """
-    deliveries = Deliveries.from_path(spark, csv_path)
-    problems_path, extras = files.child(output_dir, PROBLEMS), deliveries.extra_columns()
-    return load_deliveries(deliveries, problems_path, strict, missing_tokens, extras)
+    deliveries = Deliveries.from_path(spark, csv_path, options.multi_line)
+    parsed, lines = materialize_measured(
+        deliveries.parse(deliveries.extra_columns(), options.missing_tokens, options.date_format),
+        fitting=F.expr("count_if(_Overlong is null)"),
+    )
+    problems = report_problems(parsed, files.child(output_dir, PROBLEMS), options.strict)
+    return Load(loaded_rows(parsed), problems, lines["fitting"] - deliveries.header_count)
 
 
 def run_etl(
-    spark: SparkSession,
-    csv_path: str,
-    output_dir: str,
-    strict: bool = False,
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    spark: SparkSession, csv_path: str, output_dir: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> EtlRun:
     """Load, clean and publish the orders, replacing the output of an earlier run.
 
     The first copy of an order is the first by file name and then by line. Counts are taken in
     the final stage of each write, where Spark counts a retried task once.
     """
-    load = load_csv(spark, csv_path, output_dir, strict, missing_tokens)
-
-    observation = Observation()
-    first_copies = cleaning.dedupe_orders(load.rows, "_Order").drop("_Order")
-    counted = first_copies.observe(
-        observation, F.count("*").alias("orders"), F.count_if(cleaning.is_valid()).alias("kept")
-    )
-    clean = cleaning.valid_orders(cleaning.standardise(counted))
-    orders = parquet.write_flat(clean, files.child(output_dir, FLAT))
+    counts = Observation()
+    with scratch_scope(spark):
+        load = load_csv(spark, csv_path, output_dir, options)
+        first_copies = cleaning.dedupe_orders(load.rows, "SourceLine").observe(
+            counts, F.count("*").alias("orders"), F.count_if(cleaning.is_valid()).alias("kept")
+        )
+        standard = cleaning.standardise(first_copies, date_format=options.date_format)
+        clean = cleaning.valid_orders(standard).drop("SourceLine")
+        orders = parquet.write_flat(clean, files.child(output_dir, FLAT))
     parquet.write_by_region(orders, files.child(output_dir, BY_REGION))
 
-    distinct, kept = observation.get["orders"], observation.get["kept"]
-    run = EtlRun(orders, load, load.row_count - distinct, distinct - kept, kept)
-    log.info(
-        "Loaded %d rows, removed %d duplicates and %d invalid orders, kept %d",
-        load.row_count,
-        run.duplicates_removed,
-        run.invalid_removed,
-        run.rows_kept,
-    )
-    return run
+    distinct, kept = counts.get["orders"], counts.get["kept"]
+    account = (load.row_count, load.row_count - distinct, distinct - kept, kept)
+    log.info("Loaded %d rows, removed %d duplicates and %d invalid orders, kept %d", *account)
+    return EtlRun(orders, load.problems, *account)
 
 
-def published_orders(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def published_orders(
+    spark: SparkSession, csv_path: str, output_dir: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """The flat clean table, built first if it is absent or a stopped run left it unfinished."""
     flat = files.child(output_dir, FLAT)
     if files.is_complete(spark, flat):
         return parquet.read_flat(spark, flat)
-    return run_etl(spark, csv_path, output_dir).orders
+    return run_etl(spark, csv_path, output_dir, options).orders

@@ -1,7 +1,5 @@
 """The batch jobs run on the tables of a data folder, with their output in scratch space."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import sales
@@ -10,7 +8,7 @@ from tillroll.plans.catalog_reports import run_sql_reports
 from tillroll.plans.scan_cost import scan_costs
 from tillroll.schema import CLEAN_COLUMNS, ORDER_COLUMNS
 from tillroll.sources import parquet
-from tillroll.sources.catalog import OrdersTable
+from tillroll.sources.catalog import OrdersTable, scratch_table
 from tillroll.sources.csv_archive import restore_files
 from tillroll.sources.tables import clean_feed, raw_feed, read_table
 from tillroll.workspace import new_folder
@@ -24,12 +22,6 @@ def _delivered_files(spark: SparkSession, data_dir: str) -> str:
     return restore_files(archive, new_folder(spark, "deliveries"))
 
 
-def scratch_table(spark: SparkSession, location: str) -> OrdersTable:
-    """A catalog table over ``location`` under a name that no other run uses."""
-    table = OrdersTable(spark, "tillroll_scratch", f"orders_{uuid.uuid4().hex[:12]}")
-    return table.declare(location, database_location=new_folder(spark, "database"))
-
-
 def _declared_orders(spark: SparkSession, data_dir: str) -> OrdersTable:
     location = new_folder(spark, "orders")
     parquet.write_by_region(clean_feed(spark, data_dir), location)
@@ -39,7 +31,7 @@ def _declared_orders(spark: SparkSession, data_dir: str) -> OrdersTable:
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files into one typed table, binding columns by name."""
     load = etl.load_csv(spark, _delivered_files(spark, data_dir), new_folder(spark, "load"))
-    return load.rows.selectExpr("_Order.FileName", *ORDER_COLUMNS)
+    return load.rows.selectExpr("SourceLine.FileName", *ORDER_COLUMNS)
 
 
 def etl_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics import sales
 from tillroll.operators.totals import totals
-from tillroll.plans.etl import published_orders
+from tillroll.plans.etl import DEFAULT_OPTIONS, LoadOptions, published_orders
 from tillroll.workspace import materialize
 
 REPORTS = {
@@ -42,9 +42,11 @@ def standard_reports(orders: DataFrame) -> dict[str, DataFrame]:
     return {name: report(cells) for name, report in REPORTS.items()}
 
 
-def run_reports(spark: SparkSession, csv_path: str, output_dir: str) -> dict[str, DataFrame]:
+def run_reports(
+    spark: SparkSession, csv_path: str, output_dir: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> dict[str, DataFrame]:
     """The four reports from the table in ``output_dir``, loading the CSV first if it is missing."""
-    return standard_reports(published_orders(spark, csv_path, output_dir))
+    return standard_reports(published_orders(spark, csv_path, output_dir, options))
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -52,6 +52,11 @@ RAW_ORDER = table_schema(table_schema(RowSeq=LongType()), ORDER, ReceivedAt=Time
 
 CSV_LINE = table_schema(FileName=StringType(), LineNo=LongType(), LineText=StringType())
 
+# Where a row stood in the CSV deliveries. Sorting by it gives file order and then line order.
+SOURCE_LINE = table_schema(
+    FileName=StringType(), Part=LongType(), Split=LongType(), Line=LongType()
+)
+
 CORRECTION = table_schema(
     table_schema(
         ChangeID=LongType(),

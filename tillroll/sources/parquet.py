@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import files
-from tillroll.functions.dates import from_epoch_micros
+from tillroll.functions.dates import from_epoch_micros_sql
 from tillroll.functions.text import quote_name
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_ORDER, table_schema
 
@@ -18,11 +18,9 @@ REGION = "CustomerRegion"
 _ROWS_PER_FILE = 10_000_000
 
 
-def _writer(rows: DataFrame, partition_mode: str = "static") -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(
-        compression="snappy",
-        maxRecordsPerFile=_ROWS_PER_FILE,
-        partitionOverwriteMode=partition_mode,
+def _writer(rows: DataFrame, mode: str = "overwrite", scope: str = "static") -> DataFrameWriter:
+    return rows.write.mode(mode).options(
+        compression="snappy", maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode=scope
     )
 
 
@@ -37,14 +35,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quote_name, schema.names))
 
 
-def has_partitions(spark: SparkSession, path: str) -> bool:
-    """Whether a partitioned table has any partition folder yet."""
-    return any("=" in name for name in files.names_in(spark, path))
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table's folder holds anything that readers do not ignore."""
+    return any(not name.startswith(("_", ".")) for name in files.names_in(spark, path))
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
     """The clean columns, and any others that the files of a region-partitioned table have."""
-    if not has_partitions(spark, path):
+    if not has_data(spark, path):
         return CLEAN_ORDER
     found = spark.read.parquet(path, mergeSchema=True).schema
     return table_schema(CLEAN_ORDER, StructType([f for f in found if f.name not in CLEAN_COLUMNS]))
@@ -58,7 +56,7 @@ def read_flat(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = spark.read.parquet(path)
     if dict(stored.dtypes).get("OrderDate") == "bigint":
-        return stored.withColumn("OrderDate", from_epoch_micros(F.expr("OrderDate div 1000")))
+        return stored.withColumn("OrderDate", F.expr(from_epoch_micros_sql("OrderDate div 1000")))
     return stored
 
 
@@ -91,6 +89,19 @@ def read_by_region(
     return orders if columns is None else orders.select(*map(quote_name, columns))
 
 
+def append_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add ``rows`` to a partitioned table as new files."""
+    _writer(rows, "append").partitionBy(*partition_by).parquet(path)
+
+
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> set[tuple]:
+    """Replace exactly the partitions that ``rows`` fall into, and return their values."""
+    observation = Observation()
+    observed = rows.observe(observation, F.collect_set(F.struct(*partition_by)).alias("written"))
+    _writer(observed, scope="dynamic").partitionBy(*partition_by).parquet(path)
+    return {tuple(partition) for partition in observation.get["written"]}
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], also: Collection = ()
 ) -> None:
@@ -99,17 +110,12 @@ def replace_partitions(
     The last partition column sets the scope: every value of it that occurs in ``rows`` or in
     ``also`` is replaced as a whole, so a partition in scope that gets no rows ends up empty.
     """
-    spark, scope_column = rows.sparkSession, partition_by[-1]
-    observation = Observation()
-    observed = rows.observe(observation, F.collect_set(F.struct(*partition_by)).alias("written"))
-    _writer(observed, "dynamic").partitionBy(*partition_by).parquet(path)
-
-    written = {tuple(partition) for partition in observation.get["written"]}
+    written = overwrite_partitions(rows, path, partition_by)
     scope = {partition[-1] for partition in written} | set(also)
     if len(partition_by) == 1 and len(scope) == len(written):
         return
-    table = spark.read.schema(rows.schema).parquet(path)
-    present = table.where(one_of(scope_column, scope)).select(*partition_by).distinct()
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    present = table.where(one_of(partition_by[-1], scope)).select(*partition_by).distinct()
     for partition in {tuple(row) for row in present.collect()} - written:
         _overwrite_with_nothing(table, dict(zip(partition_by, partition)))
 

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates
 from tillroll.functions.draws import draw_choice, draw_integer
 from tillroll.operators.joins import Lookup
 from tillroll.operators.pricing import price_orders
-from tillroll.schema import ORDER_COLUMNS
+from tillroll.schema import ORDER_COLUMNS, PRODUCT
 
 # What sample orders are drawn from. Ranges include both ends; a repeated value is likelier.
 FIRST_ORDER_ID = 1001
@@ -23,6 +23,24 @@ CHOICES = {
     "ShippingStatus": ("Delivered", "Delivered", "Delivered", "Shipped", "Processing"),
 }
 
+# Invented products with their category and price, for users who have no price list at hand.
+DEMO_PRODUCTS = (
+    ("Label Printer", "Technology", 139.0),
+    ("Network Switch", "Technology", 329.0),
+    ("Tablet", "Technology", 649.0),
+    ("Paper, 10 Reams", "Office Supplies", 45.0),
+    ("Stapler", "Office Supplies", 14.0),
+    ("Whiteboard", "Office Supplies", 95.0),
+    ("Bookcase", "Furniture", 210.0),
+    ("Meeting Chair", "Furniture", 165.0),
+    ("Reception Desk", "Furniture", 980.0),
+)
+
+
+def demo_price_list(spark: SparkSession) -> DataFrame:
+    """A small price list to draw sample orders from."""
+    return spark.createDataFrame(DEMO_PRODUCTS, PRODUCT)
+
 
 def sample_orders(price_list: DataFrame, row_count: int, seed: int = 42) -> DataFrame:
     """``row_count`` priced orders, each for a random category and a random product within it.

@@ -4,43 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import files
 from tillroll.maintenance.order_store import OrderStore
-from tillroll.operators.cleaning import dedupe_orders
-from tillroll.sources.csv_reader import Deliveries, line_problems, loaded_rows, text_lines
-from tillroll.sources.parquet import write_flat
+from tillroll.plans.etl import PROBLEMS, report_problems
+from tillroll.sources.csv_reader import Deliveries, loaded_rows, text_lines
 from tillroll.streaming.job import StreamJob
 
 
-def csv_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that land in ``folder``. Files must appear whole, as by a rename."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return text_lines(reader.text(folder))
-
-
 class CsvIngest(StreamJob):
-    """Adds each new file's clean orders to an order store and lists its problems.
+    """Adds each new CSV file's clean orders to an order store and lists its problems.
 
     The first copy of an order is the first by file name and line, whichever file lands first, so
-    the table equals that of a full load of the same files.
+    the table equals that of a full load of the same files. Files must appear whole, as by a rename.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, files_per_batch: int | None = None):
         super().__init__(spark, output_dir)
         self.orders = OrderStore(spark, self.table_path)
-        self._problems_path = files.child(output_dir, "problems")
-
-    def changes(self, lines: DataFrame) -> DataFrame:
-        return lines
+        self._problems_path = files.child(output_dir, PROBLEMS)
+        self._batch_limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
-    def condense(self, changes: DataFrame) -> DataFrame:
-        return Deliveries.from_scan(changes).parse()
+    def changes(self, csv_dir: str) -> DataFrame:
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **self._batch_limit)
+        return text_lines(reader.text(csv_dir))
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        problems = line_problems(changes).hint("rebalance")
-        write_flat(problems, files.child(self._problems_path, f"Batch={batch}"))
-        first_copies = dedupe_orders(loaded_rows(changes), "_Order")
-        self.orders.load(batch, first_copies, file="_Order.FileName", position="_Order.Part")
+        parsed = self._settled(Deliveries.from_scan(changes).parse())
+        report_problems(parsed, files.child(self._problems_path, f"Batch={batch}"))
+        self.orders.load(batch, loaded_rows(parsed))
 
     def result(self) -> DataFrame:
         return self.orders.orders()

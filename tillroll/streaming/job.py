@@ -43,44 +43,48 @@ class StreamJob(ABC):
     and the table applies each number once. Keep the two together: they share ``output_dir``.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.table_path = files.child(output_dir, "table")
         self._checkpoint = files.child(output_dir, "checkpoint")
 
     @abstractmethod
-    def changes(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job: what each batch has to store."""
-
-    def condense(self, changes: DataFrame) -> DataFrame:
-        """Reduce one batch's changes with ordinary batch operations before they are stored."""
-        return changes
+    def changes(self, *landing_dirs: str) -> DataFrame:
+        """The streaming part of the job: what each batch of landed files has to store."""
 
     @abstractmethod
     def store(self, batch: str, changes: DataFrame) -> None:
-        """Merge one batch into the table."""
+        """Merge one batch into the table, reading ``changes`` to the end."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the table says now."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *landing_dirs: str, every: str | None = None) -> StreamingQuery:
         """Run at intervals such as ``"5 minutes"``, or else until all present input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.changes(*streams)
-            .writeStream.outputMode("update")
+            self.changes(*landing_dirs)
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._store_batch)
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *landing_dirs: str) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*landing_dirs).awaitTermination()
+
+    def _settled(self, changes: DataFrame) -> DataFrame:
+        """A batch as an ordinary table that a merge may read twice, or not at all.
+
+        Spark commits a batch's state only when all of it is read, even if the table skips it.
+        """
+        return materialize(changes, self.spark)
 
     def _store_batch(self, changes: DataFrame, number: int) -> None:
-        # Spark commits a batch's state only when all of it is read, even if the table skips it.
         with scratch_scope(self.spark):
-            self.store(f"batch-{number}", materialize(self.condense(changes), self.spark))
+            self.store(f"batch-{number}", changes)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.batches import split_batches
 from tillroll.sources.csv_archive import restore_files
-from tillroll.sources.tables import TABLES, read_table
-from tillroll.streaming.ingest import CsvIngest, csv_stream
-from tillroll.streaming.job import StreamJob, parquet_stream
+from tillroll.sources.tables import read_table
+from tillroll.streaming.ingest import CsvIngest
+from tillroll.streaming.job import StreamJob
 from tillroll.streaming.sales import FeedMonitor, RegionalSales, WeeklyRevenue
 from tillroll.streaming.shipping import OrderDeliveries, ShippingState
 from tillroll.workspace import new_folder
@@ -31,7 +31,7 @@ def _replay(spark: SparkSession, data_dir: str, kind: type[StreamJob], *tables:
     for arriving in zip(*(_deliveries(spark, data_dir, table) for table in tables)):
         for table, rows in zip(tables, arriving):
             rows.write.mode("append").parquet(landing[table])
-        job.catch_up(*(parquet_stream(spark, landing[table], TABLES[table]) for table in tables))
+        job.catch_up(*landing.values())
     return job.result()
 
 
@@ -39,7 +39,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table after every delivered file has landed."""
     job, landing = CsvIngest(spark, new_folder(spark, "stream")), new_folder(spark, "landing")
     for lines in _deliveries(spark, data_dir, "order_csv_lines"):
-        job.catch_up(csv_stream(spark, restore_files(lines, landing)))
+        job.catch_up(restore_files(lines, landing))
     return job.result()
 
 

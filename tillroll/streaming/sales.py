@@ -2,21 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType
+from pyspark.sql.types import DateType, StringType
 
-from tillroll.analytics.sales import regional_sales
+from tillroll.analytics.sales import regional_measures, regional_sales
 from tillroll.functions.dates import day_of
-from tillroll.maintenance.journal import JournaledTable
-from tillroll.maintenance.rollups import StoredTotals
+from tillroll.maintenance.rollups import StoredSummary
 from tillroll.operators import cleaning
-from tillroll.operators.ordered import first_per_group
 from tillroll.operators.totals import revenue, row_count, totals, units
-from tillroll.schema import table_schema
-from tillroll.streaming.job import StreamJob, first_arrivals
+from tillroll.schema import RAW_ORDER, table_schema
+from tillroll.sources.parquet import read_flat, write_flat
+from tillroll.streaming.job import StreamJob, first_arrivals, parquet_stream
 
 
-def _new_clean_orders(feed: DataFrame, *columns: str) -> DataFrame:
+def _new_clean_orders(spark: SparkSession, feed_dir: str, *columns: str) -> DataFrame:
     """Valid first copies with the amounts and ``columns``; the state holds nothing else."""
+    feed = parquet_stream(spark, feed_dir, RAW_ORDER)
     needed = feed.select("OrderID", "RowSeq", "Quantity", "NetSales", "Profit", *columns)
     first_copies = first_arrivals(cleaning.missing_as_null(needed), "OrderID", "RowSeq")
     return cleaning.add_profit_margin(cleaning.valid_orders(first_copies))
@@ -27,19 +27,22 @@ class RegionalSales(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.totals = StoredTotals(spark, self.table_path, table_schema(CustomerRegion=StringType()))
-
-    def changes(self, feed: DataFrame) -> DataFrame:
-        return _new_clean_orders(feed, "CustomerRegion")
+        self.summary = StoredSummary(
+            spark,
+            self.table_path,
+            keys=table_schema(CustomerRegion=StringType()),
+            measures=regional_measures(),
+            period=F.lit("all"),
+        )
 
-    def condense(self, changes: DataFrame) -> DataFrame:
-        return totals(changes, "CustomerRegion")
+    def changes(self, feed_dir: str) -> DataFrame:
+        return _new_clean_orders(self.spark, feed_dir, "CustomerRegion")
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        self.totals.add(batch, changes)
+        self.summary.add(batch, self._settled(totals(changes, "CustomerRegion")))
 
     def result(self) -> DataFrame:
-        return regional_sales(self.totals.read())
+        return regional_sales(self.summary.totals())
 
 
 class WeeklyRevenue(StreamJob):
@@ -52,57 +55,48 @@ class WeeklyRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        windows = table_schema(
-            WindowStart=DateType(), ProductCategory=StringType(), WindowYear=IntegerType()
+        self.summary = StoredSummary(
+            spark,
+            self.table_path,
+            keys=table_schema(WindowStart=DateType(), ProductCategory=StringType()),
+            measures=[
+                row_count().alias("Orders"),
+                units().alias("Units"),
+                revenue().alias("Revenue_USD"),
+            ],
+            period=F.year("WindowStart"),
         )
-        self.totals = StoredTotals(spark, self.table_path, windows)
 
-    def changes(self, feed: DataFrame) -> DataFrame:
-        return cleaning.parse_order_date(_new_clean_orders(feed, "OrderDate", "ProductCategory"))
+    def changes(self, feed_dir: str) -> DataFrame:
+        orders = _new_clean_orders(self.spark, feed_dir, "OrderDate", "ProductCategory")
+        return cleaning.parse_order_date(orders)
 
-    def condense(self, changes: DataFrame) -> DataFrame:
-        days = totals(changes, "ProductCategory", day_of("OrderDate").alias("Day"))
-        starts = F.expr(f"explode(sequence(0, {self.WINDOW_DAYS - 1}))")
-        return (
+    def store(self, batch: str, changes: DataFrame) -> None:
+        days = self._settled(totals(changes, "ProductCategory", day_of("OrderDate").alias("Day")))
+        windows = (
             days.where("Day is not null")
-            .withColumn("DaysIn", starts)
+            .withColumn("DaysIn", F.expr(f"explode(sequence(0, {self.WINDOW_DAYS - 1}))"))
             .withColumn("WindowStart", F.date_sub("Day", "DaysIn"))
-            .withColumn("WindowYear", F.year("WindowStart"))
-            .drop("Day", "DaysIn")
         )
-
-    def store(self, batch: str, changes: DataFrame) -> None:
-        self.totals.add(batch, changes)
+        self.summary.add(batch, windows)
 
     def result(self) -> DataFrame:
-        return self.totals.read().select(
-            "WindowStart",
-            "ProductCategory",
-            row_count().alias("Orders"),
-            units().alias("Units"),
-            revenue().alias("Revenue_USD"),
-        )
+        return self.summary.report()
 
 
 class FeedMonitor(StreamJob):
-    """Per arrival day: all rows received, and those without id, invalid, undated or late."""
+    """Per arrival day: all rows received, and those without id, invalid, undated or late.
 
-    LATE_AFTER_DAYS = 7
-    COUNTS = ("ReceivedRows", "MissingIDs", "InvalidRows", "UndatedRows", "LateRows")
+    The calendar bounds the result, so Spark's state holds all of it and each batch republishes it.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        schema = table_schema(
-            ArrivalDay=DateType(),
-            **dict.fromkeys(self.COUNTS, LongType()),
-            ArrivalYear=IntegerType(),
-        )
-        self.table = JournaledTable(spark, self.table_path, schema, ["ArrivalYear"])
+    LATE_AFTER_DAYS = 7
+    output_mode = "complete"
 
-    def changes(self, feed: DataFrame) -> DataFrame:
+    def changes(self, feed_dir: str) -> DataFrame:
         delay = F.datediff(day_of("ReceivedAt"), day_of("OrderDate"))
         return (
-            cleaning.parse_order_date(feed)
+            cleaning.parse_order_date(parquet_stream(self.spark, feed_dir, RAW_ORDER))
             .groupBy(day_of("ReceivedAt").alias("ArrivalDay"))
             .agg(
                 F.count("*").alias("ReceivedRows"),
@@ -111,15 +105,10 @@ class FeedMonitor(StreamJob):
                 F.count_if(F.isnull("OrderDate")).alias("UndatedRows"),
                 F.count_if(delay > self.LATE_AFTER_DAYS).alias("LateRows"),
             )
-            .withColumn("ArrivalYear", F.year("ArrivalDay"))
         )
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        def newest_counts(stored, updated):
-            both = stored.unionByName(updated)
-            return first_per_group(both, ["ArrivalDay"], [F.desc("ReceivedRows")])
-
-        self.table.merge(batch, changes, newest_counts)
+        write_flat(changes, self.table_path)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("ArrivalYear")
+        return read_flat(self.spark, self.table_path)

@@ -8,8 +8,8 @@ from tillroll.maintenance.id_blocks import IdBlockTable
 from tillroll.operators import cleaning
 from tillroll.operators.joins import salted_join
 from tillroll.operators.shipping import OPEN_STATUSES, delivery_scans, usable_updates
-from tillroll.schema import table_schema
-from tillroll.streaming.job import StreamJob, first_arrivals
+from tillroll.schema import RAW_ORDER, SHIPPING_UPDATE, table_schema
+from tillroll.streaming.job import StreamJob, first_arrivals, parquet_stream
 
 
 class ShippingState(StreamJob):
@@ -27,15 +27,15 @@ class ShippingState(StreamJob):
         )
         self.table = IdBlockTable(spark, self.table_path, schema)
 
-    def changes(self, updates: DataFrame) -> DataFrame:
-        messages = usable_updates(updates).drop("ReceivedAt")
-        return first_arrivals(messages, "UpdateID", "StatusAt")
-
-    def condense(self, changes: DataFrame) -> DataFrame:
-        return self._per_order(changes.selectExpr("*", "StatusAt as FirstStatusAt", "1L as Updates"))
+    def changes(self, updates_dir: str) -> DataFrame:
+        messages = usable_updates(parquet_stream(self.spark, updates_dir, SHIPPING_UPDATE))
+        return first_arrivals(messages.drop("ReceivedAt"), "UpdateID", "StatusAt")
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        self.table.merge(batch, changes, lambda old, new: self._per_order(old.unionByName(new)))
+        messages = changes.selectExpr("*", "StatusAt as FirstStatusAt", "1L as Updates")
+        self.table.merge(
+            batch, self._settled(messages), lambda old, new: self._per_order(old.unionByName(new))
+        )
 
     def result(self) -> DataFrame:
         return self.table.read().drop("IdBlock")
@@ -77,7 +77,9 @@ class OrderDeliveries(StreamJob):
         )
         self.table = IdBlockTable(spark, self.table_path, schema)
 
-    def changes(self, feed: DataFrame, updates: DataFrame) -> DataFrame:
+    def changes(self, feed_dir: str, updates_dir: str) -> DataFrame:
+        feed = parquet_stream(self.spark, feed_dir, RAW_ORDER)
+        updates = parquet_stream(self.spark, updates_dir, SHIPPING_UPDATE)
         is_open = F.col("ShippingStatus").isin(*OPEN_STATUSES) & F.isnotnull("OrderDate")
         orders = (
             cleaning.standardise(feed.where("OrderID is not null"))
@@ -87,7 +89,7 @@ class OrderDeliveries(StreamJob):
         return orders.unionByName(delivery_scans(updates), allowMissingColumns=True)
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        self.table.merge(batch, changes, self._match)
+        self.table.merge(batch, self._settled(changes), self._match)
 
     def result(self) -> DataFrame:
         return self.table.read().where("IsOpen").selectExpr(
