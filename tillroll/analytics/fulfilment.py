@@ -1,10 +1,10 @@
-"""How long orders wait and how long delivery takes."""
+"""How long orders wait, how long delivery takes and how much comes back."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, year_month
-from tillroll.functions.money import cents, dollars, mean
+from tillroll.functions.money import cents, dollars, mean, percent
 from tillroll.operators import shipping
 from tillroll.workspace import materialize_measured
 
@@ -20,10 +20,9 @@ def open_order_ageing(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
     Age is counted up to the latest order day of all orders, open or not.
     """
-    latest = shipping.latest_status(updates).selectExpr("OrderID", "ShippingStatus as Reported")
-    status = F.coalesce("Reported", "ShippingStatus")
+    status = F.col("ShippingStatus")
     per_day = (
-        orders.join(latest, "OrderID", "left")
+        shipping.with_current_status(orders, updates)
         .groupBy(
             "CustomerRegion",
             F.when(status.isin(*shipping.OPEN_STATUSES), status).alias("ShippingStatus"),
@@ -71,3 +70,31 @@ def delivery_lead_times(orders: DataFrame, updates: DataFrame) -> DataFrame:
             F.expr("min(Days) filter (where 10 * Through >= 9 * DeliveredOrders) as P90Days"),
         )
     )
+
+
+def return_rates(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per category, the share of completed orders that came back and the revenue that is left.
+
+    An order is completed when its current status is ``Delivered`` or ``Returned``, so orders that
+    are still on their way do not lower the rate.
+    """
+    returned = F.col("ShippingStatus") == "Returned"
+    return (
+        shipping.with_current_status(orders, updates)
+        .where("ShippingStatus in ('Delivered', 'Returned')")
+        .groupBy("ProductCategory")
+        .agg(
+            F.count("*").alias("CompletedOrders"),
+            F.count_if(returned).alias("ReturnedOrders"),
+            F.sum(cents("NetSales")).alias("Cents"),
+            F.sum(F.when(returned, cents("NetSales")).otherwise(0)).alias("ReturnedCents"),
+        )
+        .select(
+            "ProductCategory",
+            "CompletedOrders",
+            "ReturnedOrders",
+            percent("ReturnedOrders", "CompletedOrders").alias("Return_Pct"),
+            dollars("ReturnedCents").alias("ReturnedRevenue_USD"),
+            dollars("Cents - ReturnedCents").alias("KeptRevenue_USD"),
+        )
+    )

@@ -1,11 +1,11 @@
 """What products and discounts earn."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, dollars, percent, rounded_product
 from tillroll.operators import totals as measure
-from tillroll.operators.ordered import scan_in_order, top_per_group
+from tillroll.operators.ordered import first_per_group, scan_in_order, top_per_group
 from tillroll.operators.totals import order_totals, totals
 
 
@@ -110,3 +110,37 @@ def price_volume_bridge(orders: DataFrame) -> DataFrame:
         dollars("Gained").alias("NewProducts_USD"),
         dollars("Lost").alias("LostProducts_USD"),
     )
+
+
+def product_price_history(orders: DataFrame) -> DataFrame:
+    """The past price lists, which nobody kept, as far as orders show them.
+
+    A product's price in a month is the one most of its orders carry, the lower on a tie, so
+    hand-entered prices drop out. There is one row for each run of months with the same price.
+    """
+    prices = (
+        orders.groupBy("ProductName", "YearMonth", cents("UnitPrice").alias("Cents"))
+        .agg(F.count("*").alias("Orders"))
+        .dropna()
+    )
+    timeline = Window.partitionBy("ProductName").orderBy("YearMonth")
+    return (
+        first_per_group(prices, ["ProductName", "YearMonth"], [F.desc("Orders"), "Cents"])
+        .withColumn("Earlier", F.lag("Cents").over(timeline))
+        .withColumn("Run", F.count_if(F.expr("Cents != Earlier")).over(timeline))
+        .groupBy("ProductName", "Run", "Cents")
+        .agg(
+            F.min("YearMonth").alias("FirstMonth"),
+            F.max("YearMonth").alias("LastMonth"),
+            F.sum("Orders").alias("OrdersAtPrice"),
+            F.min_by("Earlier", "YearMonth").alias("Earlier"),
+        )
+        .select(
+            "ProductName",
+            "FirstMonth",
+            "LastMonth",
+            dollars("Cents").alias("UnitPrice"),
+            "OrdersAtPrice",
+            percent("Cents - Earlier", "Earlier").alias("PriceChange_Pct"),
+        )
+    )

@@ -89,6 +89,11 @@ def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_volume_bridge(clean_feed(spark, data_dir))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which each product sold at each of its successive prices."""
+    return products.product_price_history(clean_feed(spark, data_dir))
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency and spend, scored from 1 to 5."""
     return customers.customer_rfm_scores(clean_feed(spark, data_dir))
@@ -121,6 +126,12 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.delivery_lead_times(clean_feed(spark, data_dir), updates)
 
 
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each category's completed orders came back, and for how much."""
+    updates = read_table(spark, data_dir, "shipping_updates")
+    return fulfilment.return_rates(clean_feed(spark, data_dir), updates)
+
+
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of order value for each region and category."""
     return distributions.order_value_percentiles(clean_feed(spark, data_dir))

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_orders
-from tillroll.quality import acceptance, amounts, completeness, deliveries, duplicates, profiling
+from tillroll.quality import (
+    acceptance,
+    amounts,
+    completeness,
+    deliveries,
+    duplicates,
+    follow_ups,
+    profiling,
+)
 from tillroll.sources.csv_reader import Deliveries
 from tillroll.sources.tables import clean_feed, raw_feed, read_table
 from tillroll.workspace import new_folder
@@ -72,3 +80,15 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much revenue each month gained from orders that arrived after its close."""
     return completeness.month_close_restatement(clean_orders(raw_feed(spark, data_dir)))
+
+
+def status_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's status messages are sound, and what is wrong with the others."""
+    updates = read_table(spark, data_dir, "shipping_updates")
+    return follow_ups.status_message_audit(raw_feed(spark, data_dir), updates)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue before and after the corrections, and the steps in between."""
+    corrections = read_table(spark, data_dir, "order_corrections")
+    return follow_ups.correction_impact(clean_feed(spark, data_dir), corrections)
