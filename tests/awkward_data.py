@@ -160,12 +160,12 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     for name, header in headers.items():
         quoting = csv.QUOTE_ALL if "quoted" in name else csv.QUOTE_MINIMAL
         top = _csv_line(header, quoting)
-        lines = ["﻿" + top] if "quoted" in name else ["", top]
+        lines = ["\ufeff" + top] if "quoted" in name else ["", top]
         for order in rng.sample(feed, 90):
             if rng.random() < 0.4:
                 damaged = rng.choice(["OrderID", "Year", "Quantity", "NetSales", "Profit"])
                 order = order | {damaged: rng.choice(CSV_NUMBERS)}
-            values = [order.get(column, "see, \"note\"") for column in header]
+            values = [order.get(column, 'see, "note"') for column in header]
             shaped = rng.choice([values] * 12 + [values[:-2], values[:1], [*values, ""]])
             lines += [_csv_line(shaped, quoting), *rng.choice([[]] * 25 + [[""], [top], [" "]])]
         files[name] = lines

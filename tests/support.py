@@ -1,9 +1,12 @@
 """Building small inputs and comparing results."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -11,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll import schema
+from tillroll import schema, settings
 from tillroll.operators.cleaning import clean_orders
 from tillroll.sources.tables import TABLES
+from tillroll.sql_files import load_sql
 
 # A consistent, valid order that tests vary. It is made up for the tests.
 PLAIN_ORDER = {
@@ -38,6 +42,35 @@ PLAIN_ORDER = {
     "ReceivedAt": datetime(2025, 1, 16),
 }
 
+# Settings under which small inputs take the paths that are meant for huge ones.
+AS_IF_HUGE = {
+    settings.BROADCAST_BYTES.key: 0,
+    settings.ROWS_PER_SALT.key: 20,
+    settings.IDS_PER_BLOCK.key: 256,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*args, **kwargs):
+    raise Stopped
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings that are otherwise unset, for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
 
 def arrow_table(rows: list[dict], table_schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(table_schema))
@@ -78,6 +111,23 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def kept_orders(data_dir: str) -> pd.DataFrame:
+    """The clean orders according to DuckDB, with their ``OrderDay``, for brute-force checks."""
+    return run_sql(load_sql("kept_orders"), data_dir).to_pandas(
+        integer_object_nulls=True, date_as_object=False
+    )
+
+
+def as_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas(integer_object_nulls=True, date_as_object=False)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files that a reader of ``folder`` sees, relative to it."""
+    found = (path.relative_to(folder) for path in folder.rglob("part-*.parquet"))
+    return {path for path in found if not any(part[0] in "_." for part in path.parts)}
+
+
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
