@@ -74,9 +74,9 @@ def test_salting_changes_no_row(rows, facts, how):
     assert_same_table(salted_join(rows, facts, ["Key"], how), join_on(rows, facts, ["Key"], how))
 
 
-def test_salting_spreads_the_hot_key(rows, facts):
-    joined = salted_join(rows, facts, ["Key"]).withColumn("Task", F.spark_partition_id())
-    per_task = [count for _, count in tuples(joined.groupBy("Task").count())]
+def test_salting_spreads_even_identical_rows(rows, facts):
+    joined = salted_join(rows.select("Key"), facts, ["Key"])
+    per_task = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < ROWS / 4
 
 

@@ -1,4 +1,4 @@
-"""Matrix products over a task's share of the baskets. A basket is a list of product numbers."""
+"""Matrix steps on one task's block of the baskets. A basket is a list of product numbers."""
 
 import sys
 from collections.abc import Iterator
@@ -17,67 +17,78 @@ _SCORE_CHUNK_CELLS = 1 << 20
 
 
 def count_shared_buyers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The customer-by-product matrix times its transpose, one sparse row per product.
-
-    The diagonal holds each product's buyers.
-    """
+    """For each product in these baskets, how often each partner is with it, itself included."""
     held, entries = [], 0
     for batch in batches:
         held.append(batch["Products"])
         entries += len(held[-1].flatten())
         if entries >= MAX_CELLS:
-            yield from _gram_rows(pa.concat_arrays(held))
+            yield from _partner_counts(pa.concat_arrays(held))
             held, entries = [], 0
     if entries:
-        yield from _gram_rows(pa.concat_arrays(held))
+        yield from _partner_counts(pa.concat_arrays(held))
 
 
-def _gram_rows(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
+def _partner_counts(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
     items = baskets.flatten().to_numpy()
     by_product = np.argsort(items, kind="stable")
     products, starts = np.unique(items[by_product], return_index=True)
     buyers = np.split(baskets.value_parent_indices().to_numpy()[by_product], starts[1:])
     step = max(1, MAX_CELLS // len(products))
-    for first in range(0, len(products), step):
-        rows = [pc.value_counts(baskets.take(own).flatten()) for own in buyers[first : first + step]]
+    for chunk in (slice(first, first + step) for first in range(0, len(products), step)):
+        rows = [pc.value_counts(baskets.take(own).flatten()) for own in buyers[chunk]]
         offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        partners = pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows))
-        yield pa.record_batch([products[first : first + step], partners], ["ProductNo", "Partners"])
+        lists = [pa.ListArray.from_arrays(offsets, x) for x in pa.concat_arrays(rows).flatten()]
+        yield pa.record_batch([products[chunk], *lists], ["ProductNo", "Partners", "Counts"])
+
+
+def add_up(terms: Iterator[pa.RecordBatch], strip: range, product_count: int) -> np.ndarray:
+    """The buyers that each product of ``strip`` shares with every product.
+
+    A term adds its ``Counts`` to the ``Partners`` of each of its ``Owners``.
+    """
+    shared = np.zeros((len(strip), product_count), np.int64)
+    for batch in terms:
+        for term in zip(batch["Owners"], batch["Partners"], batch["Counts"]):
+            owners, partners, counts = (cell.values.to_numpy() for cell in term)
+            shared[np.ix_(owners - strip.start, partners)] += counts
+    return shared
 
 
-def best_unbought(
-    baskets: pa.Table, weights: pa.Table, strip: range, product_count: int, wanted: int
-) -> pa.Table:
-    """Each customer's best-scoring products within one ``strip`` of product numbers.
+def highest(scores: np.ndarray, wanted: int) -> np.ndarray:
+    """Row, rank, column and score of each row's best scores that are not negative.
 
-    A product's score is the sum of the integer weights to it from everything in the basket. Ties
-    go to the lower number, and products in the basket are never chosen.
+    Ties go to the lower column. ``scores`` is overwritten.
     """
-    matrix = np.zeros((product_count, len(strip)), np.int32)
-    links = weights["Links"].combine_chunks()
-    sources = weights["ProductNo"].to_numpy()[links.value_parent_indices().to_numpy()]
-    targets, values = (field.to_numpy() for field in links.flatten().flatten())
-    matrix[sources, targets - strip.start] = values
+    rows, picks = np.arange(len(scores)), []
+    for rank in range(1, wanted + 1):
+        best = scores.argmax(axis=1)
+        picks.append(np.stack([rows, np.full_like(rows, rank), best, scores[rows, best]]))
+        scores[rows, best] = -1
+    found = np.hstack(picks)
+    return found[:, found[-1] >= 0]
 
-    chosen = []
+
+def best_unbought(baskets: pa.Table, votes: pa.Table, strip: range, wanted: int) -> pa.Table:
+    """Each customer's best products within ``strip``, by the votes of everything they bought.
+
+    ``votes`` has every product's ``Weights`` for the products of the strip.
+    """
+    weights = pc.list_flatten(votes.sort_by("ProductNo")["Weights"])
+    matrix = weights.to_numpy().reshape(-1, len(strip))
+
+    picks = [np.empty((3, 0), np.int64)]
     for customers, items in _equal_sized(baskets["Products"].combine_chunks(), len(strip)):
         scores = matrix[items].sum(axis=1, dtype=np.int64)
         rows, places = np.nonzero((items >= strip.start) & (items < strip.stop))
         scores[rows, items[rows, places] - strip.start] = -1
-        everyone = np.arange(len(customers))
-        for _ in range(wanted):
-            best = scores.argmax(axis=1)
-            chosen.append(np.stack([customers, best + strip.start, scores[everyone, best]]))
-            scores[everyone, best] = -1
-
-    picks = np.hstack([np.empty((3, 0), np.int64), *chosen])
-    customer, product, score = picks[:, picks[2] >= 0]
+        row, _, column, score = highest(scores, wanted)
+        picks.append(np.stack([customers[row], column + strip.start, score]))
+
+    customer, product, score = np.hstack(picks)
     return pa.table(
-        {
-            "CustomerID": baskets["CustomerID"].take(customer),
-            "ProductNo": product.astype(np.int32),
-            "Score": score,
-        }
+        [baskets["CustomerID"].take(customer), product.astype(np.int32), score],
+        ["CustomerID", "ProductNo", "Score"],
     )
 
 

@@ -1,14 +1,17 @@
 """Products that are bought by the same customers, and recommendations from them.
 
-Joining purchases to themselves would make a row for every two products of every customer.
-Instead each task multiplies its own baskets as a sparse matrix and hands on one row of counts
-per product, which Spark adds up. Every customer and every partner counts; nothing is capped.
+Joining purchases to themselves would make a row for every two products of every customer. Here no
+pair becomes a row. Each task counts within its own baskets and hands on one vector per product,
+and the vectors are added up in strips of products. Every customer and every partner counts.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models import basket_math
@@ -22,7 +25,7 @@ _DOUBT_BUYERS = 10
 # Weights are integers in this unit, which makes scores independent of the order of addition.
 _WEIGHT_UNIT = 1 << 30
 
-_MIN_ENTRIES_PER_TASK = 20_000
+_MIN_ENTRIES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -51,20 +54,69 @@ class Baskets:
         )
         return cls(table, numbers.keyed_by("ProductNo"), size["customers"], size["entries"])
 
-    def co_purchases(self) -> DataFrame:
-        """``Shared`` customers of a ``ProductNo`` and a ``PartnerNo``, and the former's ``Buyers``."""
-        partial_rows = self.table.select("Products").mapInArrow(
-            basket_math.count_shared_buyers,
-            "ProductNo int, Partners array<struct<values: int, counts: bigint>>",
+    @property
+    def task_count(self) -> int:
+        """Enough tasks for each one's share of the baskets to fit, and more while they pay off."""
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, self.entry_count // _MIN_ENTRIES_PER_TASK + 1)
+        return max(worthwhile, ceil(self.entry_count / basket_math.MAX_CELLS))
+
+    def strips(self, at_least: int = 1) -> tuple[int, int]:
+        """The width and number of product ranges such that one range by all products fits a task."""
+        products = max(self.names.row_count, 1)
+        width = max(1, min(ceil(products / at_least), basket_math.MAX_CELLS // products))
+        return width, ceil(products / width)
+
+    def map_shared_buyers(
+        self, summarise: Callable[[np.ndarray, range], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``summarise`` to each strip of rows of the product-by-product buyer counts."""
+        product_count = self.names.row_count
+        width, strip_count = self.strips(at_least=self.task_count)
+
+        def per_strip(
+            key: tuple[pa.Scalar, ...], terms: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            strip = range(product_count)[key[0].as_py() * width :][:width]
+            shared = basket_math.add_up(terms, strip, product_count)
+            yield from summarise(shared, strip).to_batches()
+
+        by_strip = self._terms(width).repartitionById(strip_count, "Strip").groupBy("Strip")
+        return by_strip.applyInArrow(per_strip, schema)
+
+    def _terms(self, width: int) -> DataFrame:
+        """What each ``Strip`` has to add up.
+
+        A basket whose square would not fit a task is not counted where it lies. It goes to each
+        strip that it touches, which counts its own part.
+        """
+        is_giant = F.size("Products") > isqrt(basket_math.MAX_CELLS)
+        counted = (
+            self.table.where(~is_giant)
+            .select("Products")
+            .mapInArrow(
+                basket_math.count_shared_buyers,
+                "ProductNo int, Partners array<int>, Counts array<bigint>",
+            )
+            .selectExpr(
+                f"int(ProductNo div {width}) as Strip",
+                "array(ProductNo) as Owners",
+                "Partners",
+                "Counts",
+            )
         )
-        on_diagonal = F.expr("max(if(PartnerNo = ProductNo, Shared, null))")
-        return (
-            partial_rows.selectExpr("ProductNo", "inline(Partners) as (PartnerNo, Shared)")
-            .groupBy("ProductNo", "PartnerNo")
-            .agg(F.sum("Shared").alias("Shared"))
-            .withColumn("Buyers", on_diagonal.over(Window.partitionBy("ProductNo")))
-            .where("PartnerNo != ProductNo")
+        touched = f"explode(array_distinct(transform(Products, n -> int(n div {width}))))"
+        giants = (
+            self.table.where(is_giant)
+            .withColumn("Strip", F.expr(touched))
+            .selectExpr(
+                "Strip",
+                f"filter(Products, n -> n div {width} = Strip) as Owners",
+                "Products as Partners",
+                "array_repeat(1L, size(Products)) as Counts",
+            )
         )
+        return counted.unionByName(giants)
 
 
 def _purchases(orders: DataFrame) -> DataFrame:
@@ -77,9 +129,19 @@ def product_affinity(orders: DataFrame, partners: int = 5) -> DataFrame:
     ``Confidence`` is the share of its buyers who bought the partner, and ``Lift`` is that over the
     share of all customers who did.
     """
+
+    def best_partners(shared, strip):
+        buyers = shared.diagonal(strip.start).copy()
+        np.fill_diagonal(shared[:, strip.start :], 0)
+        row, rank, partner, count = basket_math.highest(np.where(shared, shared, -1), partners)
+        numbers = np.int32([row + strip.start, rank, partner])
+        return pa.table(
+            [*numbers, count, buyers[row]], ["ProductNo", "Position", "PartnerNo", "Shared", "Buyers"]
+        )
+
     baskets = Baskets.of(materialize(_purchases(orders)), ["ProductName"])
-    best = top_per_group(
-        baskets.co_purchases(), ["ProductNo"], [F.desc("Shared"), "PartnerNo"], partners
+    best = baskets.map_shared_buyers(
+        best_partners, "ProductNo int, Position int, PartnerNo int, Shared bigint, Buyers bigint"
     )
     named = materialize(baskets.names.attach(best))
     # Sharing is mutual, so every partner also occurs as a product.
@@ -101,43 +163,38 @@ def recommend_products(orders: DataFrame, count: int = 5) -> DataFrame:
 
     Each product bought votes for every other with the share of its buyers who bought that too;
     ties go to the better seller. All products are scored for all customers, in blocks: a shard of
-    customers meets a strip of the vote matrix, both sized to fit a task. ``orders`` is read twice.
+    customers meets a strip of the votes, both sized to fit a task. ``orders`` is read twice.
     """
     baskets = Baskets.of(_purchases(orders), [F.desc("Orders"), "ProductName"])
-    product_count = max(baskets.names.row_count, 1)
-    width = max(1, min(product_count, basket_math.MAX_CELLS // product_count))
-    strips = ceil(product_count / width)
-    cores = orders.sparkSession.sparkContext.defaultParallelism
-    shards = max(
-        ceil(baskets.entry_count / basket_math.MAX_CELLS),
-        min(cores, baskets.entry_count // _MIN_ENTRIES_PER_TASK + 1),
-    )
+    product_count, shard_count = baskets.names.row_count, baskets.task_count
+    width, strip_count = baskets.strips()
 
-    weight = f"int({_WEIGHT_UNIT} * (Shared / (Buyers + {_DOUBT_BUYERS})))"
-    votes = (
-        baskets.co_purchases()
-        .groupBy("ProductNo", F.expr(f"int(PartnerNo div {width})").alias("Strip"))
-        .agg(F.expr(f"collect_list(struct(PartnerNo, {weight} as Weight)) as Links"))
-        .withColumn("Shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
-    )
-    customers = baskets.table.selectExpr(
-        "*",
-        f"int(pmod(xxhash64(CustomerID), {shards})) as Shard",
-        f"explode(sequence(0, {strips - 1})) as Strip",
-    )
+    def weigh(shared, strip):
+        shares = shared / (shared.diagonal(strip.start)[:, None] + _DOUBT_BUYERS)
+        weights = list((_WEIGHT_UNIT * shares).astype(np.int32))
+        return pa.table({"ProductNo": np.int32(strip), "Weights": weights})
 
-    def score_block(block, shard, strip_votes):
-        first = block[1].as_py() * width
-        strip = range(first, min(first + width, product_count))
-        return basket_math.best_unbought(shard, strip_votes, strip, product_count, count)
+    def score(block, shard, strip_votes):
+        strip = range(product_count)[block[1].as_py() * width :][:width]
+        return basket_math.best_unbought(shard, strip_votes, strip, count)
 
     def by_block(side):
-        return side.repartition(2 * shards * strips, "Shard", "Strip").groupBy("Shard", "Strip")
+        blocks = side.repartition(2 * shard_count * strip_count, "Shard", "Strip")
+        return blocks.groupBy("Shard", "Strip")
 
+    every_strip = F.expr(f"explode(sequence(0, {strip_count - 1}))")
+    votes = (
+        baskets.map_shared_buyers(weigh, "ProductNo int, Weights array<int>")
+        .withColumn("Strip", every_strip)
+        .withColumn("Weights", F.slice("Weights", F.col("Strip") * width + 1, width))
+        .withColumn("Shard", F.expr(f"explode(sequence(0, {shard_count - 1}))"))
+    )
+    own_shard = F.expr(f"int(pmod(xxhash64(CustomerID), {shard_count}))")
+    customers = baskets.table.withColumns({"Shard": own_shard, "Strip": every_strip})
     candidates = (
         by_block(customers)
         .cogroup(by_block(votes))
-        .applyInArrow(score_block, "CustomerID string, ProductNo int, Score bigint")
+        .applyInArrow(score, "CustomerID string, ProductNo int, Score bigint")
     )
     best = top_per_group(candidates, ["CustomerID"], [F.desc("Score"), "ProductNo"], count)
     return baskets.names.attach(best).select("CustomerID", "Position", "ProductName")

@@ -6,6 +6,7 @@ from copy import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import quote_name
 from tillroll.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from tillroll.workspace import materialize, materialize_measured
 
@@ -29,7 +30,8 @@ def salted_join(
 ) -> DataFrame:
     """Join by shuffle, spreading each heavy key over as many tasks as its rows need.
 
-    A row's salt is a hash of its content, so a retried task sends it to the same place.
+    A row's salt comes from its position in its task, so identical rows spread too. Tasks first
+    sort their rows by content, so that a retried task hands out the same salts.
     """
     key_hash = F.xxhash64(*keys)
     heavy = materialize(
@@ -46,7 +48,9 @@ def salted_join(
         known = side.withColumn("_KeyHash", key_hash).join(F.broadcast(heavy), "_KeyHash", "left")
         return known.withColumn("_Salt", F.expr(salt)).drop("_KeyHash", "_Salts")
 
-    spread = salted(rows, "if(_Salts is null, 0L, pmod(xxhash64(*), _Salts))")
+    in_turn = rows.sortWithinPartitions(F.xxhash64(*map(quote_name, rows.columns)))
+    numbered = in_turn.withColumn("_Turn", F.monotonically_increasing_id())
+    spread = salted(numbered, "pmod(xxhash64(_Turn), nvl(_Salts, 1))").drop("_Turn")
     copied = salted(facts, "explode(sequence(0L, nvl(_Salts, 1) - 1))")
     return join_on(spread, copied, [*keys, "_Salt"], how).drop("_Salt")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize_measured
 
 Order = Sequence[str | Column]
 
@@ -61,7 +61,13 @@ def scan_in_order(
         **{name: F.lag(source).over(piece) for name, source in previous.items()},
         **{name: F.lead(source).over(piece) for name, source in following.items()},
     }
-    scanned = materialize(ranged.withColumns(within))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scanned, found = materialize_measured(
+        ranged.repartitionById(tasks, "_Range").withColumns(within),
+        is_cut=F.expr("min(_Range) < max(_Range)"),
+    )
+    if not found["is_cut"]:
+        return scanned.drop("_Range", "_IsFirst", "_IsLast")
 
     seams = _carried_over(scanned, keys, list(sums), previous, following)
     mended = {
