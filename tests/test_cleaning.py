@@ -94,8 +94,8 @@ def test_growth_needs_the_very_month_before(clean):
 
 def test_equal_revenues_come_by_code_point_with_null_last(spark):
     labels = [None, "𝒵", "ｚ", "a", "B"]
-    report = sales.category_profitability(clean_frame(spark, *({"ProductCategory": x} for x in labels)))
-    assert [row[0] for row in tuples(report)] == labels[::-1]
+    orders = clean_frame(spark, *({"ProductCategory": label} for label in labels))
+    assert [row[0] for row in tuples(sales.category_profitability(orders))] == labels[::-1]
 
 
 def test_payment_lines_are_cut_over_all_methods(spark):

@@ -49,6 +49,9 @@ def test_failed_checks_and_bad_input_set_the_exit_status(tmp_path):
     (tmp_path / "narrow.csv").write_text("OrderID\n1\n")
     assert run("check-files", tmp_path / "narrow.csv") == cli.CHECK_FAILED
     assert run("load", tmp_path / "absent.csv", tmp_path / "out") == cli.BAD_INPUT
+    assert run("analyse", tmp_path / "absent", "kpi_summary") == cli.BAD_INPUT
+    assert run("catalog", tmp_path / "absent") == cli.BAD_INPUT
+    assert run("stream", "deliveries", tmp_path / "one folder", tmp_path / "job") == cli.BAD_INPUT
 
 
 def test_sql_reports_agree_with_dataframe_reports(lake, tmp_path):
@@ -57,6 +60,14 @@ def test_sql_reports_agree_with_dataframe_reports(lake, tmp_path):
     assert pd.read_parquet(tmp_path / "monthly").equals(pd.read_parquet(tmp_path / "monthly_trend"))
 
 
+def test_own_sql_files_run_against_the_named_table(lake, tmp_path):
+    script = tmp_path / "orders.sql"
+    script.write_text("-- All orders\nSELECT COUNT(DISTINCT OrderID) AS n FROM retail.facts;\n")
+    naming = ("--database", "retail", "--table", "facts")
+    assert run("catalog", lake, *naming, "--sql", script, "--save", tmp_path) == 0
+    assert pd.read_parquet(tmp_path / "orders").n.tolist() == [1000]
+
+
 def test_datasets_are_published_from_the_stored_table(lake, tmp_path):
     assert run("export", lake / "flat", tmp_path) == 0
     assert run("dashboard", lake / "flat", tmp_path) == 0
@@ -66,7 +77,7 @@ def test_datasets_are_published_from_the_stored_table(lake, tmp_path):
 
 
 def test_feed_commands_keep_their_tables(awkward_dir, tmp_path):
-    feed, changes = (f"{awkward_dir}/{name}.parquet" for name in ("raw_orders", "order_corrections"))
+    feed, changes = f"{awkward_dir}/raw_orders.parquet", f"{awkward_dir}/order_corrections.parquet"
     store, table = tmp_path / "store", tmp_path / "table"
     assert run("merge", "orders", feed, store, "--batch", "one") == 0
     assert run("rollup", store / "Live=true", changes, tmp_path / "rollup", "--batch", "one") == 0
@@ -81,8 +92,8 @@ def test_a_stream_catches_up_and_stops(spark, awkward_dir, tmp_path):
     saving = ("--save", tmp_path)
     assert run("stream", "regional-sales", tmp_path / "landing", tmp_path / "job", *saving) == 0
     assert run("query", awkward_dir, "regional_sales", *saving) == 0
-    live, batch = (pd.read_parquet(tmp_path / name) for name in ("regional-sales", "regional_sales"))
-    assert live.equals(batch)
+    streamed = pd.read_parquet(tmp_path / "regional-sales")
+    assert streamed.equals(pd.read_parquet(tmp_path / "regional_sales"))
 
 
 def test_the_help_explains_every_analysis(capsys):

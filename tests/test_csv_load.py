@@ -1,4 +1,4 @@
-"""The load from real CSV files. Their content, the corrupted parts too, is made up for the tests."""
+"""The load from CSV files. Their content, the corrupted parts too, is made up for the tests."""
 
 import csv
 import gzip
@@ -7,6 +7,7 @@ from datetime import datetime
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.support import assert_same_table, data_files, session_settings, sorted_tuples, tuples
 from tillroll.plans import etl, reporting
@@ -74,6 +75,22 @@ def test_the_first_copy_wins_across_splits_of_one_file(spark, inbox, run):
     assert done.rows_loaded == 5000
 
 
+def test_retried_tasks_are_counted_once(spark, inbox, run, monkeypatch):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is lost.")
+
+    def flaky_write(rows, path, write=parquet.write_flat):
+        return write(rows.mapInArrow(fail_after_first_attempt, rows.schema), path)
+
+    monkeypatch.setattr(parquet, "write_flat", flaky_write)
+    deliver(inbox / "a.csv", *(f"{n % 10},2025-01-02,A,{n},1,1" for n in range(30)))
+    done = run()
+    assert tuples(done.audit()) == [(30, 20, 1, 9)]
+    assert done.orders.count() == 9
+
+
 def test_a_rerun_replaces_both_layouts_and_nothing_else(spark, inbox, out, run):
     deliver(inbox / "a.csv", "1,2025-01-02,Old,1,10,4")
     run()
@@ -157,12 +174,13 @@ def test_scan_costs_equal_the_sizes_in_the_files(spark, retail_dir, inbox, out,
         footers = [pq.read_metadata(folder / path) for path in data_files(folder)]
         groups = [footer.row_group(n) for footer in footers for n in range(footer.num_row_groups)]
         chunks = [group.column(n) for group in groups for n in range(group.num_columns)]
-        needed = [chunk.total_compressed_size for chunk in chunks if chunk.path_in_schema in columns]
+        needed = [c.total_compressed_size for c in chunks if c.path_in_schema in columns]
         return sum(needed) + sum(footer.serialized_size for footer in footers)
 
     costs = {row[:3]: row for row in scan_costs(spark, str(inbox), str(out)).collect()}
     for report, columns in REPORT_COLUMNS.items():
-        everywhere, one = costs[report, "all_regions", None], costs[report, "one_region", "Coral-Rim"]
+        everywhere = costs[report, "all_regions", None]
+        one = costs[report, "one_region", "Coral-Rim"]
         assert everywhere.CsvBytes == sum(path.stat().st_size for path in inbox.rglob("part-*"))
         assert everywhere.FlatBytes == one.FlatBytes == bytes_read(out / etl.FLAT, columns)
         assert everywhere.PartitionedBytes == bytes_read(out / etl.BY_REGION, columns)

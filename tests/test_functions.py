@@ -59,7 +59,8 @@ def test_decimals_are_read_strictly(spark):
 
 
 def test_integers_must_be_whole_and_in_range(spark):
-    readable = {"2.0": 2, " +7 ": 7, "1e3": 1000, "250e-1": 25, "-0.0": 0, f"{2**53 + 1}.0": 2**53 + 1}
+    readable = {"2.0": 2, " +7 ": 7, "1e3": 1000, "250e-1": 25, "-0.0": 0}
+    readable[f"{2**53 + 1}.0"] = 2**53 + 1
     unreadable = ["2.5", "1e-1", str(2**63), "1e19", "2.0000000000000000000001", "٣"]
     assert_maps(spark, numbers.integer_sql("x"), readable | dict.fromkeys(unreadable))
     assert_maps(spark, numbers.integer_sql("x", "int"), {str(2**31): None, "2025.0": 2025})

@@ -36,10 +36,8 @@ def store(spark, tmp_path):
 
 def corrections(spark, *changes):
     """Corrections that are newer the higher their ``ChangeID`` is."""
-    rows = [
-        PLAIN_ORDER | {"ChangedAt": datetime(2026, 1, change["ChangeID"]), "IsDeleted": False} | change
-        for change in changes
-    ]
+    usual = PLAIN_ORDER | {"IsDeleted": False}
+    rows = [usual | own | {"ChangedAt": datetime(2026, 1, own["ChangeID"])} for own in changes]
     return frame(spark, rows, schema.CORRECTION)
 
 

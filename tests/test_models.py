@@ -26,9 +26,9 @@ def test_outliers_equal_those_of_repeated_trimming(spark, data_dir):
         for number in range(1, 11):
             x = np.log1p(left.NetSales)
             flagged = ((x - x.mean()).abs() > 3 * x.std(ddof=0)) & (x.nunique() > 1)
-            for order in left[flagged].itertuples():
-                side = "high" if np.log1p(order.NetSales) > x.mean() else "low"
-                expected.append((order.OrderID, order.ProductCategory, order.NetSales, number, side))
+            for row in left[flagged].itertuples():
+                side = "high" if np.log1p(row.NetSales) > x.mean() else "low"
+                expected.append((row.OrderID, row.ProductCategory, row.NetSales, number, side))
             left = left[~flagged]
     assert expected
     assert Counter(tuples(queries.order_value_outliers(spark, data_dir))) == Counter(expected)
@@ -118,8 +118,9 @@ def test_the_test_period_never_shapes_predictions(spark, awkward_dir):
     recent = orders.where(F.col("OrderDate").cast("date") > latest - timedelta(days=28))
     busier = orders.union(recent.withColumn("CustomerID", F.lit("CUST-5")))
 
-    assert_same_table(*(repeat_purchase_model(o).drop("Reordered") for o in (orders, busier)))
-    assert_same_table(*(daily_revenue.revenue_forecast(o).drop("Actual_USD") for o in (orders, busier)))
+    outcomes = {repeat_purchase_model: "Reordered", daily_revenue.revenue_forecast: "Actual_USD"}
+    for model, outcome in outcomes.items():
+        assert_same_table(model(busier).drop(outcome), model(orders).drop(outcome))
 
 
 def test_a_short_history_still_gives_probabilities(spark):

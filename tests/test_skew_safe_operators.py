@@ -71,7 +71,10 @@ def test_percentiles_equal_those_of_a_full_sort(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_row(rows, facts, how):
-    assert_same_table(salted_join(rows, facts, ["Key"], how), join_on(rows, facts, ["Key"], how))
+    assert_same_table(salted_join(rows, facts, ["Key"], how), rows.join(facts, "Key", how))
+    assert_same_table(
+        salted_join(rows, facts, ["Key"], how, match_nulls=True), join_on(rows, facts, ["Key"], how)
+    )
 
 
 def test_salting_spreads_even_identical_rows(rows, facts):

@@ -45,9 +45,10 @@ def stop_and_resume(monkeypatch):
             store(batch, changes)
             raise Stopped
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(job, "store", store_then_stop)
-            job.catch_up(*landing_dirs)
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                job.catch_up(*landing_dirs)
         job.catch_up(*landing_dirs)
 
     return run
@@ -87,7 +88,8 @@ def test_shipping_state_ignores_repeats_and_older_news(
 ):
     job = ShippingState(spark, str(tmp_path / "job"))
     job.catch_up(land_messages((2, 7, "Delivered", 20)))
-    stop_and_resume(job, land_messages((2, 7, "Delivered", 20), (3, 7, "Shipped", 18), (4, 7, "", 25)))
+    later = [(2, 7, "Delivered", 20), (3, 7, "Shipped", 18), (4, 7, "", 25)]
+    stop_and_resume(job, land_messages(*later))
     assert tuples(job.result()) == [
         (7, "Delivered", datetime(2025, 1, 20), 2, datetime(2025, 1, 18), 2)
     ]

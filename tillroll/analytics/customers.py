@@ -12,7 +12,7 @@ from tillroll.functions.money import cents, dollars, percent
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.percentiles import exact_percentiles
 from tillroll.operators.totals import revenue, totals
-from tillroll.workspace import materialize, materialize_measured
+from tillroll.workspace import materialize_measured
 
 _QUINTILE_EDGES = (20, 40, 60, 80)
 
@@ -64,8 +64,8 @@ def customer_rfm_scores(orders: DataFrame) -> DataFrame:
     edges = {row.Score: [row[f"P{edge}"] for edge in _QUINTILE_EDGES] for row in found}
 
     def score(name):
-        points = "".join(f" + int({_SCORED[name]} > {edge})" for edge in edges.get(name, []))
-        return F.expr(f"1{points} as {name}")
+        points = [(F.expr(_SCORED[name]) > edge).cast("int") for edge in edges.get(name, [])]
+        return sum(points, F.lit(1)).alias(name)
 
     return customers.select(
         "CustomerID",

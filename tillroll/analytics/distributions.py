@@ -33,7 +33,8 @@ def approx_order_value_quantiles(
     """Estimated percentiles of net sales per month, one row for each, from a single pass."""
     estimates = F.percentile_approx("NetSales", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     months = orders.groupBy("YearMonth").agg(
-        F.count("*").alias("Orders"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("At")
+        F.count("*").alias("Orders"),
+        F.map_from_arrays(F.lit(list(percents)), estimates).alias("At"),
     )
     rows = months.select("*", F.explode("At").alias("Percentile", "OrderValue_USD"))
     return rows.select("YearMonth", "Percentile", "Orders", "OrderValue_USD")

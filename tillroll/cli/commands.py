@@ -1,6 +1,7 @@
 """One function for each command. It returns the tables to show or save, by name."""
 
 from argparse import Namespace
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -112,10 +113,10 @@ def sample(spark: SparkSession, args: Namespace) -> Results:
 
 def check_files(spark: SparkSession, args: Namespace) -> Results:
     """Check the headers and values of CSV files before loading them."""
-    delivered = Deliveries.from_path(spark, args.csv_path)
+    delivered = Deliveries.from_path(spark, args.csv_path, args.multi_line)
     return {
         "headers": deliveries.header_check(delivered),
-        "bad_values": deliveries.type_errors(delivered),
+        "bad_values": deliveries.type_errors(delivered, args.missing, args.date_format),
     }
 
 
@@ -141,9 +142,14 @@ def check_table(spark: SparkSession, args: Namespace) -> Results:
 
 
 def catalog(spark: SparkSession, args: Namespace) -> Results:
-    """Declare or refresh the external table over a load's output and run the SQL reports."""
+    """Declare or refresh the external table over a load's output and run SQL reports on it."""
     location = files.child(args.output_dir, etl.BY_REGION)
-    return run_sql_reports(OrdersTable(spark, args.database, args.table).declare(location))
+    if not files.is_complete(spark, location):
+        raise FileNotFoundError(f"No finished load at {location}")
+    table = OrdersTable(spark, args.database, args.table).declare(location)
+    if args.sql:
+        return {path.stem: spark.sql(path.read_text(encoding="utf-8")) for path in args.sql}
+    return run_sql_reports(table)
 
 
 def scan_cost(spark: SparkSession, args: Namespace) -> Results:
@@ -206,6 +212,8 @@ def compact(spark: SparkSession, args: Namespace) -> Results:
 def stream(spark: SparkSession, args: Namespace) -> Results:
     """Keep a table current from the files that land in one or two folders."""
     job = STREAMS[args.job](spark, args.output_dir)
+    if len(wanted := signature(job.changes).parameters) != len(args.landing_dir):
+        raise ValueError(f"{args.job} watches these folders: {', '.join(wanted)}")
     job.start(*args.landing_dir, every=args.every).awaitTermination()
     return {args.job: job.result()}
 

@@ -3,7 +3,9 @@
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 import tillroll
@@ -22,15 +24,15 @@ CHECK_FAILED, BAD_INPUT = 1, 2
 # A result with one of these columns is a check, and a false in it sets the exit status.
 _VERDICTS = ("Passed", "InSync")
 
-_LOAD_FLAGS = ("--strict", "--date-format", "--missing", "--multi-line")
+_CSV_FLAGS = ("--date-format", "--missing", "--multi-line")
 
 _COMMANDS = {
     commands.sample: ("output_dir", "--rows", "--seed", "--price-list"),
-    commands.check_files: ("csv_path",),
-    commands.load: ("csv_path", "output_dir", *_LOAD_FLAGS),
-    commands.report: ("csv_path", "output_dir", *_LOAD_FLAGS),
+    commands.check_files: ("csv_path", *_CSV_FLAGS),
+    commands.load: ("csv_path", "output_dir", "--strict", *_CSV_FLAGS),
+    commands.report: ("csv_path", "output_dir", "--strict", *_CSV_FLAGS),
     commands.check_table: ("output_dir",),
-    commands.catalog: ("output_dir", "--database", "--table"),
+    commands.catalog: ("output_dir", "--database", "--table", "--sql"),
     commands.scan_cost: ("csv_path", "output_dir"),
     commands.analyse: ("table_path", "analysis"),
     commands.export: ("table_path", "output_dir"),
@@ -50,7 +52,7 @@ _ARGUMENTS = {
     "table_path": {"help": "a stored clean table"},
     "output_dir": {"help": "the folder that holds the output"},
     "data_dir": {"help": "the folder with raw_orders.parquet and the other input tables"},
-    "landing_dir": {"nargs": "+", "help": "the folder to watch; for deliveries, orders and statuses"},
+    "landing_dir": {"nargs": "+", "help": "the folder to watch; deliveries takes two"},
     "analysis": {"nargs": "+", "choices": commands.ANALYSES, "metavar": "analysis"},
     "name": {"nargs": "+", "choices": named_queries(), "metavar": "name"},
     "region": {"nargs": "+", "help": "a region, spelt exactly"},
@@ -65,6 +67,7 @@ _ARGUMENTS = {
     "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields"},
     "--database": {"default": "sales", "help": "default: %(default)s"},
     "--table": {"default": "orders", "help": "default: %(default)s"},
+    "--sql": {"nargs": "+", "type": Path, "help": "SQL files to run instead of the standard ones"},
     "--batch": {"required": True, "help": "a name for this batch; a name is applied only once"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
     "--show": {"type": int, "default": 20, "metavar": "N", "help": "rows of each result to print"},
@@ -119,7 +122,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     with scratch_scope(spark):
         try:
             results = args.command(spark, args)
-        except (FileNotFoundError, ValueError) as error:
+        except (AnalysisException, FileNotFoundError, ValueError) as error:
             log.error("%s", error)
             return BAD_INPUT
         passed = [_deliver(name, result, args) for name, result in results.items()]

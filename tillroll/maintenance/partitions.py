@@ -108,14 +108,21 @@ def sync_catalog(table: OrdersTable) -> DataFrame:
 def reconcile_layouts(flat: DataFrame, partitioned: DataFrame) -> DataFrame:
     """Per region, how many rows the partitioned copy has too many or too few.
 
-    Whole rows are compared by column name, null equal to null and repeats counted.
+    Whole rows are compared by column name, null equal to null and repeats counted. Only a row's
+    region, its id and a 128-bit fingerprint of all its values go through the shuffle.
     """
-    columns = [quote_name(name) for name in flat.columns]
-    sides = flat.selectExpr(*columns, "1 as _Flat", "0 as _Copy").unionByName(
-        partitioned.selectExpr(*columns, "0 as _Flat", "1 as _Copy")
-    )
+    values = [F.col(quote_name(name)) for name in flat.columns]
+    # A hash skips nulls, so it has to be told where they are.
+    content = [*values, *(value.isNull() for value in values)]
+    halves = {f"_Fingerprint{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
+
+    def side(rows, *counts):
+        return rows.withColumns(halves).selectExpr(REGION, "OrderID", *halves, *counts)
+
     return (
-        sides.groupBy(*columns)
+        side(flat, "1 as _Flat", "0 as _Copy")
+        .unionByName(side(partitioned.to(flat.schema.toNullable()), "0 as _Flat", "1 as _Copy"))
+        .groupBy(REGION, "OrderID", *halves)
         .agg(F.expr("sum(_Flat) as _Flat"), F.expr("sum(_Copy) as _Copy"))
         .groupBy(REGION)
         .agg(

@@ -62,7 +62,7 @@ class Baskets:
         return max(worthwhile, ceil(self.entry_count / basket_math.MAX_CELLS))
 
     def strips(self, at_least: int = 1) -> tuple[int, int]:
-        """The width and number of product ranges such that one range by all products fits a task."""
+        """The width and number of product ranges, of which one times all products fits a task."""
         products = max(self.names.row_count, 1)
         width = max(1, min(ceil(products / at_least), basket_math.MAX_CELLS // products))
         return width, ceil(products / width)
@@ -135,9 +135,8 @@ def product_affinity(orders: DataFrame, partners: int = 5) -> DataFrame:
         np.fill_diagonal(shared[:, strip.start :], 0)
         row, rank, partner, count = basket_math.highest(np.where(shared, shared, -1), partners)
         numbers = np.int32([row + strip.start, rank, partner])
-        return pa.table(
-            [*numbers, count, buyers[row]], ["ProductNo", "Position", "PartnerNo", "Shared", "Buyers"]
-        )
+        names = ["ProductNo", "Position", "PartnerNo", "Shared", "Buyers"]
+        return pa.table([*numbers, count, buyers[row]], names)
 
     baskets = Baskets.of(materialize(_purchases(orders)), ["ProductName"])
     best = baskets.map_shared_buyers(

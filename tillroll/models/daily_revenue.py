@@ -62,7 +62,7 @@ def daily_revenue_anomalies(orders: DataFrame, threshold: float = 3.5) -> DataFr
     ``stray`` for orders dated far outside the region's trading period, and otherwise null.
     """
 
-    def judge(days, counts, cents):
+    def rate(days, counts, cents):
         span = trading_days(days, counts)
         trading, revenue = np.array(span), spread_over(span, days, cents)
         curve = Curve.fit(span, revenue)
@@ -77,8 +77,8 @@ def daily_revenue_anomalies(orders: DataFrame, threshold: float = 3.5) -> DataFr
         }
 
     series = daily_totals(orders).withColumn("Day", F.unix_date("OrderDay"))
-    judged = _per_region(series, judge, "Orders bigint, Cents bigint, Expected double, Score double")
-    return judged.select(
+    rated = _per_region(series, rate, "Orders bigint, Cents bigint, Expected double, Score double")
+    return rated.select(
         "CustomerRegion",
         F.expr("date_from_unix_date(int(Day)) as OrderDay"),
         "Orders",

@@ -1,6 +1,6 @@
 """What moves margins and order sizes: products, customers and discounts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents
@@ -15,41 +15,58 @@ def margin_effects(orders: DataFrame, sweeps: int = 10) -> DataFrame:
     fits the products and then the customers. Sweeps run on one cell per customer and product,
     kept partitioned by customer, so only the per-product sums are shuffled.
     """
-    stored, overall = materialize_measured(
+    if sweeps < 1:
+        raise ValueError("At least one sweep is needed.")
+    cells, overall = materialize_measured(
         orders.dropna(subset=["CustomerID", "ProductName", "ProfitMarginPct"])
         .groupBy("CustomerID", "ProductName")
         .agg(F.count("*").alias("Orders"), F.sum(cents("ProfitMarginPct")).alias("Hundredths")),
         mean=F.expr("nvl(sum(Hundredths) / sum(Orders) / 100, 0)"),
     )
-    cells = stored.repartition("CustomerID").sortWithinPartitions("CustomerID").persist()
-    customer = Window.partitionBy("CustomerID")
-    unexplained = F.expr("sum(Hundredths / 100 - Orders * ProductMargin)")
-    customer_effect = unexplained.over(customer) / F.sum("Orders").over(customer)
-    try:
-        adjusted = cells.withColumn("CustomerEffect", F.lit(0.0))
-        for _ in range(sweeps):
-            per_product = adjusted.groupBy("ProductName").agg(
-                F.expr("sum(Orders) as ProductOrders"),
-                F.expr("sum(Hundredths / 100 - Orders * CustomerEffect) / sum(Orders) ProductMargin"),
-            )
-            products = Lookup(per_product, "ProductName")
-            adjusted = products.attach(cells).withColumn("CustomerEffect", customer_effect)
-    finally:
-        cells.unpersist()
-
+    products = _fit_products(cells, sweeps)
     by_product = products.table.selectExpr(
-        "'product' as Factor", "ProductName as Label", "ProductOrders as Orders", "ProductMargin"
+        "'product' as Factor",
+        "ProductName as Label",
+        "ProductOrders as Orders",
+        "ProductMargin as Margin",
     )
     by_customer = (
-        products.attach(stored)
-        .groupBy(F.lit("customer"), "CustomerID")
-        .agg(F.sum("Orders"), overall["mean"] + unexplained / F.sum("Orders"))
+        products.attach(cells)
+        .groupBy(F.lit("customer").alias("Factor"), F.col("CustomerID").alias("Label"))
+        .agg(
+            F.sum("Orders").alias("Orders"),
+            (overall["mean"] + _margin_beyond("ProductMargin") / F.sum("Orders")).alias("Margin"),
+        )
     )
-    return by_product.union(by_customer).selectExpr(
-        "Factor", "Label", "Orders", "round(ProductMargin, 8) as AdjustedMargin_Pct"
+    return by_product.unionByName(by_customer).selectExpr(
+        "Factor", "Label", "Orders", "round(Margin, 8) as AdjustedMargin_Pct"
     )
 
 
+def _margin_beyond(explained: str) -> Column:
+    """The sum of the margins in some cells, less the part of each that is ``explained``."""
+    return F.sum(F.col("Hundredths") / 100 - F.col("Orders") * F.col(explained))
+
+
+def _fit_products(cells: DataFrame, sweeps: int) -> Lookup:
+    """Each product's ``ProductMargin``, the overall mean included, after the last sweep."""
+    customer = Window.partitionBy("CustomerID")
+    effect = _margin_beyond("ProductMargin").over(customer) / F.sum("Orders").over(customer)
+    by_customer = cells.repartition("CustomerID").sortWithinPartitions("CustomerID").persist()
+    try:
+        adjusted = by_customer.withColumn("CustomerEffect", F.lit(0.0))
+        for _ in range(sweeps):
+            margins = adjusted.groupBy("ProductName").agg(
+                F.sum("Orders").alias("ProductOrders"),
+                (_margin_beyond("CustomerEffect") / F.sum("Orders")).alias("ProductMargin"),
+            )
+            products = Lookup(margins, "ProductName")
+            adjusted = products.attach(by_customer).withColumn("CustomerEffect", effect)
+        return products
+    finally:
+        by_customer.unpersist()
+
+
 def discount_response_fit(orders: DataFrame) -> DataFrame:
     """Per category, the least-squares line of quantity on discount, for discounts under 100%.
 

@@ -21,7 +21,7 @@ def order_value_outliers(
 
     Mean and deviation are taken again without the flagged orders, so that extreme orders cannot
     hide milder ones. ``FlaggedInRound`` is the pass that caught an order. The passes work on a
-    count of orders per distinct value, and the orders themselves are judged once at the end.
+    count of orders per distinct value, and the orders themselves are tested once at the end.
     """
     values = materialize(orders.select("OrderID", "ProductCategory", "NetSales"))
     histogram = materialize(

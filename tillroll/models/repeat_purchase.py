@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import dated_customer_orders
@@ -21,7 +21,7 @@ _FEATURES = (
 
 
 def repeat_purchase_model(orders: DataFrame, horizon_days: int = 90) -> DataFrame:
-    """Each customer's ``Probability`` of ordering in the last ``horizon_days``, and whether they did.
+    """Each customer's ``Probability`` of ordering in the last ``horizon_days``, and the outcome.
 
     A logistic regression learns from the period before that one: how customers stood at its start
     and who ordered during it. So nothing from the test period reaches the predictions.
@@ -34,8 +34,8 @@ def repeat_purchase_model(orders: DataFrame, horizon_days: int = 90) -> DataFram
     days, _ = hold_out_last_days(per_day, horizon_days)
     one_period_earlier = days.where("Day < 0").withColumn("Day", F.col("Day") + horizon_days)
     probability = _fit(_standing(one_period_earlier), horizon_days)
-    return _standing(days).selectExpr(
-        "CustomerID", "PriorOrders", "Reordered", f"{probability} as Probability"
+    return _standing(days).select(
+        "CustomerID", "PriorOrders", "Reordered", probability.alias("Probability")
     )
 
 
@@ -55,8 +55,8 @@ def _standing(days: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, horizon_days: int) -> str:
-    """The probability as an SQL expression over a customer's standing.
+def _fit(examples: DataFrame, horizon_days: int) -> Column:
+    """The probability as an expression over a customer's standing.
 
     Without examples of both outcomes, customers are taken to keep their own pace of ordering.
     """
@@ -64,13 +64,15 @@ def _fit(examples: DataFrame, horizon_days: int) -> str:
         examples, mixed=F.expr("bool_or(Reordered) and not bool_and(Reordered)")
     )
     if not seen["mixed"]:
-        return f"1 - exp(-{horizon_days} * PriorOrders / (TenureDays + {horizon_days}))"
+        daily_pace = F.col("PriorOrders") / (F.col("TenureDays") + horizon_days)
+        return 1 - F.exp(-horizon_days * daily_pace)
 
+    features = [F.expr(feature) for feature in _FEATURES]
     training = stored.select(
-        array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"),
-        F.expr("double(Reordered) as label"),
+        array_to_vector(F.array(*features)).alias("features"), F.expr("double(Reordered) as label")
     )
     model = LogisticRegression(regParam=0.005, maxIter=50, tol=1e-4).fit(training)
     # Rounding drops the last bits, which depend on the order in which partial sums were added.
-    terms = [f"{weight:.4f}d * {name}" for weight, name in zip(model.coefficients, _FEATURES)]
-    return f"1 / (1 + exp(-({model.intercept:.4f}d + {' + '.join(terms)})))"
+    weights = model.coefficients.toArray().round(4).tolist()
+    log_odds = round(model.intercept, 4) + sum(w * x for w, x in zip(weights, features))
+    return 1 / (1 + F.exp(-log_odds))

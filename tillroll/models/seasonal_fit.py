@@ -64,7 +64,8 @@ class Curve:
         if not (revenue > 0).any():
             return cls(span, weights, 0.0, 1.0)
 
-        priors = [np.inf, _TREND_PRIOR, *[_WEEKDAY_PRIOR] * 7, *np.tile(_SEASON_PRIOR / _HARMONICS, 2)]
+        season_priors = np.tile(_SEASON_PRIOR / _HARMONICS, 2)
+        priors = [np.inf, _TREND_PRIOR, *[_WEEKDAY_PRIOR] * 7, *season_priors]
         penalty = np.diag(1 / np.square(priors))
         usual = np.minimum(revenue, np.quantile(revenue[revenue > 0], 0.9, method="lower"))
         level = usual.mean()

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import customer_activity
@@ -28,33 +28,32 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 42) -> D
     customers = customer_activity(orders).withColumn("Revenue_USD", revenue())
     axes = _standardised(customers)
     centres = sorted(_fit_centres(customers, axes, segments, seed), key=lambda point: -point[-1])
-    distances = (
-        " + ".join(f"pow({axis} - ({at!r}d), 2)" for axis, at in zip(axes, centre))
-        for centre in centres
-    )
-    options = ", ".join(f"struct({d} as Distance, {n} as Segment)" for n, d in enumerate(distances, 1))
-    return customers.selectExpr(
-        "CustomerID", *FEATURES, f"array_min(array({options})).Segment as Segment"
-    )
+    distances = [sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres]
+    nearest = "int(array_position(Distances, array_min(Distances))) as Segment"
+    measured = customers.withColumn("Distances", F.array(*distances))
+    return measured.selectExpr("CustomerID", *FEATURES, nearest)
 
 
-def _standardised(customers: DataFrame) -> list[str]:
-    """Each feature's expression with mean 0 and deviation 1; a constant feature is 0."""
-    logs = [f"log1p({name})" for name in FEATURES]
-    moments = customers.selectExpr(
-        *(f"array(round(avg({log}), 10), round(stddev_pop({log}), 10))" for log in logs)
+def _standardised(customers: DataFrame) -> list[Column]:
+    """Each logged feature with mean 0 and deviation 1; a constant feature is 0.
+
+    The last digits of the moments are dropped, since they depend on how the data is split.
+    """
+    logs = [F.log1p(name) for name in FEATURES]
+    moments = customers.select(
+        *(F.array(F.round(F.avg(log), 10), F.round(F.stddev_pop(log), 10)) for log in logs)
     ).first()
     return [
-        f"(({log} - {mean!r}d) / {deviation!r}d)" if deviation else "0d"
+        (log - mean) / deviation if deviation else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, moments)
     ]
 
 
 def _fit_centres(
-    customers: DataFrame, axes: list[str], segments: int, seed: int
+    customers: DataFrame, axes: list[Column], segments: int, seed: int
 ) -> list[list[float]]:
     for grid in _GRIDS:
-        cell = F.expr(f"array({', '.join(f'rint({axis} * {grid}) / {grid}' for axis in axes)})")
+        cell = F.array(*(F.rint(axis * grid) / grid for axis in axes))
         cells, size = materialize_measured(
             customers.groupBy(cell.alias("Cell")).count(), cells=F.count("*")
         )

@@ -1,6 +1,6 @@
 """From raw order rows to the clean table.
 
-Duplicates are resolved before validity is judged, so an order whose first copy is invalid is
+Duplicates are resolved before validity is checked, so an order whose first copy is invalid is
 lost even if a later copy is valid. Columns that cleaning does not know pass through unchanged.
 """
 

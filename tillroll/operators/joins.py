@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import quote_name
 from tillroll.settings import BROADCAST_BYTES, ROWS_PER_SALT
-from tillroll.workspace import materialize, materialize_measured
+from tillroll.workspace import materialize_measured
 
 # Only the heaviest keys are salted. Any other key holds under 1/10,000 of the rows and takes
 # the ordinary shuffle.
@@ -26,33 +26,42 @@ def join_on(
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Join by shuffle, spreading each heavy key over as many tasks as its rows need.
+    """An inner or left join that spreads each heavy key over as many tasks as its rows need.
 
     A row's salt comes from its position in its task, so identical rows spread too. Tasks first
     sort their rows by content, so that a retried task hands out the same salts.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return join_on(left, right, on, how) if match_nulls else left.join(right, on, how)
+
     key_hash = F.xxhash64(*keys)
-    heavy = materialize(
+    heavy, found = materialize_measured(
         rows.groupBy(key_hash.alias("_KeyHash"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT.value(rows.sparkSession)).alias("_Salts"))
         .where("_Salts > 1")
         .orderBy(F.desc("_Salts"), "_KeyHash")
-        .limit(_SALTED_KEYS)
+        .limit(_SALTED_KEYS),
+        keys=F.count("*"),
     )
-    if heavy.isEmpty():
-        return join_on(rows, facts, keys, how)
+    if not found["keys"]:
+        return join(rows, facts, list(keys))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         known = side.withColumn("_KeyHash", key_hash).join(F.broadcast(heavy), "_KeyHash", "left")
         return known.withColumn("_Salt", F.expr(salt)).drop("_KeyHash", "_Salts")
 
-    in_turn = rows.sortWithinPartitions(F.xxhash64(*map(quote_name, rows.columns)))
-    numbered = in_turn.withColumn("_Turn", F.monotonically_increasing_id())
-    spread = salted(numbered, "pmod(xxhash64(_Turn), nvl(_Salts, 1))").drop("_Turn")
+    by_content = rows.sortWithinPartitions(F.xxhash64(*map(quote_name, rows.columns)))
+    numbered = by_content.withColumn("_Place", F.monotonically_increasing_id())
+    spread = salted(numbered, "pmod(xxhash64(_Place), nvl(_Salts, 1))").drop("_Place")
     copied = salted(facts, "explode(sequence(0L, nvl(_Salts, 1) - 1))")
-    return join_on(spread, copied, [*keys, "_Salt"], how).drop("_Salt")
+    return join(spread, copied, [*keys, "_Salt"]).drop("_Salt")
 
 
 def _total_bytes(rows: DataFrame) -> Column:
@@ -92,4 +101,4 @@ class Lookup:
         """``rows`` with the columns that this table holds for their key."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table, self.keys, how, match_nulls=True)

@@ -26,7 +26,7 @@ REPORT_COLUMNS = {
 
 
 def column_sizes(parquet_files: DataFrame) -> DataFrame:
-    """For each ``Path``, the stored ``Bytes`` of each ``ColumnName``; null stands for the footer."""
+    """For each ``Path``, the stored ``Bytes`` of each ``ColumnName``; null is the footer."""
 
     @F.udf("array<struct<ColumnName: string, Bytes: bigint>>", useArrow=True)
     def from_footer(uri):

@@ -1,10 +1,12 @@
 """Checks on CSV files before they are loaded, to send back to whoever made them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import ORDER_COLUMNS, REQUIRED_COLUMNS
-from tillroll.sources.csv_reader import Deliveries, line_problems
+from tillroll.sources.csv_reader import MISSING_TOKENS, Deliveries, line_problems
 
 
 def header_check(deliveries: Deliveries) -> DataFrame:
@@ -42,10 +44,14 @@ def header_check(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def type_errors(deliveries: Deliveries) -> DataFrame:
+def type_errors(
+    deliveries: Deliveries,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    date_format: str | None = None,
+) -> DataFrame:
     """Each value that is not the number or date its column needs, counted per file."""
     return (
-        line_problems(deliveries.parse())
+        line_problems(deliveries.parse(missing_tokens=missing_tokens, date_format=date_format))
         .where("ColumnName is not null")
         .groupBy("FileName", "ColumnName", F.col("Text").alias("BadValue"))
         .agg(F.count("*").alias("Occurrences"))

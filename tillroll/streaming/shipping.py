@@ -101,17 +101,17 @@ class OrderDeliveries(StreamJob):
         )
 
     def _match(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        rows = stored.unionByName(arrived, allowMissingColumns=True)
-        orders = cleaning.dedupe_orders(rows.where("RowSeq is not null"))
-        scans = rows.where("RowSeq is null").select("OrderID", "StatusAt").distinct()
+        rows = stored.unionByName(arrived, allowMissingColumns=True).where("OrderID is not null")
+        orders = cleaning.dedupe_orders(rows.where("RowSeq is not null").drop("StatusAt"))
+        scans = rows.where("RowSeq is null").select("OrderID", "StatusAt")
         in_time = f"StatusAt between OrderDate and OrderDate + interval {self.PROMISED_DAYS} days"
-        matched = salted_join(scans, orders.select(*self._ORDER), ["OrderID"], "left").selectExpr(
+        matched = salted_join(scans, orders, ["OrderID"], "left").selectExpr(
             *self._ORDER,
             "if(RowSeq is null, StatusAt, null) as StatusAt",
-            f"if({in_time}, StatusAt, null) as DeliveredAt",
+            f"least(DeliveredAt, if({in_time}, StatusAt, null)) as DeliveredAt",
         )
         return (
-            orders.unionByName(matched)
+            orders.unionByName(matched, allowMissingColumns=True)
             .groupBy(*self._ORDER, "StatusAt")
             .agg(F.min("DeliveredAt").alias("DeliveredAt"))
         )

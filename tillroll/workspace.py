@@ -25,7 +25,7 @@ def _run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return files.child(shared, _RUN_NAME)
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return files.child(f"file:{_local_folder().name}", _RUN_NAME)
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
@@ -59,7 +59,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, the table cuts the lineage, survives the loss of executors and lets each
-    use fetch only its own columns. ``reader`` is the session to read it in, if not that of ``rows``.
+    use fetch only its own columns. ``reader`` is the session to read it in, if not its own.
     """
     spark = reader or rows.sparkSession
     path = new_folder(spark, "stage")
