@@ -117,6 +117,15 @@ def test_problems_are_listed_and_stop_a_strict_load(spark, inbox, out, run):
     ]
 
 
+def test_a_repeated_header_is_a_data_line_without_an_id(inbox, run, caplog):
+    deliver(inbox / "a.csv", "1,2025-01-02,A,1,10,4", HEADER, ",2025-01-02,A,1,10,4")
+    assert tuples(run().audit()) == [(3, 1, 1, 1)]
+    assert "5 unreadable values and 0 overlong lines" in caplog.text
+
+    deliver(inbox / "a.csv", ",2025-01-02,A,1,10,4", HEADER, "1,2025-01-02,A,1,10,4")
+    assert tuples(run().audit()) == [(3, 1, 0, 2)]
+
+
 def test_missing_tokens_and_date_format_can_be_set(inbox, run):
     deliver(inbox / "a.csv", "1,31/01/2025,NA,1,10,-")
     done = run(strict=True, missing_tokens=["-"], date_format="dd/MM/yyyy")

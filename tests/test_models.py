@@ -146,6 +146,11 @@ def test_the_forecast_beats_the_long_run_mean(spark, retail_dir):
     assert (found.Forecast_USD - found.Actual_USD).abs().sum() <= 0.95 * error_of_mean
 
 
+def test_a_long_silent_region_is_forecast_to_sell_nothing(spark):
+    orders = clean_frame(spark, {}, {"OrderDate": "9999-12-31"})
+    assert tuples(daily_revenue.revenue_forecast(orders).select("Forecast_USD")) == [(0.0,)] * 28
+
+
 def test_alerts_find_planted_days_and_ignore_weekends_and_growth(spark):
     rng, start = np.random.default_rng(4), date(2024, 1, 1)
     spike, outage, stray = date(2024, 8, 7), date(2025, 3, 12), date(2019, 1, 1)

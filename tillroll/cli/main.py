@@ -13,7 +13,7 @@ from tillroll import files
 from tillroll.cli import commands
 from tillroll.named_queries import named_queries
 from tillroll.session import build_session
-from tillroll.sources.csv_reader import MISSING_TOKENS
+from tillroll.sources.csv_values import MISSING_TOKENS
 from tillroll.sources.parquet import write_flat
 from tillroll.workspace import materialize, scratch_scope
 

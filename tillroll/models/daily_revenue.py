@@ -14,6 +14,9 @@ from tillroll.functions.money import dollars
 from tillroll.models.holdout import hold_out_last_days
 from tillroll.models.seasonal_fit import Curve, spread_over, trading_days
 
+# A region without an order in this many days is expected to stay silent.
+_DORMANT_DAYS = 365
+
 
 def _per_region(series: DataFrame, model, columns: str) -> DataFrame:
     """Run ``model(days, orders, cents)`` on each region's series, which is sorted by ``Day``."""
@@ -41,7 +44,7 @@ def revenue_forecast(orders: DataFrame, horizon_days: int = 28) -> DataFrame:
         horizon = range(horizon_days if known.any() else 0)
         ahead = np.arange(len(horizon))
         typical = np.zeros(len(horizon))
-        if known.any():
+        if (days[known] > -_DORMANT_DAYS).any():
             past = range(trading_days(days[known], counts[known]).start, 0)
             typical = Curve.fit(past, spread_over(past, days, cents)).typical(ahead)
         return {"Day": ahead, "Actual": spread_over(horizon, days, cents), "Forecast": typical}

@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +97,12 @@ class Lookup:
         other.keys = keys
         return other
 
+    def extended(self, derive: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """The same table with a few small columns more, worked out once per key."""
+        other = copy(self)
+        other.table = derive(self.table)
+        return other
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the columns that this table holds for their key."""
         if self.is_small:

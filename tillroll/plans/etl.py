@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillroll import files
 from tillroll.operators import cleaning
 from tillroll.sources import parquet
-from tillroll.sources.csv_reader import MISSING_TOKENS, Deliveries, line_problems, loaded_rows
-from tillroll.workspace import materialize_measured, scratch_scope
+from tillroll.sources.csv_reader import Deliveries
+from tillroll.sources.csv_values import MISSING_TOKENS, DataLines, parse_lines
+from tillroll.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -43,21 +44,11 @@ class LoadOptions:
 DEFAULT_OPTIONS = LoadOptions()
 
 
-@dataclass(frozen=True)
-class Load:
-    """Typed raw rows with their ``SourceLine``, and the problems that reading them found."""
-
-    rows: DataFrame
-    problems: DataFrame
-    row_count: int
-
-
 @dataclass(frozen=True)
 class EtlRun:
     """The published clean table and the account of every row that was loaded."""
 
     orders: DataFrame
-    problems: DataFrame
     rows_loaded: int
     duplicates_removed: int
     invalid_removed: int
@@ -75,41 +66,35 @@ class EtlRun:
         return one_row.selectExpr(*(f"{count}L as {name}" for name, count in counts.items()))
 
 
-def report_problems(parsed: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """List the unreadable values and overlong lines of parsed deliveries at ``path``.
+def report_problems(lines: DataLines, path: str, strict: bool = False) -> None:
+    """List the unreadable values and overlong lines at ``path``.
 
     Any problem is logged, or raises :class:`UnreadableInputError` if ``strict``.
     """
-    found = Observation()
-    counted = (
-        line_problems(parsed)
-        .hint("rebalance")
-        .observe(found, F.count("*").alias("problems"), F.count("ColumnName").alias("values"))
-    )
-    problems = parquet.write_flat(counted, path)
-    if found.get["problems"]:
-        values, long_lines = found.get["values"], found.get["problems"] - found.get["values"]
-        summary = f"{values} unreadable values and {long_lines} overlong lines; see {path}"
+    parquet.write_flat(lines.problems().hint("rebalance"), path)
+    if lines.unreadable_values or lines.overlong_lines:
+        summary = (
+            f"{lines.unreadable_values} unreadable values and "
+            f"{lines.overlong_lines} overlong lines; see {path}"
+        )
         if strict:
             raise UnreadableInputError(summary)
         log.warning(summary)
-    return problems
 
 
 def load_csv(
     spark: SparkSession, csv_path: str, output_dir: str, options: LoadOptions = DEFAULT_OPTIONS
-) -> Load:
+) -> DataLines:
     """Parse the files once, with all their columns, and list their problems under ``output_dir``.
 
     Raises ``FileNotFoundError`` if there is nothing at ``csv_path``.
     """
     deliveries = Deliveries.from_path(spark, csv_path, options.multi_line)
-    parsed, lines = materialize_measured(
-        deliveries.parse(deliveries.extra_columns(), options.missing_tokens, options.date_format),
-        fitting=F.expr("count_if(_Overlong is null)"),
-    )
-    problems = report_problems(parsed, files.child(output_dir, PROBLEMS), options.strict)
-    return Load(loaded_rows(parsed), problems, lines["fitting"] - deliveries.header_count)
+    extras = deliveries.extra_columns()
+    parsed = parse_lines(deliveries, extras, options.missing_tokens, options.date_format)
+    lines = DataLines.store(spark, parsed, deliveries.header_count)
+    report_problems(lines, files.child(output_dir, PROBLEMS), options.strict)
+    return lines
 
 
 def run_etl(
@@ -122,8 +107,8 @@ def run_etl(
     """
     counts = Observation()
     with scratch_scope(spark):
-        load = load_csv(spark, csv_path, output_dir, options)
-        first_copies = cleaning.dedupe_orders(load.rows, "SourceLine").observe(
+        lines = load_csv(spark, csv_path, output_dir, options)
+        first_copies = cleaning.dedupe_orders(lines.rows(), "SourceLine").observe(
             counts, F.count("*").alias("orders"), F.count_if(cleaning.is_valid()).alias("kept")
         )
         standard = cleaning.standardise(first_copies, date_format=options.date_format)
@@ -132,9 +117,9 @@ def run_etl(
     parquet.write_by_region(orders, files.child(output_dir, BY_REGION))
 
     distinct, kept = counts.get["orders"], counts.get["kept"]
-    account = (load.row_count, load.row_count - distinct, distinct - kept, kept)
+    account = (lines.row_count, lines.row_count - distinct, distinct - kept, kept)
     log.info("Loaded %d rows, removed %d duplicates and %d invalid orders, kept %d", *account)
-    return EtlRun(orders, load.problems, *account)
+    return EtlRun(orders, *account)
 
 
 def published_orders(

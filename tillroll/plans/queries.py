@@ -30,8 +30,8 @@ def _declared_orders(spark: SparkSession, data_dir: str) -> OrdersTable:
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files into one typed table, binding columns by name."""
-    load = etl.load_csv(spark, _delivered_files(spark, data_dir), new_folder(spark, "load"))
-    return load.rows.selectExpr("SourceLine.FileName", *ORDER_COLUMNS)
+    lines = etl.load_csv(spark, _delivered_files(spark, data_dir), new_folder(spark, "load"))
+    return lines.rows().selectExpr("SourceLine.FileName", *ORDER_COLUMNS)
 
 
 def etl_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

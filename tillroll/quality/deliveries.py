@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import ORDER_COLUMNS, REQUIRED_COLUMNS
-from tillroll.sources.csv_reader import MISSING_TOKENS, Deliveries, line_problems
+from tillroll.sources.csv_reader import Deliveries
+from tillroll.sources.csv_values import MISSING_TOKENS, parse_lines
 
 
 def header_check(deliveries: Deliveries) -> DataFrame:
@@ -23,7 +24,7 @@ def header_check(deliveries: Deliveries) -> DataFrame:
             F.expr("count_if(size(Fields) > HeaderFields and not LikeHeader) as LongLines"),
         )
     )
-    headers = deliveries.headers.groupBy("FileName").agg(
+    headers = deliveries.headers().groupBy("FileName").agg(
         F.expr("nvl(max(Header), array()) as Header"), F.expr("count(Header) as HeaderLines")
     )
     missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "Header")
@@ -50,9 +51,17 @@ def type_errors(
     date_format: str | None = None,
 ) -> DataFrame:
     """Each value that is not the number or date its column needs, counted per file."""
+    parsed = parse_lines(deliveries, missing_tokens=missing_tokens, date_format=date_format)
+    # A filter here would be pushed below the parsing and repeat all of it.
+    in_fitting_lines = "inline(if(_Overlong is null, _Unreadable, null))"
+    bad_values = parsed.selectExpr(
+        "SourceLine.FileName", "SourceLine.Part", "_LikeHeader", in_fitting_lines
+    )
+    # Of the lines that read like a file's header, one is the header itself.
     return (
-        line_problems(deliveries.parse(missing_tokens=missing_tokens, date_format=date_format))
-        .where("ColumnName is not null")
+        bad_values.groupBy(*bad_values.columns)
+        .count()
         .groupBy("FileName", "ColumnName", F.col("Text").alias("BadValue"))
-        .agg(F.count("*").alias("Occurrences"))
+        .agg(F.expr("sum(count - int(_LikeHeader)) as Occurrences"))
+        .where("Occurrences > 0")
     )

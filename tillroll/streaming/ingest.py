@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import files
 from tillroll.maintenance.order_store import OrderStore
 from tillroll.plans.etl import PROBLEMS, report_problems
-from tillroll.sources.csv_reader import Deliveries, loaded_rows, text_lines
+from tillroll.sources.csv_reader import Deliveries, text_lines
+from tillroll.sources.csv_values import DataLines, parse_lines
 from tillroll.streaming.job import StreamJob
 
 
@@ -27,9 +28,10 @@ class CsvIngest(StreamJob):
         return text_lines(reader.text(csv_dir))
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        parsed = self._settled(Deliveries.from_scan(changes).parse())
-        report_problems(parsed, files.child(self._problems_path, f"Batch={batch}"))
-        self.orders.load(batch, loaded_rows(parsed))
+        deliveries = Deliveries.from_scan(changes)
+        lines = DataLines.store(self.spark, parse_lines(deliveries), deliveries.header_count)
+        report_problems(lines, files.child(self._problems_path, f"Batch={batch}"))
+        self.orders.load(batch, lines.rows())
 
     def result(self) -> DataFrame:
         return self.orders.orders()

@@ -1,35 +1,49 @@
-"""Scratch space on shared storage, so that intermediate results outlive any executor."""
+"""Scratch space on shared storage, so that intermediate results outlive any executor.
 
+Each process makes a folder of its own under ``spark.checkpoint.dir`` and removes it on exit.
+"""
+
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillroll import files
 
-_RUN_NAME = f"tillroll-{uuid.uuid4().hex}"
+_run_folders: dict[str, str] = {}
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
-
-
-def _run_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared:
-        return files.child(shared, _RUN_NAME)
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
     if context.master.startswith("local"):
-        return files.child(f"file:{_local_folder().name}", _RUN_NAME)
+        return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
+def _run_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        folder = files.child(shared, f"tillroll-{uuid.uuid4().hex}")
+        system, own_folder = files.locate(spark, folder)
+        system.mkdirs(own_folder)
+
+        @atexit.register
+        def remove_unless_jvm_is_gone():
+            with suppress(OSError, Py4JError):
+                system.delete(own_folder, True)
+
+        _run_folders[shared] = folder
+    return _run_folders[shared]
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this process's own folder under ``spark.checkpoint.dir``."""
     path = files.child(_run_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
@@ -67,9 +81,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregates taken during the write."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    table = materialize(rows.observe(observation, *named))
+    table = materialize(rows.observe(observation, *named), reader)
     return table, observation.get
