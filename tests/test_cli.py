@@ -11,8 +11,8 @@ from tillroll.session import SETTINGS
 
 @pytest.fixture(scope="module", autouse=True)
 def command_line_session(spark):
-    """Commands use the tests' session, with the SQL settings that they would ask for."""
-    wanted = {key: value for key, value in SETTINGS.items() if key.startswith("spark.sql.")}
+    """Commands use the tests' session, with those of their settings that can still change."""
+    wanted = {key: value for key, value in SETTINGS.items() if spark.conf.isModifiable(key)}
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, wanted):
         patch.setattr(cli, "build_session", lambda: spark)
         yield
@@ -66,6 +66,8 @@ def test_own_sql_files_run_against_the_named_table(lake, tmp_path):
     naming = ("--database", "retail", "--table", "facts")
     assert run("catalog", lake, *naming, "--sql", script, "--save", tmp_path) == 0
     assert pd.read_parquet(tmp_path / "orders").n.tolist() == [1000]
+    assert run("sync-catalog", *naming, "--save", tmp_path) == 0
+    assert pd.read_parquet(tmp_path / "regions").Change.tolist() == ["kept"] * 5
 
 
 def test_datasets_are_published_from_the_stored_table(lake, tmp_path):

@@ -1,5 +1,6 @@
 """Stored tables under batches that come late, twice or are stopped halfway."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -83,6 +84,16 @@ def test_a_load_stopped_before_it_is_recorded_adds_nothing_twice(spark, store, m
     assert store.orders().count() == 4
 
 
+def test_files_left_by_a_killed_load_never_enter_the_table(spark, store, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_202601010000_0001_m_000000"
+    for path in data_files(tmp_path):
+        (finished_task / path.parent).mkdir(parents=True)
+        shutil.copy(tmp_path / path, finished_task / path.parent / "part-killed.parquet")
+
+    store.load("second", raw_frame(spark, {"RowSeq": 9, "OrderID": 3}))
+    assert store.orders().count() == 4
+
+
 def test_a_moved_order_leaves_its_folder(spark, store, tmp_path):
     other_block = in_block(tmp_path, 1)
     store.correct("move", corrections(spark, {"ChangeID": 1, "OrderID": 2, "CustomerRegion": "E"}))

@@ -28,7 +28,7 @@ from tillroll.sources.catalog import OrdersTable
 from tillroll.sources.synthetic import CHOICES, demo_price_list, sample_orders
 from tillroll.sources.tables import read_table
 
-REGIONS = ["Ports/Free Zone", "North", "north ", "007", "a%2Fb+c=d", None]
+REGIONS = ["Ports/Free Zone", "North", "north ", "007", "a%2Fb+c=d", None, "_x", "..", "*", " "]
 
 
 @pytest.fixture(scope="module")

@@ -152,6 +152,11 @@ def catalog(spark: SparkSession, args: Namespace) -> Results:
     return run_sql_reports(table)
 
 
+def sync_catalog(spark: SparkSession, args: Namespace) -> Results:
+    """Register a declared table's new region folders and drop the vanished ones."""
+    return {"regions": partitions.sync_catalog(OrdersTable(spark, args.database, args.table))}
+
+
 def scan_cost(spark: SparkSession, args: Namespace) -> Results:
     """Compare the bytes that each report reads from the CSV and from a load's output."""
     return {"scan_cost": scan_costs(spark, args.csv_path, args.output_dir)}

@@ -33,6 +33,7 @@ _COMMANDS = {
     commands.report: ("csv_path", "output_dir", "--strict", *_CSV_FLAGS),
     commands.check_table: ("output_dir",),
     commands.catalog: ("output_dir", "--database", "--table", "--sql"),
+    commands.sync_catalog: ("--database", "--table"),
     commands.scan_cost: ("csv_path", "output_dir"),
     commands.analyse: ("table_path", "analysis"),
     commands.export: ("table_path", "output_dir"),

@@ -34,6 +34,9 @@ def percent_decode(text: Column) -> Column:
 
 
 def label_key(label: str) -> Column:
-    """What is left of a label without its Unicode form, its case and its surplus spaces."""
+    """What is left of a label without its Unicode form, its case and its surplus spaces.
+
+    Spark has no function for Unicode composition, so this calls the ICU library that it ships.
+    """
     composed = f"reflect('com.ibm.icu.text.Normalizer', 'compose', {label}, false)"
     return F.expr(f"regexp_replace(trim(lower({composed})), ' +', ' ')")

@@ -26,6 +26,7 @@ def backfill_regions(orders: DataFrame, path: str, regions: Collection[str | Non
     Pass orders cleaned over all regions, or a later copy that names another region gets in. The
     stored table is not read, so after a stop it is enough to run the backfill again.
     """
+    _finish_stopped_compaction(orders.sparkSession, path)
     fresh = orders.where(one_of(REGION, regions)).hint("rebalance", REGION)
     replace_partitions(fresh, path, [REGION], also=regions)
 
@@ -39,7 +40,7 @@ def compact_regions(
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
-    JournaledTable(spark, path, CLEAN_ORDER, [REGION]).recover()
+    _finish_stopped_compaction(spark, path)
     table = JournaledTable(spark, path, stored_schema(spark, path), [REGION])
 
     before = materialize(_region_sizes(table.read()))
@@ -66,6 +67,10 @@ def compact_regions(
     )
 
 
+def _finish_stopped_compaction(spark: SparkSession, path: str) -> None:
+    JournaledTable(spark, path, CLEAN_ORDER, [REGION]).recover()
+
+
 def _region_sizes(stored: DataFrame) -> DataFrame:
     per_file = stored.groupBy(REGION, "_metadata.file_path", "_metadata.file_size").count()
     return per_file.groupBy(REGION).agg(

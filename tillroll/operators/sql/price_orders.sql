@@ -1,6 +1,6 @@
 WITH exact AS (
-    SELECT *, if(isnan(UnitPrice), NULL, UnitPrice)::DECIMAL(18, 2) * Quantity AS Gross,
-           if(NOT isnan(DiscountPct), DiscountPct, 0)::VARCHAR::DECIMAL(38, 20) AS Rate
+    SELECT *, try_cast(UnitPrice::VARCHAR AS DECIMAL(18, 2)) * Quantity AS Gross,
+           coalesce(try_cast(DiscountPct::VARCHAR AS DECIMAL(38, 20)), 0) AS Rate
     FROM unpriced_orders),
 rounded AS (
     SELECT *, (Gross * 100)::BIGINT AS Listed, round(Gross * Rate * 100)::BIGINT AS Off,

@@ -6,7 +6,10 @@ partitioned layout only the files of the regions it asks for. Chunk sizes come f
 which the executors fetch without touching the data.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import Counter
+
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import files
@@ -29,22 +32,22 @@ def column_sizes(parquet_files: DataFrame) -> DataFrame:
     """For each ``Path``, the stored ``Bytes`` of each ``ColumnName``; null is the footer."""
 
     @F.udf("array<struct<ColumnName: string, Bytes: bigint>>", useArrow=True)
-    def from_footer(uri):
-        import re
-        from collections import Counter
-
-        import pyarrow.parquet
-
-        footer = pyarrow.parquet.read_metadata(re.sub("^s3[an]:", "s3:", uri))
+    def from_footer(location):
+        footer = pq.read_metadata(location)
         sizes = Counter({None: footer.serialized_size})
         for group in map(footer.row_group, range(footer.num_row_groups)):
             for chunk in map(group.column, range(group.num_columns)):
                 sizes[chunk.path_in_schema] += chunk.total_compressed_size
         return list(sizes.items())
 
-    local_path = percent_decode(F.regexp_replace("Path", "^file:/*", "/"))
-    location = F.when(F.col("Path").startswith("file:"), local_path).otherwise(F.col("Path"))
-    return parquet_files.select("*", F.inline(from_footer(location)))
+    return parquet_files.select("*", F.inline(from_footer(_arrow_location(F.col("Path")))))
+
+
+def _arrow_location(path: Column) -> Column:
+    """A Hadoop file URI as pyarrow spells it."""
+    local = percent_decode(F.regexp_replace(path, "^file:/*", "/"))
+    remote = F.regexp_replace(path, "^s3[an]:", "s3:")
+    return F.when(path.startswith("file:"), local).otherwise(remote)
 
 
 def _data_files(spark: SparkSession, path: str, *labels: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The two Parquet layouts of the clean table: flat, and one folder per region."""
 
+import secrets
 import uuid
 from collections.abc import Collection, Sequence
 
@@ -90,8 +91,13 @@ def read_by_region(
 
 
 def append_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Add ``rows`` to a partitioned table as new files."""
-    _writer(rows, "append").partitionBy(*partition_by).parquet(path)
+    """Add ``rows`` to a partitioned table as new files.
+
+    Hadoop commits all that lies in an attempt's pending folder, even what a killed job left there.
+    So each append has an attempt number of its own.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    _writer(rows, "append").options(**attempt).partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> set[tuple]:
