@@ -83,6 +83,10 @@ def test_salting_spreads_even_identical_rows(rows, facts):
     assert max(per_task) < ROWS / 4
 
 
+def test_the_optimizer_keeps_the_sort_that_makes_salts_repeatable(rows, facts):
+    assert "Arguments: [xxhash64(Key" in plan_of(salted_join(rows, facts, ["Key"]).select("Last"))
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows, facts):
     def key_is_broadcast():
         plan = plan_of(Lookup(facts, "Key").attach(rows))

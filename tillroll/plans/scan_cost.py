@@ -11,12 +11,13 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll import files
 from tillroll.functions.money import percent
-from tillroll.functions.text import percent_decode
 from tillroll.plans.etl import BY_REGION, FLAT
 from tillroll.schema import CLEAN_ORDER
+from tillroll.sources.parquet import REGION, list_files
 
 TARGET_SAVING_PCT = 85
 
@@ -29,7 +30,7 @@ REPORT_COLUMNS = {
 
 
 def column_sizes(parquet_files: DataFrame) -> DataFrame:
-    """For each ``Path``, the stored ``Bytes`` of each ``ColumnName``; null is the footer."""
+    """For each ``path``, the stored ``Bytes`` of each ``ColumnName``; null is the footer."""
 
     @F.udf("array<struct<ColumnName: string, Bytes: bigint>>", useArrow=True)
     def from_footer(location):
@@ -40,21 +41,17 @@ def column_sizes(parquet_files: DataFrame) -> DataFrame:
                 sizes[chunk.path_in_schema] += chunk.total_compressed_size
         return list(sizes.items())
 
-    return parquet_files.select("*", F.inline(from_footer(_arrow_location(F.col("Path")))))
+    return parquet_files.select("*", F.inline(from_footer(_arrow_location(F.col("path")))))
 
 
 def _arrow_location(path: Column) -> Column:
-    """A Hadoop file URI as pyarrow spells it."""
-    local = percent_decode(F.regexp_replace(path, "^file:/*", "/"))
-    remote = F.regexp_replace(path, "^s3[an]:", "s3:")
+    """A Hadoop path as pyarrow takes it: a plain local path, or else an escaped URI."""
+    local = F.regexp_replace(path, "^file:/*", "/")
+    escaped = F.regexp_replace(F.regexp_replace(path, "%", "%25"), " ", "%20")
+    remote = F.regexp_replace(escaped, "^s3[an]:", "s3:")
     return F.when(path.startswith("file:"), local).otherwise(remote)
 
 
-def _data_files(spark: SparkSession, path: str, *labels: str) -> DataFrame:
-    stored = spark.read.schema(CLEAN_ORDER).parquet(path)
-    return stored.selectExpr("_metadata.file_path as Path", *labels).distinct()
-
-
 def scan_costs(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
     """Bytes and savings per report, for the table that was loaded from ``csv_path``.
 
@@ -64,11 +61,12 @@ def scan_costs(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame
     csv_files = spark.read.load(csv_path, format="binaryFile", recursiveFileLookup=True)
     csv_bytes = csv_files.select(F.sum("length")).scalar()
 
-    flat = _data_files(
-        spark, files.child(output_dir, FLAT), "true as IsFlat", "string(null) as CustomerRegion"
-    )
-    by_region = _data_files(
-        spark, files.child(output_dir, BY_REGION), "false as IsFlat", "CustomerRegion"
+    region = StructType([CLEAN_ORDER[REGION]])
+    flat, by_region = (
+        list_files(spark, files.child(output_dir, layout), region).withColumn(
+            "IsFlat", F.lit(layout == FLAT)
+        )
+        for layout in (FLAT, BY_REGION)
     )
     listed = flat.unionByName(by_region).repartition(spark.sparkContext.defaultParallelism)
     reports = [

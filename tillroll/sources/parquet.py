@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillroll import files
 from tillroll.functions.dates import from_epoch_micros_sql
@@ -41,6 +41,15 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(not name.startswith(("_", ".")) for name in files.names_in(spark, path))
 
 
+def list_files(spark: SparkSession, path: str, partitions: StructType) -> DataFrame:
+    """The ``path`` and the ``partitions`` columns of each of a table's files; none is opened."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    if any("=" in name for name in files.names_in(spark, path)):
+        columns += f", {partitions.toDDL()}"
+    listed = spark.read.format("binaryFile").schema(columns).load(path)
+    return listed.to(table_schema(partitions.toNullable(), path=StringType()))
+
+
 def stored_schema(spark: SparkSession, path: str) -> StructType:
     """The clean columns, and any others that the files of a region-partitioned table have."""
     if not has_data(spark, path):
@@ -120,10 +129,13 @@ def replace_partitions(
     scope = {partition[-1] for partition in written} | set(also)
     if len(partition_by) == 1 and len(scope) == len(written):
         return
-    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    present = table.where(one_of(partition_by[-1], scope)).select(*partition_by).distinct()
-    for partition in {tuple(row) for row in present.collect()} - written:
-        _overwrite_with_nothing(table, dict(zip(partition_by, partition)))
+    spark = rows.sparkSession
+    stored = list_files(spark, path, rows.select(*partition_by).schema)
+    present = stored.where(one_of(partition_by[-1], scope)).select(*partition_by).distinct()
+    if emptied := {tuple(row) for row in present.collect()} - written:
+        table = spark.read.schema(rows.schema).parquet(path)
+        for partition in emptied:
+            _overwrite_with_nothing(table, dict(zip(partition_by, partition)))
 
 
 def _overwrite_with_nothing(table: DataFrame, partition: dict) -> None:
