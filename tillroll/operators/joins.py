@@ -31,9 +31,13 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each heavy key over as many tasks as its rows need.
 
+    ``rows`` is counted by key first, unless ``rows_per_key`` gives that count as an expression
+    over ``facts``. Keys that ``facts`` lacks are then taken to be light.
+
     A row's salt comes from its position in its task, so identical rows spread too. Tasks first
     sort their rows by content, so that a retried task hands out the same salts.
     """
@@ -42,9 +46,13 @@ def salted_join(
         return join_on(left, right, on, how) if match_nulls else left.join(right, on, how)
 
     key_hash = F.xxhash64(*keys)
+    if rows_per_key:
+        counted = facts.select(key_hash.alias("_KeyHash"), F.expr(rows_per_key).alias("count"))
+    else:
+        counted = rows.groupBy(key_hash.alias("_KeyHash")).count()
+    salts = F.ceil(F.col("count") / ROWS_PER_SALT.value(rows.sparkSession))
     heavy, found = materialize_measured(
-        rows.groupBy(key_hash.alias("_KeyHash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT.value(rows.sparkSession)).alias("_Salts"))
+        counted.select("_KeyHash", salts.alias("_Salts"))
         .where("_Salts > 1")
         .orderBy(F.desc("_Salts"), "_KeyHash")
         .limit(_SALTED_KEYS),
@@ -81,15 +89,26 @@ class Lookup:
     It is broadcast if its measured size is within ``spark.tillroll.broadcastBytes`` and goes
     through :func:`salted_join` otherwise. Null keys match each other. Further aggregates given
     as ``measures`` are taken in the same pass and kept in ``measured``.
+
+    Where ``facts`` already says how many rows will look each key up, give that expression as
+    ``rows_per_key``: a shuffled join then need not count them.
     """
 
-    def __init__(self, facts: DataFrame, *keys: str, **measures: Column):
+    def __init__(
+        self, facts: DataFrame, *keys: str, rows_per_key: str | None = None, **measures: Column
+    ):
+        spark = facts.sparkSession
         self.keys = keys
+        self._rows_per_key = rows_per_key
+        heaviest = F.expr(f"nvl(max({rows_per_key or 0}), 0)")
         self.table, self.measured = materialize_measured(
-            facts, rows=F.count("*"), bytes=_total_bytes(facts), **measures
+            facts, rows=F.count("*"), bytes=_total_bytes(facts), heaviest=heaviest, **measures
         )
         self.row_count: int = self.measured["rows"]
-        self.is_small: bool = self.measured["bytes"] <= BROADCAST_BYTES.value(facts.sparkSession)
+        self.is_small: bool = self.measured["bytes"] <= BROADCAST_BYTES.value(spark)
+        self.may_be_skewed: bool = (
+            rows_per_key is None or self.measured["heaviest"] > ROWS_PER_SALT.value(spark)
+        )
 
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same table, looked up by other columns that are unique as well."""
@@ -107,4 +126,10 @@ class Lookup:
         """``rows`` with the columns that this table holds for their key."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how, match_nulls=True)
+        return self.attach_by_shuffle(rows, how)
+
+    def attach_by_shuffle(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Like :meth:`attach`, for a table that should not pass through one machine."""
+        if self.may_be_skewed:
+            return salted_join(rows, self.table, self.keys, how, True, self._rows_per_key)
+        return join_on(rows, self.table, self.keys, how)
