@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 class Ranker:
     """Merit is ``weights`` times the features. Pairs fix only its differences.
 
-    The other fields serve to estimate how much of a corpus is poor. A text's doubt is the sigmoid
-    of ``slope * (neutral_merit - merit)``, and ``usual_doubt`` its mean for good and poor texts.
+    The other fields serve to estimate how much of a corpus is poor: the log-odds that a text is
+    good are ``slope * (merit - neutral_merit)``.
     """
 
     weights: tuple[float, ...]
-    slope: float = 1.0
-    neutral_merit: float = 0.0
-    usual_doubt: tuple[float, float] = (0.5, 1.0)
-
-    def poor_share(self, mean_doubt: float) -> float:
-        """The share of poor texts that explains a corpus's mean doubt."""
-        of_good, of_poor = self.usual_doubt
-        return float(np.clip((mean_doubt - of_good) / max(of_poor - of_good, 1e-6), 0, 1))
+    slope: float
+    neutral_merit: float
 
     def merit(self, features: Column) -> Column:
         """The merit of each array of features; null for null."""
@@ -53,13 +47,7 @@ def fit_ranker(winners: np.ndarray, losers: np.ndarray, poor_share: float, ridge
         ridge=1e-9,
     )
     slope = max(float(slope), 1e-6)
-    neutral = float(merits.mean() - intercept / slope)
-    usual_doubt = (float(_sigmoid(slope * (neutral - own)).mean()) for own in (good, poor))
-    return Ranker(tuple(weights.tolist()), slope, neutral, tuple(usual_doubt))
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return Ranker(tuple(weights.tolist()), slope, float(merits.mean() - intercept / slope))
 
 
 def _logistic_fit(
@@ -74,7 +62,7 @@ def _logistic_fit(
 
     coefficients = np.zeros(inputs.shape[1])
     for _ in range(100):
-        chance = _sigmoid(inputs @ coefficients)
+        chance = np.exp(-np.logaddexp(0, -inputs @ coefficients))
         gradient = inputs.T @ (shares * (chance - targets)) + ridge * coefficients
         curvature = (inputs.T * (shares * chance * (1 - chance))) @ inputs
         step = np.linalg.solve(curvature + ridge * np.eye(len(gradient)), gradient)

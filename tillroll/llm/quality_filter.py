@@ -17,7 +17,7 @@ from tillroll.workspace import materialize, materialize_measured
 # The score that a text exactly at the cut gets. Texts that reach it are kept.
 PASS_MARK = 0.3
 
-_INDIFFERENT = Ranker((0.0,) * len(FEATURES))
+_INDIFFERENT = Ranker((0.0,) * len(FEATURES), slope=1.0, neutral_merit=-math.inf)
 
 
 @dataclass(frozen=True)
@@ -101,15 +101,16 @@ class MeasuredCorpus:
         if not 0 <= (reject_share or 0) <= 1:
             raise ValueError("The share to reject must be from 0 to 1.")
         merit = F.col("merit")
-        doubt = _sigmoid(ranker.slope * (ranker.neutral_merit - merit)).cast("decimal(10, 9)")
+        # A text counts as poor or as good beyond odds of three to one, and in part between them.
+        doubt = _sigmoid(ranker.slope * (ranker.neutral_merit - merit))
+        counts_as_poor = F.least(F.greatest(2 * doubt - 0.5, F.lit(0)), F.lit(1))
         ranked, found = materialize_measured(
             self._features.withColumn("merit", ranker.merit(F.col("features"))).drop("features"),
             texts=F.count(merit),
-            doubt=F.avg(doubt).cast("double"),
+            poor=F.sum(counts_as_poor.cast("decimal(20, 9)")).cast("double"),
         )
-        if reject_share is None:
-            reject_share = ranker.poor_share(found["doubt"] or 0)
-        cut = _cut_above(ranked, reject_share * found["texts"])
+        failing = found["poor"] if reject_share is None else reject_share * found["texts"]
+        cut = _cut_above(ranked, failing or 0)
         score = _sigmoid(ranker.slope * (merit - cut) + math.log(PASS_MARK / (1 - PASS_MARK)))
         scores = ranked.withColumn("score", F.coalesce(score, F.lit(0.0)))
         return QualityVerdict(scores.withColumn("passed", F.col("score") >= PASS_MARK), self._docs)

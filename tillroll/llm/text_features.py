@@ -1,6 +1,7 @@
 """Measures of a text's make-up and repetitiveness that hold for any language."""
 
 import math
+import operator
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ FEATURES = (
     "short_words",
     "long_words",
     "commonest_word",
+    "stuttered_words",
     "repeated_words",
     "repeated_phrases",
     "repeated_lines",
@@ -41,7 +43,10 @@ _SHORT_WORD, _LONG_WORD, _PHRASE_WORDS = 3, 20, 4
 
 
 def _measure(text: str, classes: np.ndarray) -> list[float]:
-    """The features of a stretch that has a word. All but the last two are shares."""
+    """The features of a stretch that has a word.
+
+    All but the last two are roots of shares, since the first few odd signs say the most.
+    """
     characters = np.bincount(classes.take(code_points(text)), minlength=len(_CHARACTERS) + 1)
     words = text.split()
     frequencies = Counter(words)
@@ -54,17 +59,17 @@ def _measure(text: str, classes: np.ndarray) -> list[float]:
         (is_plain & (lengths <= _SHORT_WORD)).sum(),
         (lengths >= _LONG_WORD).sum(),
         max(frequencies.values()) - 1,
+        sum(map(operator.eq, words, words[1:])),
         len(words) - len(frequencies),
         len(phrases) - len(set(phrases)),
     ]
-    return [
+    shares = [
         *characters / len(text),
         *np.divide(word_counts, len(words)),
         (sum(map(len, lines)) - sum(map(len, set(lines)))) / len(text),
-        len(words) ** -0.5,
-        math.log(lengths.mean()),
-        math.log(len(words)),
+        1 / len(words),
     ]
+    return [*np.sqrt(shares), math.log(lengths.mean()), math.log(len(words))]
 
 
 def text_features(text: str | Column) -> Column:
