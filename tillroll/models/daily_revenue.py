@@ -14,9 +14,6 @@ from tillroll.functions.money import dollars
 from tillroll.models.holdout import hold_out_last_days
 from tillroll.models.seasonal_fit import Curve, spread_over, trading_days
 
-# A region without an order in this many days is expected to stay silent.
-_DORMANT_DAYS = 365
-
 
 def _per_region(series: DataFrame, model, columns: str) -> DataFrame:
     """Run ``model(days, orders, cents)`` on each region's series, which is sorted by ``Day``."""
@@ -44,9 +41,9 @@ def revenue_forecast(orders: DataFrame, horizon_days: int = 28) -> DataFrame:
         horizon = range(horizon_days if known.any() else 0)
         ahead = np.arange(len(horizon))
         typical = np.zeros(len(horizon))
-        if (days[known] > -_DORMANT_DAYS).any():
-            past = range(trading_days(days[known], counts[known]).start, 0)
-            typical = Curve.fit(past, spread_over(past, days, cents)).typical(ahead)
+        if known.any():
+            past, trading = range(days[0], 0), trading_days(days[known], counts[known])
+            typical = Curve.fit(past, spread_over(past, days, cents), trading).typical(ahead)
         return {"Day": ahead, "Actual": spread_over(horizon, days, cents), "Forecast": typical}
 
     series, start = hold_out_last_days(daily_totals(orders), horizon_days)
@@ -59,37 +56,39 @@ def revenue_forecast(orders: DataFrame, horizon_days: int = 28) -> DataFrame:
 
 
 def daily_revenue_anomalies(orders: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Every trading day of every region, with its normal revenue and how far it was from it.
+    """Every day of every region, with its normal revenue and how far it was from it.
 
-    ``Score`` is in standard deviations. ``Alert`` is ``high`` or ``low`` beyond ``threshold``,
-    ``stray`` for orders dated far outside the region's trading period, and otherwise null.
+    A region's days run from its first order to the latest order of any region, so an outage that
+    is still going on shows. ``Score`` is in standard deviations. ``Alert`` is ``high`` or ``low``
+    beyond ``threshold``, ``stray`` for orders dated far outside the region's trading period, and
+    otherwise null, as it is for the silent days before that period.
     """
 
     def rate(days, counts, cents):
-        span = trading_days(days, counts)
-        trading, revenue = np.array(span), spread_over(span, days, cents)
-        curve = Curve.fit(span, revenue)
-        stray = (days < span.start) | (days >= span.stop)
-        unknown = np.full(stray.sum(), np.nan)
+        span, trading = range(days[0], 1), trading_days(days, counts)
+        calendar, revenue = np.arange(span.start, span.stop), spread_over(span, days, cents)
+        curve = Curve.fit(span, revenue, trading)
         return {
-            "Day": np.append(trading, days[stray]),
-            "Orders": np.append(spread_over(span, days, counts), counts[stray]),
-            "Cents": np.append(revenue, cents[stray]),
-            "Expected": np.append(curve.expected(trading), unknown),
-            "Score": np.append(curve.score(trading, revenue), unknown),
+            "Day": calendar,
+            "Orders": spread_over(span, days, counts),
+            "Cents": revenue,
+            "Expected": curve.expected(calendar),
+            "Score": curve.score(calendar, revenue),
+            "IsEarly": calendar < trading.start,
+            "IsLate": calendar >= trading.stop,
         }
 
-    series = daily_totals(orders).withColumn("Day", F.unix_date("OrderDay"))
-    rated = _per_region(series, rate, "Orders bigint, Cents bigint, Expected double, Score double")
-    return rated.select(
+    series, latest = hold_out_last_days(daily_totals(orders), 1)
+    columns = "Orders long, Cents long, Expected double, Score double"
+    return _per_region(series, rate, f"{columns}, IsEarly boolean, IsLate boolean").select(
         "CustomerRegion",
-        F.expr("date_from_unix_date(int(Day)) as OrderDay"),
+        F.expr(f"date_from_unix_date(int(Day + {latest})) as OrderDay"),
         "Orders",
         dollars("Cents").alias("Revenue_USD"),
-        dollars("rint(nanvl(Expected, null))").alias("Expected_USD"),
-        F.expr("round(nanvl(Score, null), 2) as Score"),
-        F.when(F.isnan("Score"), "stray")
+        dollars("rint(Expected)").alias("Expected_USD"),
+        F.expr("round(Score, 2) as Score"),
+        F.when(F.expr("Orders > 0 and (IsEarly or IsLate)"), "stray")
         .when(F.col("Score") > threshold, "high")
-        .when(F.col("Score") < -threshold, "low")
+        .when((F.col("Score") < -threshold) & ~F.col("IsEarly"), "low")
         .alias("Alert"),
     )

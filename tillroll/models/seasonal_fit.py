@@ -11,13 +11,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _YEAR = 365.25
 _HARMONICS = np.arange(1, 4)
-_MIN_DAYS_FOR_SEASONS = 400
 
 # How far each effect is expected to move log revenue. Thin data stays near a flat curve.
 _TREND_PRIOR, _WEEKDAY_PRIOR, _SEASON_PRIOR = 0.3, 0.5, 0.15
 
-# A few orders cut off from the rest by this much silence carry a wrong date.
-_STRAY_GAP_DAYS, _STRAY_SHARE = 120, 0.02
+# A few orders cut off from the rest by this much silence probably carry a wrong date. After as
+# long a silence, a region is as likely to have closed as not.
+_LONG_SILENCE_DAYS, _STRAY_SHARE = 120, 0.02
 
 _CLIP_SCORE = 3.0
 _ITERATIONS = 20
@@ -26,7 +26,7 @@ _ITERATIONS = 20
 def trading_days(days: np.ndarray, orders: np.ndarray) -> range:
     """The span of the sorted ``days`` without stray dates long before or after the rest."""
     share = np.cumsum(orders)[:-1] / orders.sum()
-    silent = np.diff(days) > _STRAY_GAP_DAYS
+    silent = np.diff(days) > _LONG_SILENCE_DAYS
     first = max([days[0], *days[1:][silent & (share < _STRAY_SHARE)]])
     last = min([days[-1], *days[:-1][silent & (share > 1 - _STRAY_SHARE)]])
     return range(first, last + 1)
@@ -40,49 +40,66 @@ def spread_over(span: range, days: np.ndarray, values: np.ndarray) -> np.ndarray
     return filled
 
 
-def _design(days: np.ndarray, span: range) -> np.ndarray:
-    years = (days - span.stop) / _YEAR
+def _design(days: np.ndarray, trading: range) -> np.ndarray:
+    """Level, trend, weekdays and seasons. The trend levels off a year outside the trading days."""
+    years = (days - trading.stop) / _YEAR
     angles = 2 * np.pi * np.outer(years, _HARMONICS)
-    seasons = np.hstack([np.sin(angles), np.cos(angles)]) * (len(span) >= _MIN_DAYS_FOR_SEASONS)
-    return np.column_stack([np.ones(len(days)), years, np.eye(7)[days % 7], seasons])
+    trend = np.clip(years, -len(trading) / _YEAR - 1, 1)
+    weekdays = days[:, None] % 7 == np.arange(7)
+    return np.column_stack([np.ones(len(days)), trend, weekdays, np.sin(angles), np.cos(angles)])
+
+
+def _chance_still_open(days: np.ndarray, trading: range) -> np.ndarray:
+    return 1 / (1 + (np.maximum(days - trading[-1], 0) / _LONG_SILENCE_DAYS) ** 4)
 
 
 @dataclass(frozen=True)
 class Curve:
     """Expected revenue by day. A day's variance is ``dispersion`` times its expected revenue."""
 
-    span: range
+    trading: range
     weights: np.ndarray
     level: float
     dispersion: float
 
     @classmethod
-    def fit(cls, span: range, revenue: np.ndarray) -> "Curve":
-        """A ridge quasi-Poisson regression in which unusual days are clipped to the usual range."""
-        design = _design(np.array(span), span)
+    def fit(cls, span: range, revenue: np.ndarray, trading: range) -> "Curve":
+        """A ridge quasi-Poisson regression on every day of ``span``, however few or many.
+
+        Unusual days are clipped to the usual range, and count less the further they fall below it,
+        so that an outage does not bend the curve. The days before the ``trading`` ones together
+        count as one, and those after them by the chance that the region is still open.
+        """
+        days = np.arange(span.start, span.stop)
+        design = _design(days, trading)
         weights = np.zeros(design.shape[1])
         if not (revenue > 0).any():
-            return cls(span, weights, 0.0, 1.0)
+            return cls(trading, weights, 0.0, 1.0)
 
+        say = _chance_still_open(days, trading)
+        say[days < trading.start] = 1 / max(trading.start - span.start, 1)
         season_priors = np.tile(_SEASON_PRIOR / _HARMONICS, 2)
         priors = [np.inf, _TREND_PRIOR, *[_WEEKDAY_PRIOR] * 7, *season_priors]
         penalty = np.diag(1 / np.square(priors))
         usual = np.minimum(revenue, np.quantile(revenue[revenue > 0], 0.9, method="lower"))
-        level = usual.mean()
+        level, trust = np.average(usual, weights=say), say
         for _ in range(_ITERATIONS):
             expected = level * np.exp(design @ weights)
-            dispersion = max(np.mean((usual - expected) ** 2 / expected), level * 1e-4)
+            scatter = np.average((usual - expected) ** 2 / expected, weights=trust)
+            dispersion = max(scatter, level * 1e-4)
             reach = _CLIP_SCORE * np.sqrt(dispersion) / 2
             roots = np.sqrt(expected)
             usual = np.clip(np.sqrt(revenue), roots - reach, roots + reach) ** 2
-            slope = design.T @ (usual - expected) / dispersion - penalty @ weights
-            curvature = (design.T * expected) @ design / dispersion + penalty
+            trust = say * (reach / np.maximum(roots - np.sqrt(revenue), reach)) ** 2
+            slope = design.T @ (trust * (usual - expected)) / dispersion - penalty @ weights
+            curvature = (design.T * (trust * expected)) @ design / dispersion + penalty
             weights = weights + np.clip(np.linalg.solve(curvature, slope), -1, 1)
-        return cls(span, weights, level, dispersion)
+        return cls(trading, weights, level, dispersion)
 
     def expected(self, days: np.ndarray) -> np.ndarray:
-        """Mean revenue."""
-        return self.level * np.exp(_design(days, self.span) @ self.weights)
+        """Mean revenue, which fades away as the silence after the last order grows long."""
+        if_open = self.level * np.exp(_design(days, self.trading) @ self.weights)
+        return if_open * _chance_still_open(days, self.trading)
 
     def typical(self, days: np.ndarray) -> np.ndarray:
         """Median revenue, by the Wilson-Hilferty approximation of a gamma distribution."""

@@ -1,5 +1,7 @@
 """Segments of customers who are alike in recency, frequency and spend."""
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,19 +13,16 @@ from tillroll.workspace import materialize_measured
 
 FEATURES = ("RecencyDays", "Orders", "Revenue_USD")
 
-# Cells per standard deviation. The first grid that leaves enough cells to cluster is used.
-_GRIDS = (32, 1 << 30)
-_MIN_CELLS = 100
-
-# A fixed layout of the cells makes the seeded start of k-means independent of the cluster.
-_TRAINING_TASKS = 4
+# The layout of the points follows their number alone, so the seeded start of k-means is the same
+# on any cluster.
+_POINTS_PER_TASK = 100_000
 
 
 def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """Each customer's k-means ``Segment``, numbered from 1 by falling typical spend.
 
-    The features are logged and standardised. The centres are fitted on a weighted grid of the
-    customers, whose size hardly grows with their number; each customer then takes the nearest.
+    The features are logged and standardised. The centres are fitted on all distinct points, each
+    weighted by its customers; each customer then takes the nearest.
     """
     customers = customer_activity(orders).withColumn("Revenue_USD", revenue())
     axes = _standardised(customers)
@@ -52,17 +51,14 @@ def _standardised(customers: DataFrame) -> list[Column]:
 def _fit_centres(
     customers: DataFrame, axes: list[Column], segments: int, seed: int
 ) -> list[list[float]]:
-    for grid in _GRIDS:
-        cell = F.array(*(F.rint(axis * grid) / grid for axis in axes))
-        cells, size = materialize_measured(
-            customers.groupBy(cell.alias("Cell")).count(), cells=F.count("*")
-        )
-        if size["cells"] >= _MIN_CELLS:
-            break
-    if size["cells"] <= segments:
-        return sorted(row.Cell for row in cells.collect()) or [[0.0] * len(axes)]
+    distinct, size = materialize_measured(
+        customers.groupBy(F.array(*axes).alias("Point")).count(), points=F.count("*")
+    )
+    if size["points"] <= segments:
+        return sorted(row.Point for row in distinct.collect()) or [[0.0] * len(axes)]
 
-    points = cells.repartition(_TRAINING_TASKS, "Cell").sortWithinPartitions("Cell")
+    tasks = ceil(size["points"] / _POINTS_PER_TASK)
+    points = distinct.repartition(tasks, "Point").sortWithinPartitions("Point")
     kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count")
-    model = kmeans.fit(points.withColumn("features", array_to_vector("Cell")))
+    model = kmeans.fit(points.withColumn("features", array_to_vector("Point")))
     return [centre.tolist() for centre in model.clusterCenters()]
