@@ -8,10 +8,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_pandas, assert_same_table, clean_frame, kept_orders, tuples
-from tillroll.models import basket_math, baskets, daily_revenue, queries, segments
+from tests.support import (
+    AS_IF_HUGE,
+    as_pandas,
+    assert_same_table,
+    clean_frame,
+    kept_orders,
+    session_settings,
+    sorted_tuples,
+    tuples,
+)
+from tillroll.models import baskets, daily_revenue, queries, segments
 from tillroll.models.repeat_purchase import repeat_purchase_model
-from tillroll.sources.tables import clean_feed
+from tillroll.sources.tables import clean_feed, raw_feed
 
 
 def split_by_time(orders, days):
@@ -123,6 +132,33 @@ def test_the_test_period_never_shapes_predictions(spark, awkward_dir):
         assert_same_table(model(busier).drop(outcome), model(orders).drop(outcome))
 
 
+def test_the_test_period_never_shapes_recommendations(spark, awkward_dir, tmp_path):
+    latest = str(clean_feed(spark, awkward_dir).agg(F.max("OrderDate").cast("date")).first()[0])
+    feed = raw_feed(spark, awkward_dir)
+    rush = {"OrderID": -F.col("RowSeq"), "OrderDate": F.lit(latest), "CustomerID": F.lit("CUST-5")}
+    feed.union(feed.withColumns(rush)).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    assert_same_table(*(queries.product_recommendations(spark, f) for f in (tmp_path, awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        queries.customer_segments,
+        queries.daily_revenue_anomalies,
+        queries.margin_effects,
+        queries.next_purchase_rank,
+        queries.order_value_outliers,
+        queries.product_recommendations,
+        queries.repeat_purchase_model,
+        queries.revenue_forecast,
+    ],
+)
+def test_the_paths_for_huge_inputs_give_the_same_model(spark, awkward_dir, model):
+    expected = model(spark, awkward_dir).toArrow()
+    with session_settings(spark, AS_IF_HUGE):
+        assert_same_table(model(spark, awkward_dir), expected, tolerance=1e-8)
+
+
 def test_a_short_history_still_gives_probabilities(spark):
     orders = clean_frame(spark, {"OrderDate": "2025-01-01"}, {"OrderDate": "2025-05-01"})
     (customer,) = repeat_purchase_model(orders).collect()
@@ -146,9 +182,43 @@ def test_the_forecast_beats_the_long_run_mean(spark, retail_dir):
     assert (found.Forecast_USD - found.Actual_USD).abs().sum() <= 0.95 * error_of_mean
 
 
-def test_a_long_silent_region_is_forecast_to_sell_nothing(spark):
-    orders = clean_frame(spark, {}, {"OrderDate": "9999-12-31"})
-    assert tuples(daily_revenue.revenue_forecast(orders).select("Forecast_USD")) == [(0.0,)] * 28
+def seasonal_orders(region, day_count, doubled=None):
+    """One order a day from the start of 2024, with a strong season and a little noise."""
+    noise = np.random.default_rng(6).uniform(0.95, 1.05, day_count)
+    usual = 1000 * (1 + 0.4 * np.sin(2 * np.pi * np.arange(day_count) / 365.25)) * noise
+    return [
+        {
+            "CustomerRegion": region,
+            "OrderDate": str(date(2024, 1, 1) + timedelta(days=number)),
+            "NetSales": round(revenue * (2 if number == doubled else 1), 2),
+        }
+        for number, revenue in enumerate(usual)
+    ]
+
+
+def alerts_of(orders):
+    scored = daily_revenue.daily_revenue_anomalies(orders)
+    assert scored.where("Score is null or Expected_USD is null").isEmpty()
+    return sorted_tuples(scored.select("CustomerRegion", "OrderDay", "Alert").dropna())
+
+
+def test_the_forecast_fades_as_a_region_stays_silent(spark):
+    lengths = {"a": 900, "b": 860, "c": 780, "d": 300}
+    orders = clean_frame(spark, *(o for item in lengths.items() for o in seasonal_orders(*item)))
+    forecast = as_pandas(daily_revenue.revenue_forecast(orders))
+    a, b, c, d = forecast.groupby("CustomerRegion").Forecast_USD.mean()
+    assert a > b > c > 10 > d >= 0
+
+
+@pytest.mark.parametrize("day_count", [365, 399, 400])
+def test_a_doubled_day_is_found_in_a_year_of_seasons(spark, day_count):
+    orders = clean_frame(spark, *seasonal_orders("a", day_count, doubled=274))
+    assert alerts_of(orders) == [("a", date(2024, 10, 1), "high")]
+
+
+def test_an_outage_that_is_still_going_on_raises_alerts(spark):
+    orders = clean_frame(spark, *seasonal_orders("a", 366), *seasonal_orders("b", 352))
+    assert alerts_of(orders) == [("b", date(2024, 12, day), "low") for day in range(18, 32)]
 
 
 def test_alerts_find_planted_days_and_ignore_weekends_and_growth(spark):
@@ -162,8 +232,8 @@ def test_alerts_find_planted_days_and_ignore_weekends_and_growth(spark):
     del revenue[outage]
     orders = clean_frame(spark, *({"OrderDate": str(d), "NetSales": x} for d, x in revenue.items()))
 
-    alerts = daily_revenue.daily_revenue_anomalies(orders).select("OrderDay", "Alert").dropna()
-    assert dict(tuples(alerts)) == {spike: "high", outage: "low", stray: "stray"}
+    alerts = {day: alert for _, day, alert in alerts_of(orders)}
+    assert alerts == {spike: "high", outage: "low", stray: "stray"}
 
 
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, retail_dir):
@@ -187,15 +257,34 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, retail_dir):
     assert len(offers & later) > len(plain_offers & later)
 
 
-def test_small_blocks_give_the_same_partners_and_recommendations(spark, awkward_dir, monkeypatch):
+def test_giant_baskets_give_the_same_partners_and_recommendations(spark, awkward_dir, monkeypatch):
     orders = clean_feed(spark, awkward_dir)
     models = (baskets.product_affinity, baskets.recommend_products)
-    in_one_block = [model(orders).toArrow() for model in models]
-    monkeypatch.setattr(basket_math, "MAX_CELLS", 150)
-    for model, expected in zip(models, in_one_block):
+    pair_by_pair = [model(orders).toArrow() for model in models]
+    monkeypatch.setattr(baskets, "GIANT_BASKET", 6)
+    for model, expected in zip(models, pair_by_pair):
         assert_same_table(model(orders), expected)
 
 
+def test_a_basket_of_thirty_thousand_products_counts_in_full(spark):
+    counter = spark.range(30_000).selectExpr("'counter' CustomerID", "lpad(id, 5, '0') ProductName")
+    others = [("a", "29998"), ("a", "29999"), ("b", "29999"), ("c", "new")]
+    orders = counter.union(spark.createDataFrame(others, counter.schema))
+
+    found = as_pandas(baskets.product_affinity(orders)).sort_values("Position")
+    assert len(found) == 5 * 30_000
+    first, last = (found[found.ProductName == name] for name in ("00001", "29999"))
+    assert list(first.PartnerName) == ["00000", "00002", "00003", "00004", "00005"]
+    assert list(last.PartnerName) == ["29998", "00000", "00001", "00002", "00003"]
+    assert list(last.SharedCustomers) == [2, 1, 1, 1, 1]
+    assert sorted_tuples(baskets.recommend_products(orders, count=1)) == [
+        ("a", 1, "00000"),
+        ("b", 1, "29998"),
+        ("c", 1, "29999"),
+        ("counter", 1, "new"),
+    ]
+
+
 def test_recommendations_end_when_candidates_do(spark):
     purchases = [("a", "Lamp"), ("a", "Desk"), ("b", "Lamp"), ("c", "Rug")]
     orders = clean_frame(spark, *({"CustomerID": c, "ProductName": p} for c, p in purchases))

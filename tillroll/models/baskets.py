@@ -1,126 +1,123 @@
 """Products that are bought by the same customers, and recommendations from them.
 
-Joining purchases to themselves would make a row for every two products of every customer. Here no
-pair becomes a row. Each task counts within its own baskets and hands on one vector per product,
-and the vectors are added up in strips of products. Every customer and every partner counts.
+Shared buyers are counted only for products that have one. A giant basket, such as a counter
+account's, would still link every product to every other. Its pairs are never listed: products with
+the same giant buyers are alike as far as those go, so the first few of them stand for all.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil, isqrt
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models import basket_math
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordered import Order, scan_in_order, top_per_group
 from tillroll.workspace import materialize, materialize_measured
 
+# The number of products above which a basket is giant. No result depends on it.
+GIANT_BASKET = 512
+
 # Added to a product's buyers, so that a rarely bought product says little about taste.
 _DOUBT_BUYERS = 10
 
-# Weights are integers in this unit, which makes scores independent of the order of addition.
-_WEIGHT_UNIT = 1 << 30
-
-_MIN_ENTRIES_PER_TASK = 50_000
+# Votes are integers in this unit, which makes scores independent of the order of addition.
+_VOTE_UNIT = 1 << 30
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Each customer's distinct ``Products``, as numbers from 0 that ``names`` translates."""
+    """Each customer's distinct ``Products``, as numbers from 0.
+
+    ``products`` gives each ``ProductNo`` its name, its number of ``Buyers`` and the ``Giants``
+    among them.
+    """
 
     table: DataFrame
-    names: Lookup
+    products: Lookup
     customer_count: int
-    entry_count: int
 
     @classmethod
-    def of(cls, purchases: DataFrame, product_order: Order) -> "Baskets":
-        """From rows of customer and product, which are read twice."""
-        products = purchases.groupBy("ProductName").agg(F.count("*").alias("Orders"))
-        numbered = scan_in_order(products, keys=[], order=product_order, number="Rank")
-        numbers = Lookup(
-            numbered.selectExpr("ProductName", "int(Rank - 1) as ProductNo"), "ProductName"
-        )
+    def of(cls, orders: DataFrame, product_order: Order) -> "Baskets":
+        """From the orders that name a customer and a product."""
+        purchases = materialize(orders.select("CustomerID", "ProductName").dropna().distinct())
+        buyers = purchases.groupBy("ProductName").agg(F.count("*").alias("Buyers"))
+        ranked = scan_in_order(buyers, keys=[], order=product_order, number="Rank")
+        numbered = ranked.selectExpr("ProductName", "Buyers", "int(Rank - 1) as ProductNo")
+        numbers = Lookup(numbered, "ProductName", rows_per_key="Buyers")
         table, size = materialize_measured(
             numbers.attach(purchases)
             .groupBy("CustomerID")
-            .agg(F.collect_set("ProductNo").alias("Products")),
+            .agg(F.collect_list("ProductNo").alias("Products")),
             customers=F.count("*"),
-            entries=F.expr("nvl(sum(size(Products)), 0)"),
         )
-        return cls(table, numbers.keyed_by("ProductNo"), size["customers"], size["entries"])
-
-    @property
-    def task_count(self) -> int:
-        """Enough tasks for each one's share of the baskets to fit, and more while they pay off."""
-        cores = self.table.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, self.entry_count // _MIN_ENTRIES_PER_TASK + 1)
-        return max(worthwhile, ceil(self.entry_count / basket_math.MAX_CELLS))
-
-    def strips(self, at_least: int = 1) -> tuple[int, int]:
-        """The width and number of product ranges, of which one times all products fits a task."""
-        products = max(self.names.row_count, 1)
-        width = max(1, min(ceil(products / at_least), basket_math.MAX_CELLS // products))
-        return width, ceil(products / width)
-
-    def map_shared_buyers(
-        self, summarise: Callable[[np.ndarray, range], pa.Table], schema: str
-    ) -> DataFrame:
-        """Apply ``summarise`` to each strip of rows of the product-by-product buyer counts."""
-        product_count = self.names.row_count
-        width, strip_count = self.strips(at_least=self.task_count)
-
-        def per_strip(
-            key: tuple[pa.Scalar, ...], terms: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            strip = range(product_count)[key[0].as_py() * width :][:width]
-            shared = basket_math.add_up(terms, strip, product_count)
-            yield from summarise(shared, strip).to_batches()
-
-        by_strip = self._terms(width).repartitionById(strip_count, "Strip").groupBy("Strip")
-        return by_strip.applyInArrow(per_strip, schema)
-
-    def _terms(self, width: int) -> DataFrame:
-        """What each ``Strip`` has to add up.
-
-        A basket whose square would not fit a task is not counted where it lies. It goes to each
-        strip that it touches, which counts its own part.
+        giants = (
+            _entries(table.where(F.size("Products") > GIANT_BASKET))
+            .groupBy("ProductNo")
+            .agg(F.sort_array(F.collect_list("CustomerID")).alias("Giants"))
+        )
+        products = numbers.table.join(giants, "ProductNo", "left")
+        described = products.withColumn("Giants", F.expr("nvl(Giants, array())"))
+        # Baskets are small to store and slow to work through, so they get tasks by number.
+        tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = table.repartition(tasks, "CustomerID")
+        return cls(spread, Lookup(described, "ProductNo"), size["customers"])
+
+    def best_partners(self, count: int) -> DataFrame:
+        """Per product the ``count`` others with most ``Shared`` buyers, ties to the lower number.
+
+        A partner among these either shares an ordinary basket with the product, or is among the
+        best by giant baskets alone. The giants' part is added to each such candidate exactly.
         """
-        is_giant = F.size("Products") > isqrt(basket_math.MAX_CELLS)
-        counted = (
-            self.table.where(~is_giant)
-            .select("Products")
-            .mapInArrow(
-                basket_math.count_shared_buyers,
-                "ProductNo int, Partners array<int>, Counts array<bigint>",
-            )
-            .selectExpr(
-                f"int(ProductNo div {width}) as Strip",
-                "array(ProductNo) as Owners",
-                "Partners",
-                "Counts",
-            )
+        ordinary = (
+            self.table.where(F.size("Products") <= GIANT_BASKET)
+            .select(F.explode("Products").alias("ProductNo"), "Products")
+            .select("ProductNo", F.explode("Products").alias("PartnerNo"), F.lit(1).alias("Shared"))
         )
-        touched = f"explode(array_distinct(transform(Products, n -> int(n div {width}))))"
-        giants = (
-            self.table.where(is_giant)
-            .withColumn("Strip", F.expr(touched))
-            .selectExpr(
-                "Strip",
-                f"filter(Products, n -> n div {width} = Strip) as Owners",
-                "Products as Partners",
-                "array_repeat(1L, size(Products)) as Counts",
-            )
+        candidates = materialize(
+            ordinary.union(self._best_by_giants(count + 1).withColumn("Shared", F.lit(0)))
+            .where("ProductNo != PartnerNo")
+            .groupBy("ProductNo", "PartnerNo")
+            .agg(F.sum("Shared").alias("Shared"))
         )
-        return counted.unionByName(giants)
+        partners = self.products.extended(_as_partners).keyed_by("PartnerNo")
+        counted = partners.attach(self.products.attach(candidates)).withColumn(
+            "Shared", F.expr("Shared + size(array_intersect(Giants, PartnerGiants))")
+        )
+        return top_per_group(counted, ["ProductNo"], [F.desc("Shared"), "PartnerNo"], count)
+
+    def _best_by_giants(self, count: int) -> DataFrame:
+        """Per product the ``count`` products, itself included, that share most giants with it."""
+        members = self.products.table.where("size(Giants) > 0").select("ProductNo", "Giants")
+        leading = top_per_group(members, ["Giants"], ["ProductNo"], count).withColumn(
+            "CustomerID", F.explode("Giants")
+        )
+        reduced = leading.groupBy("CustomerID").agg(F.collect_list("ProductNo").alias("Leading"))
+        shared = (
+            Lookup(reduced, "CustomerID", rows_per_key="size(Leading)")
+            .attach(leading.where("Position = 1"))
+            .select("Giants", F.explode("Leading").alias("PartnerNo"))
+            .groupBy("Giants", "PartnerNo")
+            .count()
+        )
+        best = (
+            top_per_group(shared, ["Giants"], [F.desc("count"), "PartnerNo"], count)
+            .groupBy("Giants")
+            .agg(F.collect_list("PartnerNo").alias("Best"))
+        )
+        return Lookup(best, "Giants").attach(members).select("ProductNo", F.explode("Best"))
 
 
-def _purchases(orders: DataFrame) -> DataFrame:
-    return orders.select("CustomerID", "ProductName").dropna()
+def _entries(baskets: DataFrame) -> DataFrame:
+    return baskets.select("CustomerID", F.explode("Products").alias("ProductNo"))
+
+
+def _as_partners(products: DataFrame) -> DataFrame:
+    return products.selectExpr(
+        "ProductNo as PartnerNo",
+        "ProductName as PartnerName",
+        "Buyers as PartnerBuyers",
+        "Giants as PartnerGiants",
+    )
 
 
 def product_affinity(orders: DataFrame, partners: int = 5) -> DataFrame:
@@ -129,25 +126,8 @@ def product_affinity(orders: DataFrame, partners: int = 5) -> DataFrame:
     ``Confidence`` is the share of its buyers who bought the partner, and ``Lift`` is that over the
     share of all customers who did.
     """
-
-    def best_partners(shared, strip):
-        buyers = shared.diagonal(strip.start).copy()
-        np.fill_diagonal(shared[:, strip.start :], 0)
-        row, rank, partner, count = basket_math.highest(np.where(shared, shared, -1), partners)
-        numbers = np.int32([row + strip.start, rank, partner])
-        names = ["ProductNo", "Position", "PartnerNo", "Shared", "Buyers"]
-        return pa.table([*numbers, count, buyers[row]], names)
-
-    baskets = Baskets.of(materialize(_purchases(orders)), ["ProductName"])
-    best = baskets.map_shared_buyers(
-        best_partners, "ProductNo int, Position int, PartnerNo int, Shared bigint, Buyers bigint"
-    )
-    named = materialize(baskets.names.attach(best))
-    # Sharing is mutual, so every partner also occurs as a product.
-    as_partner = named.where("Position = 1").selectExpr(
-        "ProductNo as PartnerNo", "ProductName as PartnerName", "Buyers as PartnerBuyers"
-    )
-    return named.join(as_partner, "PartnerNo").selectExpr(
+    baskets = Baskets.of(orders, ["ProductName"])
+    return baskets.best_partners(partners).selectExpr(
         "ProductName",
         "Position",
         "PartnerName",
@@ -157,43 +137,31 @@ def product_affinity(orders: DataFrame, partners: int = 5) -> DataFrame:
     )
 
 
-def recommend_products(orders: DataFrame, count: int = 5) -> DataFrame:
+def recommend_products(orders: DataFrame, count: int = 5, neighbours: int = 30) -> DataFrame:
     """For each customer, the ``count`` products they have not bought that suit them best.
 
-    Each product bought votes for every other with the share of its buyers who bought that too;
-    ties go to the better seller. All products are scored for all customers, in blocks: a shard of
-    customers meets a strip of the votes, both sized to fit a task. ``orders`` is read twice.
+    This is a nearest-neighbour model over products. Each product bought votes for its closest
+    ``neighbours`` with the share of its buyers who bought those too. Only products with a vote are
+    scored. Ties, and any places that are left, go to the products with most buyers.
     """
-    baskets = Baskets.of(_purchases(orders), [F.desc("Orders"), "ProductName"])
-    product_count, shard_count = baskets.names.row_count, baskets.task_count
-    width, strip_count = baskets.strips()
-
-    def weigh(shared, strip):
-        shares = shared / (shared.diagonal(strip.start)[:, None] + _DOUBT_BUYERS)
-        weights = list((_WEIGHT_UNIT * shares).astype(np.int32))
-        return pa.table({"ProductNo": np.int32(strip), "Weights": weights})
-
-    def score(block, shard, strip_votes):
-        strip = range(product_count)[block[1].as_py() * width :][:width]
-        return basket_math.best_unbought(shard, strip_votes, strip, count)
-
-    def by_block(side):
-        blocks = side.repartition(2 * shard_count * strip_count, "Shard", "Strip")
-        return blocks.groupBy("Shard", "Strip")
-
-    every_strip = F.expr(f"explode(sequence(0, {strip_count - 1}))")
-    votes = (
-        baskets.map_shared_buyers(weigh, "ProductNo int, Weights array<int>")
-        .withColumn("Strip", every_strip)
-        .withColumn("Weights", F.slice("Weights", F.col("Strip") * width + 1, width))
-        .withColumn("Shard", F.expr(f"explode(sequence(0, {shard_count - 1}))"))
+    baskets = Baskets.of(orders, [F.desc("Buyers"), "ProductName"])
+    vote = f"struct(PartnerNo, Shared * {_VOTE_UNIT} div (Buyers + {_DOUBT_BUYERS}) as Vote)"
+    ballots = baskets.best_partners(neighbours).groupBy("ProductNo", "Buyers").agg(
+        F.collect_list(F.expr(vote)).alias("Ballot")
     )
-    own_shard = F.expr(f"int(pmod(xxhash64(CustomerID), {shard_count}))")
-    customers = baskets.table.withColumns({"Shard": own_shard, "Strip": every_strip})
-    candidates = (
-        by_block(customers)
-        .cogroup(by_block(votes))
-        .applyInArrow(score, "CustomerID string, ProductNo int, Score bigint")
+    bought = _entries(baskets.table)
+    votes = Lookup(ballots, "ProductNo", rows_per_key="Buyers").attach(bought)
+
+    last = f"least(size(Products) + {count}, {baskets.products.row_count}) - 1"
+    best_sellers = f"explode(slice(array_except(sequence(0, {last}), Products), 1, {count}))"
+    scores = (
+        bought.selectExpr("*", "0L as Vote", "true as IsBought")
+        .union(votes.selectExpr("CustomerID", "inline(Ballot)", "false"))
+        .union(baskets.table.selectExpr("CustomerID", best_sellers, "0L", "false"))
+        .groupBy("CustomerID", "ProductNo")
+        .agg(F.sum("Vote").alias("Score"), F.bool_or("IsBought").alias("IsBought"))
+        .where("not IsBought")
     )
-    best = top_per_group(candidates, ["CustomerID"], [F.desc("Score"), "ProductNo"], count)
-    return baskets.names.attach(best).select("CustomerID", "Position", "ProductName")
+    best = top_per_group(scores, ["CustomerID"], [F.desc("Score"), "ProductNo"], count)
+    named = baskets.products.attach(materialize(best))
+    return named.select("CustomerID", "Position", "ProductName")
