@@ -10,7 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.support import clean_frame, tuples
+from tillroll.analytics import sales
 from tillroll.functions import dates, money, numbers, text
+from tillroll.plans.reporting import standard_reports
 
 
 def evaluate(spark, expression, **columns):
@@ -99,3 +102,13 @@ def test_csv_fields_undo_the_standard_writer(spark):
 def test_label_key_keeps_accents_and_tabs(spark):
     cases = {" CAFE\u0301  Bar ": "caf\u00e9 bar", "Cafe": "cafe", "a\tb": "a\tb"}
     assert_maps(spark, text.label_key("x"), cases)
+
+
+def test_reports_can_total_amounts_finer_than_a_cent(spark):
+    amounts = [(0.004, -0.004), (0.004, -0.001), (0.0069, None)]
+    orders = clean_frame(spark, *({"NetSales": net, "Profit": profit} for net, profit in amounts))
+    figures = ["TotalRevenue_USD", "TotalProfit_USD", "AvgOrderValue_USD"]
+    assert tuples(sales.kpi_summary(orders).select(*figures)) == [(0.01, 0.0, 0.0)]
+    assert tuples(sales.kpi_summary(orders, places=3).select(*figures)) == [(0.02, -0.01, 0.01)]
+    assert tuples(sales.kpi_summary(orders, places=12).select(*figures)) == [(0.01, -0.01, 0.0)]
+    assert standard_reports(orders, places=3)["monthly"].first().MonthlyRevenue_USD == 0.02

@@ -1,7 +1,8 @@
 """The standard sales reports.
 
 Each takes clean orders, or totals of them grouped at least as finely as the report. Labels are
-compared exactly and a null label is a group of its own, sorted last.
+compared exactly and a null label is a group of its own, sorted last. For amounts finer than a cent,
+give their decimal ``places``: they are then added up as they are, and only the results are rounded.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,19 +30,19 @@ def regional_measures() -> list[Column]:
     ]
 
 
-def regional_sales(orders: DataFrame) -> DataFrame:
+def regional_sales(orders: DataFrame, places: int = 2) -> DataFrame:
     """Orders, units, revenue, profit and mean margin per region, highest revenue first."""
     return (
-        totals(orders, "CustomerRegion")
+        totals(orders, "CustomerRegion", places=places)
         .select("CustomerRegion", *regional_measures())
         .orderBy(F.desc("TotalRevenue_USD"), F.asc_nulls_last("CustomerRegion"))
     )
 
 
-def category_profitability(orders: DataFrame) -> DataFrame:
+def category_profitability(orders: DataFrame, places: int = 2) -> DataFrame:
     """Distinct orders, units, revenue, mean order value and profit per category, best first."""
     return (
-        totals(orders, "ProductCategory", distinct_ids=True)
+        totals(orders, "ProductCategory", distinct_ids=True, places=places)
         .select(
             "ProductCategory",
             measure.order_count().alias("TotalOrders"),
@@ -54,14 +55,14 @@ def category_profitability(orders: DataFrame) -> DataFrame:
     )
 
 
-def category_summary(orders: DataFrame) -> DataFrame:
+def category_summary(orders: DataFrame, places: int = 2) -> DataFrame:
     """The category report without units."""
-    return category_profitability(orders).drop("UnitsSold")
+    return category_profitability(orders, places).drop("UnitsSold")
 
 
-def category_contribution(orders: DataFrame) -> DataFrame:
+def category_contribution(orders: DataFrame, places: int = 2) -> DataFrame:
     """Each category's revenue and its percentage of all revenue; null if there is none."""
-    categories = totals(orders, "ProductCategory").select("ProductCategory", "RevenueCents")
+    categories = totals(orders, "ProductCategory", places=places).select("ProductCategory", "RevenueCents")
     overall = categories.select(F.sum("RevenueCents")).scalar()
     return categories.withColumn("AllCents", overall).select(
         "ProductCategory",
@@ -70,10 +71,10 @@ def category_contribution(orders: DataFrame) -> DataFrame:
     )
 
 
-def payment_shipping(orders: DataFrame) -> DataFrame:
+def payment_shipping(orders: DataFrame, places: int = 2) -> DataFrame:
     """Orders and revenue per payment method and shipping status, each method's commonest first."""
     return (
-        totals(orders, "PaymentMethod", "ShippingStatus")
+        totals(orders, "PaymentMethod", "ShippingStatus", places=places)
         .select(
             "PaymentMethod",
             "ShippingStatus",
@@ -88,15 +89,15 @@ def payment_shipping(orders: DataFrame) -> DataFrame:
     )
 
 
-def payment_shipping_head(orders: DataFrame, lines: int = 10) -> DataFrame:
+def payment_shipping_head(orders: DataFrame, lines: int = 10, places: int = 2) -> DataFrame:
     """The first lines of the payment report, counted over all methods."""
-    return payment_shipping(orders).limit(lines)
+    return payment_shipping(orders, places).limit(lines)
 
 
-def monthly_trend(orders: DataFrame) -> DataFrame:
+def monthly_trend(orders: DataFrame, places: int = 2) -> DataFrame:
     """Orders, units, revenue, profit and mean margin per month, undated orders last."""
     return (
-        totals(orders, "YearMonth")
+        totals(orders, "YearMonth", places=places)
         .select(
             "YearMonth",
             measure.order_count().alias("MonthlyOrders"),
@@ -109,14 +110,14 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary(orders: DataFrame) -> DataFrame:
+def monthly_summary(orders: DataFrame, places: int = 2) -> DataFrame:
     """The monthly report without units and margin."""
-    return monthly_trend(orders).drop("TotalUnits", "AvgMarginPct")
+    return monthly_trend(orders, places).drop("TotalUnits", "AvgMarginPct")
 
 
-def sales_totals(orders: DataFrame) -> DataFrame:
+def sales_totals(orders: DataFrame, places: int = 2) -> DataFrame:
     """One row of control totals: all rows, with or without an id, and their revenue."""
-    return totals(orders).select(
+    return totals(orders, places=places).select(
         measure.row_count().alias("TotalOrders"), measure.revenue().alias("TotalRevenue_USD")
     )
 
@@ -132,12 +133,12 @@ def _headline_measures() -> list[Column]:
     ]
 
 
-def kpi_summary(orders: DataFrame) -> DataFrame:
+def kpi_summary(orders: DataFrame, places: int = 2) -> DataFrame:
     """The one row of headline figures."""
-    return totals(orders).select(*_headline_measures())
+    return totals(orders, places=places).select(*_headline_measures())
 
 
-def dashboard_cube(orders: DataFrame) -> DataFrame:
+def dashboard_cube(orders: DataFrame, places: int = 2) -> DataFrame:
     """The headline figures for every way of slicing by region, category and month.
 
     The ``By...`` flags tell a total from a group whose label is null. The cube is taken over
@@ -145,5 +146,5 @@ def dashboard_cube(orders: DataFrame) -> DataFrame:
     """
     labels = list(DASHBOARD_SLICES.values())
     flags = [(F.grouping(label) == 0).alias(flag) for flag, label in DASHBOARD_SLICES.items()]
-    cube = totals(orders, *labels).cube(*labels).agg(*flags, *summed_totals())
+    cube = totals(orders, *labels, places=places).cube(*labels).agg(*flags, *summed_totals())
     return cube.select(*DASHBOARD_SLICES, *labels, *_headline_measures())

@@ -1,19 +1,29 @@
 """Exact money arithmetic.
 
 A sum of doubles depends on the order of its terms, and so on how the data is split. Amounts are
-therefore added as 64-bit counts of cents, which holds totals up to 9e16 dollars, and turned back
+therefore added as 64-bit counts of cents, which holds totals up to 4e16 dollars, and turned back
 into dollars at the end. Every argument is a column name or an SQL expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_PLACES = 12
 _FACTOR_PLACES = 20
+FACTOR_UNIT = 10**_FACTOR_PLACES
 
 
-def cents(amount: str) -> Column:
-    """A value with two decimals as a whole number of hundredths."""
-    return F.expr(f"cast(rint(({amount}) * 100) as bigint)")
+def cents(amount: str, places: int = 2) -> Column:
+    """A value with two decimals as a whole number of hundredths.
+
+    With more ``places`` it is a decimal that keeps its fraction of a cent, so that only sums of it
+    need be rounded.
+    """
+    if not 2 <= places <= _MAX_PLACES:
+        raise ValueError(f"Amounts can have 2 to {_MAX_PLACES} decimal places.")
+    if places == 2:
+        return F.expr(f"cast(rint(({amount}) * 100) as bigint)")
+    return F.expr(f"cast({amount} as decimal({18 + places}, {places})) * 100")
 
 
 def dollars(amount_cents: str) -> Column:
@@ -21,20 +31,31 @@ def dollars(amount_cents: str) -> Column:
     return F.expr(f"({amount_cents}) / 100d")
 
 
-def _rounded_quotient(numerator: str, denominator: str) -> str:
+def rounded_quotient(numerator: str, denominator: str) -> str:
+    """SQL for the quotient of two whole numbers as a whole number, halves away from zero."""
     top = f"cast({numerator} as decimal(38, 0))"
     bottom = f"cast(nullif({denominator}, 0) as decimal(38, 0))"
     return f"((2 * {top} + if({top} < 0, -1, 1) * abs({bottom})) div (2 * {bottom}))"
 
 
+def factor_digits(factor: str) -> str:
+    """SQL for a double, taken as it prints, as a whole number of ``1 / FACTOR_UNIT``."""
+    exact = f"cast({factor} as decimal(38, {_FACTOR_PLACES}))"
+    return f"cast({exact} * {FACTOR_UNIT} as decimal(38, 0))"
+
+
 def mean(total_hundredths: str, count: str) -> Column:
-    """A mean to two places, halves away from zero; null over no values."""
-    return dollars(_rounded_quotient(total_hundredths, count))
+    """A mean to two places, halves away from zero; null over no values.
+
+    The total may have a fraction. Cutting it to whole halves cannot carry the mean across a half.
+    """
+    halves = f"(cast({total_hundredths} as decimal(34, {_MAX_PLACES})) * 2) div 1"
+    return dollars(rounded_quotient(halves, f"2 * ({count})"))
 
 
 def percent(part: str, whole: str) -> Column:
     """One whole number as a percentage of another, to two places; null if ``whole`` is zero."""
-    return dollars(_rounded_quotient(f"cast({part} as decimal(20, 0)) * 10000", whole))
+    return dollars(rounded_quotient(f"cast({part} as decimal(20, 0)) * 10000", whole))
 
 
 def rounded_product(whole: str, factor: str, divisor: int = 1) -> Column:
@@ -44,9 +65,7 @@ def rounded_product(whole: str, factor: str, divisor: int = 1) -> Column:
     every product that is clearly off a half; only the rest pay for decimal arithmetic.
     """
     estimate = f"(({whole}) * ({factor}) / {divisor})"
-    unit = 10**_FACTOR_PLACES
-    digits = f"cast(cast({factor} as decimal(38, {_FACTOR_PLACES})) * {unit} as decimal(38, 0))"
-    exact = _rounded_quotient(f"({whole}) * {digits}", str(divisor * unit))
+    exact = rounded_quotient(f"({whole}) * {factor_digits(factor)}", str(divisor * FACTOR_UNIT))
     clear = f"abs({estimate}) < 1e11d and abs({estimate} - rint({estimate})) < 0.499d"
     return F.expr(f"if({clear}, cast(rint({estimate}) as bigint), {exact})")
 

@@ -1,6 +1,6 @@
 """Additive totals of clean orders, and the report measures that follow from them.
 
-Totals are whole numbers, so they can be added up in any order, rolled up to coarser groups,
+Totals are exact numbers, so they can be added up in any order, rolled up to coarser groups,
 stored and extended by later batches, and still give the very figures a fresh run would.
 """
 
@@ -28,26 +28,29 @@ def summed_totals() -> list[Column]:
     return [F.expr(f"sum({name}) as {name}") for name in TOTAL_COLUMNS]
 
 
-def totals(rows: DataFrame, *keys: str | Column, distinct_ids: bool = False) -> DataFrame:
+def totals(
+    rows: DataFrame, *keys: str | Column, distinct_ids: bool = False, places: int = 2
+) -> DataFrame:
     """Totals per group, from clean orders or from finer totals of them.
 
     Spark reads only the columns of the totals that are used afterwards. ``distinct_ids`` counts
-    an ``OrderID`` that occurs on several orders of a group once.
+    an ``OrderID`` that occurs on several orders of a group once. Amounts count with ``places``
+    decimals: with more than two, the totals keep fractions of a cent and only the measures round.
     """
     if set(TOTAL_COLUMNS) <= set(rows.columns):
         return rows.groupBy(*keys).agg(*summed_totals())
-    return rows.groupBy(*keys).agg(*order_totals(distinct_ids))
+    return rows.groupBy(*keys).agg(*order_totals(distinct_ids, places))
 
 
-def order_totals(distinct_ids: bool = False) -> list[Column]:
+def order_totals(distinct_ids: bool = False, places: int = 2) -> list[Column]:
     """Aggregates that turn clean orders into totals."""
     count_ids = F.count_distinct if distinct_ids else F.count
     return [
         F.count("*").alias("RowCount"),
         count_ids("OrderID").alias("IdCount"),
         F.sum("Quantity").alias("UnitCount"),
-        F.sum(money.cents("NetSales")).alias("RevenueCents"),
-        F.sum(money.cents("Profit")).alias("ProfitCents"),
+        F.sum(money.cents("NetSales", places)).alias("RevenueCents"),
+        F.sum(money.cents("Profit", places)).alias("ProfitCents"),
         F.count("Profit").alias("ProfitCount"),
         F.sum(money.cents("ProfitMarginPct")).alias("MarginHundredths"),
         F.count("ProfitMarginPct").alias("MarginCount"),
@@ -71,12 +74,12 @@ def units() -> Column:
 
 def revenue() -> Column:
     """Net sales in dollars."""
-    return money.dollars("RevenueCents")
+    return money.dollars("round(RevenueCents)")
 
 
 def profit() -> Column:
     """Profit in dollars; null if no order states one."""
-    return money.dollars("if(ProfitCount > 0, ProfitCents, null)")
+    return money.dollars("if(ProfitCount > 0, round(ProfitCents), null)")
 
 
 def average_order_value() -> Column:

@@ -36,17 +36,24 @@ _STACKED = {
 }
 
 
-def standard_reports(orders: DataFrame) -> dict[str, DataFrame]:
+def standard_reports(orders: DataFrame, places: int = 2) -> dict[str, DataFrame]:
     """The four reports by name, all served from the totals of one scan of the clean table."""
-    cells = materialize(totals(orders, *_STACKED["Label"], *_STACKED["SubLabel"]))
+    cells = materialize(totals(orders, *_STACKED["Label"], *_STACKED["SubLabel"], places=places))
     return {name: report(cells) for name, report in REPORTS.items()}
 
 
 def run_reports(
-    spark: SparkSession, csv_path: str, output_dir: str, options: LoadOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    places: int = 2,
 ) -> dict[str, DataFrame]:
-    """The four reports from the table in ``output_dir``, loading the CSV first if it is missing."""
-    return standard_reports(published_orders(spark, csv_path, output_dir, options))
+    """The four reports from the table in ``output_dir``, loading the CSV first if it is missing.
+
+    Amounts count with ``places`` decimals, and only their totals are rounded to cents.
+    """
+    return standard_reports(published_orders(spark, csv_path, output_dir, options), places)
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
