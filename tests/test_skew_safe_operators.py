@@ -8,10 +8,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same_table, plan_of, session_settings, tuples
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_table,
+    plan_of,
+    session_settings,
+    task_metric,
+    tuples,
+)
 from tillroll.operators.joins import Lookup, join_on, salted_join
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.percentiles import exact_percentiles
+from tillroll.workspace import materialize
 
 ROWS = 2000
 
@@ -95,3 +103,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows, facts):
     assert not key_is_broadcast()
     spark.conf.set("spark.tillroll.broadcastBytes", 1 << 20)
     assert key_is_broadcast()
+
+
+def test_a_lookup_that_knows_its_key_counts_reads_the_rows_once(spark, rows):
+    stored = materialize(rows)
+    counts = Lookup(stored.groupBy("Key").count(), "Key", rows_per_key="count")
+    read = task_metric(spark, "inputRecords", lambda: counts.attach(stored).toArrow())
+    assert ROWS <= read < 1.5 * ROWS
+    assert "_Salt" in plan_of(counts.attach(stored))
+    assert_same_table(counts.attach(stored), join_on(stored, counts.table, ["Key"]))

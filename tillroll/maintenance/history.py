@@ -29,10 +29,8 @@ def order_version_history(orders: DataFrame, corrections: DataFrame) -> DataFram
         following={"ValidTo": "ValidFrom"},
     )
     first_changes = changes.where("Version = 1").selectExpr("OrderID", "ValidFrom as ValidTo")
-    first_versions = (
-        Lookup(first_changes, "OrderID")
-        .attach(originals, "left")
-        .withColumns({"Version": F.lit(1), "IsDeleted": F.lit(False)})
+    first_versions = originals.join(first_changes, "OrderID", "left").withColumns(
+        {"Version": F.lit(1), "IsDeleted": F.lit(False)}
     )
     superseded = first_versions.where("ValidTo is not null").selectExpr("OrderID", "1 as Earlier")
     later_versions = (

@@ -150,7 +150,7 @@ def repeated_ids(orders: DataFrame) -> Lookup:
     copies = orders.groupBy("OrderID").agg(
         F.count("*").alias("Copies"), F.min("RowSeq").alias("FirstRowSeq")
     )
-    return Lookup(copies.where("Copies > 1"), "OrderID")
+    return Lookup(copies.where("Copies > 1"), "OrderID", rows_per_key="Copies")
 
 
 def rejected_orders(orders: DataFrame) -> DataFrame:

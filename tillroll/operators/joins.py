@@ -18,7 +18,7 @@ _SALTED_KEYS = 10_000
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equally named keys, in which null matches null."""
+    """An inner, left, semi or anti join on equally named keys, in which null matches null."""
     aliases = {key: f"_Right{key}" for key in keys}
     condition = " and ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)

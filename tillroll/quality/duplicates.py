@@ -53,7 +53,7 @@ def suspected_double_orders(orders: DataFrame) -> DataFrame:
         .where("GroupSize > 1")
     )
     return (
-        Lookup(repeated, *_SAME_PURCHASE)
+        Lookup(repeated, *_SAME_PURCHASE, rows_per_key="GroupSize")
         .attach(purchases)
         .where("OrderID != OriginalOrderID")
         .select("OrderID", "OriginalOrderID", "GroupSize", "CustomerID", "OrderDay", "NetSales")

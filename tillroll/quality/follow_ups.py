@@ -9,6 +9,7 @@ from tillroll.operators.cleaning import dedupe_orders, parse_order_date
 from tillroll.operators.corrections import latest_versions
 from tillroll.operators.joins import salted_join
 from tillroll.operators.shipping import KNOWN_STATUSES
+from tillroll.workspace import materialize
 
 # How a correction changes the revenue of an order; the first condition that holds names it.
 _EFFECT = """case when Live is null then 'Unchanged'
@@ -25,8 +26,10 @@ def status_message_audit(raw_orders: DataFrame, updates: DataFrame) -> DataFrame
     ``unknown_order``, ``before_order``, ``after_receipt`` (a clock that runs ahead) or ``sound``.
     It counts in the month in which its first copy arrived.
     """
-    messages = updates.groupBy("UpdateID", "OrderID", "ShippingStatus", "StatusAt").agg(
-        F.min("ReceivedAt").alias("ReceivedAt"), F.count("*").alias("Copies")
+    messages = materialize(
+        updates.groupBy("UpdateID", "OrderID", "ShippingStatus", "StatusAt").agg(
+            F.min("ReceivedAt").alias("ReceivedAt"), F.count("*").alias("Copies")
+        )
     )
     orders = parse_order_date(dedupe_orders(raw_orders)).select("OrderID", "RowSeq", "OrderDate")
     incomplete = "OrderID is null or StatusAt is null or nvl(ShippingStatus, '') = ''"
