@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -174,3 +175,18 @@ def plan_of(result: DataFrame) -> str:
     """The formatted physical plan."""
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(result._jdf.queryExecution(), "formatted")
+
+
+def task_metric(spark: SparkSession, metric: str, work: Callable[[], object]) -> int:
+    """A metric such as ``inputRecords``, summed over all tasks that ``work`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(getattr(history.lastStageAttempt(stage), metric)() for stage in stages)

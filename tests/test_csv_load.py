@@ -9,13 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from tests.support import assert_same_table, data_files, session_settings, sorted_tuples, tuples
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    data_files,
+    session_settings,
+    sorted_tuples,
+    stop,
+    task_metric,
+    tuples,
+)
 from tillroll.plans import etl, reporting
 from tillroll.plans.etl import LoadOptions, UnreadableInputError
 from tillroll.plans.scan_cost import REPORT_COLUMNS, scan_costs
 from tillroll.schema import CLEAN_COLUMNS
 from tillroll.sources import parquet
 from tillroll.sources.csv_archive import restore_files
+from tillroll.sources.csv_reader import Deliveries
+from tillroll.sources.csv_values import parse_lines
 from tillroll.sources.tables import read_table
 
 HEADER = "OrderID,OrderDate,CustomerRegion,Quantity,NetSales,Profit"
@@ -175,6 +186,89 @@ def test_the_report_run_builds_only_a_missing_or_unfinished_table(spark, inbox,
     assert regions() == ["New"]
 
 
+def test_a_stop_between_the_two_layouts_is_repaired(spark, inbox, out, run, monkeypatch):
+    deliver(inbox / "a.csv", "1,2025-01-02,Old,1,10,4")
+    run()
+    deliver(inbox / "a.csv", "1,2025-01-02,New,1,10,4")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(parquet, "write_by_region", stop)
+        run()
+
+    reporting.run_reports(spark, str(inbox), str(out))
+    copy = parquet.read_by_region(spark, str(out / etl.BY_REGION), columns=["CustomerRegion"])
+    assert tuples(copy) == [("New",)]
+
+
+@pytest.mark.parametrize("parent", ["x", "y y/z%", "year=2025"])
+def test_dated_subfolders_rank_by_name_under_any_parent(spark, tmp_path, out, parent):
+    for day in (1, 2, 3):
+        (folder := tmp_path / parent / f"2025-01-0{day}").mkdir(parents=True)
+        deliver(folder / "orders.csv", f"1,2025-01-02,A,1,{day}00,bad")
+    for path in (tmp_path / parent, tmp_path / parent / "2025-*"):
+        assert tuples(etl.run_etl(spark, str(path), str(out)).orders.select("NetSales")) == [(100,)]
+        named = parquet.read_flat(spark, str(out / etl.PROBLEMS)).select("FileName")
+        assert sorted_tuples(named) == [(f"2025-01-0{day}/orders.csv",) for day in (1, 2, 3)]
+
+
+def test_a_header_is_found_beyond_the_first_split(spark, inbox, run):
+    deliver(inbox / "a.csv", "1,2025-01-02,A,1,10,4", header="\n" * 5000 + HEADER)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        assert tuples(run(strict=True).audit()) == [(1, 0, 0, 1)]
+
+
+def test_the_text_is_scanned_once(spark, inbox):
+    deliver(inbox / "a.csv", *(f"{n},2025-01-02,A,1,10,4" for n in range(20_000)))
+
+    def parse():
+        lines = parse_lines(Deliveries.from_path(spark, str(inbox)))
+        lines.write.format("noop").mode("overwrite").save()
+
+    assert task_metric(spark, "inputRecords", parse) == pytest.approx(20_000, abs=5)
+
+
+def test_a_carriage_return_in_quotes_is_text(inbox, run):
+    (inbox / "a.csv").write_bytes(f'{HEADER}\r\n1,2025-01-02,"A\rB",1,10,4\r\n'.encode())
+    assert tuples(run(strict=True).orders.select("CustomerRegion", "Profit")) == [("A\rB", 4.0)]
+
+
+def test_faulty_files_are_listed_and_a_strict_load_keeps_the_old_table(spark, inbox, out, run):
+    deliver(inbox / "a.csv", "1,2025-01-02,A,1,10,4")
+    (inbox / "_SUCCESS").touch()
+    run(strict=True)
+    published = data_files(out / etl.FLAT) | data_files(out / etl.BY_REGION)
+
+    (inbox / "sub").mkdir()
+    deliver(inbox / "sub" / "_late.csv", "2,2025-01-02,A,1,10,4")
+    deliver(inbox / "narrow.csv", "3,10", header="OrderID,NetSales")
+    deliver(inbox / "semicolons.csv", "4;1;10", header="OrderID;Quantity;NetSales")
+    with pytest.raises(UnreadableInputError, match="3 faulty files"):
+        run(strict=True)
+
+    assert data_files(out / etl.FLAT) | data_files(out / etl.BY_REGION) == published
+    assert sorted_tuples(parquet.read_flat(spark, str(out / etl.PROBLEMS))) == [
+        ("narrow.csv", "missing_column", "Quantity", "OrderID,NetSales"),
+        ("semicolons.csv", "no_header", None, "OrderID;Quantity;NetSales"),
+        ("sub/_late.csv", "hidden_file", None, None),
+    ]
+    assert tuple(run().orders.columns) == CLEAN_COLUMNS
+
+
+def test_any_number_of_extra_columns_is_taken(spark, inbox):
+    extras = [f"c{number}" for number in range(1200)]
+    deliver(inbox / "a.csv", header=",".join([HEADER, *extras]))
+    assert set(Deliveries.from_path(spark, str(inbox)).extra_columns()) == set(extras)
+
+
+def test_a_label_too_long_for_a_folder_is_named_before_anything_is_replaced(inbox, out, run):
+    deliver(inbox / "a.csv", f"1,2025-01-02,{'x' * 240},1,10,4")
+    run()
+    published = data_files(out / etl.FLAT) | data_files(out / etl.BY_REGION)
+    deliver(inbox / "a.csv", f"1,2025-01-02,{'a/' * 61},1,10,4")
+    with pytest.raises(ValueError, match="too long.*a/a/"):
+        run()
+    assert data_files(out / etl.FLAT) | data_files(out / etl.BY_REGION) == published
+
+
 def test_scan_costs_equal_the_sizes_in_the_files(spark, retail_dir, inbox, out, run):
     restore_files(read_table(spark, retail_dir, "order_csv_lines"), str(inbox))
     run()

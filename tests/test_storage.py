@@ -23,9 +23,9 @@ from tests.support import (
 from tillroll import workspace
 from tillroll.plans import exports
 from tillroll.schema import CLEAN_COLUMNS, ORDER_COLUMNS, RAW_ORDER
-from tillroll.sources import parquet
-from tillroll.sources.catalog import OrdersTable
-from tillroll.sources.synthetic import CHOICES, demo_price_list, sample_orders
+from tillroll.sources import csv_writer, parquet
+from tillroll.sources.catalog import OrdersTable, scratch_table
+from tillroll.sources.synthetic import demo_price_list, sample_orders
 from tillroll.sources.tables import read_table
 
 REGIONS = ["Ports/Free Zone", "North", "north ", "007", "a%2Fb+c=d", None, "_x", "..", "*", " "]
@@ -88,6 +88,12 @@ def test_an_export_is_standard_csv(spark, tmp_path):
     assert sorted_tuples(read_back.select("OrderID", "ProductName")) == list(enumerate(names, 1))
 
 
+def test_an_export_is_cut_into_files_that_one_task_can_read(spark, orders, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_writer, "ROWS_PER_FILE", 4)
+    assert exports.export_orders(orders.coalesce(1), str(tmp_path)).count() == len(REGIONS)
+    assert len(list(tmp_path.rglob("*.csv"))) == 3
+
+
 def test_the_quarantine_keeps_raw_columns_and_is_replaced(spark, tmp_path):
     exports.quarantine_rejects(raw_frame(spark, {"Quantity": 0}, {"Quantity": 0}), str(tmp_path))
     stored = exports.quarantine_rejects(raw_frame(spark, {"NetSales": -1.0}), str(tmp_path))
@@ -106,7 +112,11 @@ def test_sample_orders_follow_their_distributions(spark, retail_dir, tmp_path):
     assert (drawn.Year.astype(str) + "-" + drawn.Month == drawn.OrderDate.str[:7]).all()
     assert (drawn.NetSales - drawn.COGS - drawn.Profit).abs().max() < 1e-6
 
-    pools = CHOICES | {
+    pools = {
+        "CustomerRegion": "North America,Europe,Asia-Pacific,Latin America,Middle East".split(","),
+        "PaymentMethod": ["Credit Card", "Bank Transfer", "PayPal", "Corporate Invoice"],
+        "DiscountPct": [0, 0.05, 0.1, 0.15, 0.2],
+        "ShippingStatus": ["Delivered"] * 60 + ["Shipped"] * 20 + ["Processing"] * 20,
         "OrderDate": pd.date_range("2025-01-01", "2025-12-31").strftime("%Y-%m-%d"),
         "CustomerID": [f"CUST-{number}" for number in range(100, 1000)],
         "Quantity": range(1, 11),
@@ -138,6 +148,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outer.count() == 3
 
 
+def test_a_scratch_catalog_table_goes_with_its_scope(spark, orders, tmp_path):
+    parquet.write_by_region(orders, str(tmp_path))
+    databases = spark.catalog.listDatabases()
+    with workspace.scratch_scope(spark):
+        assert scratch_table(spark).declare(str(tmp_path)).read().count() == len(REGIONS)
+    assert spark.catalog.listDatabases() == databases
+    assert len(data_files(tmp_path)) == len(REGIONS)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,5 +1,7 @@
 """Folder checks and marker files on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -49,3 +51,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def literal_glob(path: str) -> str:
+    """A glob that matches ``path`` alone, even if it holds brackets or stars."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match ``pattern``."""
+    return [entry.getPath().toString() for entry in _matches(spark, pattern)]
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches ``pattern``."""
+    return len(_matches(spark, pattern)) > 0
+
+
+def _matches(spark: SparkSession, pattern: str):
+    system, location = locate(spark, pattern)
+    return system.globStatus(location) or []

@@ -21,18 +21,21 @@ FLAT = "flat"
 BY_REGION = "partitioned_by_region"
 PROBLEMS = "problems"
 
+# Lies in the flat table, which a load replaces first, so an earlier load's mark cannot outlast it.
+_BOTH_WRITTEN = "_BOTH_LAYOUTS"
+
 
 class UnreadableInputError(ValueError):
-    """A strict load met values or lines that it cannot read."""
+    """A strict load met files, values or lines that it cannot read."""
 
 
 @dataclass(frozen=True)
 class LoadOptions:
     """How deliveries are read.
 
-    ``strict`` stops the load at unreadable values or overlong lines. ``missing_tokens`` are the
-    spellings of a missing value. ``date_format`` is a Spark pattern for dates that are not ISO.
-    ``multi_line`` is for files whose quoted fields hold line breaks.
+    ``strict`` stops the load at any faulty file, unreadable value or overlong line, before it
+    replaces anything. ``missing_tokens`` are the spellings of a missing value. ``date_format`` is a
+    Spark pattern for dates that are not ISO. ``multi_line`` allows quoted line breaks.
     """
 
     strict: bool = False
@@ -66,35 +69,55 @@ class EtlRun:
         return one_row.selectExpr(*(f"{count}L as {name}" for name, count in counts.items()))
 
 
-def report_problems(lines: DataLines, path: str, strict: bool = False) -> None:
-    """List the unreadable values and overlong lines at ``path``.
+def read_deliveries(
+    deliveries: Deliveries, problems_path: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataLines:
+    """Parse the files in one scan, with all their columns, and list their problems.
 
-    Any problem is logged, or raises :class:`UnreadableInputError` if ``strict``.
+    Any problem is logged, or raises :class:`UnreadableInputError` if the load is strict.
     """
-    parquet.write_flat(lines.problems().hint("rebalance"), path)
-    if lines.unreadable_values or lines.overlong_lines:
+    extras = deliveries.extra_columns()
+    parsed = parse_lines(deliveries, extras, options.missing_tokens, options.date_format)
+    lines = DataLines.store(parsed, deliveries.header_count)
+    problems = lines.problems()
+    if deliveries.faulty_files:
+        problems = problems.unionByName(deliveries.file_problems())
+    parquet.write_flat(problems.hint("rebalance"), problems_path)
+    if deliveries.faulty_files or lines.unreadable_values or lines.overlong_lines:
         summary = (
-            f"{lines.unreadable_values} unreadable values and "
-            f"{lines.overlong_lines} overlong lines; see {path}"
+            f"{deliveries.faulty_files} faulty files, {lines.unreadable_values} unreadable values "
+            f"and {lines.overlong_lines} overlong lines; see {problems_path}"
         )
-        if strict:
+        if options.strict:
             raise UnreadableInputError(summary)
         log.warning(summary)
+    return lines
 
 
 def load_csv(
     spark: SparkSession, csv_path: str, output_dir: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataLines:
-    """Parse the files once, with all their columns, and list their problems under ``output_dir``.
+    """Parse the files at ``csv_path`` and list their problems under ``output_dir``.
 
     Raises ``FileNotFoundError`` if there is nothing at ``csv_path``.
     """
     deliveries = Deliveries.from_path(spark, csv_path, options.multi_line)
-    extras = deliveries.extra_columns()
-    parsed = parse_lines(deliveries, extras, options.missing_tokens, options.date_format)
-    lines = DataLines.store(spark, parsed, deliveries.header_count)
-    report_problems(lines, files.child(output_dir, PROBLEMS), options.strict)
-    return lines
+    return read_deliveries(deliveries, files.child(output_dir, PROBLEMS), options)
+
+
+def write_layouts(orders: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the flat and the partitioned table by ``orders``, and return the flat one."""
+    stored = parquet.write_flat(orders, files.child(output_dir, FLAT))
+    parquet.write_by_region(stored, files.child(output_dir, BY_REGION))
+    files.mark(orders.sparkSession, files.child(output_dir, FLAT, _BOTH_WRITTEN))
+    return stored
+
+
+def has_both_layouts(spark: SparkSession, output_dir: str) -> bool:
+    """Whether the last :func:`write_layouts` to ``output_dir`` ran to its end."""
+    layouts = [files.child(output_dir, layout) for layout in (FLAT, BY_REGION)]
+    is_marked = files.exists(spark, files.child(layouts[0], _BOTH_WRITTEN))
+    return is_marked and all(files.is_complete(spark, layout) for layout in layouts)
 
 
 def run_etl(
@@ -102,19 +125,20 @@ def run_etl(
 ) -> EtlRun:
     """Load, clean and publish the orders, replacing the output of an earlier run.
 
-    The first copy of an order is the first by file name and then by line. Counts are taken in
-    the final stage of each write, where Spark counts a retried task once.
+    The first copy of an order is the first by path below ``csv_path`` and then by line. Counts are
+    taken in the final stage of each write, where Spark counts a retried task once.
     """
     counts = Observation()
     with scratch_scope(spark):
         lines = load_csv(spark, csv_path, output_dir, options)
-        first_copies = cleaning.dedupe_orders(lines.rows(), "SourceLine").observe(
+        first_copies = cleaning.dedupe_orders(lines.rows(), "SourceLine")
+        if parquet.has_data(spark, files.child(output_dir, FLAT)):
+            parquet.refuse_unstorable_regions(cleaning.valid_orders(first_copies))
+        counted = first_copies.observe(
             counts, F.count("*").alias("orders"), F.count_if(cleaning.is_valid()).alias("kept")
         )
-        standard = cleaning.standardise(first_copies, date_format=options.date_format)
-        clean = cleaning.valid_orders(standard).drop("SourceLine")
-        orders = parquet.write_flat(clean, files.child(output_dir, FLAT))
-    parquet.write_by_region(orders, files.child(output_dir, BY_REGION))
+        standard = cleaning.standardise(counted, date_format=options.date_format)
+        orders = write_layouts(cleaning.valid_orders(standard).drop("SourceLine"), output_dir)
 
     distinct, kept = counts.get["orders"], counts.get["kept"]
     account = (lines.row_count, lines.row_count - distinct, distinct - kept, kept)
@@ -126,7 +150,6 @@ def published_orders(
     spark: SparkSession, csv_path: str, output_dir: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The flat clean table, built first if it is absent or a stopped run left it unfinished."""
-    flat = files.child(output_dir, FLAT)
-    if files.is_complete(spark, flat):
-        return parquet.read_flat(spark, flat)
+    if has_both_layouts(spark, output_dir):
+        return parquet.read_flat(spark, files.child(output_dir, FLAT))
     return run_etl(spark, csv_path, output_dir, options).orders

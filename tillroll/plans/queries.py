@@ -25,7 +25,7 @@ def _delivered_files(spark: SparkSession, data_dir: str) -> str:
 def _declared_orders(spark: SparkSession, data_dir: str) -> OrdersTable:
     location = new_folder(spark, "orders")
     parquet.write_by_region(clean_feed(spark, data_dir), location)
-    return scratch_table(spark, location)
+    return scratch_table(spark).declare(location)
 
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

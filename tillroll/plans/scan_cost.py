@@ -6,21 +6,32 @@ partitioned layout only the files of the regions it asks for. Chunk sizes come f
 which the executors fetch without touching the data.
 """
 
+import re
 from collections import Counter
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem, HadoopFileSystem, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tillroll import files
 from tillroll.functions.money import percent
 from tillroll.plans.etl import BY_REGION, FLAT
-from tillroll.schema import CLEAN_ORDER
+from tillroll.schema import CLEAN_ORDER, table_schema
 from tillroll.sources.parquet import REGION, list_files
 
 TARGET_SAVING_PCT = 85
 
+_FOOTERS_AT_ONCE = 16
+_URI = re.compile(r"(\w+:(?://[^/]*)?)(.*)", re.DOTALL)
+
 REPORT_COLUMNS = {
     "regional": ("CustomerRegion", "OrderID", "Quantity", "NetSales", "Profit", "ProfitMarginPct"),
     "category": ("ProductCategory", "OrderID", "NetSales", "Profit"),
@@ -30,26 +41,39 @@ REPORT_COLUMNS = {
 
 
 def column_sizes(parquet_files: DataFrame) -> DataFrame:
-    """For each ``path``, the stored ``Bytes`` of each ``ColumnName``; null is the footer."""
+    """For each ``path``, the stored ``Bytes`` of each ``ColumnName``; null is the footer.
+
+    A task fetches a batch of footers side by side. Files that are not local are opened through
+    Hadoop's own file systems, with the session's storage settings and credentials.
+    """
+    configuration = parquet_files.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    storage_settings = dict(configuration.getValByRegex(r"^d?fs\."))
+    found = table_schema(parquet_files.schema, ColumnName=StringType(), Bytes=LongType())
 
-    @F.udf("array<struct<ColumnName: string, Bytes: bigint>>", useArrow=True)
-    def from_footer(location):
-        footer = pq.read_metadata(location)
+    def sizes_in_footer(system: FileSystem, path: str) -> Counter:
+        footer = pq.read_metadata(path, filesystem=system)
         sizes = Counter({None: footer.serialized_size})
         for group in map(footer.row_group, range(footer.num_row_groups)):
             for chunk in map(group.column, range(group.num_columns)):
                 sizes[chunk.path_in_schema] += chunk.total_compressed_size
-        return list(sizes.items())
-
-    return parquet_files.select("*", F.inline(from_footer(_arrow_location(F.col("path")))))
-
-
-def _arrow_location(path: Column) -> Column:
-    """A Hadoop path as pyarrow takes it: a plain local path, or else an escaped URI."""
-    local = F.regexp_replace(path, "^file:/*", "/")
-    escaped = F.regexp_replace(F.regexp_replace(path, "%", "%25"), " ", "%20")
-    remote = F.regexp_replace(escaped, "^s3[an]:", "s3:")
-    return F.when(path.startswith("file:"), local).otherwise(remote)
+        return sizes
+
+    def from_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @cache
+        def open_store(store: str) -> FileSystem:
+            if store.startswith("file:"):
+                return LocalFileSystem()
+            return HadoopFileSystem(store, port=0, extra_conf=storage_settings)
+
+        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+            for batch in filter(len, batches):
+                stores, paths = zip(*(_URI.match(uri.as_py()).groups() for uri in batch["path"]))
+                sizes = list(pool.map(sizes_in_footer, map(open_store, stores), paths))
+                rows = batch.take(np.repeat(range(len(batch)), list(map(len, sizes))))
+                names, counts = map(pa.array, zip(*chain(*(own.items() for own in sizes))))
+                yield rows.append_column("ColumnName", names).append_column("Bytes", counts)
+
+    return parquet_files.mapInArrow(from_footers, found)
 
 
 def scan_costs(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import ORDER_COLUMNS, REQUIRED_COLUMNS
-from tillroll.sources.csv_reader import Deliveries
+from tillroll.sources.csv_reader import Deliveries, lacking
 from tillroll.sources.csv_values import MISSING_TOKENS, parse_lines
 
 
@@ -27,7 +27,7 @@ def header_check(deliveries: Deliveries) -> DataFrame:
     headers = deliveries.headers().groupBy("FileName").agg(
         F.expr("nvl(max(Header), array()) as Header"), F.expr("count(Header) as HeaderLines")
     )
-    missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "Header")
+    missing = lacking(F.col("Header"), REQUIRED_COLUMNS)
     extra = F.filter("Header", lambda name: ~name.isin(*ORDER_COLUMNS))
     return (
         headers.join(counts, "FileName", "left")

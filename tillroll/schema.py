@@ -94,6 +94,9 @@ CLEAN_COLUMNS = tuple(CLEAN_ORDER.names)
 AMOUNT_COLUMNS = ("GrossSales", "DiscountAmount", "NetSales", "COGS", "Profit")
 NUMBER_COLUMNS = tuple(field.name for field in ORDER if field.dataType != StringType())
 
+# Columns without which cleaning cannot tell which orders to keep.
+DECIDING_COLUMNS = ("OrderID", "Quantity", "NetSales")
+
 # Columns without which a delivery cannot feed the sales reports.
 REQUIRED_COLUMNS = (
     "OrderID",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.csv_reader import HAS_TEXT
+from tillroll.sources.csv_files import HAS_TEXT
 
 LINES_PER_PART = 500_000
 

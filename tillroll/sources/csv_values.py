@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import timestamp_sql
@@ -96,7 +96,7 @@ class DataLines:
     unreadable_values: int
 
     @classmethod
-    def store(cls, spark: SparkSession, parsed: DataFrame, header_count: int) -> "DataLines":
+    def store(cls, parsed: DataFrame, header_count: int) -> "DataLines":
         """From :func:`parse_lines` of files that have ``header_count`` headers between them."""
 
         def stored_and_counted(rows, among):
@@ -104,7 +104,7 @@ class DataLines:
                 name: F.expr(f"nvl(sum(if({among}, {term}, 0)), 0)")
                 for name, term in _COUNTS.items()
             }
-            return materialize_measured(rows, spark, alike=F.count_if("_LikeHeader"), **sums)
+            return materialize_measured(rows, alike=F.count_if("_LikeHeader"), **sums)
 
         stored, counts = stored_and_counted(parsed, among="not _LikeHeader")
         lines = stored.where("not _LikeHeader")

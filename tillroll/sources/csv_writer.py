@@ -15,6 +15,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Quoted line breaks keep a file from being split, so files are held to what one task reads well.
+ROWS_PER_FILE = 1_000_000
+
 
 def write_csv(orders: DataFrame, path: str) -> str:
     """Write the 18 order columns as headed files, replacing an earlier export, and return ``path``.
@@ -23,7 +26,8 @@ def write_csv(orders: DataFrame, path: str) -> str:
     """
     if dict(orders.dtypes)["OrderDate"] != "string":
         orders = orders.withColumn("OrderDate", iso_day("OrderDate"))
-    orders.selectExpr(*ORDER_COLUMNS).write.mode("overwrite").options(**_DIALECT).csv(path)
+    writer = orders.selectExpr(*ORDER_COLUMNS).write.mode("overwrite")
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return path
 
 

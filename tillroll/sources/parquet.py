@@ -1,8 +1,8 @@
 """The two Parquet layouts of the clean table: flat, and one folder per region."""
 
 import secrets
-import uuid
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,20 @@ from pyspark.sql.types import StringType, StructType
 from tillroll import files
 from tillroll.functions.dates import from_epoch_micros_sql
 from tillroll.functions.text import quote_name
-from tillroll.schema import CLEAN_COLUMNS, CLEAN_ORDER, table_schema
+from tillroll.schema import CLEAN_ORDER, table_schema
 
 REGION = "CustomerRegion"
 
 # Keeps files to a few hundred megabytes however much one task has to write.
 _ROWS_PER_FILE = 10_000_000
 
+# The columns of Spark's source of whole files, which opens none unless the content is asked for.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+# The usual limit on a folder's name, and the signs that take three bytes in that of a partition.
+_MAX_NAME_BYTES = 255
+_ESCAPED_IN_NAMES = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+
 
 def _writer(rows: DataFrame, mode: str = "overwrite", scope: str = "static") -> DataFrameWriter:
     return rows.write.mode(mode).options(
@@ -43,19 +50,19 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 def list_files(spark: SparkSession, path: str, partitions: StructType) -> DataFrame:
     """The ``path`` and the ``partitions`` columns of each of a table's files; none is opened."""
-    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    columns = FILE_LISTING
     if any("=" in name for name in files.names_in(spark, path)):
         columns += f", {partitions.toDDL()}"
     listed = spark.read.format("binaryFile").schema(columns).load(path)
     return listed.to(table_schema(partitions.toNullable(), path=StringType()))
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The clean columns, and any others that the files of a region-partitioned table have."""
-    if not has_data(spark, path):
-        return CLEAN_ORDER
+def stored_schema(spark: SparkSession, path: str, known: StructType = CLEAN_ORDER) -> StructType:
+    """The ``known`` columns, and any others that the files of a table have."""
+    if files.exists(spark, path) and not has_data(spark, path):
+        return known
     found = spark.read.parquet(path, mergeSchema=True).schema
-    return table_schema(CLEAN_ORDER, StructType([f for f in found if f.name not in CLEAN_COLUMNS]))
+    return table_schema(known, StructType([f for f in found if f.name not in known.names]))
 
 
 def read_flat(spark: SparkSession, path: str) -> DataFrame:
@@ -76,12 +83,32 @@ def write_flat(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _unstorable_region() -> Column:
+    """Why a row's region cannot name a folder; null if it can."""
+    room = _MAX_NAME_BYTES - len(REGION) - 1
+    escaped = F.regexp_replace(REGION, _ESCAPED_IN_NAMES, "%XX")
+    is_too_long = (F.octet_length(REGION) > room // 3) & (F.octet_length(escaped) > room)
+    return F.when(is_too_long, F.concat(F.lit("This region is too long to name a folder: "), REGION))
+
+
+def refuse_unstorable_regions(orders: DataFrame) -> None:
+    """Raise ``ValueError`` if writing ``orders`` by region would fail for the length of a label."""
+    if faulty := orders.select(_unstorable_region()).dropna().first():
+        raise ValueError(faulty[0])
+
+
 def write_by_region(orders: DataFrame, path: str) -> DataFrame:
     """Write one folder per region in place of earlier output and return the stored table.
 
-    Rebalancing gathers a small region into one file and splits a large one over many tasks.
+    Rebalancing gathers a small region into one file and splits a large one over many tasks. A label
+    that is too long for a folder fails the write by name, before any earlier output is replaced.
     """
-    _writer(orders.hint("rebalance", REGION)).partitionBy(REGION).parquet(path)
+    if has_data(orders.sparkSession, path):
+        refuse_unstorable_regions(orders)
+    fault = _unstorable_region()
+    label = F.when(fault.isNull(), F.col(REGION)).otherwise(F.raise_error(fault))
+    checked = orders.withColumn(REGION, label)
+    _writer(checked.hint("rebalance", REGION)).partitionBy(REGION).parquet(path)
     return read_parquet(orders.sparkSession, path, orders.schema)
 
 
@@ -132,19 +159,21 @@ def replace_partitions(
     spark = rows.sparkSession
     stored = list_files(spark, path, rows.select(*partition_by).schema)
     present = stored.where(one_of(partition_by[-1], scope)).select(*partition_by).distinct()
-    if emptied := {tuple(row) for row in present.collect()} - written:
-        table = spark.read.schema(rows.schema).parquet(path)
-        for partition in emptied:
-            _overwrite_with_nothing(table, dict(zip(partition_by, partition)))
-
-
-def _overwrite_with_nothing(table: DataFrame, partition: dict) -> None:
-    """A dynamic overwrite skips partitions without rows; a static one reaches them."""
-    spark, view = table.sparkSession, f"tillroll_{uuid.uuid4().hex}"
-    spec = ", ".join(f"{name} = :{name}" for name in partition)
-    nulls = ", ".join("null" for name in table.columns if name not in partition)
-    table.createTempView(view)
-    try:
-        spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} LIMIT 0", partition)
-    finally:
-        spark.catalog.dropTempView(view)
+    empty_partitions(spark, path, partition_by, {tuple(row) for row in present.collect()} - written)
+
+
+def empty_partitions(
+    spark: SparkSession, path: str, partition_by: Sequence[str], partitions: Collection[tuple]
+) -> None:
+    """Overwrite partitions whose last row has gone, which a dynamic overwrite would pass over."""
+    folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    # A partitioned write makes no file for no rows.
+    no_rows = spark.range(0, 0, numPartitions=1).selectExpr("id", "id as unused")
+
+    def overwrite(partition: tuple) -> None:
+        values = (None if value is None else str(value) for value in partition)
+        folder = files.child(path, *map(folder_name.getPartitionPathString, partition_by, values))
+        _writer(no_rows).partitionBy("unused").parquet(folder)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(overwrite, partitions))

@@ -6,17 +6,18 @@ Each process makes a folder of its own under ``spark.checkpoint.dir`` and remove
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillroll import files
 
 _run_folders: dict[str, str] = {}
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -28,18 +29,28 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
+def _on_exit(tidy: Callable[[], object]) -> None:
+    @atexit.register
+    def unless_jvm_is_gone():
+        with suppress(OSError, Py4JError, PySparkException):
+            tidy()
+
+
+def with_scratch_removed(tidy: Callable[[], object]) -> None:
+    """Run ``tidy`` when the scratch folders made up to now go: as the scope or process ends."""
+    if scope := _scope.get():
+        scope.callback(tidy)
+    else:
+        _on_exit(tidy)
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _run_folders:
         folder = files.child(shared, f"tillroll-{uuid.uuid4().hex}")
         system, own_folder = files.locate(spark, folder)
         system.mkdirs(own_folder)
-
-        @atexit.register
-        def remove_unless_jvm_is_gone():
-            with suppress(OSError, Py4JError):
-                system.delete(own_folder, True)
-
+        _on_exit(lambda: system.delete(own_folder, True))
         _run_folders[shared] = folder
     return _run_folders[shared]
 
@@ -47,26 +58,21 @@ def _run_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this process's own folder under ``spark.checkpoint.dir``."""
     path = files.child(_run_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
+    if scope := _scope.get():
+        system, own_folder = files.locate(spark, path)
+        scope.callback(system.delete, own_folder, True)
     return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends.
+    """Remove the scratch folders and catalog tables made inside the block when it ends.
 
     Results that read from them must have been written or collected by then.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
