@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import datetime
+from itertools import permutations
 
 import pytest
 
@@ -16,13 +17,16 @@ from tests.support import (
     session_settings,
     sorted_tuples,
     stop,
+    task_metric,
 )
 from tillroll import schema, settings
-from tillroll.maintenance import journal
+from tillroll.maintenance import journal, upserts
 from tillroll.maintenance.journal import JournaledTable
 from tillroll.maintenance.order_store import OrderStore
 from tillroll.maintenance.rollups import MonthlyRollup, StoredSummary
 from tillroll.sources.batches import split_batches
+from tillroll.sources.catalog import scratch_table
+from tillroll.sources.parquet import read_parquet
 from tillroll.sources.tables import clean_feed, raw_feed
 
 
@@ -42,6 +46,11 @@ def corrections(spark, *changes):
     return frame(spark, rows, schema.CORRECTION)
 
 
+def message(spark, day, status, order_id=1):
+    row = {"UpdateID": day, "OrderID": order_id, "ShippingStatus": status}
+    return frame(spark, [row | {"StatusAt": datetime(2025, 2, day)}], schema.SHIPPING_UPDATE)
+
+
 def regions(store):
     return dict(sorted_tuples(store.orders().select("OrderID", "CustomerRegion")))
 
@@ -110,30 +119,108 @@ def test_neither_an_older_change_nor_a_raw_row_revives_a_cancelled_order(spark,
 
 
 def test_a_merge_stopped_while_publishing_loses_nothing(spark, store, tmp_path, monkeypatch):
+    def stop_between_removing_and_moving(rows, path, partition_by):
+        rows.write.partitionBy(*partition_by).parquet(f"{path}/.spark-staging-killed")
+        for written in data_files(tmp_path / ".spark-staging-killed"):
+            shutil.rmtree(tmp_path / written.parent)
+        raise Stopped
+
+    def stopped(overwrite, batch, *changes):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(upserts, "overwrite_partitions", overwrite)
+            store.correct(batch, corrections(spark, *changes))
+        return OrderStore(spark, str(tmp_path))
+
+    store.load("more", raw_frame(spark, {"RowSeq": 8, "OrderID": 4, "CustomerRegion": "South"}))
+    move = {"ChangeID": 1, "OrderID": 2, "CustomerRegion": "East"}
+    reopened = stopped(stop_between_removing_and_moving, "move", move)
+    reopened.load("next", raw_frame(spark, {"RowSeq": 9, "OrderID": 3}))
+    assert regions(reopened) == {1: "North", 2: "East", 3: "North", 4: "South", 15: "North"}
+    assert reopened.table.applied_batches() == ["first", "more", "move", "next"]
+
+    # What the first stop left behind must not come back with a later one.
+    store.correct("cancel", corrections(spark, {"ChangeID": 2, "OrderID": 4, "IsDeleted": True}))
+    stopped(stop, "again", move | {"ChangeID": 3, "OrderID": 1}).table.recover()
+    assert regions(store) == {1: "East", 2: "East", 3: "North", 15: "North"}
+    assert store.orders().count() == 4
+
+
+def test_a_compaction_stopped_while_publishing_loses_nothing(spark, store, tmp_path, monkeypatch):
     def lose_the_old_files(*args):
         for path in in_block(tmp_path, 0):
             (tmp_path / path).unlink()
         raise Stopped
 
-    move = corrections(spark, {"ChangeID": 1, "OrderID": 2, "CustomerRegion": "East"})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(journal, "replace_partitions", lose_the_old_files)
-        store.correct("move", move)
+        store.compact(max_files=0)
 
-    reopened = OrderStore(spark, str(tmp_path))
-    reopened.load("next", raw_frame(spark, {"RowSeq": 9, "OrderID": 3}))
-    assert regions(reopened) == {1: "North", 2: "East", 3: "North", 15: "North"}
-    assert reopened.table.applied_batches() == ["first", "move", "next"]
+    store.load("next", raw_frame(spark, {"RowSeq": 9, "OrderID": 3}))
+    assert regions(store) == {1: "North", 2: "South", 3: "North", 15: "North"}
 
 
-def test_an_older_status_never_replaces_a_newer_one(spark, store):
-    def message(day, status):
-        row = {"UpdateID": day, "OrderID": 1, "ShippingStatus": status}
-        return frame(spark, [row | {"StatusAt": datetime(2025, 2, day)}], schema.SHIPPING_UPDATE)
+def test_a_small_change_rewrites_only_its_own_files_and_each_row_once(spark, tmp_path):
+    with session_settings(spark, {settings.IDS_PER_BLOCK.key: 300}):
+        store = OrderStore(spark, str(tmp_path))
+    store.load("all", raw_frame(spark, *({"CustomerRegion": f"R{n % 3}"} for n in range(1, 3000))))
+    before = data_files(tmp_path)
+    change = {"ChangeID": 1, "CustomerRegion": "R0", "Quantity": 9}
+    ten = corrections(spark, *(change | {"OrderID": 600 + 3 * n} for n in range(10)))
 
+    journaled, rewritten = 10, 100
+    written = task_metric(spark, "outputRecords", lambda: store.correct("ten", ten))
+    assert written == journaled + rewritten
+    assert len(before) == 30
+    (replaced,) = before - data_files(tmp_path)
+    assert replaced.parts[:2] == ("CustomerRegion=R0", "IdBlock=2")
+    assert store.orders().where("Quantity = 9").count() == 10
+
+
+def test_any_reader_of_the_folder_sees_the_clean_table(spark, store, tmp_path):
+    store.load("invalid", raw_frame(spark, {"RowSeq": 9, "OrderID": 3, "Quantity": 0}))
+    store.correct("cancel", corrections(spark, {"ChangeID": 5, "OrderID": 1, "IsDeleted": True}))
+    store.update_status("early", message(spark, 1, "Delivered", order_id=4))
+    assert regions(store) == {2: "South", 15: "North"}
+
+    declared = store.declare(scratch_table(spark))
+    by_schema = read_parquet(spark, str(tmp_path), schema.CLEAN_ORDER)
+    for table in (spark.read.parquet(str(tmp_path)), by_schema, declared.read()):
+        assert_same_table(table.select(*schema.CLEAN_COLUMNS), store.orders())
+    assert sorted_tuples(declared.regions()) == [("North",), ("South",)]
+
+
+@pytest.mark.parametrize("arrivals", list(permutations(["copy", "original", "message"])), ids=str)
+def test_orders_and_messages_may_come_in_any_order(spark, tmp_path, arrivals):
+    store = OrderStore(spark, str(tmp_path))
+    for name in arrivals:
+        if name == "message":
+            store.update_status(name, message(spark, 9, "Delivered"))
+        else:
+            stated = {"copy": (2, "Shipped"), "original": (1, "Processing")}[name]
+            store.load(name, raw_frame(spark, dict(zip(["RowSeq", "ShippingStatus"], stated))))
+    statuses = store.orders("PreviousStatus").select("PreviousStatus", "ShippingStatus")
+    assert sorted_tuples(statuses) == [("Processing", "Delivered")]
+
+
+def test_a_new_column_is_added_without_rewriting_earlier_orders(spark, store, tmp_path):
+    declared, before = store.declare(scratch_table(spark)), data_files(tmp_path)
+    wider = raw_frame(spark, {"RowSeq": 9, "OrderID": 3}).selectExpr("*", "'x' `a.b`", "7 Live")
+    store.load("wider", wider)
+    assert data_files(tmp_path) > before
+
+    store.update_status("status", message(spark, 1, "Delivered", order_id=3))
+    table = OrderStore(spark, str(tmp_path)).declare(declared).read()
+    assert sorted_tuples(table.select("OrderID", "`a.b`", "Extra_Live").where("OrderID < 4")) == [
+        (1, None, None),
+        (2, None, None),
+        (3, "x", "7"),
+    ]
+
+
+def test_an_older_status_never_replaces_a_newer_one(spark, store):
     other_columns = store.orders().drop("ShippingStatus").toArrow()
-    store.update_status("newer", message(9, "Returned"))
-    store.update_status("older", message(3, "Delivered"))
+    store.update_status("newer", message(spark, 9, "Returned"))
+    store.update_status("older", message(spark, 3, "Delivered"))
     order = store.orders("PreviousStatus").where("OrderID = 1").first()
     assert (order.PreviousStatus, order.ShippingStatus) == ("Shipped", "Returned")
     assert_same_table(store.orders().drop("ShippingStatus"), other_columns)
@@ -143,7 +230,7 @@ def test_compaction_rewrites_only_crowded_blocks(spark, store, tmp_path):
     store.load("second", raw_frame(spark, {"RowSeq": 9, "OrderID": 3}))
     rows, other_block = store.orders().toArrow(), in_block(tmp_path, 1)
     assert len(in_block(tmp_path, 0)) == 3
-    store.table.compact(max_files=1)
+    store.compact(max_files=1)
     assert len(in_block(tmp_path, 0)) == 2
     assert in_block(tmp_path, 1) == other_block
     assert_same_table(store.orders(), rows)

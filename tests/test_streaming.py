@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stopped, frame, raw_frame, sorted_tuples, tuples
+from tests.support import Stopped, data_files, frame, raw_frame, sorted_tuples, tuples
+from tillroll.plans.etl import LoadOptions
 from tillroll.schema import SHIPPING_UPDATE
 from tillroll.streaming.ingest import CsvIngest
 from tillroll.streaming.sales import FeedMonitor, RegionalSales, WeeklyRevenue
@@ -49,7 +50,13 @@ def stop_and_resume(monkeypatch):
             patch.setattr(job, "store", store_then_stop)
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 job.catch_up(*landing_dirs)
-        job.catch_up(*landing_dirs)
+        resumed = job.start(*landing_dirs)
+        resumed.awaitTermination()
+        if not isinstance(job, FeedMonitor):
+            assert not resumed.lastProgress.stateOperators
+        before_compaction = sorted_tuples(job.result())
+        job.compact(max_files=1)
+        assert sorted_tuples(job.result()) == before_compaction
 
     return run
 
@@ -95,6 +102,19 @@ def test_shipping_state_ignores_repeats_and_older_news(
     ]
 
 
+def test_a_batch_of_messages_rewrites_no_file(spark, tmp_path, land_messages):
+    job = ShippingState(spark, str(tmp_path / "job"))
+    job.catch_up(land_messages((1, 7, "Shipped", 2), (2, 8, "Shipped", 2)))
+    before = data_files(tmp_path / "job")
+    job.catch_up(land_messages((3, 7, "Delivered", 5)))
+    assert data_files(tmp_path / "job") > before
+    assert spark.read.parquet(job.seen_path).columns == ["OrderID", "UpdateID", "Batch", "IdBlock"]
+
+    job.compact(max_files=1)
+    stored = spark.read.parquet(job.table_path).select("OrderID", "ShippingStatus", "Updates")
+    assert sorted_tuples(stored) == [(7, "Delivered", 2), (8, "Shipped", 1)]
+
+
 def test_a_delivery_counts_before_or_after_its_order_arrives(
     spark, tmp_path, land_orders, land_messages, stop_and_resume
 ):
@@ -125,3 +145,23 @@ def test_csv_files_rank_by_name_whichever_lands_first(spark, tmp_path, stop_and_
 
     assert sorted_tuples(job.result().select("OrderID", "NetSales")) == [(1, 11), (3, 30), (4, 44)]
     assert tuples(job.problems().select("FileName", "Text")) == [("a.csv", "two")]
+
+
+def test_the_csv_stream_takes_load_options_and_keeps_extra_columns(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    options = LoadOptions(strict=True, missing_tokens=["-"], date_format="dd/MM/yyyy")
+    job = CsvIngest(spark, str(tmp_path / "job"), options)
+    header = "OrderID,Quantity,NetSales,OrderDate"
+    (inbox / "a [1].csv").write_text(f"{header},Notes\n1,1,10,31/01/2025,NA\n")
+    job.catch_up(str(inbox))
+    (inbox / "b.csv").write_text(f"{header},notes,RowSeq\n2,1,10,-,gift,7\n")
+    job.catch_up(str(inbox))
+    (inbox / "c.csv").write_text(f"{header}\n3,1,10,soon\n")
+    with pytest.raises(StreamingQueryException, match="1 unreadable values"):
+        job.catch_up(str(inbox))
+
+    assert sorted_tuples(job.result().select("OrderDate", *job.orders.extra_columns.values())) == [
+        (datetime(2025, 1, 31), "NA", None, None),
+        (None, None, "7", "gift"),
+    ]

@@ -23,5 +23,5 @@ BROADCAST_BYTES = Setting("spark.tillroll.broadcastBytes", 32 << 20)
 # How many rows of one key a task of a shuffled join takes before the key is split.
 ROWS_PER_SALT = Setting("spark.tillroll.rowsPerSalt", 500_000)
 
-# The range of order ids that shares a partition of a merged table: some 400 MB of clean orders.
-IDS_PER_BLOCK = Setting("spark.tillroll.idsPerBlock", 1 << 24)
+# The range of order ids that shares a partition of a merged table: some 25 MB of clean orders.
+IDS_PER_BLOCK = Setting("spark.tillroll.idsPerBlock", 1 << 20)

@@ -4,38 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import files
 from tillroll.maintenance.order_store import OrderStore
-from tillroll.plans.etl import PROBLEMS, report_problems
-from tillroll.sources.csv_reader import Deliveries, text_lines
-from tillroll.sources.csv_values import DataLines, parse_lines
+from tillroll.plans.etl import DEFAULT_OPTIONS, PROBLEMS, LoadOptions, read_deliveries
+from tillroll.sources.catalog import OrdersTable
+from tillroll.sources.csv_reader import Deliveries
+from tillroll.sources.parquet import FILE_LISTING
 from tillroll.streaming.job import StreamJob
 
 
 class CsvIngest(StreamJob):
-    """Adds each new CSV file's clean orders to an order store and lists its problems.
+    """Adds each new CSV file's clean orders, extra columns included, to an order store.
 
     The first copy of an order is the first by file name and line, whichever file lands first, so
     the table equals that of a full load of the same files. Files must appear whole, as by a rename.
+    A ``catalog`` table is given each batch's new columns and folders.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, files_per_batch: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        options: LoadOptions = DEFAULT_OPTIONS,
+        catalog: OrdersTable | None = None,
+        files_per_batch: int = 10_000,
+    ):
         super().__init__(spark, output_dir)
         self.orders = OrderStore(spark, self.table_path)
+        self._options, self._catalog, self._files_per_batch = options, catalog, files_per_batch
         self._problems_path = files.child(output_dir, PROBLEMS)
-        self._batch_limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._update_catalog()
 
     def changes(self, csv_dir: str) -> DataFrame:
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **self._batch_limit)
-        return text_lines(reader.text(csv_dir))
+        """Only the names of the files stream. Each batch reads them the way a full load does."""
+        self._csv_dir = csv_dir
+        reader = self.spark.readStream.format("binaryFile").schema(FILE_LISTING)
+        limited = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self._files_per_batch)
+        return limited.load(csv_dir).select("path")
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        deliveries = Deliveries.from_scan(changes)
-        lines = DataLines.store(self.spark, parse_lines(deliveries), deliveries.header_count)
-        report_problems(lines, files.child(self._problems_path, f"Batch={batch}"))
-        self.orders.load(batch, lines.rows())
+        if landed := [row.path for row in changes.collect()]:
+            options = self._options
+            deliveries = Deliveries.from_path(self.spark, self._csv_dir, options.multi_line, landed)
+            problems_path = files.child(self._problems_path, f"Batch={batch}")
+            rows = read_deliveries(deliveries, problems_path, options).rows()
+            named = {name: column for name, column in deliveries.extra_columns().items() if name}
+            self.orders.load(batch, rows, named, options.date_format)
+            self._update_catalog()
+
+    def compact(self, max_files: int = 16) -> None:
+        self.orders.compact(max_files)
 
     def result(self) -> DataFrame:
         return self.orders.orders()
 
     def problems(self) -> DataFrame:
-        """The overlong lines and unreadable values of all batches so far."""
+        """The faulty files, overlong lines and unreadable values of all batches so far."""
         return self.spark.read.parquet(self._problems_path)
+
+    def _update_catalog(self) -> None:
+        if self._catalog:
+            self.orders.declare(self._catalog)

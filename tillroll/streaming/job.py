@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll import files
-from tillroll.workspace import materialize, scratch_scope
+from tillroll.workspace import scratch_scope
+
+_BATCHES_PER_COMPACTION = 32
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -16,38 +17,22 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> Data
     return spark.readStream.schema(schema).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame, key: str, order: str) -> DataFrame:
-    """In update mode, each key's first row by ``order``, in the batch that first brings the key.
-
-    ``dropDuplicates`` would keep an arbitrary row of that batch and send all copies of a hot key
-    to one task; an aggregate does neither. A key is new when it has been seen at one batch time
-    only. There is no watermark, since a copy must be recognised however late it comes.
-    """
-    row = F.struct(*(name for name in stream.columns if name != key))
-    return (
-        stream.withColumn("_BatchTime", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min_by(row, order).alias("First"),
-            F.expr("min(_BatchTime) = max(_BatchTime) as IsNew"),
-        )
-        .where("IsNew")
-        .select(key, "First.*")
-    )
-
-
 class StreamJob(ABC):
     """A stream that is merged batch by batch into a table under ``output_dir``.
 
     Spark's checkpoint gives a batch the same number and rows when it is run again after a stop,
     and the table applies each number once. Keep the two together: they share ``output_dir``.
+
+    Whatever a job must remember about single orders lies there too, in tables that batches append
+    to and that are compacted now and then. None of it is held in Spark's state.
     """
 
-    output_mode = "update"
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.table_path = files.child(output_dir, "table")
+        self.seen_path = files.child(output_dir, "seen")
         self._checkpoint = files.child(output_dir, "checkpoint")
 
     @abstractmethod
@@ -56,12 +41,15 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: str, changes: DataFrame) -> None:
-        """Merge one batch into the table, reading ``changes`` to the end."""
+        """Merge one batch into the table."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the table says now."""
 
+    def compact(self, max_files: int = 16) -> None:
+        """Fold what batches have appended, wherever a folder has over ``max_files`` files."""
+
     def start(self, *landing_dirs: str, every: str | None = None) -> StreamingQuery:
         """Run at intervals such as ``"5 minutes"``, or else until all present input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -78,13 +66,8 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, then stop."""
         self.start(*landing_dirs).awaitTermination()
 
-    def _settled(self, changes: DataFrame) -> DataFrame:
-        """A batch as an ordinary table that a merge may read twice, or not at all.
-
-        Spark commits a batch's state only when all of it is read, even if the table skips it.
-        """
-        return materialize(changes, self.spark)
-
     def _store_batch(self, changes: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             self.store(f"batch-{number}", changes)
+            if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+                self.compact()

@@ -4,8 +4,11 @@ The history lands in three deliveries, and the job is started anew from its chec
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.schema import CLEAN_COLUMNS
 from tillroll.sources.batches import split_batches
+from tillroll.sources.catalog import OrdersTable, scratch_table
 from tillroll.sources.csv_archive import restore_files
 from tillroll.sources.tables import read_table
 from tillroll.streaming.ingest import CsvIngest
@@ -35,12 +38,25 @@ def _replay(spark: SparkSession, data_dir: str, kind: type[StreamJob], *tables:
     return job.result()
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean table after every delivered file has landed."""
-    job, landing = CsvIngest(spark, new_folder(spark, "stream")), new_folder(spark, "landing")
+def _ingest(spark: SparkSession, data_dir: str, catalog: OrdersTable | None = None) -> CsvIngest:
+    job = CsvIngest(spark, new_folder(spark, "stream"), catalog=catalog)
+    landing = new_folder(spark, "landing")
     for lines in _deliveries(spark, data_dir, "order_csv_lines"):
         job.catch_up(restore_files(lines, landing))
-    return job.result()
+    return job
+
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clean table after every delivered file has landed."""
+    return _ingest(spark, data_dir).result().select(*CLEAN_COLUMNS)
+
+
+def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's extra values, read by name from a table that the deliveries have widened."""
+    table = scratch_table(spark)
+    extras = _ingest(spark, data_dir, table).orders.extra_values()
+    pairs = F.explode_outer(extras).alias("ExtraColumn", "ExtraValue")
+    return table.read().select("OrderID", "CustomerRegion", "YearMonth", "NetSales", pairs)
 
 
 def stream_regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live figures from the order feed, which must arrive in source order."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
@@ -7,24 +9,47 @@ from pyspark.sql.types import DateType, StringType
 from tillroll.analytics.sales import regional_measures, regional_sales
 from tillroll.functions.dates import day_of
 from tillroll.maintenance.rollups import StoredSummary
+from tillroll.maintenance.seen_keys import SeenKeys
 from tillroll.operators import cleaning
 from tillroll.operators.totals import revenue, row_count, totals, units
 from tillroll.schema import RAW_ORDER, table_schema
 from tillroll.sources.parquet import read_flat, write_flat
-from tillroll.streaming.job import StreamJob, first_arrivals, parquet_stream
+from tillroll.streaming.job import StreamJob, parquet_stream
+from tillroll.workspace import materialize
+
+
+class _LiveSummary(StreamJob):
+    """A stored summary that each batch's new clean orders are added to."""
+
+    columns: tuple[str, ...]
+    summary: StoredSummary
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self._seen = SeenKeys(spark, self.seen_path)
 
+    @abstractmethod
+    def totals_of(self, orders: DataFrame) -> DataFrame:
+        """What ``orders``, which have the amounts and ``columns``, add to the summary."""
 
-def _new_clean_orders(spark: SparkSession, feed_dir: str, *columns: str) -> DataFrame:
-    """Valid first copies with the amounts and ``columns``; the state holds nothing else."""
-    feed = parquet_stream(spark, feed_dir, RAW_ORDER)
-    needed = feed.select("OrderID", "RowSeq", "Quantity", "NetSales", "Profit", *columns)
-    first_copies = first_arrivals(cleaning.missing_as_null(needed), "OrderID", "RowSeq")
-    return cleaning.add_profit_margin(cleaning.valid_orders(first_copies))
+    def changes(self, feed_dir: str) -> DataFrame:
+        feed = parquet_stream(self.spark, feed_dir, RAW_ORDER)
+        return feed.select("OrderID", "RowSeq", "Quantity", "NetSales", "Profit", *self.columns)
+
+    def store(self, batch: str, changes: DataFrame) -> None:
+        news = cleaning.missing_as_null(self._seen.first_arrivals(batch, changes, ["RowSeq"]))
+        orders = cleaning.add_profit_margin(cleaning.valid_orders(news))
+        self.summary.add(batch, materialize(self.totals_of(orders)))
 
+    def compact(self, max_files: int = 16) -> None:
+        self._seen.table.compact(max_files)
 
-class RegionalSales(StreamJob):
+
+class RegionalSales(_LiveSummary):
     """The regional report, extended by each batch's new orders."""
 
+    columns = ("CustomerRegion",)
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.summary = StoredSummary(
@@ -35,23 +60,21 @@ class RegionalSales(StreamJob):
             period=F.lit("all"),
         )
 
-    def changes(self, feed_dir: str) -> DataFrame:
-        return _new_clean_orders(self.spark, feed_dir, "CustomerRegion")
-
-    def store(self, batch: str, changes: DataFrame) -> None:
-        self.summary.add(batch, self._settled(totals(changes, "CustomerRegion")))
+    def totals_of(self, orders: DataFrame) -> DataFrame:
+        return totals(orders, "CustomerRegion")
 
     def result(self) -> DataFrame:
         return regional_sales(self.summary.totals())
 
 
-class WeeklyRevenue(StreamJob):
+class WeeklyRevenue(_LiveSummary):
     """Revenue per category in seven-day windows that start on every day, by order date.
 
     Windows never close, so an order revises its own seven windows however late it arrives.
     """
 
     WINDOW_DAYS = 7
+    columns = ("OrderDate", "ProductCategory")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -67,18 +90,14 @@ class WeeklyRevenue(StreamJob):
             period=F.year("WindowStart"),
         )
 
-    def changes(self, feed_dir: str) -> DataFrame:
-        orders = _new_clean_orders(self.spark, feed_dir, "OrderDate", "ProductCategory")
-        return cleaning.parse_order_date(orders)
-
-    def store(self, batch: str, changes: DataFrame) -> None:
-        days = self._settled(totals(changes, "ProductCategory", day_of("OrderDate").alias("Day")))
-        windows = (
-            days.where("Day is not null")
+    def totals_of(self, orders: DataFrame) -> DataFrame:
+        dated = cleaning.parse_order_date(orders)
+        return (
+            totals(dated, "ProductCategory", day_of("OrderDate").alias("Day"))
+            .where("Day is not null")
             .withColumn("DaysIn", F.expr(f"explode(sequence(0, {self.WINDOW_DAYS - 1}))"))
             .withColumn("WindowStart", F.date_sub("Day", "DaysIn"))
         )
-        self.summary.add(batch, windows)
 
     def result(self) -> DataFrame:
         return self.summary.report()

@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from tillroll.maintenance.id_blocks import IdBlockTable
+from tillroll.maintenance.seen_keys import SeenKeys
 from tillroll.operators import cleaning
 from tillroll.operators.joins import salted_join
+from tillroll.operators.ordered import first_per_group
 from tillroll.operators.shipping import OPEN_STATUSES, delivery_scans, usable_updates
 from tillroll.schema import RAW_ORDER, SHIPPING_UPDATE, table_schema
-from tillroll.streaming.job import StreamJob, first_arrivals, parquet_stream
+from tillroll.streaming.job import StreamJob, parquet_stream
+from tillroll.workspace import materialize
 
 
 class ShippingState(StreamJob):
-    """Each order's newest status, when it first had one and how many messages it has had."""
+    """Each order's newest status, when it first had one and how many messages it has had.
+
+    A batch appends the new state of each order that it changes and rewrites nothing. Until the
+    next compaction an order can so have several rows, of which that with most ``Updates`` counts.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -24,41 +31,53 @@ class ShippingState(StreamJob):
             UpdateID=LongType(),
             FirstStatusAt=TimestampNTZType(),
             Updates=LongType(),
+            Batch=StringType(),
         )
         self.table = IdBlockTable(spark, self.table_path, schema)
+        self._seen = SeenKeys(spark, self.seen_path, ["OrderID", "UpdateID"])
 
     def changes(self, updates_dir: str) -> DataFrame:
-        messages = usable_updates(parquet_stream(self.spark, updates_dir, SHIPPING_UPDATE))
-        return first_arrivals(messages.drop("ReceivedAt"), "UpdateID", "StatusAt")
+        messages = parquet_stream(self.spark, updates_dir, SHIPPING_UPDATE)
+        return usable_updates(messages).drop("ReceivedAt")
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        messages = changes.selectExpr("*", "StatusAt as FirstStatusAt", "1L as Updates")
-        self.table.merge(
-            batch, self._settled(messages), lambda old, new: self._per_order(old.unionByName(new))
-        )
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("IdBlock")
-
-    @staticmethod
-    def _per_order(states: DataFrame) -> DataFrame:
-        return (
-            states.groupBy("OrderID")
+        if not self.table.begin(batch):
+            return
+        news = self._seen.first_arrivals(batch, changes, ["StatusAt"])
+        stored = self.table.read_blocks(self.table.blocks_of(news)).where(F.col("Batch") != batch)
+        concerned = stored.join(news.select("OrderID").distinct(), "OrderID", "left_semi")
+        before = self._current(concerned).drop("Batch", "IdBlock")
+        after = (
+            before.unionByName(news.selectExpr("*", "StatusAt as FirstStatusAt", "1L as Updates"))
+            .groupBy("OrderID")
             .agg(
                 F.expr("max(struct(StatusAt, UpdateID, ShippingStatus)) as Newest"),
                 F.expr("min(FirstStatusAt) as FirstStatusAt"),
                 F.expr("sum(Updates) as Updates"),
             )
-            .select("OrderID", "Newest.*", "FirstStatusAt", "Updates")
         )
+        self.table.append(after.select("*", "Newest.*", F.lit(batch).alias("Batch")))
+        self.table.record(batch)
+
+    def compact(self, max_files: int = 16) -> None:
+        self.table.compact(max_files, self._current)
+        self._seen.table.compact(max_files)
+
+    def result(self) -> DataFrame:
+        return self._current(self.table.read()).drop("Batch", "IdBlock")
+
+    @staticmethod
+    def _current(states: DataFrame) -> DataFrame:
+        return first_per_group(states, ["OrderID"], [F.desc("Updates")])
 
 
 class OrderDeliveries(StreamJob):
     """Which open orders were reported delivered within 14 days of being placed.
 
     A stream-stream join would have to drop late messages by watermark or keep them all. Here both
-    streams meet in the table: it has one row per order, and a message is kept as a row of its
-    own, without ``RowSeq``, only for as long as it waits for its order.
+    streams meet in the table: a batch appends the orders that it concerns, as they then stand, and
+    those of its messages that wait for their order, without ``RowSeq``. An order's row with the
+    earliest ``DeliveredAt`` counts. Compaction drops the others, and the messages that have met.
     """
 
     PROMISED_DAYS = 14
@@ -89,10 +108,41 @@ class OrderDeliveries(StreamJob):
         return orders.unionByName(delivery_scans(updates), allowMissingColumns=True)
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        self.table.merge(batch, self._settled(changes), self._match)
+        if not self.table.begin(batch):
+            return
+        arrived = materialize(changes, self.spark)
+        stored = self.table.read_blocks(self.table.blocks_of(arrived))
+        known = stored.join(arrived.select("OrderID").distinct(), "OrderID", "left_semi")
+        rows = known.unionByName(arrived.withColumn("IsNew", F.lit(True)), allowMissingColumns=True)
+        orders = materialize(self._orders(rows))
+        scans = rows.where("RowSeq is null").select("OrderID", "StatusAt", "IsNew")
+        in_time = f"StatusAt between OrderDate and OrderDate + interval {self.PROMISED_DAYS} days"
+        matched = (
+            salted_join(scans, orders, ["OrderID"], "left")
+            .where("RowSeq is not null or IsNew")
+            .selectExpr(
+                *self._ORDER,
+                "if(RowSeq is null, StatusAt, null) as StatusAt",
+                f"if({in_time}, StatusAt, null) as DeliveredAt",
+            )
+        )
+        self.table.append(
+            orders.unionByName(matched, allowMissingColumns=True)
+            .groupBy(*self._ORDER, "StatusAt")
+            .agg(F.min("DeliveredAt").alias("DeliveredAt"))
+        )
+        self.table.record(batch)
+
+    def compact(self, max_files: int = 16) -> None:
+        def current(rows: DataFrame) -> DataFrame:
+            orders = self._orders(rows)
+            waiting = rows.join(orders, "OrderID", "left_anti").distinct()
+            return waiting.unionByName(orders, allowMissingColumns=True)
+
+        self.table.compact(max_files, current)
 
     def result(self) -> DataFrame:
-        return self.table.read().where("IsOpen").selectExpr(
+        return self._orders(self.table.read()).where("IsOpen").selectExpr(
             "OrderID",
             "CustomerRegion",
             "OrderDate",
@@ -100,18 +150,7 @@ class OrderDeliveries(StreamJob):
             "DeliveredAt is not null as Confirmed",
         )
 
-    def _match(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        rows = stored.unionByName(arrived, allowMissingColumns=True).where("OrderID is not null")
-        orders = cleaning.dedupe_orders(rows.where("RowSeq is not null").drop("StatusAt"))
-        scans = rows.where("RowSeq is null").select("OrderID", "StatusAt")
-        in_time = f"StatusAt between OrderDate and OrderDate + interval {self.PROMISED_DAYS} days"
-        matched = salted_join(scans, orders, ["OrderID"], "left").selectExpr(
-            *self._ORDER,
-            "if(RowSeq is null, StatusAt, null) as StatusAt",
-            f"least(DeliveredAt, if({in_time}, StatusAt, null)) as DeliveredAt",
-        )
-        return (
-            orders.unionByName(matched, allowMissingColumns=True)
-            .groupBy(*self._ORDER, "StatusAt")
-            .agg(F.min("DeliveredAt").alias("DeliveredAt"))
-        )
+    @classmethod
+    def _orders(cls, rows: DataFrame) -> DataFrame:
+        versions = rows.where("RowSeq is not null").select(*cls._ORDER, "DeliveredAt")
+        return first_per_group(versions, ["OrderID"], ["RowSeq", F.asc_nulls_last("DeliveredAt")])
