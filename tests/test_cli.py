@@ -82,13 +82,25 @@ def test_feed_commands_keep_their_tables(awkward_dir, tmp_path):
     feed, changes = f"{awkward_dir}/raw_orders.parquet", f"{awkward_dir}/order_corrections.parquet"
     store, table = tmp_path / "store", tmp_path / "table"
     assert run("merge", "orders", feed, store, "--batch", "one") == 0
-    assert run("rollup", store / "Live=true", changes, tmp_path / "rollup", "--batch", "one") == 0
+    assert run("rollup", store, changes, tmp_path / "rollup", "--batch", "one") == 0
+    assert run("catalog", store, "--table", "merged", "--save", tmp_path) == 0
+    assert run("analyse", store, "monthly_trend", "--save", tmp_path) == 0
+    assert pd.read_parquet(tmp_path / "monthly").equals(pd.read_parquet(tmp_path / "monthly_trend"))
     assert run("backfill", feed, table, "North") == 0
     assert run("compact", table) == 0
     assert run("quarantine", feed, tmp_path) == 0
     assert all(data_files(tmp_path / name) for name in ("store", "rollup", "table", "quarantine"))
 
 
+def test_tables_are_published_behind_their_checks(lake, awkward_dir, tmp_path):
+    feed, version = f"{awkward_dir}/raw_orders.parquet", tmp_path / "gated/versions/00000001"
+    assert run("star", feed, tmp_path / "star", "--batch", "one") == 0
+    assert run("publish", lake / "sample_orders", tmp_path / "gated", "--strict") == 0
+    assert run("erase", version, "--retention-days", 100, "--save", tmp_path) == 0
+    erased_orders = pd.read_parquet(tmp_path / "erased").Orders[0]
+    assert 0 < erased_orders == pd.read_parquet(version / "flat").CustomerID.isna().sum()
+
+
 def test_a_stream_catches_up_and_stops(spark, awkward_dir, tmp_path):
     spark.read.parquet(f"{awkward_dir}/raw_orders.parquet").write.parquet(str(tmp_path / "landing"))
     saving = ("--save", tmp_path)

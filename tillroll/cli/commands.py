@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import files, schema
 from tillroll.analytics import customers, distributions, products, sales, sampling, trends
 from tillroll.maintenance import partitions
+from tillroll.maintenance.erasure import erase_expired_customers
+from tillroll.maintenance.id_blocks import IdBlockTable
 from tillroll.maintenance.order_store import OrderStore
 from tillroll.maintenance.rollups import MonthlyRollup
+from tillroll.maintenance.star_schema import StarSchema
 from tillroll.models import (
     baskets,
     daily_revenue,
@@ -23,6 +26,7 @@ from tillroll.named_queries import named_queries
 from tillroll.operators.cleaning import clean_orders
 from tillroll.plans import etl, exports, reporting
 from tillroll.plans.catalog_reports import run_sql_reports
+from tillroll.plans.gated_publish import GatedTable
 from tillroll.plans.scan_cost import scan_costs
 from tillroll.quality import acceptance, amounts, deliveries, duplicates
 from tillroll.sources import parquet
@@ -126,9 +130,18 @@ def load(spark: SparkSession, args: Namespace) -> Results:
     return {"audit": run.audit()}
 
 
+def publish(spark: SparkSession, args: Namespace) -> Results:
+    """Publish the files that have all required columns as a new version, if the load is sound."""
+    delivered = Deliveries.from_path(spark, args.csv_path, args.multi_line)
+    table = GatedTable(spark, args.output_dir)
+    table.publish(delivered, _load_options(args))
+    return {"files": table.account(delivered)}
+
+
 def report(spark: SparkSession, args: Namespace) -> Results:
     """Give the four standard reports, loading the CSV first if the table is missing."""
-    return reporting.run_reports(spark, args.csv_path, args.output_dir, _load_options(args))
+    options = _load_options(args)
+    return reporting.run_reports(spark, args.csv_path, args.output_dir, options, args.places)
 
 
 def check_table(spark: SparkSession, args: Namespace) -> Results:
@@ -142,11 +155,14 @@ def check_table(spark: SparkSession, args: Namespace) -> Results:
 
 
 def catalog(spark: SparkSession, args: Namespace) -> Results:
-    """Declare or refresh the external table over a load's output and run SQL reports on it."""
-    location = files.child(args.output_dir, etl.BY_REGION)
-    if not files.is_complete(spark, location):
-        raise FileNotFoundError(f"No finished load at {location}")
-    table = OrdersTable(spark, args.database, args.table).declare(location)
+    """Declare or refresh the external table over a load or an order store and run SQL on it."""
+    table = OrdersTable(spark, args.database, args.table)
+    if files.is_complete(spark, location := files.child(args.output_dir, etl.BY_REGION)):
+        table.declare(location, parquet.stored_schema(spark, location))
+    elif IdBlockTable.exists(spark, args.output_dir):
+        OrderStore(spark, args.output_dir).declare(table)
+    else:
+        raise FileNotFoundError(f"No finished load or order store at {args.output_dir}")
     if args.sql:
         return {path.stem: spark.sql(path.read_text(encoding="utf-8")) for path in args.sql}
     return run_sql_reports(table)
@@ -188,9 +204,11 @@ def quarantine(spark: SparkSession, args: Namespace) -> Results:
 def merge(spark: SparkSession, args: Namespace) -> Results:
     """Merge one batch of orders, corrections or status messages into an order store."""
     input_schema, apply = MERGES[args.kind]
+    if args.kind == "orders":
+        input_schema = parquet.stored_schema(spark, args.input_path, input_schema)
     store = OrderStore(spark, args.output_dir)
     apply(store, args.batch, parquet.read_parquet(spark, args.input_path, input_schema))
-    store.table.compact()
+    store.compact()
     return {}
 
 
@@ -202,6 +220,18 @@ def rollup(spark: SparkSession, args: Namespace) -> Results:
     return {"summary": monthly.summary()}
 
 
+def star(spark: SparkSession, args: Namespace) -> Results:
+    """Add a batch of raw orders to a fact table and its dimensions, and check their keys."""
+    tables = StarSchema(spark, args.output_dir)
+    tables.load(args.batch, parquet.read_parquet(spark, args.input_path, schema.RAW_ORDER))
+    return {"keys": tables.check()}
+
+
+def erase(spark: SparkSession, args: Namespace) -> Results:
+    """Erase the ids of customers past the retention period from a load's output."""
+    return {"erased": erase_expired_customers(spark, args.output_dir, args.retention_days)}
+
+
 def backfill(spark: SparkSession, args: Namespace) -> Results:
     """Rebuild some regions of a region-partitioned table from the raw orders."""
     orders = clean_orders(parquet.read_parquet(spark, args.input_path, schema.RAW_ORDER))
@@ -216,7 +246,8 @@ def compact(spark: SparkSession, args: Namespace) -> Results:
 
 def stream(spark: SparkSession, args: Namespace) -> Results:
     """Keep a table current from the files that land in one or two folders."""
-    job = STREAMS[args.job](spark, args.output_dir)
+    csv_options = [_load_options(args)] if args.job == "csv" else []
+    job = STREAMS[args.job](spark, args.output_dir, *csv_options)
     if len(wanted := signature(job.changes).parameters) != len(args.landing_dir):
         raise ValueError(f"{args.job} watches these folders: {', '.join(wanted)}")
     job.start(*args.landing_dir, every=args.every).awaitTermination()

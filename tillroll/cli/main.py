@@ -30,7 +30,8 @@ _COMMANDS = {
     commands.sample: ("output_dir", "--rows", "--seed", "--price-list"),
     commands.check_files: ("csv_path", *_CSV_FLAGS),
     commands.load: ("csv_path", "output_dir", "--strict", *_CSV_FLAGS),
-    commands.report: ("csv_path", "output_dir", "--strict", *_CSV_FLAGS),
+    commands.publish: ("csv_path", "output_dir", "--strict", *_CSV_FLAGS),
+    commands.report: ("csv_path", "output_dir", "--places", "--strict", *_CSV_FLAGS),
     commands.check_table: ("output_dir",),
     commands.catalog: ("output_dir", "--database", "--table", "--sql"),
     commands.sync_catalog: ("--database", "--table"),
@@ -41,9 +42,11 @@ _COMMANDS = {
     commands.quarantine: ("input_path", "output_dir"),
     commands.merge: ("kind", "input_path", "output_dir", "--batch"),
     commands.rollup: ("table_path", "input_path", "output_dir", "--batch"),
+    commands.star: ("input_path", "output_dir", "--batch"),
+    commands.erase: ("output_dir", "--retention-days"),
     commands.backfill: ("input_path", "table_path", "region"),
     commands.compact: ("table_path",),
-    commands.stream: ("job", "landing_dir", "output_dir", "--every"),
+    commands.stream: ("job", "landing_dir", "output_dir", "--every", "--strict", *_CSV_FLAGS),
     commands.query: ("data_dir", "name"),
 }
 
@@ -62,10 +65,12 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 1000, "help": "how many orders (default: %(default)s)"},
     "--seed": {"type": int, "default": 42, "help": "decides the draws (default: %(default)s)"},
     "--price-list": {"help": "Parquet products to draw from, instead of the built-in ones"},
-    "--strict": {"action": "store_true", "help": "stop at unreadable values or overlong lines"},
+    "--strict": {"action": "store_true", "help": "stop at any faulty file, value or line"},
     "--date-format": {"help": "a Spark datetime pattern, for dates that are not ISO"},
     "--missing": {"nargs": "*", "default": MISSING_TOKENS, "help": "spellings of a missing value"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+    "--places": {"type": int, "default": 2, "help": "decimals of the amounts, if finer than cents"},
+    "--retention-days": {"type": int, "default": 365, "help": "default: %(default)s"},
     "--database": {"default": "sales", "help": "default: %(default)s"},
     "--table": {"default": "orders", "help": "default: %(default)s"},
     "--sql": {"nargs": "+", "type": Path, "help": "SQL files to run instead of the standard ones"},

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import files
 from tillroll.maintenance import history
+from tillroll.maintenance.erasure import erase_expired_customers
 from tillroll.maintenance.order_store import OrderStore
 from tillroll.maintenance.rollups import MonthlyRollup
+from tillroll.maintenance.star_schema import DIMENSIONS, MEASURES, StarSchema
+from tillroll.plans import etl
 from tillroll.sources.batches import split_batches
-from tillroll.sources.parquet import write_flat
+from tillroll.sources.parquet import read_by_region, write_flat
 from tillroll.sources.tables import clean_feed, raw_feed, read_table
 from tillroll.workspace import new_folder
 
@@ -56,3 +60,20 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = read_table(spark, data_dir, "order_corrections")
     versions = history.order_version_history(clean_feed(spark, data_dir), corrections)
     return write_flat(versions, new_folder(spark, "history"))
+
+
+def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into facts and dimensions in two batches and match them up again."""
+    star = StarSchema(spark, new_folder(spark, "star"))
+    for number, batch in enumerate(split_batches(raw_feed(spark, data_dir), "RowSeq", count=2)):
+        star.load(f"batch-{number}", batch)
+    members = [name for key, labels in DIMENSIONS.values() for name in (key, *labels)]
+    return star.matched().select("OrderID", *members, *MEASURES).drop("Day", "Year", "Month")
+
+
+def customer_id_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both layouts, erase customers idle for over a year and return the partitioned one."""
+    folder = new_folder(spark, "orders")
+    etl.write_layouts(clean_feed(spark, data_dir), folder)
+    erase_expired_customers(spark, folder, retention_days=365)
+    return read_by_region(spark, files.child(folder, etl.BY_REGION))

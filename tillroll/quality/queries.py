@@ -11,6 +11,7 @@ from tillroll.quality import (
     duplicates,
     follow_ups,
     profiling,
+    rounding,
 )
 from tillroll.sources.csv_reader import Deliveries
 from tillroll.sources.tables import clean_feed, raw_feed, read_table
@@ -92,3 +93,8 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue before and after the corrections, and the steps in between."""
     corrections = read_table(spark, data_dir, "order_corrections")
     return follow_ups.correction_impact(clean_feed(spark, data_dir), corrections)
+
+
+def rounding_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's checkout revenue and profit, unrounded and as booked order by order."""
+    return rounding.rounding_drift(read_table(spark, data_dir, "unpriced_orders"))
