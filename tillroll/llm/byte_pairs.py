@@ -65,10 +65,14 @@ class Codec:
         return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
 
     def reduce(self, data: bytes) -> Tokens:
-        """The encoding of ``data``, joined from those of its halves."""
+        """The encoding of ``data``, joined from those of its halves.
+
+        The cut is at a power of two. In a long run of one sign that is a border between tokens,
+        so the join need not shift every token behind it.
+        """
         if len(data) <= _LEAF_BYTES:
             return self._merged[data]
-        middle = len(data) // 2
+        middle = 1 << (len(data) * 2 // 3).bit_length() - 1
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
