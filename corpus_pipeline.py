@@ -5,12 +5,16 @@ return the columns that they were given. Nulls, empty texts, repeated rows and a
 the results that each stage's operator describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import recipe
 from tillroll.llm.corpus import keeping_columns, read_corpus_table
 from tillroll.llm.line_dedup import drop_recurring_lines
 from tillroll.llm.simhash import drop_near_duplicates
+from tillroll.session import build_session
+from tillroll.sources.parquet import write_flat
 from tillroll.workspace import materialize
 
 
@@ -54,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the Parquet table to write, in place of an earlier one")
+    args = parser.parse_args()
+    write_flat(run(build_session(), args.data_dir), args.output)
