@@ -107,6 +107,8 @@ class DataLines:
             return materialize_measured(rows, alike=F.count_if("_LikeHeader"), **sums)
 
         stored, counts = stored_and_counted(parsed, among="not _LikeHeader")
+        if counts["alike"] < header_count:
+            raise RuntimeError("A file no longer has the header it had; did it change while read?")
         lines = stored.where("not _LikeHeader")
         if counts["alike"] > header_count:
             repeats, more = stored_and_counted(_repeated_headers(stored), among="_LikeHeader")
