@@ -7,11 +7,12 @@ a leaf's templates follow from token counts, so they do not depend on the order
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import pack, text_key, unpack
 from tillroll.operators.joins import Lookup
+from tillroll.settings import ROWS_PER_SALT
 from tillroll.workspace import materialize
 
 WILDCARD = "<*>"
@@ -20,6 +21,7 @@ WILDCARD = "<*>"
 _VARIABLE = r"\d|.@.|://"
 
 _LINE = ["leaf", "line_key"]
+_PLACE = ["leaf", "position", "token"]
 
 
 @dataclass(frozen=True)
@@ -59,10 +61,10 @@ def drop_recurring_lines(
         raise ValueError("Templates need two or more documents and a similarity above 0, up to 1.")
     lines = _routed_lines(docs, leading_tokens)
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents)
-    suspects = materialize(Lookup(leaves, "leaf", rows_per_key="count").attach(lines).drop("count"))
+    suspects = materialize(Lookup(leaves, "leaf", rows_per_key="count").attach(lines))
 
     spread = [F.count_distinct("text_key").alias("texts"), F.count("*").alias("lines")]
-    variants = materialize(suspects.groupBy(*_LINE, "line").agg(*spread))
+    variants = materialize(suspects.groupBy(*_LINE, "count", "width", "line").agg(*spread))
     template = F.coalesce("general", F.array_join(_tokens("line"), " "))
     parsed = materialize(
         variants.join(_generalised(variants, min_documents, similarity), _LINE, "left").select(
@@ -70,7 +72,7 @@ def drop_recurring_lines(
         )
     )
     keys = Lookup(parsed.drop("template"), *_LINE, rows_per_key="lines")
-    uses = keys.attach(suspects.drop("line")).drop("lines")
+    uses = keys.attach(suspects).drop("lines")
 
     first_text = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"]
     recurring = Lookup(
@@ -106,7 +108,8 @@ def _routed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
         .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
         .withColumn("tokens", _tokens("line"))
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), leading))
+        .withColumn("width", F.size("tokens"))
+        .withColumn("leaf", F.xxhash64("width", leading))
         .withColumn("line_key", F.xxhash64("line"))
         .drop("tokens")
     )
@@ -118,29 +121,36 @@ def _generalised(variants: DataFrame, min_documents: int, similarity: float) ->
     A token's support is the number of texts that have it at the same place in the same leaf. A
     line's ``level`` is the support that the share ``similarity`` of its tokens reaches. A token
     with at most half of that is a field, even if its value recurs, as a frequent user name does.
+
+    A leaf's tokens are counted within one task, so they are never shuffled. Only those of a leaf
+    too large for that are counted across tasks and joined back.
     """
-    place = ["leaf", "position", "token"]
-    tokens = (
-        variants.select(*_LINE, "texts", _tokens("line").alias("tokens"))
-        .withColumn("width", F.size("tokens"))
-        .select(*_LINE, "texts", "width", F.posexplode_outer("tokens").alias("position", "token"))
-        .withColumn("token", _masked(F.col("token")))
-    )
-    supported = Lookup(
-        tokens.groupBy(*place)
-        .agg(F.sum("texts").alias("support"), F.count("*").alias("variants"))
-        .where(F.col("support") >= min_documents),
-        *place,
-        rows_per_key="variants",
+    is_crowded = F.col("count") * F.col("width") > ROWS_PER_SALT.value(variants.sparkSession)
+
+    def tokens_of(lines: DataFrame) -> DataFrame:
+        each = F.posexplode_outer(_tokens("line")).alias("position", "token")
+        tokens = lines.select(*_LINE, "texts", "width", each)
+        return tokens.withColumn("token", _masked(F.col("token")))
+
+    support = F.sum("texts")
+    is_shared = F.col("support") >= min_documents
+    together = tokens_of(variants.where(~is_crowded).repartition("leaf")).withColumn(
+        "support", support.over(Window.partitionBy(*_PLACE))
     )
+    spread = tokens_of(variants.where(is_crowded))
+    counts = spread.groupBy(*_PLACE).agg(support.alias("support"), F.count("*").alias("variants"))
+    joined = Lookup(counts.where(is_shared), *_PLACE, rows_per_key="variants").attach(spread)
+    return _templates(together.where(is_shared), similarity).union(_templates(joined, similarity))
+
+
+def _templates(shared_tokens: DataFrame, similarity: float) -> DataFrame:
     spelt_out = f"""array_join(transform(fixed, (own, at) ->
             repeat('{WILDCARD} ', own.position - nvl(get(fixed, at - 1).position, -1) - 1)
             || own.token), ' ')
         || repeat(' {WILDCARD}', width - try_element_at(fixed, -1).position - 1)"""
     needed = F.ceil(F.round(F.col("width") * similarity, 6)).cast("int")
     return (
-        supported.attach(tokens)
-        .groupBy(*_LINE, "width")
+        shared_tokens.groupBy(*_LINE, "width")
         .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("shared"))
         .withColumn("level", F.get(F.sort_array("shared.support", asc=False), needed - 1))
         .withColumn("fixed", F.expr("filter(shared, own -> 2 * own.support > level)"))
