@@ -23,7 +23,7 @@ from tillroll.plans import etl, reporting
 from tillroll.plans.etl import LoadOptions, UnreadableInputError
 from tillroll.plans.scan_cost import REPORT_COLUMNS, scan_costs
 from tillroll.schema import CLEAN_COLUMNS
-from tillroll.sources import parquet
+from tillroll.sources import csv_files, parquet
 from tillroll.sources.csv_archive import restore_files
 from tillroll.sources.csv_reader import Deliveries
 from tillroll.sources.csv_values import parse_lines
@@ -216,6 +216,14 @@ def test_a_header_is_found_beyond_the_first_split(spark, inbox, run):
         assert tuples(run(strict=True).audit()) == [(1, 0, 0, 1)]
 
 
+def test_headers_are_fetched_for_a_run_of_files_at_a_time(inbox, run, monkeypatch):
+    monkeypatch.setattr(csv_files, "_FILES_PER_TABLE", 2)
+    for number in range(5):
+        deliver(inbox / f"{number}.csv", f"{number},2025-01-02,A,1,10,4")
+    (inbox / "without a line end.csv").write_text(HEADER)
+    assert tuples(run(strict=True).audit()) == [(5, 0, 0, 5)]
+
+
 def test_the_text_is_scanned_once(spark, inbox):
     deliver(inbox / "a.csv", *(f"{n},2025-01-02,A,1,10,4" for n in range(20_000)))
 

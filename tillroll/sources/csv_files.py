@@ -1,9 +1,9 @@
 """The files of a delivery: their names, their lines and their first lines."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ _HOUSEKEEPING = re.compile(
 
 _FILES_AT_ONCE = 32
 _FILES_PER_TABLE = 50_000
-_FIRST_READ_BYTES = 4096
+_PEEK_BYTES = 8192
 _FIRST_LINE = pa.schema({"Source": pa.string(), "HeaderText": pa.binary()})
 
 
@@ -45,7 +45,7 @@ class CsvFiles:
     only: Sequence[str] = ()
 
     def lines(self) -> DataFrame:
-        """Each ``LineText`` with its ``Source`` file and the ``Split`` of that file it lies in.
+        """Each ``LineText`` with its ``Source`` file and its place there, ``Split`` and ``Line``.
 
         A line ends at a line feed. A carriage return is part of the text unless it comes last.
         """
@@ -69,21 +69,25 @@ class CsvFiles:
         return scan.selectExpr(
             "_metadata.file_path as Source",
             "_metadata.file_block_start as Split",
+            "monotonically_increasing_id() as Line",
             f"{text} as LineText",
         )
 
     def first_lines(self) -> DataFrame:
         """Per ``Source``: its first non-empty line as ``HeaderText``, ``FileName`` and ``Part``.
 
-        A Spark scan cannot stop early. So, as a part of listing the files, each is opened through
-        Hadoop and read just up to that line, wherever it lies. A file's name is its path below the
-        input folder, which keeps the order of files the same wherever that folder is moved.
+        A Spark scan cannot stop early. So the first few kilobytes of each file are fetched through
+        Hadoop as the files are listed, and only a file whose header does not end there is scanned
+        for it. A file's name is its path below the input folder, which keeps the order of files
+        the same wherever that folder is moved.
         """
         listed = self.lines().inputFiles()
-        headers = self._read_first_lines(listed[:_FILES_PER_TABLE])
+        headers, unsettled = self._peek(listed[:_FILES_PER_TABLE])
         for start in range(_FILES_PER_TABLE, len(listed), _FILES_PER_TABLE):
-            more = self._read_first_lines(listed[start : start + _FILES_PER_TABLE])
-            headers = headers.union(materialize(more))
+            more, more_unsettled = self._peek(listed[start : start + _FILES_PER_TABLE])
+            headers, unsettled = headers.union(materialize(more)), unsettled + more_unsettled
+        if unsettled:
+            headers = headers.union(scan_for_first_lines(replace(self, only=unsettled).lines()))
 
         relative = F.regexp_replace("Source", self._folder_pattern(), "")
         above, name, part = (F.regexp_extract(relative, _PART_OF_DELIVERY, n) for n in (1, 2, 3))
@@ -105,27 +109,30 @@ class CsvFiles:
                 if not (_HOUSEKEEPING.fullmatch(name) or any(f[0] in "_." for f in folders)):
                     found.append(relative)
 
-    def _read_first_lines(self, uris: Sequence[str]) -> DataFrame:
+    def _peek(self, uris: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """The headers that lie within the start of their file, and the paths of the other files."""
         jvm, settings = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
         as_path, as_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
         codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
         system = as_path(self.path).getFileSystem(settings)
 
-        def first_line(uri: str) -> dict:
-            path = as_path(as_path(as_uri(uri)).toString())
+        def peek(uri: str) -> dict:
+            path = as_path(name := as_path(as_uri(uri)).toString())
             stream = system.open(path)
             try:
                 if codec := codecs.getCodec(path):
                     stream = codec.createInputStream(stream)
-                text = _first_with_text(stream.readNBytes, self.multi_line)
+                header = _header_within(stream.readNBytes(_PEEK_BYTES), self.multi_line)
             finally:
                 stream.close()
-            return {"Source": path.toUri().toString(), "HeaderText": text}
+            return {"Source": path.toUri().toString(), "HeaderText": header, "Path": name}
 
         with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-            found = pa.Table.from_pylist(list(pool.map(first_line, uris)), _FIRST_LINE)
-        rows = self.spark.createDataFrame(found).coalesce(1)
-        return rows.withColumn("HeaderText", F.col("HeaderText").cast("string"))
+            peeked = list(pool.map(peek, uris))
+        found = pa.Table.from_pylist([file for file in peeked if file["HeaderText"]], _FIRST_LINE)
+        headers = self.spark.createDataFrame(found).coalesce(1)
+        unsettled = [file["Path"] for file in peeked if not file["HeaderText"]]
+        return headers.withColumn("HeaderText", F.col("HeaderText").cast("string")), unsettled
 
     def _folder_pattern(self) -> str:
         """A pattern for the start of a file's URI, up to the last folder that is named in full."""
@@ -136,17 +143,15 @@ class CsvFiles:
         return rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/"
 
 
-def _first_with_text(read: Callable[[int], bytes], multi_line: bool) -> bytes | None:
-    """The first non-empty line of a stream, just as :meth:`CsvFiles.lines` gives it."""
+def scan_for_first_lines(lines: DataFrame) -> DataFrame:
+    """Per ``Source``, its first non-empty line as ``HeaderText``, or else null."""
+    first = f"min(if({HAS_TEXT}, struct(Split, Line, LineText), null)).LineText as HeaderText"
+    return lines.groupBy("Source").agg(F.expr(first))
+
+
+def _header_within(start: bytes, multi_line: bool) -> bytes | None:
+    """The first non-empty line, as a scan gives it, if it ends within the ``start`` of a file."""
     mark = BYTE_ORDER_MARK.encode()
-    blank_lines = re.compile(rb"(?:(?:%s)?\r?\n)*" % mark)
-    line = re.compile(rb'(?:"[^"]*"?|[^"\n])*' if multi_line else rb"[^\n]*")
-    start = read(_FIRST_READ_BYTES).removeprefix(mark)
-    while True:
-        start = start[blank_lines.match(start).end() :]
-        text = line.match(start)[0]
-        if len(text) < len(start) or not (more := read(max(len(start), _FIRST_READ_BYTES))):
-            break
-        start += more
-    text = text.removesuffix(b"\r").removeprefix(mark if multi_line else b"")
-    return None if text in (b"", mark) else bytes(text)
+    text = re.sub(rb"^(?:(?:%s)?\r?\n)+" % mark, b"", bytes(start).removeprefix(mark))
+    found = re.match(rb'(?:%s)?((?:"[^"]*"|[^"\n])*)\n' % mark if multi_line else rb"(.*)\n", text)
+    return found and found[1].removesuffix(b"\r")

@@ -88,7 +88,7 @@ def _unstorable_region() -> Column:
     room = _MAX_NAME_BYTES - len(REGION) - 1
     escaped = F.regexp_replace(REGION, _ESCAPED_IN_NAMES, "%XX")
     is_too_long = (F.octet_length(REGION) > room // 3) & (F.octet_length(escaped) > room)
-    return F.when(is_too_long, F.concat(F.lit("This region is too long to name a folder: "), REGION))
+    return F.when(is_too_long, F.concat(F.lit("This region is too long for a folder: "), REGION))
 
 
 def refuse_unstorable_regions(orders: DataFrame) -> None:
