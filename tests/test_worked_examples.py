@@ -290,7 +290,7 @@ def test_order_version_history(run):
 def test_csv_header_check(run):
     required = "OrderID,OrderDate,CustomerID,CustomerRegion,ProductCategory,NetSales,Profit"
     delivered = lines(
-        a=["", f"﻿{required}", '1,"x,y",,,,,', "", "1", "1,,,,,,,"],
+        a=["", f"\ufeff{required}", '1,"x,y",,,,,', "", "1", "1,,,,,,,"],
         b=[required],
         c=['Notes,"OrderID",orderdate', "1,2,3"],
         d=[""],
@@ -332,10 +332,10 @@ def test_column_profile(run):
 
 
 def test_label_variants(run):
-    regions = ["Far  West ", "far west", "far west", "Café", "Café", "Cafe", "", None]
+    regions = ["Far  West ", "far west", "far west", "Café", "Cafe\u0301", "Cafe", "", None]
     assert run("label_variants", *({"CustomerRegion": region} for region in regions)) == [
-        ("CustomerRegion", "Café", 1, "Café"),
-        ("CustomerRegion", "Café", 1, "Café"),
+        ("CustomerRegion", "Cafe\u0301", 1, "Cafe\u0301"),
+        ("CustomerRegion", "Café", 1, "Cafe\u0301"),
         ("CustomerRegion", "Far  West ", 1, "far west"),
         ("CustomerRegion", "far west", 2, "far west"),
     ]

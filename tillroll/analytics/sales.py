@@ -62,7 +62,8 @@ def category_summary(orders: DataFrame, places: int = 2) -> DataFrame:
 
 def category_contribution(orders: DataFrame, places: int = 2) -> DataFrame:
     """Each category's revenue and its percentage of all revenue; null if there is none."""
-    categories = totals(orders, "ProductCategory", places=places).select("ProductCategory", "RevenueCents")
+    per_category = totals(orders, "ProductCategory", places=places)
+    categories = per_category.select("ProductCategory", "RevenueCents")
     overall = categories.select(F.sum("RevenueCents")).scalar()
     return categories.withColumn("AllCents", overall).select(
         "ProductCategory",
