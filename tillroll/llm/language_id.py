@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.ngram_vectors import NgramCounter, cluster_centroids
+from tillroll.llm.sampling import may_rank_within
 from tillroll.llm.texts import each_text
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordered import top_per_group
@@ -151,11 +152,10 @@ def _inverse_document_frequencies(
 def _sample(examples: DataFrame, per_language: int, seed: int) -> tuple[DataFrame, int]:
     """Each language's distinct texts of lowest hash, and the number of languages."""
     drawn = examples.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    draws = drawn.select("lang", "draw").distinct()
-    lowest = top_per_group(draws, ["lang"], ["draw"], per_language)
-    limits = Lookup(lowest.groupBy("lang").agg(F.max("draw").alias("last_draw")), "lang")
-    sample = limits.attach(drawn).where("draw <= last_draw").select("lang", "draw", "text")
-    return sample.distinct(), limits.row_count
+    sizes = Lookup(drawn.groupBy("lang").agg(F.count_distinct("draw").alias("texts")), "lang")
+    is_low = may_rank_within(F.col("draw"), per_language, F.col("texts"))
+    thinned = sizes.attach(drawn).where(is_low).distinct()
+    return top_per_group(thinned, ["lang"], ["draw"], per_language), sizes.row_count
 
 
 def _radii(model: LanguageModel, examples: DataFrame, min_likeness: float) -> dict[str, np.ndarray]:
