@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.bradley_terry import Ranker, fit_ranker
 from tillroll.llm.corpus import pack, text_key, unpack
+from tillroll.llm.sampling import may_rank_within
 from tillroll.llm.text_features import FEATURES, text_features
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordered import scan_in_order
@@ -64,16 +65,17 @@ class MeasuredCorpus:
             good=F.count_if(F.col("quality") == 1),
             poor=F.count_if(F.col("quality") == 0),
         )
-        if not (found["good"] and found["poor"]):
+        good, poor = found["good"], found["poor"]
+        if not (good and poor):
             return _INDIFFERENT
         chance = np.random.default_rng(seed)
 
-        def side(quality: int) -> np.ndarray:
-            own = judged.where(F.col("quality") == quality)
-            sample = _sampled(own, F.col("features"), max_pairs, seed)
+        def side(quality: int, size: int) -> np.ndarray:
+            own = _sample(judged.where(F.col("quality") == quality), size, max_pairs, seed)
+            sample = np.array([row.features for row in own.collect()])
             return sample[chance.permutation(max_pairs) % len(sample)]
 
-        return fit_ranker(side(1), side(0), found["poor"] / (found["good"] + found["poor"]), ridge)
+        return fit_ranker(side(1, good), side(0, poor), poor / (good + poor), ridge)
 
     def learn_from_preferences(
         self, pairs: DataFrame, max_pairs: int = 20_000, ridge: float = 1e-4, seed: int = 0
@@ -83,13 +85,16 @@ class MeasuredCorpus:
         Pairs that name an unknown document are ignored. Preferences do not say how much of a
         corpus is poor, so give :meth:`judge` a ``reject_share``.
         """
-        sides = ["winner_id", "loser_id"]
-        compared = pairs.select(*sides).orderBy(F.xxhash64(F.lit(seed), *sides)).limit(max_pairs)
+        distinct, found = materialize_measured(
+            pairs.select("winner_id", "loser_id").distinct(), pairs=F.count("*")
+        )
+        compared = _sample(distinct, found["pairs"], max_pairs, seed)
         for side in ("winner", "loser"):
             features = self._with_text().select("doc_id", "features").toDF(f"{side}_id", side)
-            compared = features.join(F.broadcast(compared), f"{side}_id")
-        both = _sampled(compared, F.concat("winner", "loser"), max_pairs, seed)
-        return fit_ranker(*np.hsplit(both, 2), 0.5, ridge) if len(both) else _INDIFFERENT
+            compared = features.join(compared, f"{side}_id")
+        both = compared.select("winner", "loser").orderBy("winner", "loser").limit(max_pairs)
+        sides = [np.array(side) for side in zip(*both.collect())]
+        return fit_ranker(*sides, 0.5, ridge) if sides else _INDIFFERENT
 
     def judge(self, ranker: Ranker, reject_share: float | None = None) -> QualityVerdict:
         """Fail the texts below the exact ``reject_share`` quantile of merit in the whole corpus.
@@ -116,17 +121,17 @@ class MeasuredCorpus:
         return QualityVerdict(scores.withColumn("passed", F.col("score") >= PASS_MARK), self._docs)
 
     def _with_text(self) -> DataFrame:
-        return self._features.where("features is not null")
+        return self._features.where("features is not null").distinct()
 
 
 def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _sampled(rows: DataFrame, values: Column, limit: int, seed: int) -> np.ndarray:
-    """A matrix of the arrays ``values`` from the ``limit`` rows in which they hash lowest."""
-    lowest = rows.select(values.alias("values")).orderBy(F.xxhash64(F.lit(seed), "values"))
-    return np.array([row.values for row in lowest.limit(limit).collect()])
+def _sample(rows: DataFrame, row_count: int, limit: int, seed: int) -> DataFrame:
+    """The ``limit`` of the distinct ``rows`` that hash lowest, in that order."""
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    return rows.where(may_rank_within(draw, limit, row_count)).orderBy(draw).limit(limit)
 
 
 def _cut_above(ranked: DataFrame, texts: float) -> float:
