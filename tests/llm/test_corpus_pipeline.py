@@ -1,4 +1,4 @@
-"""The stages, each judged on what the one before it kept."""
+"""The stages, each checked against what the one before it kept."""
 
 import numpy as np
 import pytest

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus_sql, documents
 from tests.support import assert_same_table, sorted_tuples
+from tillroll.llm import __main__ as command_line
 from tillroll.llm import queries
 from tillroll.llm.exact_dedup import find_copies
 from tillroll.sql_files import load_sql
@@ -37,3 +38,9 @@ def test_the_keeper_and_the_content_can_be_chosen(spark):
 def test_odd_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         assert_same_table(find_copies(docs), by_sql(docs))
+
+
+def test_the_command_line_stores_the_result(spark, corpus, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["exact_dedup", corpus_dir, str(tmp_path / "copies")])
+    assert_same_table(spark.read.parquet(str(tmp_path / "copies")), by_sql(corpus))

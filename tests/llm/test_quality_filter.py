@@ -13,7 +13,7 @@ from tillroll.llm.quality_filter import MeasuredCorpus
 LABEL = "doc_id bigint, quality int"
 
 
-def test_held_out_documents_are_judged_without_their_labels(spark, corpus, corpus_dir, tmp_path):
+def test_held_out_documents_are_rated_without_their_labels(spark, corpus, corpus_dir, tmp_path):
     labels = read_corpus_table(spark, corpus_dir, "labels")
     found = queries.quality_classifier(spark, corpus_dir)
     scored = as_pandas(found.join(labels, "doc_id", "left"))
@@ -42,7 +42,7 @@ def test_preferences_rank_and_a_share_is_cut_exactly(spark, as_if_huge):
     preferences = spark.createDataFrame(pairs, ["winner_id", "loser_id"])
     ranker = measured.learn_from_preferences(preferences)
     for share, kept in [(0, 40), (0.25, 30), (1, 0)]:
-        assert ids_of(measured.judge(ranker, share).kept()) == list(range(kept))
+        assert ids_of(measured.rate(ranker, share).kept()) == list(range(kept))
 
 
 def test_a_clean_corpus_stays_and_a_crowd_of_junk_goes(spark, corpus, corpus_dir):
@@ -51,19 +51,19 @@ def test_a_clean_corpus_stays_and_a_crowd_of_junk_goes(spark, corpus, corpus_dir
     clean = corpus.join(labels.where("quality = 1"), "doc_id", "left_semi")
     junk = documents(spark, [(-1 - n, "BUY!! NOW!! $$$ " * 50) for n in range(200)])
     for docs in (clean, clean.unionByName(junk)):
-        kept = as_pandas(MeasuredCorpus(docs).judge(ranker).kept())
+        kept = as_pandas(MeasuredCorpus(docs).rate(ranker).kept())
         assert kept.doc_id.min() >= 0 and len(kept) >= 0.99 * clean.count()
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (5, 1), (5, 1), (6, None), (7, 0), (None, 0)], LABEL)
     measured = MeasuredCorpus(odd_docs)
-    scores = as_pandas(measured.judge(measured.learn_from_labels(labels)).scores)
+    scores = as_pandas(measured.rate(measured.learn_from_labels(labels)).scores)
     assert len(scores) == len(odd_rows()) and scores.score.between(0, 1).all()
     assert scores[scores.doc_id == 5].passed.all() and not scores[scores.doc_id == 7].passed.any()
 
-    kept = measured.judge(measured.learn_from_labels(labels.where("quality = 1"))).kept()
+    kept = measured.rate(measured.learn_from_labels(labels.where("quality = 1"))).kept()
     assert ids_of(kept) == [4, 5, 5, 6, 6, 7, 8, 9, None]
     assert_columns_survive(kept)
     nothing = MeasuredCorpus(no_docs)
-    assert nothing.judge(nothing.learn_from_labels(labels)).kept().count() == 0
+    assert nothing.rate(nothing.learn_from_labels(labels)).kept().count() == 0

@@ -29,7 +29,7 @@ class Ranker:
 def fit_ranker(winners: np.ndarray, losers: np.ndarray, poor_share: float, ridge: float) -> Ranker:
     """Fit on the features of preferred and other texts, one pair per row.
 
-    ``poor_share`` is how common texts like the losers are among all that were judged.
+    ``poor_share`` is how common texts like the losers are among all that were labelled.
     """
     both = np.vstack([winners, losers])
     spread = np.where(both.std(axis=0) > 1e-6, both.std(axis=0), np.inf)

@@ -56,12 +56,13 @@ class MeasuredCorpus:
     ) -> Ranker:
         """Learn from ``doc_id`` and ``quality``: any text marked 1 is preferred to any marked 0.
 
-        The fit sees ``max_pairs`` seeded pairs, made from a sample of at most as many texts of each
-        kind. Other marks, null included, are ignored. Without both kinds, all texts rank alike.
+        The fit sees ``max_pairs`` seeded pairs, made from a sample of at most as many distinct
+        texts of each kind. Other marks, null included, are ignored. Without both kinds, all texts
+        rank alike.
         """
         marks = labels.select("doc_id", "quality").where("quality in (0, 1)").distinct()
-        judged, found = materialize_measured(
-            self._with_text().join(marks, "doc_id"),
+        labelled, found = materialize_measured(
+            self._with_text().join(marks, "doc_id").drop("doc_id").distinct(),
             good=F.count_if(F.col("quality") == 1),
             poor=F.count_if(F.col("quality") == 0),
         )
@@ -71,7 +72,7 @@ class MeasuredCorpus:
         chance = np.random.default_rng(seed)
 
         def side(quality: int, size: int) -> np.ndarray:
-            own = _sample(judged.where(F.col("quality") == quality), size, max_pairs, seed)
+            own = _sample(labelled.where(F.col("quality") == quality), size, max_pairs, seed)
             sample = np.array([row.features for row in own.collect()])
             return sample[chance.permutation(max_pairs) % len(sample)]
 
@@ -83,20 +84,20 @@ class MeasuredCorpus:
         """Learn from a seeded sample of at most ``max_pairs`` of ``winner_id`` and ``loser_id``.
 
         Pairs that name an unknown document are ignored. Preferences do not say how much of a
-        corpus is poor, so give :meth:`judge` a ``reject_share``.
+        corpus is poor, so give :meth:`rate` a ``reject_share``.
         """
         distinct, found = materialize_measured(
             pairs.select("winner_id", "loser_id").distinct(), pairs=F.count("*")
         )
         compared = _sample(distinct, found["pairs"], max_pairs, seed)
         for side in ("winner", "loser"):
-            features = self._with_text().select("doc_id", "features").toDF(f"{side}_id", side)
-            compared = features.join(compared, f"{side}_id")
+            features = self._with_text().select("doc_id", "features").distinct()
+            compared = features.toDF(f"{side}_id", side).join(compared, f"{side}_id")
         both = compared.select("winner", "loser").orderBy("winner", "loser").limit(max_pairs)
         sides = [np.array(side) for side in zip(*both.collect())]
         return fit_ranker(*sides, 0.5, ridge) if sides else _INDIFFERENT
 
-    def judge(self, ranker: Ranker, reject_share: float | None = None) -> QualityVerdict:
+    def rate(self, ranker: Ranker, reject_share: float | None = None) -> QualityVerdict:
         """Fail the texts below the exact ``reject_share`` quantile of merit in the whole corpus.
 
         By default the share is the one that the ranker expects to be poor, so a clean corpus loses
@@ -121,7 +122,7 @@ class MeasuredCorpus:
         return QualityVerdict(scores.withColumn("passed", F.col("score") >= PASS_MARK), self._docs)
 
     def _with_text(self) -> DataFrame:
-        return self._features.where("features is not null").distinct()
+        return self._features.where("features is not null")
 
 
 def _sigmoid(log_odds: Column) -> Column:

@@ -98,7 +98,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, by a ranker that has not seen the held-out fifth's labels."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return recipe.judge_quality(docs, labels).scores.select(
+    return recipe.rate_quality(docs, labels).scores.select(
         "doc_id",
         in_fold(*recipe.QUALITY_HOLDOUT).alias("held_out"),
         "score",

@@ -47,10 +47,10 @@ PII_KEY_SETTING = "spark.tillroll.pii.secret"
 _TRIAL_KEY = "a published key, for trials only"
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> QualityVerdict:
-    """Judge all documents by a ranker learnt from their labels outside the held-out fold."""
+def rate_quality(docs: DataFrame, labels: DataFrame) -> QualityVerdict:
+    """Rate all documents by a ranker learnt from their labels outside the held-out fold."""
     corpus = MeasuredCorpus(docs)
-    return corpus.judge(corpus.learn_from_labels(labels.where(~in_fold(*QUALITY_HOLDOUT))))
+    return corpus.rate(corpus.learn_from_labels(labels.where(~in_fold(*QUALITY_HOLDOUT))))
 
 
 def training_mixture(docs: DataFrame) -> Mixture:
