@@ -20,7 +20,7 @@ from tillroll.workspace import materialize
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the ranker learnt from the folder's labels rejects, and null and blank texts."""
-    return recipe.judge_quality(docs, read_corpus_table(spark, sf_dir, "labels")).kept()
+    return recipe.rate_quality(docs, read_corpus_table(spark, sf_dir, "labels")).kept()
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
