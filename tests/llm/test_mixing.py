@@ -1,13 +1,14 @@
 """Budgets worked out by hand, and the prefixes chosen for them."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_columns_survive, documents, ids_of
-from tests.support import as_pandas, sorted_tuples
-from tillroll.llm import queries, recipe
+from tests.support import as_pandas, plan_of, sorted_tuples
+from tillroll.llm import mixing, queries, recipe
 from tillroll.llm.mixing import Level, mix_sources
 
 LEVELS = [Level("lang"), Level("source")]
@@ -71,6 +72,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert mix_sources(no_docs, LEVELS).documents.count() == 0
 
 
+def test_budgets_are_handed_down_without_a_cross_join(spark, monkeypatch):
+    plans = []
+
+    def planned_lookup(facts, *keys, lookup=mixing.Lookup):
+        plans.append(plan_of(facts))
+        return lookup(facts, *keys)
+
+    monkeypatch.setattr(mixing, "Lookup", planned_lookup)
+    mixed = mix_sources(leaves_of(spark, en_a=3), LEVELS).documents
+    assert not re.search("NestedLoop|Cartesian", "".join(plans))
+    assert "hashpartitioning" not in plan_of(mixed)
+
+
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError, match="source"):
         Level("source", {"a": -1})

@@ -86,7 +86,8 @@ def mix_sources(
         *(F.col(level.column).cast("string").alias(name) for level, name in zip(levels, leaf)),
     )
     counted, found = materialize_measured(described.drop("document"), tokens=F.sum("n"))
-    supply = materialize(counted.where("n > 0").groupBy(*leaf).agg(F.sum("n").alias("tokens")))
+    under_root = counted.where("n > 0").groupBy(F.lit("all").alias("root"), *leaf)
+    supply = materialize(under_root.agg(F.sum("n").alias("tokens")))
     budget = (found["tokens"] or 0) if total_tokens is None else total_tokens
     budgets = Lookup(
         _leaf_budgets(supply, leaf, levels, budget, max_epochs).selectExpr(
@@ -128,12 +129,8 @@ def _leaf_budgets(
     """
     weights = [level.weight(leaf[: depth + 1]) for depth, level in enumerate(levels)]
     is_wanted = F.array_min(F.array(*weights)) > 0
-    supply = supply.withColumns(
-        {"root": F.lit(0), "wanted": F.when(is_wanted, F.col("tokens")).otherwise(0)}
-    )
-    groups = supply.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(0).alias("root"), F.lit(float(total)).alias("budget")
-    )
+    supply = supply.withColumn("wanted", F.when(is_wanted, F.col("tokens")).otherwise(0))
+    groups = supply.select("root").distinct().withColumn("budget", F.lit(float(total)))
     for depth, weight in enumerate(weights):
         parent = ["root", *leaf[:depth]]
         children = (
