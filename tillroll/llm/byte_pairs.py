@@ -6,7 +6,7 @@ would also have been the first within that pair. This is what lets a join stop e
 """
 
 import struct
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import islice
 
@@ -15,9 +15,8 @@ import regex
 
 from tillroll.llm.texts import WINDOW_CHARACTERS
 
-Tokens = tuple[bytes, ...]
+Tokens = tuple[int, ...]
 
-_LEAF_BYTES = 8
 _LEAF_IDS = 1 << 12
 _REMEMBERED_ENTRIES = 1 << 18
 _REMEMBERED_LENGTH = 32
@@ -48,32 +47,36 @@ class Codec:
         for token, rank in ranks.items():
             self._tokens[rank] = token
         self._piece_ids = _Memo(self._encode_piece)
-        self._merged = _Memo(self.merge)
+        self._halves = _Memo(self.reduce)
+        self._windows = _Memo(self._encode_afresh)
 
     def encode(self, text: str) -> bytes:
         """The ids of all of ``text``. No token spans two matches of the split pattern."""
         ids_of = self._piece_ids.__getitem__
         return b"".join(b"".join(map(ids_of, pieces)) for pieces in self._split(text))
 
-    def _split(self, text: str) -> Iterator[list[str]]:
+    def _split(self, text: str) -> Iterable[list[str]]:
+        """The matches of the pattern, a bounded number at a time."""
+        if len(text) <= WINDOW_CHARACTERS and not self._pattern.groups:
+            return [self._pattern.findall(text)]
         pieces = map(regex.Match.group, self._pattern.finditer(text))
         return iter(lambda: list(islice(pieces, WINDOW_CHARACTERS)), [])
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
+        ids = (self._ranks[data],) if data in self._ranks else self.reduce(data)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def reduce(self, data: bytes) -> Tokens:
-        """The encoding of ``data``, joined from those of its halves.
+        """The encoding of ``data``, joined from those of its halves, down to single bytes.
 
         The cut is at a power of two. In a long run of one sign that is a border between tokens,
         so the join need not shift every token behind it.
         """
-        if len(data) <= _LEAF_BYTES:
-            return self._merged[data]
+        if len(data) <= 1:
+            return (self._ranks[data],) if data else ()
         middle = 1 << (len(data) * 2 // 3).bit_length() - 1
-        return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
+        return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two encodings' bytes put together.
@@ -85,7 +88,7 @@ class Codec:
         back = ahead = 1
         while True:
             window = left[-back:] + right[:ahead]
-            fresh = self._merged[b"".join(window)]
+            fresh = self._windows[window]
             left_stands = back >= len(left) or fresh[0] == window[0]
             right_stands = ahead >= len(right) or fresh[-1] == window[-1]
             if left_stands and right_stands:
@@ -93,8 +96,11 @@ class Codec:
             back *= 1 if left_stands else 2
             ahead *= 1 if right_stands else 2
 
+    def _encode_afresh(self, window: Tokens) -> Tokens:
+        return self.merge(b"".join(map(self._tokens.item, window)))
+
     def merge(self, data: bytes) -> Tokens:
-        """Plain BPE for a leaf or a window: merge the leftmost pair of lowest rank until done."""
+        """Plain BPE for a window: merge the leftmost pair of lowest rank until done."""
         rank_of, size = self._ranks.get, len(data)
         # Tokens are a linked list over their first bytes. A byte inside a token ends nowhere, at 0.
         end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
@@ -113,7 +119,7 @@ class Codec:
                 heappush(pairs, (rank, start_before[start], stop))
             if stop < size and (rank := rank_of(data[start : end_of[stop]])) is not None:
                 heappush(pairs, (rank, start, end_of[stop]))
-        return tuple([data[at : end_of[at]] for at in range(size) if end_of[at]])
+        return tuple([rank_of(data[at : end_of[at]]) for at in range(size) if end_of[at]])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for, concatenated from those of their halves."""
