@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpora import (
     assert_columns_survive,
     documents,
@@ -10,7 +12,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import assert_same_table, sorted_tuples, tuples
-from tillroll.llm import queries
+from tillroll.llm import line_dedup, queries
 from tillroll.llm.line_dedup import drop_recurring_lines
 
 
@@ -18,7 +20,9 @@ def texts_of(result):
     return [text for (text,) in tuples(result.documents.orderBy("doc_id").select("text"))]
 
 
-def test_variable_fields_are_generalised(spark, as_if_huge):
+@pytest.mark.parametrize("lines_in_one_part", [2, 100])
+def test_variable_fields_are_generalised(spark, as_if_huge, monkeypatch, lines_in_one_part):
+    monkeypatch.setattr(line_dedup, "_LINES_IN_ONE_PART", lines_in_one_part)
     users, towns = "ana bo cy di ed flo".split(), "Ulm Pau Rio Ely Ayr".split()
     texts = [
         f"Page {number} of 90\n{prose(number)}\n"

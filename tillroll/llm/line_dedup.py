@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import pack, text_key, unpack
 from tillroll.operators.joins import Lookup
-from tillroll.settings import ROWS_PER_SALT
 from tillroll.workspace import materialize
 
 WILDCARD = "<*>"
@@ -20,6 +19,8 @@ WILDCARD = "<*>"
 # Tokens that are variable fields wherever they stand: numbers, dates, ids, addresses and links.
 _VARIABLE = r"\d|.@.|://"
 
+_LINES_IN_ONE_PART = 100
+
 _LINE = ["leaf", "line_key"]
 _PLACE = ["leaf", "position", "token"]
 
@@ -122,25 +123,39 @@ def _generalised(variants: DataFrame, min_documents: int, similarity: float) ->
     line's ``level`` is the support that the share ``similarity`` of its tokens reaches. A token
     with at most half of that is a field, even if its value recurs, as a frequent user name does.
 
-    A leaf's tokens are counted within one task, so they are never shuffled. Only those of a leaf
-    too large for that are counted across tasks and joined back.
+    Lines are shuffled, not their tokens. A leaf is dealt into parts, about as many as the root of
+    its size. Each part counts its tokens in one task, and gets back the totals of those that recur.
     """
-    is_crowded = F.col("count") * F.col("width") > ROWS_PER_SALT.value(variants.sparkSession)
+    parts = F.when(F.col("count") > _LINES_IN_ONE_PART, F.ceil(F.sqrt("count"))).otherwise(1)
+    lines = variants.select(*_LINE, "width", "texts", "line", parts.alias("parts")).withColumn(
+        "part", F.pmod("line_key", "parts")
+    )
 
-    def tokens_of(lines: DataFrame) -> DataFrame:
+    def tokens_by_part(rows: DataFrame) -> DataFrame:
         each = F.posexplode_outer(_tokens("line")).alias("position", "token")
-        tokens = lines.select(*_LINE, "texts", "width", each)
+        tokens = rows.repartition("leaf", "part").select("*", each).drop("line")
         return tokens.withColumn("token", _masked(F.col("token")))
 
-    support = F.sum("texts")
-    is_shared = F.col("support") >= min_documents
-    together = tokens_of(variants.where(~is_crowded).repartition("leaf")).withColumn(
-        "support", support.over(Window.partitionBy(*_PLACE))
+    totals = (
+        tokens_by_part(lines)
+        .groupBy(*_PLACE, "part", "parts")
+        .agg(F.sum("texts").alias("texts"))
+        .where((F.col("parts") > 1) | (F.col("texts") >= min_documents))
+        .groupBy(*_PLACE)
+        .agg(F.sum("texts").alias("total"), F.collect_set("part").alias("seen_in"))
+        .where(F.col("total") >= min_documents)
+    )
+    # A total travels as a line of one token, and is sorted in beside the tokens that it counts.
+    replies = totals.selectExpr(
+        "leaf", "explode(seen_in) as part", "token as line", "position as counted_at", "total"
+    )
+    shared = (
+        tokens_by_part(lines.unionByName(replies, allowMissingColumns=True))
+        .withColumn("position", F.nvl("counted_at", "position"))
+        .withColumn("support", F.max("total").over(Window.partitionBy(*_PLACE, "part")))
+        .where("support is not null and total is null")
     )
-    spread = tokens_of(variants.where(is_crowded))
-    counts = spread.groupBy(*_PLACE).agg(support.alias("support"), F.count("*").alias("variants"))
-    joined = Lookup(counts.where(is_shared), *_PLACE, rows_per_key="variants").attach(spread)
-    return _templates(together.where(is_shared), similarity).union(_templates(joined, similarity))
+    return _templates(shared, similarity)
 
 
 def _templates(shared_tokens: DataFrame, similarity: float) -> DataFrame:
@@ -150,7 +165,7 @@ def _templates(shared_tokens: DataFrame, similarity: float) -> DataFrame:
         || repeat(' {WILDCARD}', width - try_element_at(fixed, -1).position - 1)"""
     needed = F.ceil(F.round(F.col("width") * similarity, 6)).cast("int")
     return (
-        shared_tokens.groupBy(*_LINE, "width")
+        shared_tokens.groupBy(*_LINE, "part", "width")
         .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("shared"))
         .withColumn("level", F.get(F.sort_array("shared.support", asc=False), needed - 1))
         .withColumn("fixed", F.expr("filter(shared, own -> 2 * own.support > level)"))
