@@ -9,7 +9,7 @@ from tests.llm.corpora import corpus_sql
 from tests.support import assert_same_table, sorted_tuples
 from tillroll.llm import queries
 from tillroll.llm.corpus import read_corpus_table
-from tillroll.llm.kd_tree import KdTree
+from tillroll.llm.kd_tree import METRICS, UNBOUNDED, KdTree
 from tillroll.llm.vector_search import nearest_neighbours, quantize
 from tillroll.sql_files import load_sql
 
@@ -48,6 +48,30 @@ def test_boxes_and_a_handed_on_bound_spare_most_leaves():
     assert tree.leaves_read == read
 
 
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("scale", [1, 2**26 + 1, 2**40 + 1])
+def test_queries_that_travel_together_keep_their_own_bounds(metric, scale):
+    points = np.random.default_rng(3).integers(-5, 6, (700, 3)) * scale
+    exact = points.astype(object)
+    distances = ((exact[:, None] - exact) ** 2).sum(axis=2)
+    costs = distances if metric == "squared_distance" else -exact @ exact.T
+    ranked = [sorted(zip(own, range(700))) for own in costs.tolist()]
+    bounds = [UNBOUNDED if row % 2 else own[row % 9] for row, own in enumerate(ranked)]
+
+    best = KdTree(np.arange(700), points, metric, 16).search_all(points, 5, bounds, range(700))
+    for row, is_found in enumerate(best.is_found):
+        expected = [pair for pair in ranked[row] if pair <= bounds[row] and pair[1] != row][:5]
+        assert list(zip(best.costs[row, is_found], best.ids[row, is_found])) == expected
+
+
+def test_queries_that_travel_together_still_spare_most_leaves():
+    points = np.random.default_rng(4).integers(0, 10_000, (16_384, 3))
+    tree = KdTree(np.arange(len(points)), points, "squared_distance", leaf_size=16)
+    best = tree.search_all(points, 3, [UNBOUNDED] * len(points))
+    assert best.ids[:, 0].tolist() == list(range(len(points)))
+    assert tree.leaves_read / len(points) < 40
+
+
 def test_a_crowd_of_equal_vectors_is_pruned_by_id():
     tree = KdTree(np.arange(4096)[::-1], np.ones((4096, 8), np.int64), "inner_product", 16)
     assert tree.search(np.ones(8, np.int64), 2, skip_id=0) == [(-8, 1), (-8, 2)]

@@ -1,10 +1,11 @@
-"""A KD-tree over the integer vectors of one shard.
+"""A KD-tree over the integer vectors of one shard, searched by many queries at once.
 
 Every metric is stated as a cost, so that a smaller (cost, id) is always the better neighbour.
+Costs and their floors come as matrices with a row per query.
 """
 
 import math
-from bisect import insort
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 
 import numpy as np
@@ -13,6 +14,9 @@ Neighbour = tuple[int, int]
 
 UNBOUNDED = (math.inf, 0)
 
+# This many queries walk the tree together, so that reading a leaf is one matrix product.
+_CONVOY = 512
+
 
 class InnerProduct:
     """The higher the inner product, the nearer."""
@@ -20,13 +24,13 @@ class InnerProduct:
     sign = -1
 
     @staticmethod
-    def costs(points: np.ndarray, query: np.ndarray) -> np.ndarray:
-        return -(points @ query)
+    def costs(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        return queries @ -points.T
 
     @staticmethod
-    def floors(low: np.ndarray, high: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """The cost of each box's corner that lies furthest along the query."""
-        return -(np.where(query > 0, high, low) @ query)
+    def floors(low: np.ndarray, high: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The cost of each box's corner that lies furthest along each query."""
+        return np.maximum(queries, 0) @ (low - high).T - queries @ low.T
 
 
 class SquaredDistance:
@@ -35,23 +39,54 @@ class SquaredDistance:
     sign = 1
 
     @staticmethod
-    def costs(points: np.ndarray, query: np.ndarray) -> np.ndarray:
-        return ((points - query) ** 2).sum(axis=1)
+    def costs(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        return (queries**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * queries @ points.T
 
     @staticmethod
-    def floors(low: np.ndarray, high: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """The cost of each box's point that lies closest to the query."""
-        return ((np.clip(query, low, high) - query) ** 2).sum(axis=1)
+    def floors(low: np.ndarray, high: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The cost of each box's point that lies closest to each query."""
+        queries = queries[:, None]
+        return ((np.clip(queries, low, high) - queries) ** 2).sum(axis=2)
 
 
 METRICS = {"inner_product": InnerProduct, "squared_distance": SquaredDistance}
 
 
+class Shortlists:
+    """Per query a row of the ``costs`` and ``ids`` of its ``k`` best neighbours, best first.
+
+    A row starts as copies of the query's bound, so its last place is always the one to beat.
+    ``is_found`` tells the real neighbours from what is left of those copies.
+    """
+
+    def __init__(self, bound_costs: np.ndarray, bound_ids: np.ndarray, k: int):
+        self.costs = np.repeat(bound_costs[:, None], k, axis=1)
+        self.ids = np.repeat(bound_ids[:, None], k, axis=1)
+        self.is_found = np.zeros(self.ids.shape, bool)
+
+    def admit(self, rows: np.ndarray, costs: np.ndarray, ids: np.ndarray | int) -> np.ndarray:
+        """Whether each cost and id is no worse than the kth neighbour in its row."""
+        kth_cost = self.costs[rows, -1]
+        return (costs < kth_cost) | ((costs == kth_cost) & (ids <= self.ids[rows, -1]))
+
+    def add(self, rows: np.ndarray, costs: np.ndarray, ids: np.ndarray) -> None:
+        """Sort candidates into their rows. A row may be named any number of times."""
+        touched, k = np.unique(rows), self.ids.shape[1]
+        is_found = np.append(np.ones(len(rows), bool), self.is_found[touched])
+        costs, ids = np.append(costs, self.costs[touched]), np.append(ids, self.ids[touched])
+        rows = np.append(rows, np.repeat(touched, k))
+        order = np.lexsort((ids, costs, rows))
+        best = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
+        self.costs[touched], self.ids[touched] = costs[best], ids[best]
+        self.is_found[touched] = is_found[best]
+
+
 class KdTree:
     """Halves the points at the median of their widest axis until at most ``leaf_size`` are left.
 
     Each node keeps the tightest box around its own points, and their smallest id, so that a
-    crowd of equal vectors is pruned by id instead of being read.
+    crowd of equal vectors is pruned by id instead of being read. ``leaves_read`` counts a leaf
+    once for each query that was compared with its points.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, metric: str, leaf_size: int):
@@ -76,41 +111,87 @@ class KdTree:
             self._spans += [(start, median), (median, stop)]
         self._low, self._high = np.array(lows), np.array(highs)
         self._reach = np.abs(np.array([lows[0], highs[0]], float)).max(axis=0)
-        self._ids, self._points = ids[order].tolist(), points[order]
+        self._ids, self._points = ids[order], points[order]
         self._metric = METRICS[metric]
         self.leaves_read = 0
 
     def search(
         self, query: np.ndarray, k: int, kth: Neighbour = UNBOUNDED, skip_id: int | None = None
     ) -> list[Neighbour]:
-        """The best ``k`` neighbours that are no worse than ``kth``, best first.
-
-        Nodes are opened in the order of the least cost their box allows, until that is worse
-        than the kth neighbour known so far.
+        """The neighbours that :meth:`search_all` finds for a single query."""
+        best = self.search_all(query[None], k, [kth], None if skip_id is None else [skip_id])
+        return list(zip(map(int, best.costs[best.is_found]), best.ids[best.is_found].tolist()))
+
+    def search_all(
+        self,
+        queries: np.ndarray,
+        k: int,
+        kth: Sequence[Neighbour],
+        skip_ids: Sequence[int] | None = None,
+    ) -> Shortlists:
+        """For each query, the best ``k`` that are no worse than its ``kth`` and not skipped.
+
+        The arithmetic is exact. It runs in the fastest type that holds every sum on the way.
         """
-        if ((self._reach + np.abs(query.astype(float))) ** 2).sum() >= 2.0**62:
-            query = query.astype(object)
-        best: list[Neighbour] = []
-        frontier = self._bounded(0, 1, query)
-        while frontier and frontier[0][:2] <= kth:
-            node = heappop(frontier)[2]
-            if (left := self._left_child[node]) is not None:
-                for child in self._bounded(left, left + 2, query):
-                    heappush(frontier, child)
-                continue
-            self.leaves_read += 1
-            start, stop = self._spans[node]
-            costs = self._metric.costs(self._points[start:stop], query)
-            for row in np.flatnonzero(costs <= kth[0]).tolist():
-                found = (int(costs[row]), self._ids[start + row])
-                if found <= kth and found[1] != skip_id:
-                    insort(best, found)
-                    del best[k:]
-                    if len(best) == k:
-                        kth = best[-1]
+        beyond = int(((self._reach + np.abs(queries.astype(float))) ** 2).sum(axis=1).max()) * 2 + 1
+        exact = np.float64 if beyond < 2**53 else np.int64 if beyond < 2**63 else object
+        bound_costs = np.array([max(-beyond, min(cost, beyond)) for cost, _ in kth], exact)
+        best = Shortlists(bound_costs, np.array([vec_id for _, vec_id in kth], np.int64), k)
+        queries = queries.astype(exact)
+        skipped = None if skip_ids is None else np.asarray(skip_ids)
+        for convoy in self._convoys(queries, np.arange(len(queries)), node=0):
+            for leaf, rows in self._best_first(queries, convoy, best):
+                self._read(leaf, queries, rows, skipped, best)
         return best
 
-    def _bounded(self, start: int, stop: int, query: np.ndarray) -> list[tuple[int, int, int]]:
-        """The best cost and id that each of a run of nodes can hold, and the node."""
-        floors = self._metric.floors(self._low[start:stop], self._high[start:stop], query)
-        return list(zip(floors.tolist(), self._first_id[start:stop], range(start, stop)))
+    def _convoys(self, queries: np.ndarray, rows: np.ndarray, node: int) -> Iterator[np.ndarray]:
+        """``rows`` in groups that head for the same part of the tree."""
+        if (left := self._left_child[node]) is None or len(rows) <= _CONVOY:
+            yield from (rows[start : start + _CONVOY] for start in range(0, len(rows), _CONVOY))
+        else:
+            goes_left = np.less_equal(*self._floors([left, left + 1], queries[rows]))
+            yield from self._convoys(queries, rows[goes_left], left)
+            yield from self._convoys(queries, rows[~goes_left], left + 1)
+
+    def _best_first(
+        self, queries: np.ndarray, convoy: np.ndarray, best: Shortlists
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Leaves in the order of the least cost their box allows, each with the queries it serves.
+
+        A query drops out at a node whose box cannot beat its kth neighbour at that moment.
+        """
+        frontier = [(0, self._first_id[0], 0, convoy, *self._floors([0], queries[convoy]))]
+        while frontier:
+            _, first_id, node, rows, floors = heappop(frontier)
+            rows = rows[best.admit(rows, floors, first_id)]
+            if not len(rows):
+                continue
+            if (left := self._left_child[node]) is None:
+                yield node, rows
+                continue
+            for child, floors in enumerate(self._floors([left, left + 1], queries[rows]), left):
+                heappush(frontier, (floors.min(), self._first_id[child], child, rows, floors))
+
+    def _floors(self, nodes: list[int], queries: np.ndarray) -> np.ndarray:
+        """For each node, the least cost that its box allows each query."""
+        low, high = (corners[nodes].astype(queries.dtype) for corners in (self._low, self._high))
+        return self._metric.floors(low, high, queries).T
+
+    def _read(
+        self,
+        leaf: int,
+        queries: np.ndarray,
+        rows: np.ndarray,
+        skip_ids: np.ndarray | None,
+        best: Shortlists,
+    ) -> None:
+        self.leaves_read += len(rows)
+        own = slice(*self._spans[leaf])
+        costs = self._metric.costs(self._points[own].astype(queries.dtype), queries[rows])
+        query, point = np.divmod(np.flatnonzero(costs <= best.costs[rows, -1:]), costs.shape[1])
+        rows, costs, ids = rows[query], costs[query, point], self._ids[own][point]
+        is_new = best.admit(rows, costs, ids)
+        if skip_ids is not None:
+            is_new &= ids != skip_ids[rows]
+        if is_new.any():
+            best.add(rows[is_new], costs[is_new], ids[is_new])

@@ -111,14 +111,14 @@ def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
 def _search_shard(
     k: int, metric: str, exclude_self: bool, leaf_size: int, shard: pa.Table, block: pa.Table
 ) -> pa.Table:
-    found = []
-    if shard.num_rows and block.num_rows:
-        both = _padded(pa.chunked_array(shard["vector"].chunks + block["vector"].chunks))
-        points, queries = np.split(both, [shard.num_rows])
-        tree = KdTree(shard["vec_id"].to_numpy(), points, metric, leaf_size)
-        visits = zip(block["vec_id"].to_pylist(), queries, block["kth"].to_pylist())
-        for query_id, query, kth in visits:
-            skip_id = query_id if exclude_self else None
-            best = tree.search(query, k, tuple(kth or UNBOUNDED), skip_id)
-            found += [(query_id, vec_id, cost, at) for at, (cost, vec_id) in enumerate(best, 1)]
-    return pa.table(list(np.array(found, np.int64).reshape(-1, len(_FOUND)).T), names=_FOUND)
+    if not (shard.num_rows and block.num_rows):
+        return pa.table({name: pa.array([], pa.int64()) for name in _FOUND})
+    both = _padded(pa.chunked_array(shard["vector"].chunks + block["vector"].chunks))
+    points, queries = np.split(both, [shard.num_rows])
+    tree = KdTree(shard["vec_id"].to_numpy(), points, metric, leaf_size)
+    query_ids = block["vec_id"].to_numpy()
+    bounds = [kth or UNBOUNDED for kth in block["kth"].to_pylist()]
+    best = tree.search_all(queries, k, bounds, query_ids if exclude_self else None)
+    rows, places = found = np.nonzero(best.is_found)
+    columns = [query_ids[rows], best.ids[found], best.costs[found].astype(np.int64), places + 1]
+    return pa.table(columns, names=_FOUND)
