@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tillroll.llm.pii import names
+from tillroll.llm.pii import names, streets
 
 
 class Mention(NamedTuple):
@@ -92,13 +92,25 @@ _ASSIGNED = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["'
 _IN_EMAIL = r"\p{Latin}\p{Cyrillic}\p{Greek}0-9_\-"
 _EMAIL = rf"(?<![{_IN_EMAIL}.+])\.*+\K[{_IN_EMAIL}.+]++@(?:[{_IN_EMAIL}]++\.)+[{_IN_EMAIL}]{{2,}}"
 _SECRET = rf"""{_ASSIGNED}\K(?!(?<=: ?)\p{{L}}++[.,]?(?:\s|$))[^\s"',;\0]{{6,}}(?<!\.)"""
+_URL_PASSWORD = r"://[^\s:/@]*+:\K[^\s/@\0]++(?=@)"
+_WEB_TOKEN = r"(?<![_-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+\K[\w+/=]++(?:\r?\n[\w+/=]++)*+"
 
 # In order of precedence: what one finds is hidden from those after it.
 _PATTERNS = (
+    _Pattern("encoded_secret", "PRIVATE KEY", regex.compile(_PRIVATE_KEY, regex.ASCII), _signs),
+    _pattern("encoded_secret", "eyJ", _WEB_TOKEN),
+    _Pattern("secret", r"://\S*@", regex.compile(_URL_PASSWORD), str),
     _Pattern("secret", _ASSIGNED, regex.compile(_SECRET), str),
     _pattern("secret", KEY_PREFIX, rf"(?:{KEY_PREFIX})[0-9A-Za-z-]{{16,}}", str),
     _Pattern("email", "@", regex.compile(_EMAIL), str.lower),
     _pattern("iban", r"[A-Z]{2}\d\d", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?", _iban),
+    _pattern(
+        "mac_address",
+        r"(?:[[:xdigit:]]{2}[:-]){5}",
+        r"(?<!\b\w\w[:-])(?i:[\da-f]{2}([:-])(?:[\da-f]{2}\1){4}[\da-f]{2})(?!\1\w)",
+        lambda text: _signs(text).lower(),
+    ),
     _pattern("ipv6", r":[[:xdigit:]]*:", r"(?i:[\da-f]{3,4}(?:::?[\da-f]{1,4}){1,7})", _ipv6),
     _pattern("ipv4", r"\d\.\d+\.\d+\.\d", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     _pattern(
@@ -115,6 +127,7 @@ _PATTERNS = (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}",
         lambda text: _signs(text)[-10:],
     ),
+    _Pattern("street_address", streets.CUE, streets.ADDRESS, lambda text: text.replace(",", "")),
 )
 
 
@@ -123,7 +136,7 @@ def _any_of(words: Iterable[Iterable[str]]) -> str:
 
 
 class _People:
-    """Names that begin with a known given name or go with a form of address.
+    """Names that begin with a known given name, or go with a form of address or an introduction.
 
     Given name and surname are separate entities. Once a text has introduced a person, either
     word alone is a mention too, so "Anna Weber" and a later "Weber" stay the same person.
@@ -133,15 +146,18 @@ class _People:
     _known = _any_of(listed for script in _cased for listed in script.given_names.values()).title()
     _title, _honorific = _any_of(names.TITLES.values()), _any_of(names.HONORIFICS.values())
     _word = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?\b"
+    _introduction = "|".join(names.INTRODUCTIONS)
     _person = regex.compile(
         rf"\b(?:(?P<title>{_title})\.? )++(?:(?P<given>{_word}) )?(?P<surname>{_word})"
         rf"|\b(?P<given>{_known}) (?:(?P<given>{_known}) |\p{{Lu}}\. )?(?P<surname>{_word})"
+        rf"|\b(?i:{_introduction}) (?!(?:{_title})\b|(?:{_known}) \p{{Lu}})"
+        rf"(?P<given>{_word})(?: (?P<surname>{_word}))?"
         rf"|(?P<surname>{_any_of(_han.surname_endings.values())})"
         rf"(?P<given>\p{{Han}}{{1,2}})??(?P<honorific>{_honorific})"
     )
     _capitalised = regex.compile(rf"\b(?:{_word}|\p{{Lu}}{{2,}}+\b)")
 
-    cue = rf"(?:{_known}|{_title})\.? |{_honorific}"
+    cue = rf"(?:{_known}|{_title}|(?i:{_introduction}))\.? |{_honorific}"
 
     def find(self, text: str) -> Iterator[Mention]:
         introduced = list(chain.from_iterable(map(self._parts, self._person.finditer(text))))
@@ -158,8 +174,8 @@ class _People:
         for given, span in zip(person.captures("given"), person.spans("given")):
             listed = names.gender_in(names.script_of(given).given_names, given.lower())
             yield Mention(*span, "given_name", given.lower(), listed or max(addressed))
-        surname = person["surname"].lower()
-        yield Mention(*person.span("surname"), "surname", surname, names.surname_gender(surname))
+        if surname := (person["surname"] or "").lower():
+            yield Mention(*person.span("surname"), "surname", surname, names.surname_gender(surname))
 
 
 _DETECTORS = (*_PATTERNS, _People())

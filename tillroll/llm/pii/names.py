@@ -75,6 +75,16 @@ TITLES = _by_gender(
 )
 HONORIFICS = _by_gender("女士 小姐", "先生")
 
+# Phrases by which people give their own name.
+INTRODUCTIONS = (
+    "my name is",
+    "mein name ist",
+    "je m['’]appelle",
+    "me llamo",
+    "меня зовут",
+    "με λένε",
+)
+
 _LETTERS = [(regex.compile(rf"\p{{{script.name}}}"), script) for script in SCRIPTS]
 
 

@@ -7,7 +7,7 @@ from random import Random
 
 import regex
 
-from tillroll.llm.pii import names
+from tillroll.llm.pii import names, streets
 from tillroll.llm.pii.detection import KEY_PREFIX, iban_remainder, luhn_remainder
 
 # Each round of attempts keeps less of the original's shape, and so has more to choose from.
@@ -53,6 +53,12 @@ def propose(key: bytes, kind: str, value: str, gender: str, attempt: int) -> str
         case "ipv6":
             network = ipaddress.IPv6Address(value).packed[:2]
             return ipaddress.IPv6Address(network + chance.randbytes(14)).compressed
+        case "mac_address":
+            return value[:2] + chance.randbytes(5).hex()
+        case "street_address":
+            return _street_address(key, chance, value, looseness)
+        case "encoded_secret":
+            return value[:3] + _secret(chance, value[3:])
         case _:
             return _secret(chance, value + "0" * looseness)
 
@@ -66,6 +72,11 @@ def spelt_like(mention: str, kind: str, surrogate: str) -> str:
             return surrogate.upper()
         model = (mention if kind == "email" else mention[0]).ljust(len(surrogate))
         return "".join(new.upper() if old.isupper() else new for old, new in zip(model, surrogate))
+    if kind == "street_address":
+        words = zip(mention.split(" "), surrogate.split(" "))
+        return " ".join(new + "," * old.endswith(",") for old, new in words)
+    if kind == "mac_address" and mention.isupper():
+        surrogate = surrogate.upper()
     fresh = reversed(surrogate)
     return "".join(next(fresh, sign) if sign.isalnum() else sign for sign in mention[::-1])[::-1]
 
@@ -94,6 +105,18 @@ def _domain(key: bytes, domain: str) -> str:
     return _scrambled(chance, domain[:suffix]) + domain[suffix:]
 
 
+def _street_address(key: bytes, chance: Random, address: str, looseness: int) -> str:
+    """Another house number. The street is drawn from its name, so neighbours stay neighbours."""
+
+    def replaced(part: regex.Match) -> str:
+        if part["number"]:
+            return str(chance.randrange(1, 10)) + _digits(chance, len(part[0]) - 1 + looseness)
+        street = hmac.digest(key, f"street\0{part[0]}".encode(), "sha256")
+        return _scrambled(Random(street), part[0])
+
+    return streets.IDENTIFYING_PART.sub(replaced, address)
+
+
 def _octet(chance: Random, octet: str, looseness: int) -> str:
     digits = len(octet)
     low, high = (1, 255) if looseness else (10 ** (digits - 1), min(10**digits, 255))
