@@ -175,7 +175,8 @@ class _People:
             listed = names.gender_in(names.script_of(given).given_names, given.lower())
             yield Mention(*span, "given_name", given.lower(), listed or max(addressed))
         if surname := (person["surname"] or "").lower():
-            yield Mention(*person.span("surname"), "surname", surname, names.surname_gender(surname))
+            gender = names.surname_gender(surname)
+            yield Mention(*person.span("surname"), "surname", surname, gender)
 
 
 _DETECTORS = (*_PATTERNS, _People())
