@@ -23,8 +23,9 @@ from tillroll.plans import etl, reporting
 from tillroll.plans.etl import LoadOptions, UnreadableInputError
 from tillroll.plans.scan_cost import REPORT_COLUMNS, scan_costs
 from tillroll.schema import CLEAN_COLUMNS
-from tillroll.sources import csv_files, parquet
+from tillroll.sources import parquet
 from tillroll.sources.csv_archive import restore_files
+from tillroll.sources.csv_files import CsvFiles
 from tillroll.sources.csv_reader import Deliveries
 from tillroll.sources.csv_values import parse_lines
 from tillroll.sources.tables import read_table
@@ -216,12 +217,23 @@ def test_a_header_is_found_beyond_the_first_split(spark, inbox, run):
         assert tuples(run(strict=True).audit()) == [(1, 0, 0, 1)]
 
 
-def test_headers_are_fetched_for_a_run_of_files_at_a_time(inbox, run, monkeypatch):
-    monkeypatch.setattr(csv_files, "_FILES_PER_TABLE", 2)
+def test_files_that_share_a_task_each_have_their_header(spark, inbox, run):
     for number in range(5):
         deliver(inbox / f"{number}.csv", f"{number},2025-01-02,A,1,10,4")
     (inbox / "without a line end.csv").write_text(HEADER)
-    assert tuples(run(strict=True).audit()) == [(5, 0, 0, 5)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionNum": 1}):
+        assert tuples(run(strict=True).audit()) == [(5, 0, 0, 5)]
+        assert spark.conf.get("spark.sql.files.maxPartitionNum") == "1"
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_tasks_read_a_file_only_up_to_its_header_however_long(spark, inbox, multi_line):
+    long_header = f"{HEADER},{'x' * 20_000}"
+    deliver(inbox / "a.csv", *["1,2025-01-02,A,1,10,4"] * 20_000, header=long_header)
+    (inbox / "blank.csv").write_text("\n\n")
+    headers = CsvFiles(spark, str(inbox), multi_line).first_lines().select("FileName", "HeaderText")
+    assert 1 <= task_metric(spark, "inputRecords", headers.collect) < 10
+    assert sorted_tuples(headers) == [("a.csv", long_header), ("blank.csv", None)]
 
 
 def test_the_text_is_scanned_once(spark, inbox):

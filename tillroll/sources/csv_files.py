@@ -2,18 +2,16 @@
 
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from itertools import count
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import files
 from tillroll.functions.text import percent_decode
-from tillroll.workspace import materialize
+from tillroll.sources.file_starts import first_row_of_each_file
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HAS_TEXT = f"LineText not in ('', '{BYTE_ORDER_MARK}')"
@@ -26,11 +24,6 @@ _HOUSEKEEPING = re.compile(
     r"_(SUCCESS|temporary|(common_|spark_)?metadata|(started|committed)_.*)|\.(.*\.crc|(?!.*csv).*)"
 )
 
-_FILES_AT_ONCE = 32
-_FILES_PER_TABLE = 50_000
-_PEEK_BYTES = 8192
-_FIRST_LINE = pa.schema({"Source": pa.string(), "HeaderText": pa.binary()})
-
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -49,7 +42,7 @@ class CsvFiles:
 
         A line ends at a line feed. A carriage return is part of the text unless it comes last.
         """
-        paths = [files.literal_glob(path) for path in self.only] or [self.path]
+        paths = self._globs()
         reader = self.spark.read.option("recursiveFileLookup", True)
         try:
             if self.multi_line:
@@ -76,18 +69,16 @@ class CsvFiles:
     def first_lines(self) -> DataFrame:
         """Per ``Source``: its first non-empty line as ``HeaderText``, ``FileName`` and ``Part``.
 
-        A Spark scan cannot stop early. So the first few kilobytes of each file are fetched through
-        Hadoop as the files are listed, and only a file whose header does not end there is scanned
-        for it. A file's name is its path below the input folder, which keeps the order of files
-        the same wherever that folder is moved.
+        Executors read each file up to that line and no further. A file with only empty lines has
+        a null header. A file's name is its path below the input folder, which keeps the order of
+        files the same wherever that folder is moved.
         """
-        listed = self.lines().inputFiles()
-        headers, unsettled = self._peek(listed[:_FILES_PER_TABLE])
-        for start in range(_FILES_PER_TABLE, len(listed), _FILES_PER_TABLE):
-            more, more_unsettled = self._peek(listed[start : start + _FILES_PER_TABLE])
-            headers, unsettled = headers.union(materialize(more)), unsettled + more_unsettled
-        if unsettled:
-            headers = headers.union(scan_for_first_lines(replace(self, only=unsettled).lines()))
+        starts = first_row_of_each_file(
+            self.spark, lambda session: replace(self, spark=session).lines().where(HAS_TEXT)
+        )
+        listed = self.spark.read.load(self._globs(), "binaryFile", recursiveFileLookup=True)
+        sources = listed.selectExpr("_metadata.file_path as Source")
+        headers = scan_for_first_lines(starts.unionByName(sources, allowMissingColumns=True))
 
         relative = F.regexp_replace("Source", self._folder_pattern(), "")
         above, name, part = (F.regexp_extract(relative, _PART_OF_DELIVERY, n) for n in (1, 2, 3))
@@ -109,30 +100,8 @@ class CsvFiles:
                 if not (_HOUSEKEEPING.fullmatch(name) or any(f[0] in "_." for f in folders)):
                     found.append(relative)
 
-    def _peek(self, uris: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """The headers that lie within the start of their file, and the paths of the other files."""
-        jvm, settings = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
-        as_path, as_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
-        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
-        system = as_path(self.path).getFileSystem(settings)
-
-        def peek(uri: str) -> dict:
-            path = as_path(name := as_path(as_uri(uri)).toString())
-            stream = system.open(path)
-            try:
-                if codec := codecs.getCodec(path):
-                    stream = codec.createInputStream(stream)
-                header = _header_within(stream.readNBytes(_PEEK_BYTES), self.multi_line)
-            finally:
-                stream.close()
-            return {"Source": path.toUri().toString(), "HeaderText": header, "Path": name}
-
-        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-            peeked = list(pool.map(peek, uris))
-        found = pa.Table.from_pylist([file for file in peeked if file["HeaderText"]], _FIRST_LINE)
-        headers = self.spark.createDataFrame(found).coalesce(1)
-        unsettled = [file["Path"] for file in peeked if not file["HeaderText"]]
-        return headers.withColumn("HeaderText", F.col("HeaderText").cast("string")), unsettled
+    def _globs(self) -> list[str]:
+        return [files.literal_glob(path) for path in self.only] or [self.path]
 
     def _folder_pattern(self) -> str:
         """A pattern for the start of a file's URI, up to the last folder that is named in full."""
@@ -147,11 +116,3 @@ def scan_for_first_lines(lines: DataFrame) -> DataFrame:
     """Per ``Source``, its first non-empty line as ``HeaderText``, or else null."""
     first = f"min(if({HAS_TEXT}, struct(Split, Line, LineText), null)).LineText as HeaderText"
     return lines.groupBy("Source").agg(F.expr(first))
-
-
-def _header_within(start: bytes, multi_line: bool) -> bytes | None:
-    """The first non-empty line, as a scan gives it, if it ends within the ``start`` of a file."""
-    mark = BYTE_ORDER_MARK.encode()
-    text = re.sub(rb"^(?:(?:%s)?\r?\n)+" % mark, b"", bytes(start).removeprefix(mark))
-    found = re.match(rb'(?:%s)?((?:"[^"]*"|[^"\n])*)\n' % mark if multi_line else rb"(.*)\n", text)
-    return found and found[1].removesuffix(b"\r")
