@@ -20,6 +20,7 @@ from tests.support import (
 )
 from tillroll.models import baskets, daily_revenue, queries, segments
 from tillroll.models.repeat_purchase import repeat_purchase_model
+from tillroll.settings import ROWS_PER_SALT
 from tillroll.sources.tables import clean_feed, raw_feed
 
 
@@ -61,7 +62,8 @@ def test_purchase_rank_equals_a_dense_power_iteration(spark, data_dir):
     assert ranked.Score[names].to_numpy() == pytest.approx(scores, rel=1e-11)
 
 
-def test_margin_effects_equal_plain_backfitting(spark, data_dir):
+@pytest.mark.parametrize("cells_per_task", [ROWS_PER_SALT.default, 3])
+def test_margin_effects_equal_plain_backfitting(spark, data_dir, cells_per_task):
     orders = kept_orders(data_dir).dropna(subset=["CustomerID", "ProductName", "ProfitMarginPct"])
     mean = orders.ProfitMarginPct.mean()
     excess, customer = orders.ProfitMarginPct - mean, 0
@@ -75,7 +77,8 @@ def test_margin_effects_equal_plain_backfitting(spark, data_dir):
         }
     )
 
-    found = as_pandas(queries.margin_effects(spark, data_dir)).set_index(["Factor", "Label"])
+    with session_settings(spark, {ROWS_PER_SALT.key: cells_per_task}):
+        found = as_pandas(queries.margin_effects(spark, data_dir)).set_index(["Factor", "Label"])
     assert len(found) == len(expected)
     assert found.loc[expected.index].to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-8)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents
 from tillroll.operators.joins import Lookup
-from tillroll.workspace import materialize_measured
+from tillroll.settings import ROWS_PER_SALT
+from tillroll.workspace import materialize, materialize_measured
 
 
 def margin_effects(orders: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -13,7 +14,8 @@ def margin_effects(orders: DataFrame, sweeps: int = 10) -> DataFrame:
 
     Margin is modelled as the overall mean plus a product effect plus a customer effect. A sweep
     fits the products and then the customers. Sweeps run on one cell per customer and product,
-    kept partitioned by customer, so only the per-product sums are shuffled.
+    kept partitioned by customer, so only the per-product sums are shuffled. A customer with more
+    cells than one task should take stays spread out, and is totalled by partial sums instead.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
@@ -52,9 +54,10 @@ def _fit_products(cells: DataFrame, sweeps: int) -> Lookup:
     """Each product's ``ProductMargin``, the overall mean included, after the last sweep."""
     customer = Window.partitionBy("CustomerID")
     effect = _margin_beyond("ProductMargin").over(customer) / F.sum("Orders").over(customer)
-    by_customer = cells.repartition("CustomerID").sortWithinPartitions("CustomerID").persist()
+    narrow, wide = _split_off_wide_customers(cells)
+    by_customer = narrow.repartition("CustomerID").sortWithinPartitions("CustomerID").persist()
     try:
-        adjusted = by_customer.withColumn("CustomerEffect", F.lit(0.0))
+        adjusted = cells.withColumn("CustomerEffect", F.lit(0.0))
         for _ in range(sweeps):
             margins = adjusted.groupBy("ProductName").agg(
                 F.sum("Orders").alias("ProductOrders"),
@@ -62,11 +65,32 @@ def _fit_products(cells: DataFrame, sweeps: int) -> Lookup:
             )
             products = Lookup(margins, "ProductName")
             adjusted = products.attach(by_customer).withColumn("CustomerEffect", effect)
+            if wide is not None:
+                adjusted = adjusted.unionByName(_with_summed_effect(products.attach(wide)))
         return products
     finally:
         by_customer.unpersist()
 
 
+def _split_off_wide_customers(cells: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The cells of the customers who fit into one task, and those of the others, if any."""
+    too_many = F.col("count") > ROWS_PER_SALT.value(cells.sparkSession)
+    sizes = cells.groupBy("CustomerID").count()
+    wide = Lookup(sizes.where(too_many), "CustomerID", rows_per_key="count")
+    if not wide.row_count:
+        return cells, None
+    marked = materialize(wide.attach(cells, "left"))
+    return marked.where("count is null").drop("count"), marked.where(too_many).drop("count")
+
+
+def _with_summed_effect(cells: DataFrame) -> DataFrame:
+    effects = cells.groupBy("CustomerID").agg(
+        (_margin_beyond("ProductMargin") / F.sum("Orders")).alias("CustomerEffect"),
+        F.count("*").alias("Cells"),
+    )
+    return Lookup(effects, "CustomerID", rows_per_key="Cells").attach(cells).drop("Cells")
+
+
 def discount_response_fit(orders: DataFrame) -> DataFrame:
     """Per category, the least-squares line of quantity on discount, for discounts under 100%.
 
