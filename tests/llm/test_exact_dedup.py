@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import corpus_sql, documents
+from tests.llm.corpora import assert_columns_survive, corpus_sql, documents, ids_of
 from tests.support import assert_same_table, sorted_tuples
 from tillroll.llm import __main__ as command_line
 from tillroll.llm import queries
-from tillroll.llm.exact_dedup import find_copies
+from tillroll.llm.exact_dedup import drop_copies, find_copies
 from tillroll.sql_files import load_sql
 
 
@@ -40,6 +40,19 @@ def test_odd_rows(odd_docs, no_docs):
         assert_same_table(find_copies(docs), by_sql(docs))
 
 
+def test_dropping_copies_leaves_the_kept_rows_as_they_were(spark, as_if_huge):
+    docs = documents(spark, [*["Hot", "hot"] * 40, "alone", None, ""])
+    kept = drop_copies(docs, keep=F.min, content=F.lower("text"))
+    assert sorted_tuples(kept.select("doc_id", "text")) == [(0, "Hot"), (80, "alone"), (81, None)]
+
+
+def test_dropping_copies_of_odd_rows(odd_docs, no_docs):
+    kept = drop_copies(odd_docs)
+    assert ids_of(kept) == [2, 3, 4, 5, 6, 6, 7, 8, 9, None]
+    assert_columns_survive(kept)
+    assert drop_copies(no_docs).count() == 0
+
+
 def test_the_command_line_stores_the_result(spark, corpus, corpus_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["exact_dedup", corpus_dir, str(tmp_path / "copies")])

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll import files
 from tillroll.functions.text import quote_name
+from tillroll.operators.joins import Lookup
+from tillroll.operators.ordered import first_per_group
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -46,6 +48,27 @@ def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
     return packed.select(document.alias("document")).select("document.*")
 
 
+def without_surplus(docs: DataFrame, row_digest: Column, members: DataFrame) -> DataFrame:
+    """``docs`` with a single row left of each group of duplicates.
+
+    ``members`` lists each row that is not alone in its group by its ``doc_id`` and its ``digest``,
+    which ``row_digest`` works out, and says whether it ``is_keeper``. Where several rows answer to
+    a keeper's id and digest, one of them stays.
+    """
+    row_key = ["doc_id", "digest"]
+    surplus = Lookup(
+        members.groupBy(*row_key, "is_keeper").count().where("not is_keeper or count > 1"),
+        *row_key,
+        rows_per_key="count",
+        repeated_keepers=F.count_if("is_keeper"),
+    )
+    marked = surplus.attach(pack(docs, "doc_id", row_digest.alias("digest")), "left")
+    kept = marked.where("is_keeper is null")
+    if surplus.measured["repeated_keepers"]:
+        kept = kept.unionByName(first_per_group(marked.where("is_keeper"), row_key, ["doc_id"]))
+    return unpack(kept)
+
+
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that ``operator`` gives, in exactly the columns of ``docs``.
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.corpus import without_surplus
 from tillroll.workspace import materialize
 
 # Only the most frequent digests are salted. Any other holds under 1/100,000 of the rows.
@@ -31,7 +32,7 @@ def find_copies(
     ``sqrt(n / unsalted_copies)`` salts, so neither a salt's members nor a digest's winners grow
     faster than the root of n. A text is shuffled once, and again only as the winner of a salt.
     """
-    content = F.coalesce(F.col("text") if content is None else content, F.lit(""))
+    content = _compared(content)
     routed = docs.select("doc_id", content.alias("content"), digest(content).alias("digest"))
     salts = materialize(
         routed.groupBy("digest")
@@ -75,3 +76,22 @@ def find_copies(
         .select(F.inline("members"), *verdict)
         .selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id as kept", "text_sha256")
     )
+
+
+def drop_copies(
+    docs: DataFrame, keep: Callable[[str], Column] = F.max, content: Column | None = None
+) -> DataFrame:
+    """Exactly one row of each group of :func:`find_copies`, with all its columns as they were.
+
+    That holds for a repeated row as well, and for all null and empty texts together.
+    """
+    members = find_copies(docs, keep, content).where("group_size > 1")
+    return without_surplus(
+        docs,
+        F.sha2(_compared(content), 256),
+        members.selectExpr("doc_id", "text_sha256 as digest", "kept as is_keeper"),
+    )
+
+
+def _compared(content: Column | None) -> Column:
+    return F.coalesce(F.col("text") if content is None else content, F.lit(""))

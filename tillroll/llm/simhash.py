@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_index import POSITIONS, close_links
 from tillroll.llm.components import connected_components
-from tillroll.llm.corpus import pack, text_key, unpack
+from tillroll.llm.corpus import text_key, without_surplus
 from tillroll.llm.texts import WINDOW_CHARACTERS, each_utf8
 from tillroll.operators.joins import Lookup
-from tillroll.operators.ordered import first_per_group
 from tillroll.workspace import materialize
 
 _SEED = 42
@@ -86,23 +85,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, shard_size: int = 1024
 ) -> DataFrame:
     """Exactly one row of each component of :func:`near_duplicate_groups`: that with its id."""
-    row_key = ["doc_id", "text_key"]
-    is_keeper = F.expr("doc_id <=> keeper.doc_id and text_key = keeper.text_key")
-    surplus = Lookup(
-        _grouped(docs, shingle_words, max_distance, shard_size)
-        .where("component_size > 1")
-        .groupBy(*row_key, is_keeper.alias("is_keeper"))
-        .count()
-        .where("not is_keeper or count > 1"),
-        *row_key,
-        rows_per_key="count",
-        repeated_keepers=F.count_if("is_keeper"),
+    members = _grouped(docs, shingle_words, max_distance, shard_size).where("component_size > 1")
+    is_keeper = "doc_id <=> keeper.doc_id and text_key = keeper.text_key as is_keeper"
+    return without_surplus(
+        docs, text_key(), members.selectExpr("doc_id", "text_key as digest", is_keeper)
     )
-    marked = surplus.attach(pack(docs, "doc_id", text_key()), "left")
-    kept = marked.where("is_keeper is null")
-    if surplus.measured["repeated_keepers"]:
-        kept = kept.unionByName(first_per_group(marked.where("is_keeper"), row_key, ["doc_id"]))
-    return unpack(kept)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
