@@ -2,11 +2,14 @@
 
 import hashlib
 import os
+import sys
+from itertools import chain
 from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +17,7 @@ from hypothesis import strategies as st
 from tests.support import assert_same_table, sorted_tuples
 from tillroll.llm import queries, recipe
 from tillroll.llm.byte_pairs import Codec
+from tillroll.llm.pieces import split_pieces
 from tillroll.llm.tokenizing import SPLIT_PATTERN, Tokenizer, read_ranks
 
 
@@ -38,12 +42,29 @@ def ids_of(codec, text):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \n\t\x1c\x85'stdeé1漢"))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\t\x1c\x85'stdeé1漢"))
 def test_any_text_encodes_like_tiktoken_and_decodes_to_itself(codec, expected_ids, text):
     assert ids_of(codec, text).tolist() == expected_ids(text)
     assert codec.decode(ids_of(codec, text)) == text.encode()
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classed_as_tiktoken_classes_it(character_class):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    vocabulary = {"pat_str": character_class, "mergeable_ranks": single_bytes, "special_tokens": {}}
+    members = bytes(tiktoken.Encoding("own", **vocabulary).encode_ordinary(everything)).decode()
+    found = chain.from_iterable(split_pieces(everything, regex.compile(character_class)))
+    assert not set(found) ^ set(members)
+
+
+@pytest.mark.parametrize("repeats", [1, 10_000])
+def test_letters_newer_than_tiktoken_split_like_signs(codec, expected_ids, repeats):
+    text = "a\U000323b0's \ua7ce'll 7\U00011de0'd" * repeats
+    assert ids_of(codec, text).tolist() == expected_ids(text)
+    assert codec.decode(ids_of(codec, text)) == text.encode()
+
+
 @pytest.mark.parametrize("unit", ["a", " ", "ab", "=-", "漢字", "😀", "0", "the", "<|endoftext|>"])
 def test_long_runs_whose_merges_ripple_across_the_seam(codec, expected_ids, unit):
     for repeats in (3, 33, 1001, 20_003):

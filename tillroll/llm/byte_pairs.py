@@ -6,14 +6,13 @@ would also have been the first within that pair. This is what lets a join stop e
 """
 
 import struct
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import islice
 
 import numpy as np
 import regex
 
-from tillroll.llm.texts import WINDOW_CHARACTERS
+from tillroll.llm.pieces import split_pieces
 
 Tokens = tuple[int, ...]
 
@@ -53,14 +52,8 @@ class Codec:
     def encode(self, text: str) -> bytes:
         """The ids of all of ``text``. No token spans two matches of the split pattern."""
         ids_of = self._piece_ids.__getitem__
-        return b"".join(b"".join(map(ids_of, pieces)) for pieces in self._split(text))
-
-    def _split(self, text: str) -> Iterable[list[str]]:
-        """The matches of the pattern, a bounded number at a time."""
-        if len(text) <= WINDOW_CHARACTERS and not self._pattern.groups:
-            return [self._pattern.findall(text)]
-        pieces = map(regex.Match.group, self._pattern.finditer(text))
-        return iter(lambda: list(islice(pieces, WINDOW_CHARACTERS)), [])
+        portions = split_pieces(text, self._pattern)
+        return b"".join(b"".join(map(ids_of, pieces)) for pieces in portions)
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
