@@ -3,13 +3,12 @@
 import hashlib
 import os
 import sys
-from itertools import chain
+from itertools import product
 from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,8 +16,8 @@ from hypothesis import strategies as st
 from tests.support import assert_same_table, sorted_tuples
 from tillroll.llm import queries, recipe
 from tillroll.llm.byte_pairs import Codec
-from tillroll.llm.pieces import split_pieces
-from tillroll.llm.tokenizing import SPLIT_PATTERN, Tokenizer, read_ranks
+from tillroll.llm.pieces import SPLIT_PATTERN, Splitter
+from tillroll.llm.tokenizing import Tokenizer, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -54,10 +53,18 @@ def test_every_character_is_classed_as_tiktoken_classes_it(character_class):
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     vocabulary = {"pat_str": character_class, "mergeable_ranks": single_bytes, "special_tokens": {}}
     members = bytes(tiktoken.Encoding("own", **vocabulary).encode_ordinary(everything)).decode()
-    found = chain.from_iterable(split_pieces(everything, regex.compile(character_class)))
+    found = Splitter(character_class).pieces(everything).cast("string").to_pylist()
     assert not set(found) ^ set(members)
 
 
+def test_the_customary_split_finds_just_the_matches_of_its_pattern():
+    by_classes, by_search = Splitter(SPLIT_PATTERN), Splitter(f"(?:{SPLIT_PATTERN})")
+    short = ["".join(signs) for size in range(6) for signs in product(" \n'sl1é!", repeat=size)]
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    for text in [*short, "".join(short), everything]:
+        assert by_classes.pieces(text).equals(by_search.pieces(text)), text[:9]
+
+
 @pytest.mark.parametrize("repeats", [1, 10_000])
 def test_letters_newer_than_tiktoken_split_like_signs(codec, expected_ids, repeats):
     text = "a\U000323b0's \ua7ce'll 7\U00011de0'd" * repeats

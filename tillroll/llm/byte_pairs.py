@@ -6,15 +6,18 @@ would also have been the first within that pair. This is what lets a join stop e
 """
 
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillroll.llm.pieces import split_pieces
+from tillroll.llm.pieces import Splitter
 
-Tokens = tuple[int, ...]
+# Ids end to end, each as a little-endian integer of _ID bytes.
+Tokens = bytes
+_ID = 4
 
 _LEAF_IDS = 1 << 12
 _REMEMBERED_ENTRIES = 1 << 18
@@ -41,24 +44,31 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._ranks = ranks
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._tokens = np.full(max(ranks.values()) + 1, None, object)
         for token, rank in ranks.items():
             self._tokens[rank] = token
+        self._ids = {token: rank.to_bytes(_ID, "little") for token, rank in ranks.items()}
         self._piece_ids = _Memo(self._encode_piece)
         self._halves = _Memo(self.reduce)
         self._windows = _Memo(self._encode_afresh)
 
     def encode(self, text: str) -> bytes:
         """The ids of all of ``text``. No token spans two matches of the split pattern."""
-        ids_of = self._piece_ids.__getitem__
-        portions = split_pieces(text, self._pattern)
-        return b"".join(b"".join(map(ids_of, pieces)) for pieces in portions)
+        return self.encode_all([text])[0].as_py()
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = (self._ranks[data],) if data in self._ranks else self.reduce(data)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def encode_all(self, texts: Iterable[str]) -> pa.LargeBinaryArray:
+        """What :meth:`encode` gives for each text. A piece is looked up once for all of them."""
+        by_text = [self._splitter.pieces(text) for text in texts]
+        pieces = pa.chunked_array(by_text, pa.large_binary()).combine_chunks().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._piece_ids.__getitem__, distinct)), pa.large_binary())
+        starts = np.cumsum([0, *map(len, by_text)])
+        in_order = pa.LargeListArray.from_arrays(starts, ids.take(pieces.indices))
+        return pc.binary_join(in_order, pa.scalar(b"", pa.large_binary()))
+
+    def _encode_piece(self, data: bytes) -> bytes:
+        return self._ids.get(data) or self.reduce(data)
 
     def reduce(self, data: bytes) -> Tokens:
         """The encoding of ``data``, joined from those of its halves, down to single bytes.
@@ -67,7 +77,7 @@ class Codec:
         so the join need not shift every token behind it.
         """
         if len(data) <= 1:
-            return (self._ranks[data],) if data else ()
+            return self._ids[data] if data else b""
         middle = 1 << (len(data) * 2 // 3).bit_length() - 1
         return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
 
@@ -78,19 +88,24 @@ class Codec:
         out as it was, it still fits its old neighbour, so all tokens beyond it stand. Where it
         does not, that side of the window doubles.
         """
-        back = ahead = 1
+        back = ahead = _ID
         while True:
             window = left[-back:] + right[:ahead]
             fresh = self._windows[window]
-            left_stands = back >= len(left) or fresh[0] == window[0]
-            right_stands = ahead >= len(right) or fresh[-1] == window[-1]
+            if fresh == window:
+                return left + right
+            left_stands = back >= len(left) or fresh[:_ID] == window[:_ID]
+            right_stands = ahead >= len(right) or fresh[-_ID:] == window[-_ID:]
             if left_stands and right_stands:
                 return left[:-back] + fresh + right[ahead:]
             back *= 1 if left_stands else 2
             ahead *= 1 if right_stands else 2
 
     def _encode_afresh(self, window: Tokens) -> Tokens:
-        return self.merge(b"".join(map(self._tokens.item, window)))
+        ids = struct.unpack(f"<{len(window) // _ID}I", window)
+        fresh = self.merge(b"".join(map(self._tokens.item, ids)))
+        # Most windows stand as they are, and are then remembered as one object instead of two.
+        return window if fresh == window else fresh
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE for a window: merge the leftmost pair of lowest rank until done."""
@@ -112,7 +127,7 @@ class Codec:
                 heappush(pairs, (rank, start_before[start], stop))
             if stop < size and (rank := rank_of(data[start : end_of[stop]])) is not None:
                 heappush(pairs, (rank, start, end_of[stop]))
-        return tuple([rank_of(data[at : end_of[at]]) for at in range(size) if end_of[at]])
+        return b"".join([self._ids[data[at : end_of[at]]] for at in range(size) if end_of[at]])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for, concatenated from those of their halves."""

@@ -1,14 +1,19 @@
 """Cutting a text into the pieces that a tokenizer encodes separately."""
 
-from __future__ import annotations
-
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 import regex
 
-from tillroll.llm.texts import WINDOW_CHARACTERS
+from tillroll.llm.texts import WINDOW_CHARACTERS, character_classes, code_points
+
+_CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+
+# The customary split into contractions, words, numbers, other signs and white space.
+SPLIT_PATTERN = _CONTRACTIONS + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The letters and numbers that Unicode has assigned since version 16. The regex module knows them,
 # while to tiktoken they are still unassigned, and so split like punctuation.
@@ -24,13 +29,61 @@ _RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNIC
 
 # The one wide range in front spares Latin, Greek and Cyrillic text the walk through the list.
 _TOO_NEW = re.compile(f"[{_RANGES[0]}-{_RANGES[-1]}](?<=[{_RANGES}])")
-_NEVER_ASSIGNED = "\uffff"
+_NEVER_ASSIGNED = chr(0xFFFF)
+
+_CONTRACTION = re.compile(_CONTRACTIONS)
+_END_OF_WORD = regex.compile(r"\p{L}(?!\p{L})|\Z")
+
+
+class Splitter:
+    """Finds the matches of a split pattern by the character classes of Unicode 16.
+
+    The matches of ``SPLIT_PATTERN`` follow from the classes of neighbouring characters, so they
+    are found with array operations. Any other pattern is searched for, which is much slower.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        self._is_customary = pattern == SPLIT_PATTERN
+        if self._is_customary:
+            self._classes = character_classes([r"\s", r"\p{L}", r"\p{N}"])
+
+    def pieces(self, text: str) -> pa.LargeBinaryArray:
+        """The UTF-8 bytes of every match in all of ``text``, found a stretch at a time."""
+        as_known = text if text.isascii() else _TOO_NEW.sub(_NEVER_ASSIGNED, text)
+        find = self._by_classes if self._is_customary else self._by_search
+        return pa.chunked_array(find(text, as_known), pa.large_binary()).combine_chunks()
+
+    def _by_search(self, text: str, as_known: str) -> Iterator[pa.Array]:
+        matches = (text[match.start() : match.end()] for match in self._pattern.finditer(as_known))
+        while portion := list(islice(matches, WINDOW_CHARACTERS)):
+            yield pa.array(portion, pa.large_binary())
+
+    def _by_classes(self, text: str, as_known: str) -> Iterator[pa.Array]:
+        start = 0
+        while start < len(text):
+            stop = _END_OF_WORD.search(as_known, start + WINDOW_CHARACTERS).end()
+            data = text[start:stop].encode()
+            first_bytes = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
+            offsets = first_bytes.compress(self._borders(as_known[start:stop]))
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+            yield pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+            start = stop
 
+    def _borders(self, text: str) -> np.ndarray:
+        """Whether a match begins at each character, and one more border for the end.
 
-def split_pieces(text: str, pattern: regex.Pattern) -> Iterable[list[str]]:
-    """The matches of ``pattern`` by the classes of Unicode 16, a bounded number at a time."""
-    as_known, replaced = (text, 0) if text.isascii() else _TOO_NEW.subn(_NEVER_ASSIGNED, text)
-    if len(text) <= WINDOW_CHARACTERS and not (pattern.groups or replaced):
-        return [pattern.findall(text)]
-    pieces = (text[match.start() : match.end()] for match in pattern.finditer(as_known))
-    return iter(lambda: list(islice(pieces, WINDOW_CHARACTERS)), [])
+        A match is a run of one class. The last white space in front of other text leaves its run,
+        and joins that text if it is a plain space. A contraction counts where a match begins.
+        """
+        characters = code_points(text)
+        classes = self._classes.take(characters)
+        borders = np.ones(len(text) + 1, bool)
+        borders[1:-1] = classes[1:] != classes[:-1]
+        leads_in = borders[1:-1] & (classes[:-1] == 0)
+        borders[:-2] |= leads_in
+        borders[1:-1] &= ~(leads_in & (characters[:-1] == ord(" ")))
+        for contraction in _CONTRACTION.finditer(text):
+            if borders[contraction.start()]:
+                borders[contraction.start() + 1], borders[contraction.end()] = False, True
+        return borders

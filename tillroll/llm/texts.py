@@ -46,10 +46,10 @@ def character_classes(patterns: Sequence[str]) -> np.ndarray:
     return classes
 
 
-def slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts that are single rows or hold at most ``max_bytes``."""
-    if batch.num_rows <= 1 or batch.nbytes <= max_bytes:
-        yield batch
+def slices(rows: pa.RecordBatch | pa.Array, max_bytes: int = 1 << 20) -> Iterator:
+    """``rows`` in parts that are single rows or hold at most ``max_bytes``."""
+    if len(rows) <= 1 or rows.nbytes <= max_bytes:
+        yield rows
     else:
-        yield from slices(batch.slice(0, batch.num_rows // 2), max_bytes)
-        yield from slices(batch.slice(batch.num_rows // 2), max_bytes)
+        yield from slices(rows[: len(rows) // 2], max_bytes)
+        yield from slices(rows[len(rows) // 2 :], max_bytes)

@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_pairs import Codec
+from tillroll.llm.pieces import SPLIT_PATTERN
 from tillroll.llm.texts import each_text, slices
 
-# The customary split into contractions, words, numbers, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A vocabulary is sent to every executor. The largest public ones are about 2 MB.
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -39,18 +37,26 @@ class Tokenizer:
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         if sum(len(token) + 4 for token in ranks) > MAX_VOCABULARY_BYTES:
             raise ValueError("The vocabulary is too large to send to every executor.")
-        shared = spark.sparkContext.broadcast(dict(ranks))
-        self._new_codec = lambda: Codec(shared.value, pattern)
+        shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
+
+        def worker_codec() -> Codec:
+            """Kept with the worker's copy of the broadcast, so that later tasks start warm."""
+            if "codec" not in (held := shared.value):
+                held["codec"] = Codec(held["ranks"], pattern)
+            return held["codec"]
+
+        self._worker_codec = worker_codec
 
     def encode(self, text: str | Column) -> Column:
         """The token ids of each text, as an array of integers."""
-        new_codec = self._new_codec
+        worker_codec = self._worker_codec
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = new_codec()
+            codec = worker_codec()
             for texts in batches:
-                ids = [np.frombuffer(codec.encode(text), "<i4") for text in each_text(texts)]
+                parts = (codec.encode_all(each_text(part)) for part in slices(texts))
+                ids = [np.frombuffer(packed.as_py(), "<i4") for part in parts for packed in part]
                 yield pa.array(ids, pa.list_(pa.int32()))
 
         return encode(text)
@@ -60,11 +66,11 @@ class Tokenizer:
 
         A null array is empty. An id that is null or not in the vocabulary is an error.
         """
-        new_codec = self._new_codec
+        worker_codec = self._worker_codec
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = new_codec()
+            codec = worker_codec()
             for arrays in batches:
                 ids = (row.values.fill_null(-1).to_numpy() for row in arrays.fill_null([]))
                 yield pa.array(map(codec.decode, ids), pa.binary())
@@ -76,13 +82,13 @@ class Tokenizer:
 
         The ids are little-endian unsigned 32-bit integers, as training loaders map them.
         """
-        new_codec = self._new_codec
+        worker_codec = self._worker_codec
 
         def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = new_codec()
+            codec = worker_codec()
             for part in (part for batch in batches for part in slices(batch)):
-                packed = [codec.encode(text) for text in each_text(part["text"])]
-                decoded = [codec.decode(np.frombuffer(ids, "<u4")) for ids in packed]
+                packed = codec.encode_all(each_text(part["text"])).cast(pa.binary())
+                decoded = [codec.decode(np.frombuffer(ids.as_py(), "<u4")) for ids in packed]
                 yield pa.record_batch(
                     {"doc_id": part["doc_id"], "packed_ids": packed, "decoded": decoded}
                 )
