@@ -13,7 +13,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_table, sorted_tuples
+from tests.support import assert_same_table, session_settings, sorted_tuples
 from tillroll.llm import queries, recipe
 from tillroll.llm.byte_pairs import Codec
 from tillroll.llm.pieces import SPLIT_PATTERN, Splitter
@@ -112,6 +112,14 @@ def test_odd_rows(spark, odd_docs, no_docs, expected_ids):
     assert no_ids.select(tokenizer.decode("ids")).first()[0] == b""
 
 
+def test_batches_are_made_small_unless_the_session_has_chosen(spark):
+    with session_settings(spark, {recipe.ARROW_BATCH_SETTING: "9m"}):
+        recipe.tokenizer(spark)
+        assert spark.conf.get(recipe.ARROW_BATCH_SETTING) == "9m"
+    recipe.tokenizer(spark)
+    assert spark.conf.get(recipe.ARROW_BATCH_SETTING) == str(recipe.ARROW_BATCH_BYTES)
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(spark, codec):
     for unknown in (-1, 10**6):
         with pytest.raises(ValueError, match="vocabulary"):

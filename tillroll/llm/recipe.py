@@ -34,6 +34,9 @@ MAX_EPOCHS = 2
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Spark's own limit of 64 MB a batch is held several times over by a task and its Python worker.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 # What is reported of a round trip through the tokenizer.
 TOKEN_DIGESTS = (
     "doc_id",
@@ -66,7 +69,12 @@ def training_mixture(docs: DataFrame) -> Mixture:
 
 
 def tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
-    """The multilingual vocabulary in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
+    """The multilingual vocabulary in ``folder``, which defaults to ``$TOKENIZER_DIR``.
+
+    A session that has not chosen a size for its Arrow batches is given a small one.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     path = Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     return Tokenizer(spark, read_ranks(path))
 
