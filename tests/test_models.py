@@ -260,6 +260,46 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, retail_dir):
     assert len(offers & later) > len(plain_offers & later)
 
 
+def recommended_by_brute_force(purchases: set[tuple[str, str]]) -> list[tuple]:
+    buyers = Counter(product for _, product in purchases)
+    products = sorted(buyers, key=lambda product: (-buyers[product], product))
+    customers = sorted({customer for customer, _ in purchases})
+    bought = np.array([[(c, p) in purchases for p in products] for c in customers], np.int64)
+    shared = bought.T @ bought
+    scores = bought @ ((shared << 30) // (shared.diagonal()[:, None] + 10))
+    return [
+        (customer, position, products[number])
+        for customer, owned, ranking in zip(customers, bought, np.argsort(-scores, kind="stable"))
+        for position, number in enumerate([n for n in ranking if not owned[n]][:5], 1)
+    ]
+
+
+@pytest.mark.parametrize("giant, settings", [(512, {}), (50, {}), (50, AS_IF_HUGE), (3, {})])
+def test_recommendations_count_the_votes_for_all_partners(spark, monkeypatch, giant, settings):
+    chance = np.random.default_rng(3)
+    sizes = [*chance.integers(1, 25, 80), 60, 70, 85]
+    purchases = {
+        (f"c{customer}", f"p{product}")
+        for customer, size in enumerate(sizes)
+        for product in chance.choice(90, size, replace=False)
+    }
+    orders = spark.createDataFrame(sorted(purchases), ["CustomerID", "ProductName"])
+    monkeypatch.setattr(baskets, "GIANT_BASKET", giant)
+    with session_settings(spark, settings):
+        found = sorted_tuples(baskets.recommend_products(orders))
+    assert found == recommended_by_brute_force(purchases)
+
+
+def test_a_distant_partner_of_every_purchase_can_win(spark):
+    purchases = []
+    for own in ("Desk", "Lamp", "Rug"):
+        close = [own, *(f"{own} part {n}" for n in range(35))]
+        purchases += [(f"{own} fan {n}", product) for n in range(2) for product in close]
+        purchases += [("a", own), (f"{own} guest", own), (f"{own} guest", "Vase")]
+    orders = spark.createDataFrame(purchases, ["CustomerID", "ProductName"])
+    assert ("a", 1, "Vase") in tuples(baskets.recommend_products(orders))
+
+
 def test_giant_baskets_give_the_same_partners_and_recommendations(spark, awkward_dir, monkeypatch):
     orders = clean_feed(spark, awkward_dir)
     models = (baskets.product_affinity, baskets.recommend_products)

@@ -23,6 +23,9 @@ _DOUBT_BUYERS = 10
 # Votes are integers in this unit, which makes scores independent of the order of addition.
 _VOTE_UNIT = 1 << 30
 
+# About how many votes one task adds up. No result depends on it.
+_VOTES_PER_TASK = 1 << 22
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -62,17 +65,21 @@ class Baskets:
         spread = table.repartition(tasks, "CustomerID")
         return cls(spread, Lookup(described, "ProductNo"), size["customers"])
 
+    def ordinary_pairs(self) -> DataFrame:
+        """Each ``ProductNo`` with each ``PartnerNo``, itself too, of each basket but the giants."""
+        return (
+            self.table.where(F.size("Products") <= GIANT_BASKET)
+            .select(F.explode("Products").alias("ProductNo"), "Products")
+            .select("ProductNo", F.explode("Products").alias("PartnerNo"), F.lit(1).alias("Shared"))
+        )
+
     def best_partners(self, count: int) -> DataFrame:
         """Per product the ``count`` others with most ``Shared`` buyers, ties to the lower number.
 
         A partner among these either shares an ordinary basket with the product, or is among the
         best by giant baskets alone. The giants' part is added to each such candidate exactly.
         """
-        ordinary = (
-            self.table.where(F.size("Products") <= GIANT_BASKET)
-            .select(F.explode("Products").alias("ProductNo"), "Products")
-            .select("ProductNo", F.explode("Products").alias("PartnerNo"), F.lit(1).alias("Shared"))
-        )
+        ordinary = self.ordinary_pairs()
         candidates = materialize(
             ordinary.union(self._best_by_giants(count + 1).withColumn("Shared", F.lit(0)))
             .where("ProductNo != PartnerNo")
@@ -137,31 +144,127 @@ def product_affinity(orders: DataFrame, partners: int = 5) -> DataFrame:
     )
 
 
-def recommend_products(orders: DataFrame, count: int = 5, neighbours: int = 30) -> DataFrame:
+def recommend_products(orders: DataFrame, count: int = 5) -> DataFrame:
     """For each customer, the ``count`` products they have not bought that suit them best.
 
-    This is a nearest-neighbour model over products. Each product bought votes for its closest
-    ``neighbours`` with the share of its buyers who bought those too. Only products with a vote are
-    scored. Ties, and any places that are left, go to the products with most buyers.
+    Each product bought votes for every other with the share of its buyers who bought that too, and
+    all votes count. Ties, and any places that are left, go to the products with most buyers.
+
+    Products with the same giant buyers are of one ``Kind``, and the giants add the same to each of
+    their scores. So a winner either leads its kind by the votes from ordinary baskets, or has none
+    of those and is among the first unbought products of its kind or of all.
     """
     baskets = Baskets.of(orders, [F.desc("Buyers"), "ProductName"])
-    vote = f"struct(PartnerNo, Shared * {_VOTE_UNIT} div (Buyers + {_DOUBT_BUYERS}) as Vote)"
-    ballots = baskets.best_partners(neighbours).groupBy("ProductNo", "Buyers").agg(
-        F.collect_list(F.expr(vote)).alias("Ballot")
+    products = _with_kinds(baskets.products.table)
+    kinds = Lookup(products.select("ProductNo", "Kind"), "ProductNo")
+    order = [F.desc("Score"), "ProductNo"]
+
+    by_ordinary = _tally(baskets, _ordinary_votes(baskets), "ProductNo").where("Bought = 0")
+    leaders = top_per_group(
+        kinds.attach(by_ordinary), ["CustomerID", "Kind", "Shard"], order, count
+    )
+    by_giants = materialize(_tally(baskets, _giant_votes(products), "Kind").drop("Shard"))
+    firsts = Lookup(products.select("Kind", "Place", "ProductNo"), "Kind", "Place").attach(
+        by_giants.withColumn("Place", F.expr(f"explode(sequence(1L, Bought + {count}))"))
     )
-    bought = _entries(baskets.table)
-    votes = Lookup(ballots, "ProductNo", rows_per_key="Buyers").attach(bought)
 
     last = f"least(size(Products) + {count}, {baskets.products.row_count}) - 1"
     best_sellers = f"explode(slice(array_except(sequence(0, {last}), Products), 1, {count}))"
-    scores = (
-        bought.selectExpr("*", "0L as Vote", "true as IsBought")
-        .union(votes.selectExpr("CustomerID", "inline(Ballot)", "false"))
+    candidates = materialize(
+        _entries(baskets.table)
+        .selectExpr("*", "0L as Score", "true as IsBought")
+        .union(leaders.selectExpr("CustomerID", "ProductNo", "Score", "false"))
+        .union(firsts.selectExpr("CustomerID", "ProductNo", "0L", "false"))
         .union(baskets.table.selectExpr("CustomerID", best_sellers, "0L", "false"))
         .groupBy("CustomerID", "ProductNo")
-        .agg(F.sum("Vote").alias("Score"), F.bool_or("IsBought").alias("IsBought"))
+        .agg(F.sum("Score").alias("OrdinaryScore"), F.bool_or("IsBought").alias("IsBought"))
         .where("not IsBought")
     )
-    best = top_per_group(scores, ["CustomerID"], [F.desc("Score"), "ProductNo"], count)
+    scores = (
+        kinds.attach(candidates)
+        .join(by_giants, ["CustomerID", "Kind"], "left")
+        .selectExpr("CustomerID", "ProductNo", "OrdinaryScore + nvl(Score, 0) as Score")
+    )
+    best = top_per_group(scores, ["CustomerID"], order, count)
     named = baskets.products.attach(materialize(best))
     return named.select("CustomerID", "Position", "ProductName")
+
+
+def _with_kinds(products: DataFrame) -> DataFrame:
+    """Adds ``Kind``, the first product with the same giants, and the ``Place`` in it from 1."""
+    kinds = Lookup(products.groupBy("Giants").agg(F.min("ProductNo").alias("Kind")), "Giants")
+    members = kinds.attach(products.select("ProductNo", "Buyers", "Giants"))
+    return materialize(scan_in_order(members, ["Kind"], ["ProductNo"], number="Place"))
+
+
+def _vote(shared: str) -> str:
+    return f"(bigint({shared}) * {_VOTE_UNIT} div (Buyers + {_DOUBT_BUYERS}))"
+
+
+def _ordinary_votes(baskets: Baskets) -> DataFrame:
+    """Each product's vote for each partner in an ordinary basket, less the giants' part of it."""
+    links = materialize(
+        baskets.ordinary_pairs()
+        .groupBy("ProductNo", "PartnerNo")
+        .agg(F.sum("Shared").alias("Shared"))
+    )
+    partners = baskets.products.extended(_as_partners).keyed_by("PartnerNo")
+    vote = f"{_vote('Shared + SharedGiants')} - {_vote('SharedGiants')} as Vote"
+    return (
+        partners.attach(baskets.products.attach(links))
+        .withColumn("SharedGiants", F.expr("size(array_intersect(Giants, PartnerGiants))"))
+        .selectExpr("ProductNo", "Buyers", "ProductNo as Own", "PartnerNo as Choice", vote)
+    )
+
+
+def _giant_votes(products: DataFrame) -> DataFrame:
+    """Each product's vote, by giant baskets alone, for each kind that shares one with it."""
+    holders = products.where("Place = 1").select("Kind", F.explode("Giants").alias("CustomerID"))
+    held = holders.groupBy("CustomerID").agg(F.collect_list("Kind").alias("Kinds"))
+    overlaps = (
+        Lookup(held, "CustomerID", rows_per_key="size(Kinds)")
+        .attach(holders)
+        .select("Kind", F.explode("Kinds").alias("Choice"))
+        .groupBy("Kind", "Choice")
+        .agg(F.count("*").alias("Shared"))
+        .groupBy("Kind")
+        .agg(F.collect_list(F.struct("Choice", "Shared")).alias("Overlaps"))
+    )
+    return (
+        Lookup(overlaps, "Kind")
+        .attach(products.drop("Giants"))
+        .selectExpr("ProductNo", "Buyers", "Kind as Own", "inline(Overlaps)")
+        .withColumn("Vote", F.expr(_vote("Shared")))
+    )
+
+
+def _tally(baskets: Baskets, votes: DataFrame, choice: str) -> DataFrame:
+    """Per customer and ``choice``, its ``Score`` and how many of its products they ``Bought``.
+
+    ``votes`` holds each product's ``Vote`` for each ``Choice``, its ``Own`` among them. They travel
+    to each ``Shard`` of customers once and are added up there, so single votes are never shuffled.
+    """
+    ballots = Lookup(
+        votes.groupBy("ProductNo", "Buyers", "Own")
+        .agg(F.collect_list(F.struct("Choice", "Vote")).alias("Ballot"))
+        .withColumns({"Choices": F.col("Ballot.Choice"), "Votes": F.col("Ballot.Vote")})
+        .drop("Ballot"),
+        "ProductNo",
+        votes=F.expr("nvl(sum(Buyers * size(Votes)), 0)"),
+    )
+    tasks = int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(tasks, ballots.measured["votes"] // _VOTES_PER_TASK)
+    shard = F.expr(f"int(pmod(xxhash64(CustomerID), {shards}))")
+    bought = _entries(baskets.table).withColumn("Shard", shard)
+    if ballots.is_small:
+        dealt = ballots.attach(bought.repartitionById(shards, "Shard"))
+    else:
+        voters = bought.groupBy("Shard", "ProductNo").agg(F.collect_list("CustomerID").alias("Ids"))
+        gathered = ballots.attach(voters).repartitionById(shards, "Shard")
+        dealt = gathered.withColumn("CustomerID", F.explode("Ids"))
+    return (
+        dealt.drop("ProductNo")
+        .select("*", F.posexplode("Choices").alias("Line", choice))
+        .groupBy("Shard", "CustomerID", choice)
+        .agg(F.expr("sum(Votes[Line]) as Score"), F.expr(f"count_if({choice} = Own) as Bought"))
+    )
