@@ -1,16 +1,16 @@
 """Measures of a text's make-up and repetitiveness that hold for any language."""
 
 import math
-import operator
-from collections import Counter
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tillroll.llm.texts import character_classes, code_points, each_text, windows
+from tillroll.llm.texts import WINDOW_CHARACTERS, character_classes, code_points, each_text, windows
 
 _CHARACTERS = {
     "capitals": r"\p{Lu}",
@@ -41,32 +41,66 @@ FEATURES = (
 
 _SHORT_WORD, _LONG_WORD, _PHRASE_WORDS = 3, 20, 4
 
+# Odd, so that folding the hashes of words into that of their phrase loses no bits.
+_PHRASE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _split(text: str, separator: str | None) -> Iterator[list[str]]:
+    """``text.split(separator)``, about a window at a time and with no piece cut in two."""
+    boundary, start = re.compile(re.escape(separator) if separator else r"\s"), 0
+    while cut := boundary.search(text, start + WINDOW_CHARACTERS):
+        yield text[start : cut.start()].split(separator)
+        start = cut.end()
+    yield text[start:].split(separator)
+
+
+def _pieces(text: str, separator: str | None = None) -> Iterator[np.ndarray]:
+    """Three arrays over ``text.split(separator)``: 64-bit hashes, lengths and being all letters."""
+    hashes, lengths, is_plain = [], [], []
+    for pieces in _split(text, separator):
+        digests = map(xxh3_64_intdigest, map(str.encode, pieces))
+        hashes.append(np.fromiter(digests, np.uint64, len(pieces)))
+        lengths.append(np.fromiter(map(len, pieces), np.int32, len(pieces)))
+        is_plain.append(np.fromiter(map(str.isalpha, pieces), bool, len(pieces)))
+    return map(np.concatenate, (hashes, lengths, is_plain))
+
+
+def _repeated_phrases(words: np.ndarray) -> int:
+    """How many runs of ``_PHRASE_WORDS`` hashed words equal an earlier run."""
+    phrases = np.zeros(max(len(words) - _PHRASE_WORDS + 1, 0), np.uint64)
+    for skip in range(_PHRASE_WORDS):
+        phrases *= _PHRASE_FACTOR
+        phrases += words[skip : skip + len(phrases)]
+    phrases.sort()
+    return np.count_nonzero(phrases[1:] == phrases[:-1])
+
 
 def _measure(text: str, classes: np.ndarray) -> list[float]:
-    """The features of a stretch that has a word.
+    """The features of a text that has a word.
 
     All but the last two are roots of shares, since the first few odd signs say the most.
     """
-    characters = np.bincount(classes.take(code_points(text)), minlength=len(_CHARACTERS) + 1)
-    words = text.split()
-    frequencies = Counter(words)
-    lengths = np.fromiter(map(len, words), np.int32, len(words))
-    is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
-    phrases = list(zip(*(words[skip:] for skip in range(_PHRASE_WORDS))))
-    lines = text.split("\n")
+    characters = sum(
+        np.bincount(classes.take(code_points(stretch)), minlength=len(_CHARACTERS) + 1)
+        for stretch in windows(text)
+    )
+    words, lengths, is_plain = _pieces(text)
+    _, frequencies = np.unique(words, return_counts=True)
+    lines, line_lengths, _ = _pieces(text, "\n")
+    _, first_lines = np.unique(lines, return_index=True)
     word_counts = [
         is_plain.sum(),
         (is_plain & (lengths <= _SHORT_WORD)).sum(),
         (lengths >= _LONG_WORD).sum(),
-        max(frequencies.values()) - 1,
-        sum(map(operator.eq, words, words[1:])),
+        frequencies.max() - 1,
+        (words[1:] == words[:-1]).sum(),
         len(words) - len(frequencies),
-        len(phrases) - len(set(phrases)),
+        _repeated_phrases(words),
     ]
     shares = [
         *characters / len(text),
         *np.divide(word_counts, len(words)),
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / len(text),
+        (line_lengths.sum() - line_lengths[first_lines].sum()) / len(text),
         1 / len(words),
     ]
     return [*np.sqrt(shares), math.log(lengths.mean()), math.log(len(words))]
@@ -75,7 +109,8 @@ def _measure(text: str, classes: np.ndarray) -> list[float]:
 def text_features(text: str | Column) -> Column:
     """An array with the values of ``FEATURES``, or null for a null or blank text.
 
-    A very long text is measured stretch by stretch, and the stretches are averaged by length.
+    Each is measured over the whole text, so a repeat counts however far apart its copies lie. To
+    keep a very long text small in memory, its words, phrases and lines are compared by hash.
     """
 
     @F.arrow_udf("array<float>")
@@ -83,11 +118,7 @@ def text_features(text: str | Column) -> Column:
         classes = character_classes(list(_CHARACTERS.values()))
 
         def measure_all(text: str) -> np.ndarray | None:
-            total, length = np.zeros(len(FEATURES)), 0
-            for stretch in filter(str.strip, windows(text)):
-                total += np.multiply(_measure(stretch, classes), len(stretch))
-                length += len(stretch)
-            return (total / length).astype(np.float32) if length else None
+            return np.float32(_measure(text, classes)) if text and not text.isspace() else None
 
         for texts in batches:
             yield pa.array([measure_all(text) for text in each_text(texts)], pa.list_(pa.float32()))
