@@ -16,6 +16,7 @@ from tests.support import (
     kept_orders,
     session_settings,
     sorted_tuples,
+    task_metric,
     tuples,
 )
 from tillroll.models import baskets, daily_revenue, queries, segments
@@ -290,6 +291,32 @@ def test_recommendations_count_the_votes_for_all_partners(spark, monkeypatch, gi
     assert found == recommended_by_brute_force(purchases)
 
 
+@pytest.mark.parametrize("giant, products", [(512, 90), (20, 90), (20, 3000)])
+def test_recommendations_do_not_depend_on_how_the_work_is_cut(spark, monkeypatch, giant, products):
+    chance = np.random.default_rng(5)
+    sizes = [*chance.integers(1, 5, 600), 60, 70, 85]
+    purchases = {
+        (f"c{customer}", f"p{product}")
+        for customer, size in enumerate(sizes)
+        for product in chance.choice(products, size, replace=False)
+    }
+    orders = spark.createDataFrame(sorted(purchases), ["CustomerID", "ProductName"])
+    monkeypatch.setattr(baskets, "GIANT_BASKET", giant)
+    monkeypatch.setattr(baskets, "_PURCHASES_PER_SHARD", 500)
+    monkeypatch.setattr(baskets, "_VOTES_PER_SECTION", 1500)
+    found = sorted_tuples(baskets.recommend_products(orders))
+    assert found == recommended_by_brute_force(purchases)
+
+
+def test_only_a_customers_best_scores_are_stored(spark):
+    customers, bought, recommended = 4000, 8, 5
+    orders = spark.range(customers * bought).selectExpr(
+        f"string(id div {bought}) as CustomerID", "string(pmod(xxhash64(id), 40)) as ProductName"
+    )
+    stored = task_metric(spark, "outputRecords", lambda: baskets.recommend_products(orders))
+    assert stored < customers * (bought + recommended + 2)
+
+
 def test_a_distant_partner_of_every_purchase_can_win(spark):
     purchases = []
     for own in ("Desk", "Lamp", "Rug"):

@@ -7,9 +7,10 @@ the same giant buyers are alike as far as those go, so the first few of them sta
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillroll.models.vote_count import leaders
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordered import Order, scan_in_order, top_per_group
 from tillroll.workspace import materialize, materialize_measured
@@ -23,8 +24,9 @@ _DOUBT_BUYERS = 10
 # Votes are integers in this unit, which makes scores independent of the order of addition.
 _VOTE_UNIT = 1 << 30
 
-# About how many votes one task adds up. No result depends on it.
-_VOTES_PER_TASK = 1 << 22
+# About how many purchases and distinct votes one task holds. No result depends on them.
+_PURCHASES_PER_SHARD = 1 << 19
+_VOTES_PER_SECTION = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -151,41 +153,13 @@ def recommend_products(orders: DataFrame, count: int = 5) -> DataFrame:
     all votes count. Ties, and any places that are left, go to the products with most buyers.
 
     Products with the same giant buyers are of one ``Kind``, and the giants add the same to each of
-    their scores. So a winner either leads its kind by the votes from ordinary baskets, or has none
-    of those and is among the first unbought products of its kind or of all.
+    their scores, so that part is one vote for the whole kind.
     """
     baskets = Baskets.of(orders, [F.desc("Buyers"), "ProductName"])
     products = _with_kinds(baskets.products.table)
-    kinds = Lookup(products.select("ProductNo", "Kind"), "ProductNo")
-    order = [F.desc("Score"), "ProductNo"]
-
-    by_ordinary = _tally(baskets, _ordinary_votes(baskets), "ProductNo").where("Bought = 0")
-    leaders = top_per_group(
-        kinds.attach(by_ordinary), ["CustomerID", "Kind", "Shard"], order, count
-    )
-    by_giants = materialize(_tally(baskets, _giant_votes(products), "Kind").drop("Shard"))
-    firsts = Lookup(products.select("Kind", "Place", "ProductNo"), "Kind", "Place").attach(
-        by_giants.withColumn("Place", F.expr(f"explode(sequence(1L, Bought + {count}))"))
-    )
-
-    last = f"least(size(Products) + {count}, {baskets.products.row_count}) - 1"
-    best_sellers = f"explode(slice(array_except(sequence(0, {last}), Products), 1, {count}))"
-    candidates = materialize(
-        _entries(baskets.table)
-        .selectExpr("*", "0L as Score", "true as IsBought")
-        .union(leaders.selectExpr("CustomerID", "ProductNo", "Score", "false"))
-        .union(firsts.selectExpr("CustomerID", "ProductNo", "0L", "false"))
-        .union(baskets.table.selectExpr("CustomerID", best_sellers, "0L", "false"))
-        .groupBy("CustomerID", "ProductNo")
-        .agg(F.sum("Score").alias("OrdinaryScore"), F.bool_or("IsBought").alias("IsBought"))
-        .where("not IsBought")
-    )
-    scores = (
-        kinds.attach(candidates)
-        .join(by_giants, ["CustomerID", "Kind"], "left")
-        .selectExpr("CustomerID", "ProductNo", "OrdinaryScore + nvl(Score, 0) as Score")
-    )
-    best = top_per_group(scores, ["CustomerID"], order, count)
+    votes = _ordinary_votes(baskets).union(_giant_votes(products))
+    scores = _tally(baskets, products, votes, count)
+    best = top_per_group(scores, ["CustomerID"], [F.desc("Score"), "ProductNo"], count)
     named = baskets.products.attach(materialize(best))
     return named.select("CustomerID", "Position", "ProductName")
 
@@ -198,7 +172,7 @@ def _with_kinds(products: DataFrame) -> DataFrame:
 
 
 def _vote(shared: str) -> str:
-    return f"(bigint({shared}) * {_VOTE_UNIT} div (Buyers + {_DOUBT_BUYERS}))"
+    return f"int(bigint({shared}) * {_VOTE_UNIT} div (Buyers + {_DOUBT_BUYERS}))"
 
 
 def _ordinary_votes(baskets: Baskets) -> DataFrame:
@@ -213,12 +187,15 @@ def _ordinary_votes(baskets: Baskets) -> DataFrame:
     return (
         partners.attach(baskets.products.attach(links))
         .withColumn("SharedGiants", F.expr("size(array_intersect(Giants, PartnerGiants))"))
-        .selectExpr("ProductNo", "Buyers", "ProductNo as Own", "PartnerNo as Choice", vote)
+        .selectExpr("ProductNo", "PartnerNo as Choice", vote)
     )
 
 
 def _giant_votes(products: DataFrame) -> DataFrame:
-    """Each product's vote, by giant baskets alone, for each kind that shares one with it."""
+    """Each product's vote, by giant baskets alone, for each kind that shares one with it.
+
+    The ``Choice`` of a kind is ``-1 - Kind``, which sets it apart from that of a product.
+    """
     holders = products.where("Place = 1").select("Kind", F.explode("Giants").alias("CustomerID"))
     held = holders.groupBy("CustomerID").agg(F.collect_list("Kind").alias("Kinds"))
     overlaps = (
@@ -233,38 +210,50 @@ def _giant_votes(products: DataFrame) -> DataFrame:
     return (
         Lookup(overlaps, "Kind")
         .attach(products.drop("Giants"))
-        .selectExpr("ProductNo", "Buyers", "Kind as Own", "inline(Overlaps)")
-        .withColumn("Vote", F.expr(_vote("Shared")))
+        .selectExpr("ProductNo", "Buyers", "inline(Overlaps)")
+        .selectExpr("ProductNo", "-1 - Choice as Choice", f"{_vote('Shared')} as Vote")
     )
 
 
-def _tally(baskets: Baskets, votes: DataFrame, choice: str) -> DataFrame:
-    """Per customer and ``choice``, its ``Score`` and how many of its products they ``Bought``.
+def _tally(baskets: Baskets, products: DataFrame, votes: DataFrame, count: int) -> DataFrame:
+    """Per customer and section of the products, the ``count`` unbought ones of highest ``Score``.
 
-    ``votes`` holds each product's ``Vote`` for each ``Choice``, its ``Own`` among them. They travel
-    to each ``Shard`` of customers once and are added up there, so single votes are never shuffled.
+    Customers are cut into shards and products into sections, both of bounded size. A ``Cell`` gets
+    a shard's baskets and, once, their products' votes for a section. Only its leaders leave it, so
+    neither single votes nor a customer's other scores are ever shuffled, sorted or stored.
     """
-    ballots = Lookup(
-        votes.groupBy("ProductNo", "Buyers", "Own")
+    votes, size = materialize_measured(votes, votes=F.count("*"))
+    purchases = products.agg(F.sum("Buyers")).first()[0] or 0
+    sections = max(1, min(baskets.products.row_count, 1 + size["votes"] // _VOTES_PER_SECTION))
+    cores = votes.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores // sections, 1 + purchases // _PURCHASES_PER_SHARD)
+
+    def all_of(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    def by_cell(rows: DataFrame) -> GroupedData:
+        placed = rows.withColumn("Cell", F.expr(f"Shard * {sections} + Section"))
+        return placed.repartitionById(shards * sections, "Cell").groupBy("Cell")
+
+    members = products.selectExpr("ProductNo", "Kind", "Place", f"ProductNo % {sections} Section")
+    kinds = members.groupBy(F.expr("-1 - Kind as Choice")).agg(
+        F.collect_set("Section").alias("Sections")
+    )
+    for_kinds = Lookup(kinds, "Choice").attach(votes.where("Choice < 0"))
+    ballots = (
+        votes.where("Choice >= 0")
+        .withColumn("Section", F.col("Choice") % sections)
+        .union(for_kinds.select(*votes.columns, F.explode("Sections")))
+        .groupBy("ProductNo", "Section")
         .agg(F.collect_list(F.struct("Choice", "Vote")).alias("Ballot"))
-        .withColumns({"Choices": F.col("Ballot.Choice"), "Votes": F.col("Ballot.Vote")})
-        .drop("Ballot"),
-        "ProductNo",
-        votes=F.expr("nvl(sum(Buyers * size(Votes)), 0)"),
+        .selectExpr("ProductNo", "Section", "Ballot.Choice as Choices", "Ballot.Vote as Votes")
     )
-    tasks = int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(tasks, ballots.measured["votes"] // _VOTES_PER_TASK)
-    shard = F.expr(f"int(pmod(xxhash64(CustomerID), {shards}))")
-    bought = _entries(baskets.table).withColumn("Shard", shard)
-    if ballots.is_small:
-        dealt = ballots.attach(bought.repartitionById(shards, "Shard"))
-    else:
-        voters = bought.groupBy("Shard", "ProductNo").agg(F.collect_list("CustomerID").alias("Ids"))
-        gathered = ballots.attach(voters).repartitionById(shards, "Shard")
-        dealt = gathered.withColumn("CustomerID", F.explode("Ids"))
-    return (
-        dealt.drop("ProductNo")
-        .select("*", F.posexplode("Choices").alias("Line", choice))
-        .groupBy("Shard", "CustomerID", choice)
-        .agg(F.expr("sum(Votes[Line]) as Score"), F.expr(f"count_if({choice} = Own) as Bought"))
+    shard = F.expr(f"int(pmod(xxhash64(CustomerID), {shards}))").alias("Shard")
+    voters = _entries(baskets.table).select("ProductNo", shard).distinct()
+    offered = ballots.join(voters, "ProductNo").unionByName(
+        members.withColumn("Shard", all_of(shards)), allowMissingColumns=True
     )
+    customers = baskets.table.select("*", shard, all_of(sections).alias("Section"))
+    columns = baskets.table.selectExpr("CustomerID", "0 as ProductNo", "0L as Score").schema
+    cells = by_cell(customers).cogroup(by_cell(offered))
+    return cells.applyInArrow(lambda own, offer: leaders(count, own, offer), columns.toNullable())
