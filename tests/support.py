@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,7 @@ from tillroll import schema, settings
 from tillroll.operators.cleaning import clean_orders
 from tillroll.sources.tables import TABLES
 from tillroll.sql_files import load_sql
+from tillroll.workspace import materialize
 
 # A consistent, valid order that tests vary. It is made up for the tests.
 PLAIN_ORDER = {
@@ -52,6 +54,9 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 
+# The size of all product names in ``bulky_orders``.
+BULK_BYTES = 2000 * 2048
+
 
 class Stopped(Exception):
     """Stands for a job that is killed."""
@@ -97,6 +102,16 @@ def clean_frame(spark: SparkSession, *changes: dict) -> DataFrame:
     return clean_orders(raw_frame(spark, *changes)).drop("RowSeq", "ReceivedAt")
 
 
+def bulky_orders(spark: SparkSession) -> DataFrame:
+    """2,000 plain raw orders, each with a made-up product name of 2 KiB that barely compresses."""
+    name = "array_join(transform(sequence(1, 16), n -> sha2(id || '/' || n, 512)), '')"
+    own = spark.range(1, 2001, numPartitions=4).selectExpr(
+        "id as RowSeq", "id as OrderID", f"{name} as ProductName"
+    )
+    shared = {key: F.lit(value) for key, value in PLAIN_ORDER.items() if key not in own.columns}
+    return materialize(own.withColumns(shared).to(schema.RAW_ORDER))
+
+
 def write_data_dir(folder: Path, **tables: list[dict]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     for name, table_schema in TABLES.items():

@@ -5,11 +5,14 @@ from datetime import datetime
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
+    BULK_BYTES,
     PLAIN_ORDER,
     Stopped,
     assert_same_table,
+    bulky_orders,
     clean_frame,
     data_files,
     frame,
@@ -226,6 +229,44 @@ def test_an_older_status_never_replaces_a_newer_one(spark, store):
     assert_same_table(store.orders().drop("ShippingStatus"), other_columns)
 
 
+def test_a_status_merge_stopped_while_publishing_loses_nothing(spark, store, tmp_path, monkeypatch):
+    def stop_with_one_folder_removed(rows, path, partition_by):
+        rows.write.partitionBy(*partition_by).parquet(f"{path}/.spark-staging-killed")
+        shutil.rmtree(tmp_path / "CustomerRegion=South")
+        raise Stopped
+
+    more = [{"RowSeq": 8, "OrderID": 3}, {"RowSeq": 9, "OrderID": 4, "CustomerRegion": "South"}]
+    store.load("more", raw_frame(spark, *more))
+    other_columns = store.orders().drop("ShippingStatus").toArrow()
+    messages = message(spark, 1, "Delivered").union(message(spark, 2, "Returned", order_id=2))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(upserts, "overwrite_partitions", stop_with_one_folder_removed)
+        store.update_status("statuses", messages)
+
+    store.table.recover()
+    statuses = dict(sorted_tuples(store.orders().select("OrderID", "ShippingStatus")))
+    assert statuses == {1: "Delivered", 2: "Returned", 3: "Shipped", 4: "Shipped", 15: "Shipped"}
+    assert_same_table(store.orders().drop("ShippingStatus"), other_columns)
+
+
+def test_a_load_and_a_status_merge_each_shuffle_the_orders_once(spark, tmp_path):
+    store, orders = OrderStore(spark, str(tmp_path)), bulky_orders(spark)
+    messages = orders.select("OrderID").crossJoin(message(spark, 1, "Delivered").drop("OrderID"))
+    steps = [lambda: store.load("all", orders), lambda: store.update_status("news", messages)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for step in steps:
+            assert task_metric(spark, "shuffleWriteBytes", step) < 1.5 * BULK_BYTES
+    assert store.orders().where("ShippingStatus = 'Delivered'").count() == orders.count()
+
+
+def test_copies_of_one_order_are_dropped_before_they_meet_in_a_task(spark, store):
+    copies = bulky_orders(spark).withColumn("OrderID", F.lit(7).cast("bigint"))
+    with session_settings(spark, {settings.ROWS_PER_SALT.key: 20}):
+        shuffled = task_metric(spark, "shuffleWriteRecords", lambda: store.load("copies", copies))
+    assert shuffled < copies.count() / 4
+    assert sorted_tuples(store.orders("RowSeq").where("OrderID = 7").select("RowSeq")) == [(1,)]
+
+
 def test_compaction_rewrites_only_crowded_blocks(spark, store, tmp_path):
     store.load("second", raw_frame(spark, {"RowSeq": 9, "OrderID": 3}))
     rows, other_block = store.orders().toArrow(), in_block(tmp_path, 1)
