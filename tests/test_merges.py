@@ -4,6 +4,7 @@ import shutil
 from datetime import datetime
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tests.support import (
     task_metric,
 )
 from tillroll import schema, settings
-from tillroll.maintenance import journal, upserts
+from tillroll.maintenance import id_blocks, journal, upserts
 from tillroll.maintenance.journal import JournaledTable
 from tillroll.maintenance.order_store import OrderStore
 from tillroll.maintenance.rollups import MonthlyRollup, StoredSummary
@@ -267,6 +268,24 @@ def test_copies_of_one_order_are_dropped_before_they_meet_in_a_task(spark, store
     assert sorted_tuples(store.orders("RowSeq").where("OrderID = 7").select("RowSeq")) == [(1,)]
 
 
+def test_corrections_rewrite_a_large_folder_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_blocks, "_IDS_PER_SLICE", 128, raising=False)
+    store = OrderStore(spark, str(tmp_path))
+    store.load("all", bulky_orders(spark))
+    changes = corrections(
+        spark,
+        {"ChangeID": 1, "OrderID": 5, "Quantity": 9},
+        {"ChangeID": 2, "OrderID": 1500, "IsDeleted": True},
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = task_metric(spark, "shuffleWriteBytes", lambda: store.correct("two", changes))
+
+    rows_per_task = [pq.read_metadata(tmp_path / path).num_rows for path in data_files(tmp_path)]
+    assert max(rows_per_task) == 128 and sum(rows_per_task) == 1999
+    assert shuffled < 1.5 * BULK_BYTES
+    assert sorted_tuples(store.orders().where("Quantity = 9").select("OrderID")) == [(5,)]
+
+
 def test_compaction_rewrites_only_crowded_blocks(spark, store, tmp_path):
     store.load("second", raw_frame(spark, {"RowSeq": 9, "OrderID": 3}))
     rows, other_block = store.orders().toArrow(), in_block(tmp_path, 1)
