@@ -2,19 +2,26 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
+    AS_IF_HUGE,
+    BULK_BYTES,
     Stopped,
     assert_same_table,
+    bulky_orders,
     clean_frame,
     data_files,
     raw_frame,
+    session_settings,
     sorted_tuples,
     stop,
+    task_metric,
     tuples,
 )
 from tillroll.maintenance.erasure import erase_expired_customers
 from tillroll.maintenance.star_schema import StarSchema
+from tillroll.operators.cleaning import standardise
 from tillroll.plans import etl
 from tillroll.plans.gated_publish import GATE_COLUMNS, GatedTable, RejectedLoadError
 from tillroll.sources import parquet
@@ -147,3 +154,23 @@ def test_an_erasure_stopped_between_the_layouts_is_finished(spark, tmp_path, loa
         erase_expired_customers(spark, str(tmp_path))
     assert tuples(erase_expired_customers(spark, str(tmp_path))) == [(1, 2)]
     assert_erased(spark, tmp_path, loaded)
+
+
+def test_an_erasure_shuffles_neither_recent_orders_nor_large_regions(spark, tmp_path):
+    varied = {
+        "CustomerID": "if(OrderID <= 50, 'GONE', string(OrderID % 500))",
+        "OrderDate": "if(OrderID > 100, '2026-01-01', if(OrderID > 9, '2020-01-01', null))",
+        "CustomerRegion": "elt(int(least(OrderID % 100 + 1, 4)), null, 'Tiny', 'A/B', 'North')",
+    }
+    raw = bulky_orders(spark).withColumns({name: F.expr(sql) for name, sql in varied.items()})
+    orders = standardise(raw)
+
+    def load_and_erase():
+        etl.write_layouts(orders, str(tmp_path))
+        assert tuples(erase_expired_customers(spark, str(tmp_path))) == [(1, 50)]
+
+    with session_settings(spark, AS_IF_HUGE):
+        assert task_metric(spark, "shuffleWriteBytes", load_and_erase) < BULK_BYTES / 2
+    assert_erased(spark, tmp_path, orders)
+    assert len(data_files(tmp_path / etl.BY_REGION / "CustomerRegion=Tiny")) == 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

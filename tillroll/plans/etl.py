@@ -108,7 +108,7 @@ def load_csv(
 def write_layouts(orders: DataFrame, output_dir: str) -> DataFrame:
     """Replace the flat and the partitioned table by ``orders``, and return the flat one."""
     stored = parquet.write_flat(orders, files.child(output_dir, FLAT))
-    parquet.write_by_region(stored, files.child(output_dir, BY_REGION))
+    parquet.copy_by_region(stored, files.child(output_dir, BY_REGION))
     files.mark(orders.sparkSession, files.child(output_dir, FLAT, _BOTH_WRITTEN))
     return stored
 
