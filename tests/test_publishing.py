@@ -114,6 +114,19 @@ def test_keys_follow_first_kept_orders_and_survive_a_stop(spark, tmp_path, monke
         star.load("fourth", raw_frame(spark, {"RowSeq": 7, "OrderID": 7}))
 
 
+def test_a_star_load_moves_only_the_columns_that_it_stores(spark, tmp_path):
+    star = StarSchema(spark, str(tmp_path))
+    orders = bulky_orders(spark).withColumns(
+        {"PaymentMethod": F.col("ProductName"), "ProductName": F.lit("Lamp")}
+    )
+    with session_settings(spark, AS_IF_HUGE):
+        shuffled = task_metric(spark, "shuffleWriteBytes", lambda: star.load("a/b=1", orders))
+    assert shuffled < BULK_BYTES / 4
+    assert tuples(star.facts.read().groupBy("Batch").count()) == [("a/b=1", 2000)]
+    calendar = star.matched().select("DateKey", "Year", "Month", "YearMonth").distinct()
+    assert tuples(calendar) == [(20250115, 2025, "01", "2025-01")]
+
+
 @pytest.fixture
 def loaded(spark, tmp_path):
     """A load whose latest order is of 1 January 2026, with customer GONE a day past retention."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tillroll.maintenance.id_blocks import IdBlockTable
-from tillroll.operators.joins import join_on
 from tillroll.operators.ordered import Order, first_per_group
 from tillroll.schema import table_schema
 from tillroll.sources.parquet import has_data
@@ -32,11 +31,14 @@ class SeenKeys:
         A batch that is run again after a stop gets the same rows again.
         """
         self.table.recover()
-        news = first_per_group(rows, self._keys, order)
+        # Grouping and joining by the same null-free parts of the keys takes a single shuffle.
+        parts = {f"_Value{key}": F.expr(f"nvl({key}, 0L)") for key in self._keys}
+        parts |= {f"_IsNull{key}": F.isnull(key) for key in self._keys}
+        news = first_per_group(rows.withColumns(parts), list(parts), order)
         if has_data(self.table.spark, self.table.path):
             stored = self.table.read_blocks(self.table.blocks_of(rows))
-            known = stored.where(stored["Batch"] != batch).select(*self._keys)
-            news = join_on(news, known, self._keys, "left_anti")
-        news = materialize(news, self.table.spark)
+            known = stored.where(stored["Batch"] != batch).withColumns(parts).select(*parts)
+            news = news.join(known, list(parts), "left_anti")
+        news = materialize(news.drop(*parts), self.table.spark)
         self.table.append(news.withColumn("Batch", F.lit(batch)))
         return news

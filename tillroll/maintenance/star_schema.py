@@ -11,11 +11,11 @@ from tillroll import files
 from tillroll.functions.dates import day_of
 from tillroll.maintenance.journal import JournaledTable
 from tillroll.maintenance.seen_keys import SeenKeys
-from tillroll.operators.cleaning import standardise, valid_orders
+from tillroll.operators.cleaning import add_calendar_columns, standardise, valid_orders
 from tillroll.operators.joins import Lookup, join_on
 from tillroll.operators.ordered import scan_in_order
 from tillroll.schema import CLEAN_ORDER, table_schema
-from tillroll.sources.parquet import overwrite_partitions
+from tillroll.sources.parquet import overwrite_partitions, partition_folder, write_flat
 from tillroll.workspace import materialize, scratch_scope
 
 # Each dimension's key and the labels that make a member. The calendar's key is its day.
@@ -29,6 +29,11 @@ MEASURES = ("Quantity", "NetSales", "Profit")
 
 _DATE_KEY = "nvl(Year * 10000 + month(Day) * 100 + day(Day), 0)"
 _KEYS = [key for key, _ in DIMENSIONS.values()]
+
+# The columns of an order that pick its member. The calendar's other labels follow from the day.
+_PICKED_BY = {name: labels for name, (_, labels) in DIMENSIONS.items()} | {"calendar": ("Day",)}
+_LABELS = [label for labels in _PICKED_BY.values() for label in labels]
+
 _COLUMNS = table_schema(
     CLEAN_ORDER,
     **dict.fromkeys(_KEYS, LongType()) | {"DateKey": IntegerType()},
@@ -70,20 +75,32 @@ class StarSchema:
         files.mark(self.spark, files.child(self._begun, quote(batch, safe="")))
 
         with scratch_scope(self.spark):
-            news = self._seen.first_arrivals(batch, raw_orders, ["RowSeq"])
-            orders = valid_orders(standardise(news)).withColumn("Day", day_of("OrderDate"))
-            facts = orders
-            for name in DIMENSIONS:
-                facts = self._extend(name, batch, orders).attach(facts).drop("Uses")
-            _put(self.facts, batch, facts)
+            dated = standardise(raw_orders).withColumn("Day", day_of("OrderDate"))
+            needed = dated.select("OrderID", "RowSeq", *_LABELS, *MEASURES)
+            orders = valid_orders(self._seen.first_arrivals(batch, needed, ["RowSeq"]))
+            lookups = [self._extend(name, batch, orders) for name in DIMENSIONS]
+
+            # Labels give way to keys before the facts are shuffled for a large dimension.
+            facts = orders.drop("RowSeq")
+            for members in sorted(lookups, key=lambda members: not members.is_small):
+                facts = members.attach(facts).drop("Uses", *members.keys)
+            folder = partition_folder(self.spark, self.facts.path, ["Batch"], [batch])
+            write_flat(facts.to(self.facts.schema[:-1]), folder)
         self.facts.record(batch)
 
     def matched(self) -> DataFrame:
         """The stored facts with the labels of their four members."""
-        rows = self.facts.read().drop("Batch")
-        for name, (key, _) in DIMENSIONS.items():
-            rows = Lookup(self.dimensions[name].read().drop("Batch"), key).attach(rows)
-        return rows
+        facts = self.facts.read().drop("Batch")
+        lookups = [
+            Lookup(self.dimensions[name].read().drop("Batch"), key)
+            for name, (key, _) in DIMENSIONS.items()
+        ]
+        # The facts are shuffled for a large dimension before the others' labels widen them.
+        rows = facts
+        for members in sorted(lookups, key=lambda members: members.is_small):
+            rows = members.attach(rows)
+        labels = [label for _, own in DIMENSIONS.values() for label in own]
+        return rows.select(*facts.columns, *labels)
 
     def check(self) -> DataFrame:
         """Per ``Dimension``, the stored facts that do not find exactly one of its members."""
@@ -106,7 +123,7 @@ class StarSchema:
 
     def _extend(self, name: str, batch: str, orders: DataFrame) -> Lookup:
         """Store the members that ``orders`` bring to a dimension, and give all that they use."""
-        (key, labels), table = DIMENSIONS[name], self.dimensions[name]
+        (key, _), labels, table = DIMENSIONS[name], _PICKED_BY[name], self.dimensions[name]
         earlier = table.read().where(F.col("Batch") != batch)
         used = materialize(
             orders.groupBy(*labels).agg(
@@ -115,7 +132,8 @@ class StarSchema:
         )
         new = join_on(used, earlier, labels, "left_anti")
         if name == "calendar":
-            added = new.withColumn(key, F.expr(_DATE_KEY))
+            days = add_calendar_columns(new.withColumn("OrderDate", F.col("Day")))
+            added = days.withColumn(key, F.expr(_DATE_KEY))
         else:
             last_key = earlier.agg(F.max(key)).first()[0] or 0
             numbered = scan_in_order(new, [], ["FirstRowSeq"], number="Number")
